@@ -1,5 +1,26 @@
 """Ready-made jobs for the shop warehouse.
 
 Each is a function of ``(spark, data_dir)``, where ``data_dir`` holds one ``<table>.parquet`` per table, and returns a
-flat DataFrame. Jobs that write keep their tables in a new folder under ``spark.checkpoint.dir``.
+DataFrame. Jobs that write keep their tables in a new folder under ``spark.checkpoint.dir``.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+_MODULES = "monitoring reading profiling saved_profiles volumes row_checks messages audit_log streams".split()
+
+
+def by_name() -> dict[str, Query]:
+    """Every query in this package."""
+    modules = [import_module(f"{__name__}.{name}") for name in _MODULES]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -12,15 +12,9 @@ from tablewatch.queries import shop
 from tablewatch.sources.folders import work_folder
 
 
-def shop_monitor(spark: SparkSession, data_dir: str) -> monitor.Monitor:
-    """A monitor for the shop warehouse with empty output tables."""
-    settings = shop.read(spark, data_dir, "alert_settings")
-    return monitor.Monitor(shop.warehouse(spark, data_dir), work_folder(spark, "monitor"), settings)
-
-
 def monitor_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the orders on demand, alert and audit, and return the nested response as one row."""
-    return shop_monitor(spark, data_dir).check_table(*shop.ORDERS, shop.RUN_TIME)
+    return _monitor(spark, data_dir).check_table(*shop.ORDERS, shop.RUN_TIME)
 
 
 def monitor_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +31,7 @@ def monitor_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monitor_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily run over the watched tables, with one summary for each."""
-    summaries = shop_monitor(spark, data_dir).check_tables(shop.WATCHED, shop.RUN_TIME)
+    summaries = _monitor(spark, data_dir).check_tables(shop.WATCHED, shop.RUN_TIME)
     return summaries.select(wording.full_name().alias("full_name"), "run_id", "anomaly_count", "critical_count", "audited")
 
 
@@ -48,7 +42,7 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monitor_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A restart drill: stop after the alerts but before the audit, restart, run once more, and count what is stored."""
-    daily = shop_monitor(spark, data_dir)
+    daily = _monitor(spark, data_dir)
     stopped = monitor.Run(daily, shop.WATCHED, shop.RUN_TIME)
     stopped.record_reports()
     stopped.queue_alerts()
@@ -84,3 +78,9 @@ def monitor_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     backlog = RequestBacklog(work_folder(spark, "requests"))
     backlog.serve(shop.read(spark, data_dir, "monitor_requests"), shop.tables(spark, data_dir))
     return backlog.responses.read().drop("anomalies")
+
+
+def _monitor(spark: SparkSession, data_dir: str) -> monitor.Monitor:
+    """A monitor for the shop warehouse with empty output tables."""
+    settings = shop.read(spark, data_dir, "alert_settings")
+    return monitor.Monitor(shop.warehouse(spark, data_dir), work_folder(spark, "monitor"), settings)
