@@ -18,13 +18,13 @@ from tablewatch.functions.values import column
 from tablewatch.sources.folders import shared_folder
 
 BROADCAST_BYTES = 64 * 2**20
-SALTS = 16
+HOT_KEY_SHARE = 0.005
+HOT_KEY_SALTS = 256
+STREAM_SALTS = 16
 CONCURRENT_JOBS = 8
 
 Result = TypeVar("Result")
 
-_HASHABLE = (T.NumericType, T.StringType, T.BinaryType, T.BooleanType, T.DateType, T.TimestampType)
-
 
 @dataclass(frozen=True)
 class Measured:
@@ -71,21 +71,33 @@ def measure(rows: DataFrame) -> Measured:
 def lookup(facts: DataFrame, table: Measured, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many rows to a smaller table, null matching null, without sending a hot key to one task.
 
-    The table is broadcast if its measured size allows. Otherwise the facts are spread over ``SALTS`` copies of it,
-    and adaptive execution splits any partition that is still too large.
+    The table is broadcast if its measured size allows. Otherwise a pass over the facts' keys finds the hot ones, and
+    each is spread over many copies of its table rows. A stream cannot be looked at first, so all its keys are spread.
     """
     if table.is_small:
         return join_null_safe(facts, F.broadcast(table.rows), keys, how)
-    hashable = [column(field.name) for field in facts.schema if isinstance(field.dataType, _HASHABLE)]
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*hashable), SALTS))
-    copies = table.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    if facts.isStreaming:
+        salts = F.lit(STREAM_SALTS)
+    else:
+        fingerprint = F.xxhash64(*(column(key).cast(facts.schema.toNullable()[key].dataType) for key in keys))
+        hot = facts.select(fingerprint.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
+        salts = F.when(fingerprint.isin(hot), HOT_KEY_SALTS).otherwise(1)
+    # The partition id spreads even identical rows and, unlike a random salt, is the same when a task runs again.
+    salted = facts.withColumn("_salt", F.spark_partition_id() % salts)
+    copies = table.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_null_safe(salted, copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join on equally named keys in which null is a key like any other."""
     aliases = {key: f"_right_{index}" for index, key in enumerate(keys)}
-    matches = reduce(operator.and_, (column(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()))
+
+    def match(key: str) -> Column:
+        """Plain equality allows a faster hash table, and is the same where one side is never null."""
+        ours, theirs = column(key), F.col(aliases[key])
+        return ours.eqNullSafe(theirs) if left.schema[key].nullable and right.schema[key].nullable else ours == theirs
+
+    matches = reduce(operator.and_, map(match, keys))
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
@@ -97,7 +109,9 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
 def melt(rows: DataFrame, values: Mapping, keep: Sequence[Column | str] = (), label: str = "column_name") -> DataFrame:
     """One row per input row and entry of ``values``: the ``keep`` columns, the entry's key as ``label``, ``value``."""
     cells = rows.select(*keep, F.posexplode(F.array(*values.values())).alias("_place", "value"))
-    return cells.withColumn(label, F.lit(list(values))[F.col("_place")]).drop("_place")
+    labels = F.lit(list(values))
+    # The fallback is never taken. It tells the planner that labels are not null, which speeds up joins on them.
+    return cells.withColumn(label, F.coalesce(labels[F.col("_place")], F.lit(next(iter(values))))).drop("_place")
 
 
 def unnest(rows: DataFrame, structs: Column | str, *keep: Column | str, number: str = "seq") -> DataFrame:
@@ -135,11 +149,13 @@ def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> l
     return [job.result() for job in running]
 
 
-def _row_bytes(schema: T.StructType) -> Column:
+def _row_bytes(schema: T.StructType, member: Callable[[str], Column] = column) -> Column:
     size = F.lit(8 * (len(schema) + 1)).cast("long")
     for field in schema:
         if isinstance(field.dataType, (T.StringType, T.BinaryType)):
-            size += F.coalesce(F.octet_length(column(field.name)), F.lit(0))
-        elif isinstance(field.dataType, (T.ArrayType, T.StructType, T.MapType)):
-            size += F.coalesce(F.octet_length(F.to_json(column(field.name))), F.lit(0))
+            size += F.coalesce(F.octet_length(member(field.name)), F.lit(0))
+        elif isinstance(field.dataType, T.StructType):
+            size += _row_bytes(field.dataType, member(field.name).getField)
+        elif isinstance(field.dataType, (T.ArrayType, T.MapType, T.VariantType)):
+            size += F.coalesce(F.octet_length(F.to_json(member(field.name))), F.lit(0))
     return size

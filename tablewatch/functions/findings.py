@@ -33,12 +33,8 @@ def null_findings(warning: Limit = limits.NULL_WARNING, critical: Limit = limits
 
 def outlier_findings() -> Column:
     """One anomaly per entry of ``column_stats`` that crosses a fence."""
-    return F.transform(outlying_stats(), outlier_finding)
-
-
-def outlying_stats() -> Column:
-    """The entries of ``column_stats`` that cross a fence."""
-    return F.filter(stats_with(*rules.NUMERIC_STATISTICS), lambda stats: rules.crosses_fence(stats))
+    outlying = F.filter(stats_with(*rules.NUMERIC_STATISTICS), lambda stats: rules.crosses_fence(stats))
+    return F.transform(outlying, outlier_finding)
 
 
 def outlier_finding(stats: Column) -> Column:
@@ -50,13 +46,7 @@ def outlier_finding(stats: Column) -> Column:
 
 def zscore_findings() -> Column:
     """One anomaly per entry of ``column_stats`` with an extreme more than three deviations from its mean."""
-    return F.transform(deviant_stats(), zscore_finding)
-
-
-def deviant_stats() -> Column:
-    """The entries of ``column_stats`` with an extreme more than three deviations from the mean."""
-    moments = stats_with("mean", "std", "min_val", "max_val")
-    return F.filter(moments, lambda stats: rules.extreme_zscore(stats) > limits.ZSCORE_LIMIT)
+    return F.transform(F.filter(stats_with(*rules.ZSCORE_STATISTICS), rules.deviates), zscore_finding)
 
 
 def zscore_finding(stats: Column) -> Column:

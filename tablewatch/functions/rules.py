@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tablewatch import limits
 from tablewatch.functions.values import nan_as_null, rounded
 
-NUMERIC_STATISTICS = ("mean", "std", "min_val", "max_val", "p25", "p75")
+ZSCORE_STATISTICS = ("mean", "std", "min_val", "max_val")
+NUMERIC_STATISTICS = (*ZSCORE_STATISTICS, "p25", "p75")
 FENCE_PLACES = 6
 
 Limit = Column | float
@@ -54,6 +55,11 @@ def extreme_zscore(stats: Column) -> Column:
     return F.when(usable, nan_as_null(F.try_divide(F.greatest(high - mean, mean - low), std)))
 
 
+def deviates(stats: Column) -> Column:
+    """Whether a column has an extreme strictly more than three deviations from its mean."""
+    return F.coalesce(extreme_zscore(stats) > limits.ZSCORE_LIMIT, F.lit(False))
+
+
 def volume_ratio(rows: Column, history_days: Column, mean_rows: Column) -> Column:
     """A row count over its daily mean; null while the history is too short to judge by."""
     return F.when(history_days >= limits.MIN_HISTORY_DAYS, F.try_divide(rows, mean_rows))

@@ -12,8 +12,8 @@ _STANDARD_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 
 
 def parse_object(text: Column | str, members: str) -> Column:
-    """A struct with ``members`` (DDL), or null unless the text is one JSON object."""
-    return _parse(text, f"struct<{members}, seal string>").dropFields("seal")
+    """A struct that has ``members`` (DDL), or null unless the text is one JSON object."""
+    return _parse(text, f"struct<{members}, seal string>")
 
 
 def parse_objects(text: Column | str, members: str) -> Column:

@@ -70,19 +70,31 @@ def rounded(statistic: Column | str, places: int = STATISTIC_PLACES) -> Column:
     return F.bround(statistic, places)
 
 
-def value_key(field: T.StructField) -> Column:
-    """Text that is equal exactly when two values of the column are, and null where missing.
+def key_type(kind: T.DataType) -> str:
+    """The cheapest of three types that keeps all values of a column apart."""
+    if isinstance(kind, (T.IntegralType, T.TimestampType)):
+        return "bigint"
+    return "double" if isinstance(kind, T.DoubleType) else "string"
+
+
+def typed_key(field: T.StructField) -> Column:
+    """A value of ``key_type`` that is equal exactly when two values of the column are, and null where missing.
 
-    It lets columns of different types share one aggregation. ``readable`` turns it back into display text.
+    It lets columns of different types share an aggregation.
     """
     value, kind = present(field), field.dataType
     if isinstance(kind, T.TimestampType):
-        return F.unix_micros(value).cast("string")
+        return F.unix_micros(value)
     if isinstance(kind, T.BinaryType):
         return F.hex(value)
     if isinstance(kind, _NESTED):
         return F.to_json(_normalised(value, kind), EXACT_TIMES)
-    return _normalised(value, kind).cast("string")
+    return _normalised(value, kind).cast(key_type(kind))
+
+
+def value_key(field: T.StructField) -> Column:
+    """``typed_key`` as text. ``readable`` turns it into display text."""
+    return typed_key(field).cast("string")
 
 
 def readable(key: Column, dtype: Column) -> Column:

@@ -1,13 +1,13 @@
 """From profiles to reports: one row per table and run, with its anomalies in order. Clean runs keep their row."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewatch.frames import lookup, measure, unnest
+from tablewatch.frames import lookup, measure, unnest, with_computed
 from tablewatch.functions import clock, findings, rules, wording
 from tablewatch.functions.values import nan_as_null
 from tablewatch.limits import NULL_WARNING, Limits
@@ -33,7 +33,7 @@ class Checks:
 
     limits: Limits = Limits()
     date_column: str | None = None
-    profiler: Callable[[Sequence[Table]], DataFrame] = profile.rule_inputs
+    profiler: profile.Profiler = profile.rule_inputs
     zscore: bool = False
 
 
@@ -49,9 +49,10 @@ def volume_findings(limits: Limits = Limits()) -> Column:
 
 def as_reports(profiles: DataFrame, detectors: Sequence[Column]) -> DataFrame:
     """Adds ``run_id``, the detectors' ``anomalies`` in order, both counts and ``has_anomalies``."""
-    found = profiles.withColumns({"run_id": clock.run_id("profiled_at"), "anomalies": F.concat(*detectors)})
+    found = with_computed(profiles, "anomalies", F.concat(*detectors))
     return found.withColumns(
         {
+            "run_id": clock.run_id("profiled_at"),
             "anomaly_count": F.array_size("anomalies").cast("long"),
             "critical_count": findings.count_severity("anomalies", "critical"),
             "has_anomalies": F.array_size("anomalies") > 0,
@@ -78,19 +79,22 @@ def check_tables(
 
 def check_saved_profiles(profiles: DataFrame, load_notices: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """Report on every saved profile: its columns, the volume of the day before it and its schema against the last."""
-    stats = findings.stats_with("null_rate", *rules.NUMERIC_STATISTICS).alias("column_stats")
-    runs = profiles.select(*history.PROFILE_KEY, "profiled_at", history.column_names(), stats)
-    # Judging the columns first means that the shuffles carry a few findings instead of all the statistics.
-    judged = runs.withColumn("findings", F.concat(*column_findings(limits))).drop("column_stats")
-    dated = history.with_baseline(judged, "names").withColumn("dt", F.date_sub(clock.utc_day("profiled_at"), 1))
-
+    day_key = [*TABLE_KEY, "dt"]
+    runs = profiles.select(
+        *history.PROFILE_KEY,
+        "profiled_at",
+        history.column_names(),
+        F.date_sub(clock.utc_day("profiled_at"), 1).alias("dt"),
+        # Judging the columns first means that the shuffles carry a few findings instead of all the statistics.
+        F.concat(*column_findings(limits)).alias("findings"),
+    )
     volumes = volume.volume_by_day(loads.daily_volumes(load_notices), limits.lookback_days)
     verdict = rules.volume_verdict(F.col("volume.ratio"), limits.drop_fraction, limits.spike_ratio)
-    abnormal = measure(volumes.where(verdict.isin("drop", "spike")))
+    abnormal = volumes.where(verdict.isin("drop", "spike")).join(runs.select(*day_key).distinct(), day_key, "left_semi")
 
+    informed = history.with_baseline(lookup(runs, measure(abnormal), day_key, "left"), "names")
     detectors = [F.col("findings"), volume_findings(limits), findings.schema_findings("names", "baseline.names")]
-    reports = as_reports(lookup(dated, abnormal, [*TABLE_KEY, "dt"], "left"), detectors)
-    return reports.drop("findings", "names", "baseline", "dt", "volume")
+    return as_reports(informed, detectors).drop("findings", "names", "baseline", "dt", "volume")
 
 
 def null_issues(profiles: DataFrame, *keep: str, limit: Column | float = NULL_WARNING) -> DataFrame:

@@ -6,7 +6,7 @@ next looks only inside that bucket, and so on until the bucket is small enough t
 histograms are shuffled. Two passes are enough up to millions of values per group, and three or four for trillions.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,33 +41,34 @@ def coarse_bucket(value: Column, bits: int = 8) -> Column:
 
 
 def summarize(
-    cells: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float] = QUARTILES, fan_out: int = FAN_OUT
+    cells: DataFrame,
+    keys: Sequence[str],
+    quantiles: Mapping[str, float] = QUARTILES,
+    only: Callable[[Collection], DataFrame] | None = None,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """``MOMENTS`` and linearly interpolated ``quantiles`` of the non-null ``value`` of every group that has one.
 
-    ``cells`` is read several times, so it must give the same rows each time.
+    ``cells`` is read several times, so it must give the same rows each time. If the last key names a table's columns,
+    ``only`` can give the cells of some of them, and later passes will not read those that are settled.
     """
-    values = cells.select(*keys, "value").where(F.col("value").isNotNull())
-    value, unsettled = F.col("value"), F.col("quantile").isNull()
-
-    buckets = _histogram(values, keys, coarse_bucket(value), F.avg(value).alias("centre"), F.var_pop(value).alias("spread"))
+    value, low, high, unsettled = F.col("value"), F.col("low"), F.col("high"), F.col("quantile").isNull()
+    shape = [F.avg(value).alias("centre"), F.var_pop(value).alias("spread")]
+    buckets = _histogram(cells.where(value.isNotNull()), keys, coarse_bucket(value), *shape)
     targets = _with_pooled_moments(buckets, keys).withColumn("share", F.explode(F.lit(list(quantiles.values()))))
-    located = _locate(targets.withColumn("position", F.col("share") * (F.col("value_count") - 1)))
+    buckets = targets.withColumn("position", F.col("share") * (F.col("value_count") - 1))
 
+    pending = F.collect_set(F.when(unsettled, F.col(keys[-1]) if only else F.lit(True)))
+    finer = F.when(F.col("size") <= fan_out, value).otherwise(F.rint((value - low) / (high - low) * fan_out))
     passes = []
     while True:
-        brackets, seen = checkpoint_with(located, widest=F.max(F.when(unsettled, F.col("size"))))
+        brackets, seen = checkpoint_with(_locate(buckets), pending=pending)
         passes.append(brackets.rows)
-        if seen["widest"] is None:
-            break
-        open_brackets = brackets.where(unsettled).select(*keys, "share", "position", "low", "high", "size")
-        inside = lookup(values, open_brackets, keys).where(value.between(F.col("low"), F.col("high")))
-        step = F.rint((value - F.col("low")) / (F.col("high") - F.col("low")) * fan_out)
-        finer = F.when(F.col("size") <= fan_out, value).otherwise(step)
-        located = _locate(_histogram(inside, [*keys, "share", "position"], finer))
-        if seen["widest"] <= fan_out:
-            passes.append(located)
+        if not seen["pending"]:
             break
+        wanted = brackets.where(unsettled).select(*keys, "share", "position", "low", "high", "size")
+        inside = lookup(only(seen["pending"]) if only else cells, wanted, keys).where(value.between(low, high))
+        buckets = _histogram(inside, [*keys, "share", "position"], finer)
 
     found = (F.max(F.when(F.col("share") == share, F.col("quantile"))).alias(name) for name, share in quantiles.items())
     return union_all(passes).groupBy(*keys).agg(*(F.max(name).alias(name) for name in MOMENTS), *found)

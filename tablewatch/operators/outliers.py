@@ -20,11 +20,12 @@ FAULTS = "array<struct<column_name string, outlier_value double, side string, fe
 
 
 def with_faults(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Adds ``faults``: for each named column in which the row is outside the table's fences, the value and its score."""
+    """Adds ``faults``: each named column in which the row is outside the table's fences, with the value's score."""
     summary = distribution.summarize(distribution.numeric_cells(rows, names), ["column_name"])
-    faults = []
     # The summary has one row per named column, so its fences become constants and the table needs no join.
-    for name, mean, std, lower, upper in summary.select("column_name", "mean", "std", *rules.row_fences("p25", "p75")).collect():
+    figures = summary.select("column_name", "mean", "std", *rules.row_fences("p25", "p75")).collect()
+    faults = []
+    for name, mean, std, lower, upper in sorted(figures, key=lambda row: names.index(row.column_name)):
         value = as_number(rows.schema[name])
         below = value < nan_as_null(F.lit(lower))
         fault = F.struct(

@@ -4,15 +4,16 @@ Every column of every table gets a ``column_id``. The statistics are aggregated
 does not grow with the number of columns, and no ``count_distinct`` multiplies the rows.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewatch import limits
-from tablewatch.frames import literal_rows, melt, no_rows, union_all
+from tablewatch.frames import checkpoint, concurrently, literal_rows, melt, union_all
 from tablewatch.functions import values
 from tablewatch.functions.clock import as_utc
 from tablewatch.functions.rules import NUMERIC_STATISTICS
@@ -20,6 +21,9 @@ from tablewatch.operators import distribution, ordered
 from tablewatch.sources.warehouse import TABLE_KEY, Table
 
 TOP_VALUES = 5
+# Code generated for many more columns is too long for the JVM to compile, and runs ten times slower. Columnar files
+# are still read only once, as each scan takes different columns.
+COLUMNS_PER_SCAN = 24
 
 SCHEMA_FIELDS = "array<struct<column_name string, dtype string, field_mode string>>"
 COLUMN_STATS = (
@@ -35,8 +39,16 @@ _COLUMNS_SCHEMA = (
     "column_id int, dataset string, table_name string, ordinal int, column_name string, dtype string, "
     "type_family string, field_mode string, is_numeric boolean"
 )
+_STATISTICS = {
+    "row_count": "bigint",
+    "null_count": "bigint",
+    "cardinality": "bigint",
+    **dict.fromkeys(NUMERIC_STATISTICS, "double"),
+    "top_values": "array<string>",
+}
 
 Groups = Mapping[str, Column]
+Profiler = Callable[[Sequence[Table]], DataFrame]
 
 
 def describe_columns(tables: Sequence[Table]) -> DataFrame:
@@ -82,27 +94,16 @@ def column_profiles(
 ) -> DataFrame:
     """One exact, unrounded profile row per column, and per group of rows if ``by`` names grouping expressions.
 
-    Row and null counts are always taken. The flags choose the costlier parts, and a part left out is null:
-    ``numeric`` reads the numeric columns again, while ``cardinality`` and ``top`` share one shuffle of the distinct
-    values.
+    Row and null counts are always taken. The flags choose the costlier parts, and a part left out is null.
+    ``numeric`` reads the numeric columns again; ``cardinality`` and ``top`` share one shuffle of the distinct values.
     """
-    by = dict(by or {})
-    keys = [*by, "column_id"]
-    parts = [_missing_counts(tables, by)]
-    if numeric and (numbers := number_cells(tables, by)) is not None:
-        parts.append(distribution.summarize(numbers, keys))
-    if cardinality or top:
-        counted = value_frequencies(tables, by, whole_values=top)
-        # Counting by the frequency keeps it from being pruned, so that both branches read the same shuffle.
-        parts.append(counted.groupBy(*keys).agg(F.count_if(F.col("frequency") > 0).alias("cardinality")))
-        if top:
-            ranked = F.sort_array(F.collect_list(F.struct("value_rank", "value")))
-            parts.append(most_frequent(counted, keys).groupBy(*keys).agg(ranked["value"].alias("top_values")))
-    profiles = assemble(tables, parts, keys)
-    if top:
-        shown = F.transform("top_values", lambda key: values.readable(key, F.col("dtype")))
-        profiles = profiles.withColumn("top_values", F.coalesce(shown, F.array()))
-    return profiles.fillna({"cardinality": 0}) if cardinality or top else profiles
+    keys = [*(by or {}), "column_id"]
+    counts = _frequency_statistics(tables, by, top) if cardinality or top else _missing_counts(tables, by)
+    if not numeric:
+        return assemble(tables, [counts], keys)
+    numbers = partial(number_cells, tables, by)
+    jobs = [lambda: checkpoint(counts), lambda: distribution.summarize(numbers(), keys, only=numbers)]
+    return assemble(tables, concurrently(counts.sparkSession, jobs), keys)
 
 
 def rule_inputs(tables: Sequence[Table], by: Groups | None = None) -> DataFrame:
@@ -117,15 +118,15 @@ def null_profiles(tables: Sequence[Table], by: Groups | None = None) -> DataFram
 
 def assemble(tables: Sequence[Table], parts: Sequence[DataFrame], keys: Sequence[str] = ("column_id",)) -> DataFrame:
     """Full profile rows from frames that each hold some of the statistics; those that none holds are null."""
-    blank = no_rows(
-        tables[0].rows.sparkSession,
-        "row_count bigint, null_count bigint, cardinality bigint, top_values array<string>, "
-        + ", ".join(f"{name} double" for name in NUMERIC_STATISTICS),
-    )
-    merged = union_all([*parts, blank]).select(*keys, *blank.columns)
-    if len(parts) > 1:
-        merged = merged.groupBy(*keys).agg(*(F.first(name, ignorenulls=True).alias(name) for name in blank.columns))
-    return with_names(merged.withColumn("null_rate", F.try_divide("null_count", "row_count")), tables)
+    merged = union_all(parts)
+    held = [name for name in _STATISTICS if name in merged.columns]
+    combined = merged.groupBy(*keys).agg(*(F.first(name, ignorenulls=True).alias(name) for name in held))
+    derived = {name: F.lit(None).cast(kind) for name, kind in _STATISTICS.items() if name not in held}
+    derived["null_rate"] = F.try_divide("null_count", "row_count")
+    if "top_values" in held:
+        shown = F.transform("top_values", lambda key: values.readable(key, F.col("dtype")))
+        derived["top_values"] = F.coalesce(shown, F.array())
+    return with_names(combined, tables).withColumns(derived)
 
 
 def round_statistics(profiles: DataFrame) -> DataFrame:
@@ -151,48 +152,50 @@ def nest(profiles: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def table_profiles(
-    tables: Sequence[Table], profiled_at: datetime, profiler: Callable[[Sequence[Table]], DataFrame] = column_profiles
-) -> DataFrame:
+def table_profiles(tables: Sequence[Table], profiled_at: datetime, profiler: Profiler = column_profiles) -> DataFrame:
     """One nested profile per table, in ``PROFILE_SCHEMA``: the form that is stored and that the detectors take."""
     nested = nest(profiler(tables)).withColumn("profiled_at", F.lit(as_utc(profiled_at)))
     return nested.select(*TABLE_KEY, "profiled_at", "row_count", "schema_fields", "column_stats")
 
 
-def number_cells(tables: Sequence[Table], by: Groups | None = None) -> DataFrame | None:
-    """One row per value of every numeric column: groups, ``column_id`` and ``value``. None without such columns."""
-    frames = []
-    for table, fields in numbered_fields(tables):
-        numbers = {index: values.as_number(field) for index, field in fields.items() if values.is_numeric(field.dataType)}
-        if numbers:
-            frames.append(melt(table.rows, numbers, _aliased(by), "column_id"))
-    return union_all(frames) if frames else None
+def number_cells(tables: Sequence[Table], by: Groups | None = None, only: Collection[int] | None = None) -> DataFrame:
+    """One row per value of every numeric column, or of those in ``only``: groups, ``column_id`` and ``value``."""
+
+    def wanted(column_id: int, field: T.StructField) -> bool:
+        return values.is_numeric(field.dataType) and (only is None or column_id in only)
+
+    return _cells(tables, by, wanted, values.as_number, "double")
 
 
 def numeric_moments(tables: Sequence[Table]) -> DataFrame:
     """Count, mean, deviation and range of every numeric column that has rows, from a single scan."""
-    cells = number_cells(tables) or no_rows(tables[0].rows.sparkSession, "column_id int, value double")
-    return cells.groupBy("column_id").agg(*distribution.moments())
+    return number_cells(tables).groupBy("column_id").agg(*distribution.moments())
 
 
 def value_frequencies(tables: Sequence[Table], by: Groups | None = None, whole_values: bool = True) -> DataFrame:
-    """The ``frequency`` of every distinct ``value`` of every column, as text.
+    """The ``frequency`` of every distinct ``value`` of every column as text, null standing for the missing ones.
 
-    A hot value is summed before the shuffle. Without ``whole_values``, long ones travel as their digests.
+    A hot value is summed before the shuffle, and numbers become text only after it. Without ``whole_values``, long
+    values travel as their digests.
     """
-    cells = union_all(
-        melt(table.rows, {index: values.value_key(field) for index, field in fields.items()}, _aliased(by), "column_id")
-        for table, fields in numbered_fields(tables)
-    ).where(F.col("value").isNotNull())
-    if not whole_values:
-        cells = cells.withColumn("value", values.shortened(F.col("value")))
-    return cells.groupBy(*(by or {}), "column_id", "value").agg(F.count("*").alias("frequency"))
+
+    def count(kind: str) -> DataFrame:
+        cells = _cells(tables, by, lambda _, field: values.key_type(field.dataType) == kind, values.typed_key, kind)
+        value = F.col("value") if whole_values or kind != "string" else values.shortened(F.col("value"))
+        counted = cells.groupBy(*(by or {}), "column_id", value.alias("value")).agg(F.count("*").alias("frequency"))
+        return counted.withColumn("value", F.col("value").cast("string"))
+
+    kinds = {values.key_type(field.dataType) for table in tables for field in table.rows.schema}
+    return union_all(map(count, sorted(kinds) or ["string"]))
 
 
 def most_frequent(frequencies: DataFrame, keys: Sequence[str], count: int = TOP_VALUES) -> DataFrame:
     """Each group's ``count`` most frequent values with their ``value_rank``; ties go to the smaller value."""
-    leaders = ordered.first_rows(frequencies, keys, [F.desc("frequency"), "value"], count)
-    return leaders.withColumnRenamed("place", "value_rank")
+    # Missing values are ranked last and dropped afterwards. A filter up front would be pushed below the shuffle, which
+    # could then no longer be shared with the counts.
+    value = F.col("value")
+    leaders = ordered.first_rows(frequencies, keys, [value.isNull(), F.desc("frequency"), value], count)
+    return leaders.where(value.isNotNull()).withColumnRenamed("place", "value_rank")
 
 
 def top_values(tables: Sequence[Table], count: int = TOP_VALUES) -> DataFrame:
@@ -218,9 +221,15 @@ def low_cardinality_columns(tables: Sequence[Table], limit: int = limits.LOW_CAR
         table.only([field.name for index, field in fields.items() if index in candidates])
         for table, fields in numbered_fields(tables)
     ]
-    counted = value_frequencies(narrowed, whole_values=False).groupBy("column_id")
-    sizes = counted.agg(F.count("*").alias("cardinality"), F.sum("frequency").alias("value_count"))
-    return with_names(sizes.where(F.col("cardinality") <= limit), narrowed)
+    few = _frequency_statistics(narrowed).where(F.col("cardinality").between(1, limit))
+    return with_names(few.withColumn("value_count", F.col("row_count") - F.col("null_count")), narrowed)
+
+
+def content_figures(tables: Sequence[Table]) -> DataFrame:
+    """Per column, figures that a faulty copy would change: rows, nulls, distinct values and the length of its text."""
+    length = F.coalesce(F.sum(F.length("value") * F.col("frequency")), F.lit(0)).alias("total_length")
+    figures = with_names(_count_values(value_frequencies(tables), tables, None, length), tables)
+    return figures.withColumn("total_length", F.when(F.col("type_family") == "string", F.col("total_length")))
 
 
 def inner_fields(table: Table) -> list[Table]:
@@ -240,8 +249,7 @@ def inner_fields(table: Table) -> list[Table]:
 def inner_field_profiles(tables: Sequence[Table]) -> DataFrame:
     """Profiles, without quartiles and top values, of what lies one level inside record and list columns."""
     inner = [part for table in tables for part in inner_fields(table)] or [tables[0].only([])]
-    distinct = value_frequencies(inner, whole_values=False).groupBy("column_id").agg(F.count("*").alias("cardinality"))
-    return assemble(inner, [_missing_counts(inner, {}), numeric_moments(inner), distinct]).fillna({"cardinality": 0})
+    return assemble(inner, [_frequency_statistics(inner), numeric_moments(inner)])
 
 
 def per_column(
@@ -249,18 +257,68 @@ def per_column(
 ) -> DataFrame:
     """One scan of each table, giving per group and ``column_id`` the ``row_count`` and the aggregate as ``value``."""
     frames = []
-    for table, fields in numbered_fields(tables):
+    for table, fields in _scans(tables):
         results = F.array(*(aggregate(field) for field in fields.values())).alias("results")
         wide = table.rows.groupBy(*_aliased(by)).agg(F.count("*").alias("row_count"), results)
         long = wide.select(*(by or {}), "row_count", F.posexplode("results").alias("column_id", "value"))
-        frames.append(long.withColumn("column_id", F.col("column_id") + min(fields, default=0)))
+        frames.append(long.withColumn("column_id", F.col("column_id") + min(fields)))
     return union_all(frames)
 
 
-def _missing_counts(tables: Sequence[Table], by: Groups) -> DataFrame:
+def _missing_counts(tables: Sequence[Table], by: Groups | None) -> DataFrame:
     counts = per_column(tables, lambda field: F.count(values.present(field)), by)
     return counts.withColumn("null_count", F.col("row_count") - F.col("value")).drop("value")
 
 
+def _frequency_statistics(tables: Sequence[Table], by: Groups | None = None, top: bool = False) -> DataFrame:
+    """The counts and, in rows of their own, the top values. Both branches read the same shuffle."""
+    keys = [*(by or {}), "column_id"]
+    frequencies = value_frequencies(tables, by, whole_values=top)
+    counts = _count_values(frequencies, tables, by)
+    if not top:
+        return counts
+    ranked = F.sort_array(F.collect_list(F.struct("value_rank", "value")))["value"]
+    return union_all([counts, most_frequent(frequencies, keys).groupBy(*keys).agg(ranked.alias("top_values"))])
+
+
+def _count_values(frequencies: DataFrame, tables: Sequence[Table], by: Groups | None, *more: Column) -> DataFrame:
+    if not by:
+        # A frequency of 0 for every column keeps the columns of an empty table in the result.
+        ids = frequencies.sparkSession.range(0, sum(len(table.rows.columns) for table in tables), numPartitions=1)
+        zeros = ids.select(F.col("id").cast("int").alias("column_id"), F.lit(0).alias("frequency"))
+        frequencies = union_all([frequencies, zeros])
+    return frequencies.groupBy(*(by or {}), "column_id").agg(
+        F.sum("frequency").alias("row_count"),
+        F.sum(F.when(F.col("value").isNull(), F.col("frequency")).otherwise(0)).alias("null_count"),
+        F.count("value").alias("cardinality"),
+        *more,
+    )
+
+
+def _cells(
+    tables: Sequence[Table],
+    by: Groups | None,
+    wanted: Callable[[int, T.StructField], bool],
+    value: Callable[[T.StructField], Column],
+    kind: str,
+) -> DataFrame:
+    """One row per value of the ``wanted`` columns: groups, ``column_id`` and a ``value`` of type ``kind``."""
+    frames = [
+        melt(table.rows, {index: value(field) for index, field in fields.items()}, _aliased(by), "column_id")
+        for table, fields in _scans(tables, wanted)
+    ]
+    return union_all(frames or [melt(tables[0].rows.limit(0), {0: F.lit(None).cast(kind)}, _aliased(by), "column_id")])
+
+
+def _scans(
+    tables: Sequence[Table], wanted: Callable[[int, T.StructField], bool] | None = None
+) -> Iterator[tuple[Table, dict[int, T.StructField]]]:
+    """Each table's ``wanted`` fields by ``column_id``, at most ``COLUMNS_PER_SCAN`` at a time."""
+    for table, fields in numbered_fields(tables):
+        chosen = [entry for entry in fields.items() if wanted is None or wanted(*entry)]
+        for start in range(0, len(chosen), COLUMNS_PER_SCAN):
+            yield table, dict(chosen[start : start + COLUMNS_PER_SCAN])
+
+
 def _aliased(by: Groups | None) -> list[Column]:
     return [group.alias(name) for name, group in (by or {}).items()]

@@ -41,8 +41,9 @@ def repeatable_sample(
     drawn = numbered.orderBy((offset + (F.col("copy") - 1)) / copies, *marks).limit(limit)
     chosen = measure(drawn.groupBy(*marks).agg(F.count("*").alias("_times")))
 
-    fetched = lookup(marked, chosen, list(marks)).dropDuplicates(list(marks))
-    return fetched.withColumn("_times", F.explode(F.sequence(F.lit(1), "_times"))).drop(*marks, "_times")
+    whole = F.struct(*(values.column(name) for name in rows.columns))
+    fetched = lookup(marked, chosen, list(marks)).groupBy(*marks, "_times").agg(F.first(whole).alias("row"))
+    return fetched.select(F.inline(F.array_repeat("row", F.col("_times").cast("int"))))
 
 
 def sampled_profiles(tables: Sequence[Table], seed: int, limit: int = SAMPLE_ROWS, top: bool = True) -> DataFrame:

@@ -30,7 +30,7 @@ class CurrentProfiles:
         self.table = SnapshotTable(output / "current_profiles", f"profile_id bigint, {profile.PROFILE_SCHEMA}")
 
     def merge(self, profiles: DataFrame) -> None:
-        self.table.merge(profiles, TABLE_KEY, table_bucket(), history.latest_profiles)
+        self.table.merge(profiles, table_bucket(), history.latest_profiles)
 
     def columns(self) -> DataFrame:
         """One row per current column, with its ``ordinal`` and its statistics, NaN as null."""

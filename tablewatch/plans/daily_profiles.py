@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewatch.functions.clock import day_of
 from tablewatch.functions.values import column
 from tablewatch.operators import distribution
 from tablewatch.sources.folders import Folder
-from tablewatch.sources.stores import SnapshotTable
+from tablewatch.sources.stores import DayArchive, SnapshotTable
 
 _KEY = ["dt", "column_name"]
 _FREQUENCIES = "dt date, column_name string, value double, frequency bigint, last_loaded_at timestamp"
@@ -28,20 +28,18 @@ class DailyProfiles:
 
     def __init__(self, output: Folder, names: Sequence[str], date_column: str, load_column: str):
         self.names, self.date_column, self.load_column = names, date_column, load_column
-        self.frequencies = SnapshotTable(output / "daily_frequencies", _FREQUENCIES)
+        self.frequencies = DayArchive(output / "daily_frequencies", _FREQUENCIES, "dt")
         self.profiles = SnapshotTable(output / "daily_profiles", _PROFILES)
 
     def merge(self, name: str, batch: DataFrame) -> None:
         """Insert the batch's new days and update its known ones."""
         keep = [day_of(batch, self.date_column).alias("dt"), column(self.load_column).alias("loaded_at")]
         cells = distribution.numeric_cells(batch.where(column(self.date_column).isNotNull()), self.names, keep)
-        counted = cells.groupBy(*_KEY, "value").agg(F.count("*").alias("frequency"), F.max("loaded_at").alias("last_loaded_at"))
-        touched = Observation()
-        # Sorted files let the filter on days below skip most of the earlier batches.
-        self.frequencies.put(counted.sortWithinPartitions("dt").observe(touched, F.collect_set("dt").alias("days")), name)
-
-        days = touched.get["days"]
-        self.profiles.replace_days(_profile(self.frequencies.read().where(F.col("dt").isin(days))), F.col("dt"), days)
+        counted = cells.groupBy(*_KEY, "value").agg(
+            F.count("*").alias("frequency"), F.max("loaded_at").alias("last_loaded_at")
+        )
+        days = self.frequencies.add(name, counted)
+        self.profiles.replace_days(_profile(self.frequencies.read(days)), F.col("dt"), days)
 
 
 def _profile(stored: DataFrame) -> DataFrame:

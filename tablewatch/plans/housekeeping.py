@@ -26,5 +26,5 @@ def compact_audit_log(appended: DataFrame, output: Folder) -> DataFrame:
     """
     compacted = SnapshotTable(output / "compacted_audit_log", audit.AUDIT_SCHEMA)
     part = F.concat_ws("-", F.url_encode("dataset"), F.date_format(utc_month("created_at"), "yyyy-MM"))
-    compacted.merge(appended.select(*audit.AUDIT_FIELDS), audit.RECORD_KEY, part, lambda rows: rows.distinct())
+    compacted.merge(appended, part, lambda rows: rows.distinct())
     return compacted.read()

@@ -40,7 +40,7 @@ class GatedTable:
         self.precedence = [load_column, *tie_breakers]
         self.verdicts = SnapshotTable(output / "delivery_verdicts", _VERDICTS)
         self.quarantine = SnapshotTable(output / "quarantine", extended("reason string, failing_columns array<string>"))
-        self.published = SnapshotTable(output / "published", extended("first_loaded_at timestamp"))
+        self.published = SnapshotTable(output / "published", extended("first_loaded_at timestamp"), rebalance=False)
 
     def publish(self, name: str, batch: DataFrame) -> None:
         """Judge and merge a batch of whole deliveries. After a stop, publish it again under the same name."""
@@ -53,7 +53,7 @@ class GatedTable:
         writes = [
             lambda: self.verdicts.put(verdicts.rows, name),
             lambda: self.quarantine.put(refused, name),
-            lambda: self.published.merge(passing, [self.key], week_start(utc_day("first_loaded_at")), self._winners),
+            lambda: self.published.merge(passing, week_start(utc_day("first_loaded_at")), self._winners, [self.key]),
         ]
         concurrently(batch.sparkSession, writes)
 

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewatch.frames import lookup, measure
 from tablewatch.functions.clock import utc_month
 from tablewatch.operators import audit, lineage, trends
 from tablewatch.operators.audit import RECORD_KEY
@@ -27,13 +28,14 @@ def audit_record(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the audit log after the saved runs were appended to it twice; ``appended`` marks the new records."""
-    log, profiles = outputs.audit_log(work_folder(spark, "audit")), shop.read(spark, data_dir, "saved_profiles")
-    log.append(_log(spark, data_dir))
-    copied = [path.rpartition("/")[2] for path in log.read().inputFiles()]
+    earlier, profiles = _log(spark, data_dir), shop.read(spark, data_dir, "saved_profiles")
+    log = outputs.audit_log(work_folder(spark, "audit"))
+    log.append(earlier)
     saved_runs.audit_profiles(profiles, log)
     saved_runs.audit_profiles(profiles, log)
-    appended = ~F.col("_metadata.file_name").isin(sorted(set(copied)))
-    return log.read().select(*RECORD_KEY, "anomaly_count", "critical_count", "anomaly_details", appended.alias("appended"))
+    known = measure(audit.distinct_records(earlier).withColumn("known", F.lit(True)))
+    marked = lookup(log.read(), known, RECORD_KEY, "left").withColumn("appended", F.isnull("known"))
+    return marked.select(*RECORD_KEY, "anomaly_count", "critical_count", "anomaly_details", "appended")
 
 
 def audit_log_validation(spark: SparkSession, data_dir: str) -> DataFrame:

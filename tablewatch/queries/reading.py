@@ -2,12 +2,10 @@
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
 
 from tablewatch.frames import checkpoint, concurrently
-from tablewatch.functions.values import column
 from tablewatch.operators import profile, sampling, volume
 from tablewatch.queries import shop
 from tablewatch.sources import files
@@ -49,17 +47,10 @@ def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         files.export(orders, (output / file_format).path, file_format)
         return Table(dataset, file_format, files.scan(spark, (output / file_format).path, file_format, orders.schema))
 
-    def total_length(field: StructField) -> Column:
-        is_text = isinstance(field.dataType, StringType)
-        return F.coalesce(F.sum(F.length(column(field.name))), F.lit(0)) if is_text else F.lit(None).cast("long")
-
     spark.sql("CREATE DATABASE IDENTIFIER(:name) LOCATION :place", {"name": dataset, "place": (output / "dataset").path})
     try:
         copies = concurrently(spark, [in_catalog, lambda: in_files("json"), lambda: in_files("csv")])
-        lengths = profile.with_names(profile.per_column(copies, total_length), copies)
-        figures = profile.column_profiles(copies, numeric=False, top=False).join(
-            lengths.select("table_name", "column_name", F.col("value").alias("total_length")), ["table_name", "column_name"]
-        )
+        figures = profile.content_figures(copies)
         source = F.col("table_name").alias("source")
         return checkpoint(figures.select(source, "column_name", "row_count", "null_count", "cardinality", "total_length"))
     finally:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewatch.frames import union_all
-from tablewatch.functions.clock import utc_day
+from tablewatch.functions.clock import day_start, utc_day
 from tablewatch.operators import clipping, distribution, drift, duplicates, outliers, sketches
 from tablewatch.plans import follow_up
 from tablewatch.plans.publish import GatedTable
@@ -54,7 +54,8 @@ def gated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
         required=("customer_id", "product_id", "amount", "created_at"),
         tie_breakers=("status", "amount"),
     )
-    for number, batch in enumerate(ordered_batches(orders, utc_day("loaded_at"))):
+    whole_days = ordered_batches(orders, F.col("loaded_at"), boundary=day_start(utc_day("loaded_at")))
+    for number, batch in enumerate(whole_days):
         table.publish(f"batch-{number}", batch)
     amount = F.nanvl("amount", F.lit(None)).alias("amount")
     return table.published.read().select("order_id", "status", amount, "loaded_at", "first_loaded_at")

@@ -39,17 +39,19 @@ def iqr_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profiled numeric columns whose minimum or maximum is outside the interquartile fences."""
     stats = F.col("stats")
     lower, _ = rules.fences(stats["p25"], stats["p75"])
-    entries = _profiles(spark, data_dir).withColumn("stats", F.explode(findings.outlying_stats()))
-    found = entries.select(*PROFILE_KEY, lower.alias("lower_fence"), F.inline(F.array(findings.outlier_finding(stats))))
-    return found.select(*PROFILE_KEY, "column_name", "severity", "lower_fence", "metric_value", "threshold", "description")
+    outlying = _entries(spark, data_dir, rules.NUMERIC_STATISTICS).where(rules.crosses_fence(stats))
+    found = outlying.select(*PROFILE_KEY, lower.alias("lower_fence"), F.inline(F.array(findings.outlier_finding(stats))))
+    figures = ("lower_fence", "metric_value", "threshold")
+    return found.select(*PROFILE_KEY, "column_name", "severity", *figures, "description")
 
 
 def zscore_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profiled numeric columns whose minimum or maximum is more than three deviations from the mean."""
     stats = F.col("stats")
-    entries = _profiles(spark, data_dir).withColumn("stats", F.explode(findings.deviant_stats()))
-    found = entries.withColumns({"extreme_value": rules.extreme_value(stats), "found": findings.zscore_finding(stats)})
-    return found.select(*PROFILE_KEY, "found.column_name", "found.severity", "extreme_value", "found.metric_value", "found.threshold")
+    extreme = rules.extreme_value(stats).alias("extreme_value")
+    deviant = _entries(spark, data_dir, rules.ZSCORE_STATISTICS).where(rules.deviates(stats))
+    found = deviant.select(*PROFILE_KEY, extreme, F.inline(F.array(findings.zscore_finding(stats))))
+    return found.select(*PROFILE_KEY, "column_name", "severity", "extreme_value", "metric_value", "threshold")
 
 
 def per_table_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,5 +161,9 @@ def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return shop.read(spark, data_dir, "saved_profiles")
 
 
+def _entries(spark: SparkSession, data_dir: str, statistics: tuple[str, ...]) -> DataFrame:
+    return _profiles(spark, data_dir).select(*PROFILE_KEY, F.explode(findings.stats_with(*statistics)).alias("stats"))
+
+
 def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return detect.check_saved_profiles(_profiles(spark, data_dir), shop.read(spark, data_dir, "table_loads"))

@@ -19,6 +19,11 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme."""
+        system, path = self._resolve()
+        return system.makeQualified(path).toString()
+
     def exists(self) -> bool:
         system, path = self._resolve()
         return system.exists(path)
@@ -74,11 +79,13 @@ def shared_folder(spark: SparkSession) -> Folder:
     It lies under ``spark.checkpoint.dir``. Only a local session may leave that unset, and gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        named = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not named and context.master.partition("[")[0] != "local":
+    named, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if named and not (current or "").startswith(f"{Folder(spark, named).qualified()}/"):
+        context.setCheckpointDir(named)
+    elif current is None:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="tablewatch-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tablewatch-"))
     return Folder(spark, context.getCheckpointDir())
 
 

@@ -8,14 +8,20 @@ from tablewatch.functions.clock import utc_month, within_days
 BATCHES = 3
 
 
-def ordered_batches(rows: DataFrame, position: Column, count: int = BATCHES) -> list[DataFrame]:
-    """Up to ``count`` batches of similar size by rising ``position``. Equal positions stay together."""
+def ordered_batches(
+    rows: DataFrame, position: Column, count: int = BATCHES, boundary: Column | None = None
+) -> list[DataFrame]:
+    """Up to ``count`` batches of similar size by rising ``position``. Equal positions stay together.
+
+    ``boundary`` maps a position to the nearest one at which a batch may start, such as the midnight before it.
+    """
     shares = [index / count for index in range(1, count)]
-    cuts = rows.agg(F.percentile_approx(position, shares, 100)).first()[0] if shares else None
+    starts = F.percentile_approx(position if boundary is None else boundary, shares, 100)
+    cuts = rows.agg(starts).first()[0] if shares else None
     batches, rest = [], rows
     for cut in sorted(set(cuts or ())):
-        batches.append(rest.where(position.isNull() | (position <= cut)))
-        rest = rows.where(position > cut)
+        batches.append(rest.where(position.isNull() | (position < cut)))
+        rest = rows.where(position >= cut)
     return [*batches, rest]
 
 

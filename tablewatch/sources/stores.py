@@ -3,15 +3,17 @@
 import json
 import uuid
 from collections.abc import Callable, Collection, Iterable, Sequence
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewatch.frames import concurrently, join_null_safe, lookup, measure, no_rows
+from tablewatch.functions.clock import week_start
+from tablewatch.functions.values import column
 from tablewatch.sources.folders import Folder
 
 
@@ -74,16 +76,29 @@ class AppendLog:
 
 
 class SnapshotTable:
-    """A table whose parts, such as days or batches, are replaced in one atomic step.
+    """A table whose parts, such as months or buckets, are replaced in one atomic step.
 
     New data always goes to a new folder. It becomes visible when a numbered file that names each part's current
     folder appears, so a job that stops halfway leaves the earlier state readable. Nothing is ever removed;
     ``superseded`` names the folders that a retention policy may clear.
+
+    ``rebalance`` spends a shuffle on writing few, full files. Turn it off if each task has many rows for few parts.
     """
 
-    def __init__(self, folder: Folder, schema: StructType | str):
+    def __init__(self, folder: Folder, schema: StructType | str, rebalance: bool = True):
         self.folder = folder
         self.schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
+        self.rebalance = rebalance
+
+    @property
+    def parts(self) -> list[str]:
+        """The names of the parts that are stored."""
+        return sorted(self._current()["parts"])
+
+    @property
+    def label(self) -> str | None:
+        """What the writer of the current state called it, such as the id of the batch that it includes."""
+        return self._current()["label"]
 
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
         """The current rows of all parts, or of the named ones. Later changes do not affect the result."""
@@ -94,11 +109,6 @@ class SnapshotTable:
             return no_rows(self.folder.spark, self.schema)
         return self.folder.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
-    @property
-    def label(self) -> str | None:
-        """What the writer of the current state called it, such as the id of the batch that it includes."""
-        return self._current()["label"]
-
     def put(self, rows: DataFrame, part: str = "all", label: str | None = None) -> None:
         """Make ``rows`` the content of one part."""
         place = self._new_place()
@@ -112,7 +122,9 @@ class SnapshotTable:
         """
         place = self._new_place()
         keyed = rows.to(self.schema).withColumn("_part", part.cast("string"))
-        keyed.hint("rebalance", "_part").write.partitionBy("_part").parquet((self.folder / place).path)
+        if self.rebalance:
+            keyed = keyed.hint("rebalance", "_part")
+        keyed.write.partitionBy("_part").parquet((self.folder / place).path)
         folders = [name for name in (self.folder / place).names() if name.startswith("_part=")]
         self._commit({unquote(name.removeprefix("_part=")): f"{place}/{name}" for name in folders}, cleared, label)
 
@@ -125,26 +137,22 @@ class SnapshotTable:
     def merge(
         self,
         updates: DataFrame,
-        key: Sequence[str],
         part: Column,
         resolve: Callable[[DataFrame], DataFrame],
+        key: Sequence[str] = (),
         label: str | None = None,
     ) -> None:
         """Insert new keys and update known ones, rewriting only the parts that hold or receive one.
 
-        ``resolve`` reduces rows to one per key, and must leave each key in a part that one of its rows was in.
+        ``resolve`` reduces rows to one per key, and must leave each key in a part that one of its rows was in. Name
+        the ``key`` if its rows can fall into different parts; the key columns of the whole table are then searched.
         """
-        updates = resolve(updates).to(self.schema)
-        if not self._current()["parts"]:
-            self.replace(updates, part, label=label)
-            return
-        batch = measure(updates)
-        if batch.count == 0:
-            return
-        keys = batch.rows.select(*key)
-        known = join_null_safe(self.read(), F.broadcast(keys) if batch.is_small else keys, key, "left_semi")
-        touched = [row[0] for row in known.unionByName(batch.rows).select(part.cast("string")).distinct().collect()]
-        self.replace(resolve(self.read(touched).unionByName(batch.rows)), part, touched, label)
+        updates = concerned = updates.to(self.schema)
+        if key:
+            known = join_null_safe(self.read(), updates.select(*key).distinct(), key, "left_semi")
+            concerned = known.unionByName(updates)
+        touched = [row[0] for row in concerned.select(part.cast("string")).distinct().collect()] if self.parts else []
+        self.replace(resolve(self.read(touched).unionByName(updates)), part, touched, label)
 
     def superseded(self) -> list[str]:
         """The data folders that the current state no longer uses."""
@@ -169,6 +177,28 @@ class SnapshotTable:
         (self.folder / "versions").publish_text(f"{version:012d}.json", text)
 
 
+class DayArchive:
+    """Batches kept by name, from which all rows of some days can be read back without touching the other weeks."""
+
+    def __init__(self, folder: Folder, schema: StructType | str, day_column: str):
+        self.table = SnapshotTable(folder, schema, rebalance=False)
+        self.day_column = day_column
+
+    def add(self, name: str, rows: DataFrame) -> list[date]:
+        """Store a batch in place of any earlier one of that name, and return the days that it has rows for."""
+        day, seen = column(self.day_column), Observation()
+        earlier = [part for part in self.table.parts if part.partition("_")[2] == name]
+        observed = rows.observe(seen, F.collect_set(day).alias("days"))
+        self.table.replace(observed, F.concat_ws("_", week_start(day), F.lit(name)), earlier)
+        return sorted(seen.get["days"])
+
+    def read(self, days: Collection[date]) -> DataFrame:
+        """The rows of these days from every batch."""
+        weeks = {(day - timedelta(days=day.weekday())).isoformat() for day in days}
+        rows = self.table.read(part for part in self.table.parts if part.partition("_")[0] in weeks)
+        return rows.where(column(self.day_column).isin(list(days)))
+
+
 def save(rows: DataFrame, folder: Folder) -> DataFrame:
     """Make ``rows`` the whole content of a snapshot table, and return them as stored."""
     table = SnapshotTable(folder, rows.schema)

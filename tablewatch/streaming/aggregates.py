@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tablewatch.frames import melt
+from tablewatch.frames import measure, melt
 from tablewatch.functions import rules
 from tablewatch.functions.clock import closing_time, day_of, utc_month
 from tablewatch.functions.values import column, present
-from tablewatch.limits import ZSCORE_LIMIT
 from tablewatch.operators import distribution
 from tablewatch.sources.folders import Folder
 from tablewatch.sources.stores import SnapshotTable
@@ -62,11 +61,10 @@ class RunningProfile(StreamJob):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         cells = distribution.numeric_cells(stream, self.names, [column(self.segment).cast("string").alias("segment")])
         totals = cells.groupBy("segment", "column_name").agg(F.count("*").alias("row_count"), *distribution.moments())
-        alert = rules.extreme_zscore(F.struct(*distribution.MOMENTS)) > ZSCORE_LIMIT
         judged = totals.withColumns(
             {
                 "null_rate": (F.col("row_count") - F.col("value_count")) / F.col("row_count"),
-                "zscore_alert": F.coalesce(alert, F.lit(False)),
+                "zscore_alert": rules.deviates(F.struct(*rules.ZSCORE_STATISTICS)),
             }
         )
         return judged.writeStream.outputMode("complete").foreachBatch(lambda batch, _: self.profile.put(batch))
@@ -113,8 +111,9 @@ class NullRateWindows(StreamJob):
     def store(self, changed: DataFrame, batch_id: int) -> None:
         bounds = [F.col(f"window.{end}").alias(f"window_{end}") for end in ("start", "end")]
         counts = {name: F.col("missing")[index] for index, name in enumerate(self.names)}
-        cells = melt(changed, counts, [*bounds, "row_count"]).withColumnRenamed("value", "null_count")
-        self.windows.merge(cells, self._KEY, utc_month("window_start"), self._fullest)
+        cells = measure(melt(changed, counts, [*bounds, "row_count"]).withColumnRenamed("value", "null_count"))
+        if cells.count:
+            self.windows.merge(cells.rows, utc_month("window_start"), self._fullest)
 
     def results(self) -> DataFrame:
         return self.windows.read().where(F.col("severity").isNotNull())

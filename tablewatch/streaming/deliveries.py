@@ -1,6 +1,6 @@
 """Checks on a table's rows as they are delivered."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -12,7 +12,7 @@ from tablewatch.limits import Limits
 from tablewatch.operators import audit, detect, outliers, profile
 from tablewatch.operators.explain import explain
 from tablewatch.sources.folders import Folder
-from tablewatch.sources.stores import SnapshotTable
+from tablewatch.sources.stores import DayArchive, SnapshotTable
 from tablewatch.sources.warehouse import Table, TableName
 from tablewatch.streaming.job import StreamJob
 
@@ -27,7 +27,7 @@ class DeliveryMonitor(StreamJob):
     def __init__(self, output: Folder, name: TableName, schema: StructType, load_column: str, limits: Limits = Limits()):
         super().__init__(output)
         self.name, self.load_column, self.limits = name, load_column, limits
-        self.received = SnapshotTable(output / "received_rows", StructType([*schema]).add("_load_dt", "date"))
+        self.received = DayArchive(output / "received_rows", StructType([*schema]).add("_load_dt", "date"), "_load_dt")
         self.audit_log = SnapshotTable(output / "delivery_audit_log", audit.AUDIT_SCHEMA)
         summary = "load_dt date, run_id string, row_count bigint, anomaly_count bigint, critical_count bigint"
         self.summaries = SnapshotTable(output / "delivery_summaries", summary)
@@ -36,12 +36,9 @@ class DeliveryMonitor(StreamJob):
         return stream.writeStream.foreachBatch(self.check)
 
     def check(self, batch: DataFrame, batch_id: int) -> None:
-        load_day, touched = utc_day(column(self.load_column)), Observation()
-        dated = batch.withColumn("_load_dt", load_day).observe(touched, F.collect_set("_load_dt").alias("days"))
-        self.received.put(dated, str(batch_id))
-        days = touched.get["days"]
-
-        deliveries = Table(*self.name, self.received.read().where(F.col("_load_dt").isin(days)).drop("_load_dt"))
+        load_day = utc_day(column(self.load_column))
+        days = self.received.add(str(batch_id), batch.withColumn("_load_dt", load_day))
+        deliveries = Table(*self.name, self.received.read(days).drop("_load_dt"))
         profiles = profile.nest(profile.rule_inputs([deliveries], {"load_dt": load_day}), ["load_dt"])
         stamped = profiles.withColumn("profiled_at", closing_time("load_dt"))
         reports = checkpoint(explain(detect.as_reports(stamped, detect.column_findings(self.limits))))
@@ -82,4 +79,4 @@ class OutlierScreen(StreamJob):
         return outlying.dropDuplicates(identity).writeStream.format("parquet").option("path", self.findings.path)
 
     def results(self) -> DataFrame:
-        return self.output.spark.read.schema(self.schema).parquet(self.findings.path)
+        return self.output.spark.read.schema(self.schema.toNullable()).parquet(self.findings.path)

@@ -91,7 +91,7 @@ class SchemaWatch(StreamJob):
             return
         remembered = self.schemas.read().join(arrived.select(*TABLE_KEY).distinct(), TABLE_KEY, "left_semi")
         self.changes.append_batch(history.schema_changes(history.without_stale(remembered.unionByName(arrived))))
-        self.schemas.merge(arrived, TABLE_KEY, table_bucket(), history.latest_profiles, label=str(batch_id))
+        self.schemas.merge(arrived, table_bucket(), history.latest_profiles, label=str(batch_id))
 
     def results(self) -> DataFrame:
         return self.changes.read()
