@@ -1,6 +1,7 @@
 """The command line. Results are printed as JSON lines, and the exit status is what a scheduler acts on."""
 
 import argparse
+import pkgutil
 import sys
 from collections.abc import Sequence
 from datetime import datetime, timezone
@@ -73,11 +74,24 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _monitor(spark: SparkSession, options: argparse.Namespace) -> Monitor:
-    limits = Limits(options.lookback_days, options.null_warning)
-    checks = detect.Checks(limits, options.date_column, _profiler(options, exact=profile.rule_inputs), options.zscore)
-    settings = spark.read.parquet(options.alert_settings) if options.alert_settings else None
-    output = Folder(spark, options.output)
-    return Monitor(_warehouse(spark, options), output, settings, checks, retry_delay_seconds=options.retry_delay)
+    def optional_table(path: str | None) -> DataFrame | None:
+        return spark.read.parquet(path) if path else None
+
+    checks = detect.Checks(
+        limits=Limits(options.lookback_days, options.null_warning),
+        date_column=options.date_column,
+        profiler=_profiler(options, exact=profile.rule_inputs),
+        zscore=options.zscore,
+        monitors=optional_table(options.monitors),
+    )
+    return Monitor(
+        _warehouse(spark, options),
+        Folder(spark, options.output),
+        optional_table(options.alert_settings),
+        checks,
+        options.model,
+        options.retry_delay,
+    )
 
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
@@ -117,6 +131,8 @@ def _parser() -> argparse.ArgumentParser:
     checking = argparse.ArgumentParser(add_help=False)
     checking.add_argument("--output", required=True, help="the folder for reports, alerts and the audit log")
     checking.add_argument("--alert-settings", help="a Parquet table of dataset, chat_webhook and email_to")
+    checking.add_argument("--monitors", help="a Parquet table of tables with their own limits")
+    checking.add_argument("--model", type=pkgutil.resolve_name, metavar="MODULE:CALLABLE", help="writes explanations")
     checking.add_argument("--lookback-days", type=int, default=LOOKBACK_DAYS)
     checking.add_argument("--null-warning", type=float, default=NULL_WARNING)
     checking.add_argument("--date-column", help="dates the rows (default: created_at, where a table has it)")

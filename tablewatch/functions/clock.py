@@ -83,7 +83,8 @@ def within_days(rows: DataFrame, name: str, first: date, last: date | None = Non
     kind = _temporal_type(rows, name)
 
     def bound(day: date) -> Column:
-        return day_start(F.lit(day)) if isinstance(kind, T.TimestampType) else F.lit(day).cast(kind)
+        literal = F.lit(day.isoformat()).cast("date")
+        return day_start(literal) if isinstance(kind, T.TimestampType) else literal.cast(kind)
 
     since = column(name) >= bound(first)
     return since if last is None else since & (column(name) < bound(last + timedelta(days=1)))

@@ -67,7 +67,7 @@ def volume_findings(
     verdict = rules.volume_verdict(ratio, drop_fraction, spike_ratio)
     severity = rules.volume_severity(verdict)
     limit = F.when(verdict == "drop", 1 - drop_fraction).otherwise(spike_ratio)
-    text = wording.volume_anomaly(verdict, volume["row_count"], volume["mean_rows"], ratio, F.lit(lookback_days))
+    text = wording.volume_anomaly(verdict, volume, F.lit(lookback_days))
     finding = _anomaly("volume_drift", None, severity, ratio, limit, text)
     return F.when(severity.isNotNull(), F.array(finding)).otherwise(F.array())
 
@@ -90,7 +90,9 @@ def schema_findings(names: Column | str, baseline_names: Column | str) -> Column
 
     def finding(change: Column) -> Column:
         name, kind = change["column_name"], change["change_kind"]
-        return _anomaly("schema_change", name, rules.change_severity(kind), None, None, wording.schema_anomaly(name, kind))
+        return _anomaly(
+            "schema_change", name, rules.change_severity(kind), None, None, wording.schema_anomaly(name, kind)
+        )
 
     return F.transform(name_changes(names, baseline_names), finding)
 

@@ -30,7 +30,9 @@ def null_anomaly(name: Column, rate: Column, limit: Column) -> Column:
 
 
 def outlier_anomaly(name: Column, lower: Column, upper: Column) -> Column:
-    return _sentence(name, " has values beyond its fences, ", _number(lower, "0.00"), " and ", _number(upper, "0.00"), ".")
+    return _sentence(
+        name, " has values beyond its fences, ", _number(lower, "0.00"), " and ", _number(upper, "0.00"), "."
+    )
 
 
 def zscore_anomaly(name: Column, value: Column, zscore: Column) -> Column:
@@ -38,12 +40,13 @@ def zscore_anomaly(name: Column, value: Column, zscore: Column) -> Column:
     return _sentence(name, " reaches ", _number(value, "0.00"), ", which is ", distance, " deviations from its mean.")
 
 
-def volume_anomaly(verdict: Column, rows: Column, mean_rows: Column, ratio: Column, lookback_days: Column) -> Column:
+def volume_anomaly(verdict: Column, volume: Column, lookback_days: Column) -> Column:
     """Null unless the verdict is a drop or a spike."""
-    change = F.when(verdict == "drop", _sentence(_percent(1 - ratio, "0"), " short of")).when(
-        verdict == "spike", _sentence(_number(ratio, "0.0"), " times")
-    )
-    return _sentence(rows, " rows arrived, ", change, " the ", lookback_days, "-day mean of ", _number(mean_rows, "0"), ".")
+    fewer = _sentence(_percent(1 - volume["ratio"], "0"), " short of")
+    more = _sentence(_number(volume["ratio"], "0.0"), " times")
+    change = F.when(verdict == "drop", fewer).when(verdict == "spike", more)
+    usual = _sentence("the ", lookback_days, "-day mean of ", _number(volume["mean_rows"], "0"))
+    return _sentence(volume["row_count"], " rows arrived, ", change, " ", usual, ".")
 
 
 def schema_anomaly(name: Column, change_kind: Column) -> Column:
@@ -79,7 +82,9 @@ def finding_lines(anomalies: Column | str) -> Column:
     """One numbered line per anomaly: ``1. CRITICAL: ...``."""
 
     def line(anomaly: Column, index: Column) -> Column:
-        return _sentence(index + 1, ". ", F.upper(_or_empty(anomaly["severity"])), ": ", _or_empty(anomaly["description"]))
+        return _sentence(
+            index + 1, ". ", F.upper(_or_empty(anomaly["severity"])), ": ", _or_empty(anomaly["description"])
+        )
 
     return F.array_join(F.transform(anomalies, line), "\n")
 

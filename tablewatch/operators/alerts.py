@@ -70,12 +70,16 @@ def channel_status(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _chat_payload() -> Column:
     def block(kind: str, style: str, text: Column) -> Column:
-        return F.struct(F.lit(kind).alias("type"), F.struct(F.lit(style).alias("type"), text.alias("text")).alias("text"))
+        return F.struct(
+            F.lit(kind).alias("type"), F.struct(F.lit(style).alias("type"), text.alias("text")).alias("text")
+        )
 
     title = wording.alert_title(chat_marker(), wording.full_name())
     counts = wording.alert_counts(F.col("run_id"), F.col("anomaly_count"), F.col("critical_count"))
     # Block and text types as chat webhooks spell them.
     blocks = F.array(
-        block("header", "plain_text", title), block("section", "mrkdwn", counts), block("section", "mrkdwn", chat_excerpt())
+        block("header", "plain_text", title),
+        block("section", "mrkdwn", counts),
+        block("section", "mrkdwn", chat_excerpt()),
     )
     return F.to_json(F.struct(title.alias("text"), blocks.alias("blocks")))

@@ -26,7 +26,8 @@ _DETAIL_MEMBERS = {"type": "anomaly_type", "col": "column_name", "desc": "descri
 def audit_records(reports: DataFrame, *keep: str) -> DataFrame:
     """One record per explained report that has anomalies; clean runs leave none."""
     entries = F.transform(
-        "anomalies", lambda anomaly: F.struct(*(anomaly[field].alias(member) for member, field in _DETAIL_MEMBERS.items()))
+        "anomalies",
+        lambda anomaly: F.struct(*(anomaly[field].alias(member) for member, field in _DETAIL_MEMBERS.items())),
     )
     fields = {
         "anomaly_details": F.to_json(entries, {"ignoreNullFields": "false"}),
@@ -43,7 +44,9 @@ def distinct_records(log: DataFrame, *columns: str) -> DataFrame:
 
 def with_anomalies(records: DataFrame) -> DataFrame:
     """Adds ``anomalies``, parsed from ``anomaly_details``; null unless that is one JSON array of objects."""
-    entries = strict_json.parse_objects("anomaly_details", ", ".join(f"`{member}` string" for member in _DETAIL_MEMBERS))
+    entries = strict_json.parse_objects(
+        "anomaly_details", ", ".join(f"`{member}` string" for member in _DETAIL_MEMBERS)
+    )
 
     def renamed(entry: Column) -> Column:
         return F.struct(*(entry[member].alias(field) for member, field in _DETAIL_MEMBERS.items()))
@@ -74,9 +77,13 @@ def report_history(log: DataFrame, dataset: str, table: str, limit: int = HISTOR
     """One table's newest records as they are stored, copies included, numbered by ``recency``."""
     if limit < 0:
         raise ValueError(f"limit must not be negative, but is {limit}")
-    chosen = log.where((F.col("dataset") == dataset) & (F.col("table_name") == table)).orderBy(*_newest_first()).limit(limit)
+    chosen = (
+        log.where((F.col("dataset") == dataset) & (F.col("table_name") == table)).orderBy(*_newest_first()).limit(limit)
+    )
     recency = F.row_number().over(Window.partitionBy(*TABLE_KEY).orderBy(*_newest_first()))
-    return chosen.select(recency.alias("recency"), "run_id", "anomaly_count", "critical_count", "llm_explanation", "created_at")
+    return chosen.select(
+        recency.alias("recency"), "run_id", "anomaly_count", "critical_count", "llm_explanation", "created_at"
+    )
 
 
 def report_histories(log: DataFrame, limit: int = HISTORY_ROWS) -> DataFrame:

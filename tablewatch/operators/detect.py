@@ -2,16 +2,16 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewatch.frames import lookup, measure, unnest, with_computed
+from tablewatch.frames import checkpoint_with, lookup, measure, unnest, with_computed
 from tablewatch.functions import clock, findings, rules, wording
 from tablewatch.functions.values import nan_as_null
 from tablewatch.limits import NULL_WARNING, Limits
-from tablewatch.operators import history, loads, profile, volume
+from tablewatch.operators import history, loads, profile, registry, volume
 from tablewatch.sources.warehouse import TABLE_KEY, Table
 
 RUN_KEY = [*TABLE_KEY, "run_id"]
@@ -26,15 +26,22 @@ ANOMALIES = (
 class Checks:
     """How tables are checked.
 
-    ``date_column`` dates the rows for the volume check. If it is left out, ``created_at`` is used where a table has it
-    and the check is skipped elsewhere. ``profiler`` turns tables into column profiles, and can be swapped for a
-    sampled or approximate one. ``zscore`` adds the three-deviation rule.
+    Attributes:
+        limits: The limits for tables that have none of their own.
+        date_column: Dates the rows for the volume check. If it is left out, ``created_at`` is used where a table has
+            it, and the check is skipped elsewhere.
+        profiler: Turns tables into column profiles. It can be swapped for a full, sampled or approximate one.
+        zscore: Adds the three-deviation rule.
+        whole_table_volume: Sets a table's total size against its daily mean, instead of the last complete day's rows.
+        monitors: The register of tables with their own limits.
     """
 
     limits: Limits = Limits()
     date_column: str | None = None
     profiler: profile.Profiler = profile.rule_inputs
     zscore: bool = False
+    whole_table_volume: bool = False
+    monitors: DataFrame | None = None
 
 
 def column_findings(limits: Limits = Limits()) -> list[Column]:
@@ -64,14 +71,14 @@ def check_tables(
     tables: Sequence[Table], run_time: datetime, checks: Checks = Checks(), saved_profiles: DataFrame | None = None
 ) -> DataFrame:
     """Profile the tables now and report on each. A table's latest saved profile, if any, is its schema baseline."""
-    limits, day = checks.limits, clock.last_complete_day(run_time)
-    daily = volume.history_counts(tables, (day, day), limits.lookback_days, checks.date_column)
+    own, volumes = _limits_and_volumes(tables, run_time, checks)
     profiles = profile.table_profiles(tables, run_time, checks.profiler)
-    measured = profiles.join(volume.volume_on(daily, day, limits.lookback_days), TABLE_KEY, "left")
+    measured = profiles.join(own, TABLE_KEY).join(volumes, TABLE_KEY, "left")
     detectors = [
-        *column_findings(limits),
+        findings.null_findings(F.col("null_warning"), F.col("null_critical")),
+        findings.outlier_findings(),
         *([findings.zscore_findings()] if checks.zscore else []),
-        volume_findings(limits),
+        findings.volume_findings(F.col("volume"), F.col("lookback_days"), F.col("drop_fraction"), F.col("spike_ratio")),
         findings.schema_findings("schema_fields.column_name", "previous_schema.column_name"),
     ]
     return as_reports(_with_previous_schema(measured, tables, saved_profiles), detectors)
@@ -88,11 +95,14 @@ def check_saved_profiles(profiles: DataFrame, load_notices: DataFrame, limits: L
         # Judging the columns first means that the shuffles carry a few findings instead of all the statistics.
         F.concat(*column_findings(limits)).alias("findings"),
     )
-    volumes = volume.volume_by_day(loads.daily_volumes(load_notices), limits.lookback_days)
+    days, span = checkpoint_with(runs.select(*day_key).distinct(), first=F.min("dt"), last=F.max("dt"))
+    first, last = (F.lit(span[end]).cast("date") for end in ("first", "last"))
+    notices = load_notices.where(F.col("dt").between(F.date_sub(first, limits.lookback_days), last))
+    volumes = volume.volume_by_day(loads.daily_volumes(notices), limits.lookback_days)
     verdict = rules.volume_verdict(F.col("volume.ratio"), limits.drop_fraction, limits.spike_ratio)
-    abnormal = volumes.where(verdict.isin("drop", "spike")).join(runs.select(*day_key).distinct(), day_key, "left_semi")
+    abnormal = measure(volumes.where(verdict.isin("drop", "spike")).join(days.rows, day_key, "left_semi"))
 
-    informed = history.with_baseline(lookup(runs, measure(abnormal), day_key, "left"), "names")
+    informed = lookup(history.with_baseline(runs, "names"), abnormal, day_key, "left")
     detectors = [F.col("findings"), volume_findings(limits), findings.schema_findings("names", "baseline.names")]
     return as_reports(informed, detectors).drop("findings", "names", "baseline", "dt", "volume")
 
@@ -100,7 +110,10 @@ def check_saved_profiles(profiles: DataFrame, load_notices: DataFrame, limits: L
 def null_issues(profiles: DataFrame, *keep: str, limit: Column | float = NULL_WARNING) -> DataFrame:
     """A ``message`` for each column whose null rate is strictly above the limit. Unlike an anomaly, equal is fine."""
     rates = unnest(profiles, findings.stats_with("null_rate"), *keep).where(nan_as_null("null_rate") > limit)
-    return rates.withColumn("message", wording.null_issue(F.col("column_name"), F.col("null_rate"), F.lit(limit))).drop("seq")
+    return (
+        rates.withColumn("message", wording.null_issue(F.col("column_name"), F.col("null_rate"), F.lit(limit)))
+        .drop("seq")
+    )
 
 
 def gate(reports: DataFrame) -> DataFrame:
@@ -115,6 +128,18 @@ def gate(reports: DataFrame) -> DataFrame:
     )
 
 
+def _limits_and_volumes(tables: Sequence[Table], run_time: datetime, checks: Checks) -> tuple[DataFrame, DataFrame]:
+    """Each table's limits, and the ``volume`` of those that have a date column."""
+    own = registry.limits_of(tables, checks.monitors, checks.limits)
+    longest = checks.limits.lookback_days if checks.monitors is None else registry.longest_lookback(own)
+    day, lookback = clock.last_complete_day(run_time), F.col("lookback_days")
+    last = None if checks.whole_table_volume else day
+    daily = volume.history_counts(tables, day, last, longest, checks.date_column).join(own, TABLE_KEY)
+    if checks.whole_table_volume:
+        return own, volume.whole_table_volumes(daily, profile.row_counts(tables), day + timedelta(days=1), lookback)
+    return own, volume.volume_on(daily, day, lookback)
+
+
 def _with_previous_schema(profiles: DataFrame, tables: Sequence[Table], saved: DataFrame | None) -> DataFrame:
     if saved is None:
         return profiles.withColumn("previous_schema", F.lit(None).cast(profile.SCHEMA_FIELDS))

@@ -121,7 +121,7 @@ def _with_pooled_moments(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _locate(buckets: DataFrame) -> DataFrame:
-    """The bucket that holds each ``position``, which becomes relative to it, and the ``quantile`` if that settles it."""
+    """Each ``position``'s bucket, the position within it, and the ``quantile`` if the bucket's ends settle it."""
     position, size, low, high = (F.col(name) for name in ("position", "size", "low", "high"))
     holding = buckets.withColumn("position", position - F.col("before")).where((position >= 0) & (position < size))
     from_last = position - (size - 1)

@@ -23,18 +23,13 @@ def distribution_drift(rows: DataFrame, date_column: str, names: Sequence[str])
     """
     cells = distribution.numeric_cells(rows, names, [week_start(day_of(rows, date_column)).alias("week_start")])
     value = F.col("value")
-    running = ordered.with_running(
-        _against_previous_week(cells),
-        _WEEK_KEY,
-        distribution.coarse_bucket(value),
-        [value],
-        F.sum,
-        **{f"{side}_through": F.col(side) for side in _SIDES},
-    )
+    counts = {f"{side}_through": F.col(side) for side in _SIDES}
+    running = ordered.with_running(checkpoint(_against_previous_week(cells)), _WEEK_KEY, [value], F.sum, **counts)
 
     def median(side: str) -> Column:
         doubled, total = F.col(f"{side}_through") * 2, F.col(f"{side}_total")
-        return distribution.interpolate(F.min(F.when(doubled >= total, value)), F.min(F.when(doubled > total, value)), 0.5)
+        lower, upper = F.min(F.when(doubled >= total, value)), F.min(F.when(doubled > total, value))
+        return distribution.interpolate(lower, upper, 0.5)
 
     current_share, baseline_share = (F.col(f"{side}_through") / F.col(f"{side}_total") for side in _SIDES)
     return running.groupBy(*_WEEK_KEY).agg(
@@ -71,7 +66,9 @@ def segment_null_anomalies(table: Table, date_column: str, segment: str) -> Data
     cells = profile.null_profiles([table.with_rows(rows)], by).where(~F.col("column_name").isin(date_column, segment))
     cells = checkpoint(cells.select(*by, "column_name", "row_count", "null_count", "null_rate"))
     days = cells.groupBy("dt", "column_name").agg((F.sum("null_count") / F.sum("row_count")).alias("day_null_rate"))
-    flagged = cells.withColumn("severity", rules.null_severity("null_rate")).dropna(subset="severity").drop("null_count")
+    flagged = (
+        cells.withColumn("severity", rules.null_severity("null_rate")).dropna(subset="severity").drop("null_count")
+    )
     compared = lookup(flagged, measure(days), ["dt", "column_name"]).withColumnRenamed("segment", segment)
     return compared.withColumn("is_hidden", F.col("day_null_rate") < limits.NULL_WARNING)
 
@@ -92,13 +89,19 @@ def json_member_changes(rows: DataFrame, date_column: str, names: Sequence[str])
 
     def claim(kind: str, day: str, baseline_day: str) -> DataFrame:
         pair = [F.col(day).alias("dt"), F.col(baseline_day).alias("baseline_dt")]
-        return placed.select("column_name", *pair, "member_name", F.lit(kind).alias("change_kind"), "row_count").dropna()
+        return (
+            placed.select("column_name", *pair, "member_name", F.lit(kind).alias("change_kind"), "row_count").dropna()
+        )
 
     # A member that is there on both days is claimed as added and as removed, and the two claims cancel.
     claims = union_all([claim("added", "dt", "earlier"), claim("removed", "later", "dt")])
     return (
         claims.groupBy("column_name", "dt", "baseline_dt", "member_name")
-        .agg(F.count("*").alias("claims"), F.max("change_kind").alias("change_kind"), F.max("row_count").alias("row_count"))
+        .agg(
+            F.count("*").alias("claims"),
+            F.max("change_kind").alias("change_kind"),
+            F.max("row_count").alias("row_count"),
+        )
         .where(F.col("claims") == 1)
         .withColumn("severity", rules.change_severity(F.col("change_kind")))
         .drop("claims")

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewatch import limits
-from tablewatch.frames import union_all
 from tablewatch.functions.clock import day_of
 from tablewatch.functions.values import column, groupable
 from tablewatch.operators import volume
@@ -31,7 +30,11 @@ def key_check(table: Table, key: str | None = None) -> DataFrame:
 
 
 def diagnose_spikes(
-    rows: DataFrame, date_column: str, key: str, ignored: Collection[str] = (), lookback_days: int = limits.LOOKBACK_DAYS
+    rows: DataFrame,
+    date_column: str,
+    key: str,
+    ignored: Collection[str] = (),
+    lookback_days: int = limits.LOOKBACK_DAYS,
 ) -> DataFrame:
     """Each day's rows, distinct rows and distinct keys, and the ``cause`` of a spike.
 
@@ -40,7 +43,9 @@ def diagnose_spikes(
     """
     dated = rows.where(column(date_column).isNotNull())
     keys = _versions_per_key(dated, key, ignored, [day_of(rows, date_column).alias("dt")])
-    days = keys.groupBy("dt").agg(F.sum("rows").alias("rows"), F.sum("versions").alias("versions"), F.count("*").alias("keys"))
+    days = keys.groupBy("dt").agg(
+        F.sum("rows").alias("rows"), F.sum("versions").alias("versions"), F.count("*").alias("keys")
+    )
     judged = (
         volume.spread_forward(days, lookback_days)
         .groupBy("dt")
@@ -63,6 +68,13 @@ def _versions_per_key(rows: DataFrame, key: str, ignored: Collection[str] = (),
     """Per group and ``key``, null included, the number of ``rows`` and of different ones (``versions``)."""
     others = [field for field in rows.schema if field.name != key and field.name not in ignored]
     content = {f"_content_{index}": groupable(field) for index, field in enumerate(others)}
-    cut = rows.select(*by, groupable(rows.schema[key]).alias("key"), *(value.alias(name) for name, value in content.items()))
+    cut = rows.select(
+        *by, groupable(rows.schema[key]).alias("key"), *(value.alias(name) for name, value in content.items())
+    )
     groups = [name for name in cut.columns if name not in content]
-    return cut.groupBy(*cut.columns).count().groupBy(*groups).agg(F.sum("count").alias("rows"), F.count("*").alias("versions"))
+    return (
+        cut.groupBy(*cut.columns)
+        .count()
+        .groupBy(*groups)
+        .agg(F.sum("count").alias("rows"), F.count("*").alias("versions"))
+    )

@@ -35,23 +35,15 @@ def explain(reports: DataFrame, model: TextModel | None = None) -> DataFrame:
         answered = reports.withColumn("reply", _ask(model, F.when(~clean, prompt)))
 
     reply = F.col("reply")
-    origin = F.when(clean, "all_clear").when(reply.isNotNull(), "model").otherwise("rules" if model is None else "fallback")
-    text = F.when(clean, wording.all_clear(table)).otherwise(F.coalesce(reply, wording.rule_explanation(table, "anomalies")))
+    origin = (
+        F.when(clean, "all_clear").when(reply.isNotNull(), "model").otherwise("rules" if model is None else "fallback")
+    )
+    text = F.when(clean, wording.all_clear(table)).otherwise(
+        F.coalesce(reply, wording.rule_explanation(table, "anomalies"))
+    )
     return answered.withColumns({"origin": origin, "explanation": text})
 
 
-def dry_run_model() -> TextModel:
-    """An offline stand-in for rehearsing a run. By the run id's last digit it fails (0), stays silent (5) or answers."""
-
-    def answer(prompt: str, *, max_tokens: int, temperature: float) -> str | None:
-        run_id = prompt.partition("\n")[0]
-        if run_id.endswith("0"):
-            raise RuntimeError("the dry-run model fails for run ids that end in 0")
-        return None if run_id.endswith("5") else f"  reviewed {run_id}\n"
-
-    return answer
-
-
 def _ask(model: TextModel, prompts: Column) -> Column:
     """The model's trimmed replies: null for a null prompt, a failed call or a blank reply."""
     log = logging.getLogger(__name__)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewatch import limits
-from tablewatch.frames import unnest
+from tablewatch.frames import checkpoint, unnest
 from tablewatch.functions import findings, rules
 from tablewatch.functions.values import nan_as_null
 from tablewatch.operators import ordered
@@ -47,9 +47,7 @@ def schema_changes(profiles: DataFrame) -> DataFrame:
 
 def without_stale(profiles: DataFrame) -> DataFrame:
     """Drops each profile that arrived, by its id, after a strictly newer profile of the same table."""
-    marked = ordered.with_running(
-        profiles, TABLE_KEY, -ordered.time_slice("profiled_at"), _newest_first(), F.min, _first_arrival=F.col("profile_id")
-    )
+    marked = ordered.with_running(profiles, TABLE_KEY, _newest_first(), F.min, _first_arrival=F.col("profile_id"))
     return marked.where(F.col("_first_arrival") == F.col("profile_id")).drop("_first_arrival")
 
 
@@ -82,17 +80,17 @@ def column_versions(profiles: DataFrame) -> DataFrame:
     Only the profiles at which a schema changes are unpacked. Each knows how many profiles of its table remain from it
     on, so a version's length is the difference between that number at its start and at its end.
     """
-    when = ordered.time_slice("profiled_at")
-    schemas = profiles.select(*TABLE_KEY, *PROFILE_ORDER, "schema_fields")
-    counted = ordered.with_running(schemas, TABLE_KEY, -when, _newest_first(), F.sum, remaining=F.lit(1).cast("long"))
+    stamps = profiles.select(*TABLE_KEY, *PROFILE_ORDER)
+    counted = ordered.with_running(stamps, TABLE_KEY, _newest_first(), F.sum, remaining=F.lit(1).cast("long"))
+    paired = with_baseline(profiles.select(*stamps.columns, "schema_fields"), "schema_fields")
+    changes = _version_changes(paired).join(counted.select("profile_id", "remaining"), "profile_id")
+    events = checkpoint(changes.select(*stamps.columns, "remaining", F.inline("changes")))
 
     column_key = [*TABLE_KEY, "column_name"]
-    starts = F.col("ended_by").isNull()
-    events = _version_events(with_baseline(counted, "schema_fields"))
-    numbered = ordered.with_running(events, column_key, when, [*PROFILE_ORDER, starts], F.sum, version_no=starts.cast("long"))
-
-    remaining = F.col("remaining")
-    return numbered.groupBy(*column_key, F.col("version_no").cast("int").alias("version_no"), "dtype", "field_mode").agg(
+    starts, remaining = F.col("ended_by").isNull(), F.col("remaining")
+    # Within one profile an end sorts before a start, so it gets the number of the version that it closes.
+    numbered = ordered.with_running(events, column_key, [*PROFILE_ORDER, starts], F.sum, number=starts.cast("long"))
+    return numbered.groupBy(*column_key, F.col("number").cast("int").alias("version_no"), "dtype", "field_mode").agg(
         F.min("profiled_at").alias("valid_from"),
         F.max(F.when(~starts, F.col("profiled_at"))).alias("valid_to"),
         F.sum(F.when(starts, remaining).otherwise(-remaining)).alias("profile_count"),
@@ -102,25 +100,21 @@ def column_versions(profiles: DataFrame) -> DataFrame:
 
 def backtest(profiles: DataFrame, candidates: Mapping[str, Sequence[Decimal]]) -> DataFrame:
     """Per dataset and candidate limit for ``null_rate`` or ``iqr_outlier``, the alerts that it would have raised."""
+    stats = F.col("stats")
     fires = {
-        "null_rate": lambda stats, limit: nan_as_null(stats["null_rate"]) >= limit,
-        "iqr_outlier": rules.crosses_fence,
+        "null_rate": lambda limit: nan_as_null(stats["null_rate"]) >= limit,
+        "iqr_outlier": lambda limit: rules.crosses_fence(stats, limit),
     }
-    tried = [(kind, limit) for kind, choices in candidates.items() for limit in choices]
-    slots = [f"candidate_{index}" for index in range(len(tried))]
-
-    entries = findings.stats_with("null_rate", *rules.NUMERIC_STATISTICS)
-    runs = (
-        profiles.select(*PROFILE_KEY, F.explode_outer(entries).alias("stats"))
-        .groupBy(*PROFILE_KEY)
-        .agg(*(F.count_if(fires[kind](F.col("stats"), float(limit))).alias(slot) for slot, (kind, limit) in zip(slots, tried)))
-    )
-    outcomes = (
-        F.struct(F.lit(kind).alias("anomaly_type"), F.lit(limit).alias("threshold"), F.col(slot).alias("fired"))
-        for slot, (kind, limit) in zip(slots, tried)
-    )
+
+    def outcome(kind: str, limit: Decimal) -> Column:
+        fired = F.count_if(fires[kind](float(limit)))
+        return F.struct(F.lit(kind).alias("anomaly_type"), F.lit(limit).alias("threshold"), fired.alias("fired"))
+
+    outcomes = F.array(*(outcome(kind, limit) for kind, choices in candidates.items() for limit in choices))
+    entries = F.explode_outer(findings.stats_with("null_rate", *rules.NUMERIC_STATISTICS))
+    runs = profiles.select(*PROFILE_KEY, entries.alias("stats")).groupBy(*PROFILE_KEY).agg(outcomes.alias("outcomes"))
     tables = (
-        runs.select(*TABLE_KEY, F.inline(F.array(*outcomes)))
+        runs.select(*TABLE_KEY, F.inline("outcomes"))
         .groupBy(*TABLE_KEY, "anomaly_type", "threshold")
         .agg(F.count("*").alias("runs"), F.sum("fired").alias("fired"), F.count_if(F.col("fired") > 0).alias("alerted"))
     )
@@ -133,18 +127,22 @@ def backtest(profiles: DataFrame, candidates: Mapping[str, Sequence[Decimal]]) -
 
 
 def _newest_first() -> list[Column]:
-    return [F.desc(name) for name in PROFILE_ORDER]
+    """The reverse of ``PROFILE_ORDER`` as an ascending order."""
+    return [F.bitwise_not(F.unix_micros("profiled_at")), F.bitwise_not("profile_id")]
 
 
-def _version_events(paired: DataFrame) -> DataFrame:
-    """One row per field that a profile starts (``ended_by`` null) or ends, with the reason."""
+def _version_changes(paired: DataFrame) -> DataFrame:
+    """The profiles that change a schema, with ``changes``: the fields that they start, and those ``ended_by`` them."""
     fields, before = F.col("schema_fields"), F.coalesce("baseline.schema_fields", F.array())
 
+    def starting(new: Column) -> Column:
+        return new.withField("ended_by", F.lit(None).cast("string"))
+
     def ending(old: Column) -> Column:
         new = F.get(F.filter(fields, lambda field: field["column_name"] == old["column_name"]), 0)
         reason = F.when(new.isNull(), "removed").when(new["dtype"].eqNullSafe(old["dtype"]), "mode").otherwise("type")
         return old.withField("ended_by", reason)
 
-    started = F.transform(F.array_except(fields, before), lambda new: new.withField("ended_by", F.lit(None).cast("string")))
+    started = F.transform(F.array_except(fields, before), starting)
     ended = F.transform(F.array_except(before, fields), ending)
-    return paired.where(fields != before).select(*TABLE_KEY, *PROFILE_ORDER, "remaining", F.inline(F.concat(started, ended)))
+    return paired.where(fields != before).select(*TABLE_KEY, *PROFILE_ORDER, F.concat(started, ended).alias("changes"))

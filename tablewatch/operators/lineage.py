@@ -34,9 +34,13 @@ def reachable(origins: DataFrame, edges: DataFrame, stride: int = HOPS_PER_CHECK
     while True:
         for frontier in range(depth, depth + stride):
             moved = lookup(paths, steps, ["node"]).where((hops == frontier) | (F.col("length") == 0))
-            paths = moved.groupBy("origin", F.col("next").alias("node")).agg(F.min(hops + F.col("length")).alias("hops"))
+            paths = moved.groupBy("origin", F.col("next").alias("node")).agg(
+                F.min(hops + F.col("length")).alias("hops")
+            )
         depth += stride
-        fresh, seen = checkpoint_with(paths.join(union_all(reached), ["origin", "node"], "left_anti"), deepest=F.max(hops))
+        fresh, seen = checkpoint_with(
+            paths.join(union_all(reached), ["origin", "node"], "left_anti"), deepest=F.max(hops)
+        )
         reached.append(fresh.rows)
         if seen["deepest"] != depth:
             return union_all(reached)
@@ -46,7 +50,9 @@ def reachable(origins: DataFrame, edges: DataFrame, stride: int = HOPS_PER_CHECK
 def downstream_impact(schema_changes: DataFrame, lineage: DataFrame) -> DataFrame:
     """For each table that ever lost a column, every other table built from it, directly or not."""
     removed = schema_changes.where(F.col("change_kind") == "removed")
-    lost = removed.groupBy(_table(*TABLE_KEY).alias("origin")).agg(F.count_distinct("column_name").alias("removed_columns"))
+    lost = removed.groupBy(_table(*TABLE_KEY).alias("origin")).agg(
+        F.count_distinct("column_name").alias("removed_columns")
+    )
     origins = measure(lost)
     affected = reachable(origins.rows, links(lineage)).where(F.col("hops") > 0)
     return lookup(affected, origins, ["origin"]).select(
@@ -61,7 +67,9 @@ def downstream_impact(schema_changes: DataFrame, lineage: DataFrame) -> DataFram
 def root_causes(log: DataFrame, lineage: DataFrame) -> DataFrame:
     """For each table and day with a critical record, the nearest root among the sources that failed that day too."""
     critical = log.where(F.col("critical_count") > 0)
-    failures = checkpoint(critical.select(utc_day("created_at").alias("dt"), _table(*TABLE_KEY).alias("table")).distinct())
+    failures = checkpoint(
+        critical.select(utc_day("created_at").alias("dt"), _table(*TABLE_KEY).alias("table")).distinct()
+    )
 
     # With its failing days in one list per table, a link meets each of its ends once instead of once per day.
     calendars = measure(failures.groupBy("table").agg(F.collect_list("dt").alias("days")))
@@ -69,7 +77,9 @@ def root_causes(log: DataFrame, lineage: DataFrame) -> DataFrame:
     for end in ("source", "target"):
         shared = lookup(shared, calendars.select(F.col("table").alias(end), F.col("days").alias(f"{end}_days")), [end])
     dated = shared.withColumn("dt", F.explode(F.array_intersect("source_days", "target_days")))
-    edges = checkpoint(dated.select(*(F.struct("dt", F.col(end).alias("table")).alias(end) for end in ("source", "target"))))
+    edges = checkpoint(
+        dated.select(*(F.struct("dt", F.col(end).alias("table")).alias(end) for end in ("source", "target")))
+    )
 
     nodes = failures.select(F.struct("dt", "table").alias("node"))
     roots = nodes.join(edges.select(F.col("target").alias("node")).distinct(), "node", "left_anti").toDF("origin")

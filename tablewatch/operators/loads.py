@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from tablewatch import limits
 from tablewatch.frames import union_all
 from tablewatch.functions import rules, wording
-from tablewatch.functions.clock import Period, each_day
-from tablewatch.operators import volume
-from tablewatch.operators.registry import setting
+from tablewatch.functions.clock import Period, each_day, within_days
+from tablewatch.operators import registry, volume
 from tablewatch.sources.warehouse import TABLE_KEY
 
 MIN_LEARNING_DAYS = 14
@@ -30,19 +29,20 @@ def daily_volumes(loads: DataFrame) -> DataFrame:
 
 def judge_registered(monitors: DataFrame, loads: DataFrame, day: date) -> DataFrame:
     """One day's volume, verdict, severity and description for every registered table, by its own limits."""
-    settings = ("lookback_days", "drop_fraction", "spike_ratio")
-    registered = monitors.select(*TABLE_KEY, *(setting(name).alias(name) for name in settings))
-    lookback, drop, spike = (F.col(name) for name in settings)
-    lagged = daily_volumes(loads.where(F.col("dt") <= day)).withColumn("lag", F.datediff(F.lit(day), "dt"))
-    volumes = (
-        registered.join(lagged, TABLE_KEY, "left")
-        .groupBy(*TABLE_KEY, *settings)
-        .agg(volume.volume_of(F.when(F.col("lag") <= F.greatest(lookback, F.lit(0)), F.col("row_count"))).alias("volume"))
-        .select(*TABLE_KEY, lookback, "volume.*", rules.volume_verdict(F.col("volume.ratio"), drop, spike).alias("verdict"))
+    own = registry.own_limits(monitors)
+    period = volume.with_history((day, day), registry.longest_lookback(own))
+    daily = own.join(daily_volumes(loads.where(within_days(loads, "dt", *period))), TABLE_KEY, "left")
+    lookback, ratio = F.col("lookback_days"), F.col("volume.ratio")
+    verdict = rules.volume_verdict(ratio, F.col("drop_fraction"), F.col("spike_ratio"))
+    text = wording.volume_anomaly(verdict, F.col("volume"), lookback)
+    judged = own.join(volume.volume_on(daily, day, lookback), TABLE_KEY)
+    return judged.select(
+        *TABLE_KEY,
+        "volume.*",
+        verdict.alias("verdict"),
+        rules.volume_severity(verdict).alias("severity"),
+        text.alias("description"),
     )
-    verdict = F.col("verdict")
-    text = wording.volume_anomaly(verdict, F.col("row_count"), F.col("mean_rows"), F.col("ratio"), lookback)
-    return volumes.withColumns({"severity": rules.volume_severity(verdict), "description": text}).drop("lookback_days")
 
 
 def replay_volumes(loads: DataFrame, period: Period, lookback_days: int = limits.LOOKBACK_DAYS) -> DataFrame:
@@ -52,7 +52,9 @@ def replay_volumes(loads: DataFrame, period: Period, lookback_days: int = limits
     return volume.volume_by_day(daily.unionByName(calendar), lookback_days).where(F.col("dt").between(*period))
 
 
-def replay_with_clean_baseline(loads: DataFrame, period: Period, lookback_days: int = limits.LOOKBACK_DAYS) -> DataFrame:
+def replay_with_clean_baseline(
+    loads: DataFrame, period: Period, lookback_days: int = limits.LOOKBACK_DAYS
+) -> DataFrame:
     """Like ``replay_volumes``, but days judged abnormal are left out of later means.
 
     Each verdict depends on earlier ones, so a table's days are folded in order, as one array as long as the period.
@@ -60,7 +62,9 @@ def replay_with_clean_baseline(loads: DataFrame, period: Period, lookback_days:
 
     def judge(history: Column, count: Column) -> Column:
         def add(total: Column, rows: Column) -> Column:
-            return F.struct((total["days"] + (rows > 0).cast("int")).alias("days"), (total["rows"] + rows).alias("rows"))
+            return F.struct(
+                (total["days"] + (rows > 0).cast("int")).alias("days"), (total["rows"] + rows).alias("rows")
+            )
 
         def conclude(total: Column) -> Column:
             days, mean = total["days"], F.try_divide(total["rows"], total["days"])
@@ -94,7 +98,9 @@ def stale_tables(monitors: DataFrame, loads: DataFrame, day: date) -> DataFrame:
     silent = monitors.select(*TABLE_KEY).join(rhythm, TABLE_KEY, "left").where(~F.col("last_dt").eqNullSafe(day))
     silent_days = F.datediff(F.lit(day), "last_dt")
     overdue = F.coalesce(silent_days >= F.col("longest_gap"), F.lit(True))
-    return silent.select(*TABLE_KEY, "last_dt", silent_days.alias("silent_days"), "longest_gap", overdue.alias("is_overdue"))
+    return silent.select(
+        *TABLE_KEY, "last_dt", silent_days.alias("silent_days"), "longest_gap", overdue.alias("is_overdue")
+    )
 
 
 def learn_weekly_volumes(daily: DataFrame, learning: Period) -> DataFrame:

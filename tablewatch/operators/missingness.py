@@ -18,7 +18,8 @@ MIN_LEARNING_RATES = 5
 MIN_HEADROOM = 0.005
 MAX_HEADROOM = 0.02
 # A kind of row needs about this many examples before its own missing share outweighs that of the broader kind.
-PRIOR_ROWS = (10, 200)
+BROAD_PRIOR_ROWS = 10
+NARROW_PRIOR_ROWS = 200
 
 SERIES_KEY = [*TABLE_KEY, "column_name"]
 
@@ -85,8 +86,11 @@ class MissingValueModel:
         """Adds ``is_missing`` and its ``probability``."""
         sums = [F.sum(name).alias(name) for name in ("_seen", "_missing")]
         broad = measure(self.kinds.rows.groupBy(self.features[0]).agg(*sums))
-        scored = rows.withColumns({"is_missing": present(rows.schema[self.target]).isNull(), "probability": F.lit(self.overall)})
-        for counts, keys, prior in zip((broad, self.kinds), (self.features[:1], self.features), PRIOR_ROWS, strict=True):
+        scored = rows.withColumns(
+            {"is_missing": present(rows.schema[self.target]).isNull(), "probability": F.lit(self.overall)}
+        )
+        levels = [(broad, self.features[:1], BROAD_PRIOR_ROWS), (self.kinds, self.features, NARROW_PRIOR_ROWS)]
+        for counts, keys, prior in levels:
             refined = (F.col("_missing") + prior * F.col("probability")) / (F.col("_seen") + prior)
             matched = lookup(scored, counts, keys, "left")
             scored = matched.withColumn("probability", F.coalesce(refined, "probability")).drop("_seen", "_missing")

@@ -1,30 +1,34 @@
-"""Ordered passes over a key's rows that do not put a hot key into one task.
+"""Ordered passes over each key's rows that do not put a hot key into one task.
 
-A window partitioned by table would hand one task everything about the busiest table. These operators cut each key's
-rows into slices, work inside the slices in parallel, and pass only a row or two per slice from one slice to the next.
+A window partitioned by table would hand one task everything about the busiest table. Here the n rows are cut at
+sampled points into about √n slices. The work is done inside the slices, in parallel, and only a row or two per slice
+is passed from one slice to the next. Since the cuts follow the data, neither a hot key nor a burst at one instant
+makes a slice large, and most keys lie within a single slice.
+
+``order`` is always ascending and must leave no ties that matter. The input is read more than once, so checkpoint it
+if it is costly to compute.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewatch.frames import union_all
+from tablewatch.functions.values import EXACT_TIMES
 
-# A key has at most 52,704 slices a year, however many rows it has.
-SLICE_SECONDS = 600
-
+MIN_SLICED_ROWS = 1000
+MAX_SLICES = 32_768
 
-def time_slice(instant: Column | str) -> Column:
-    """The number of the slice that a timestamp falls in."""
-    return F.floor(F.unix_seconds(instant) / SLICE_SECONDS)
+Order = Sequence[Column | str]
 
 
-def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, value: Column) -> DataFrame:
-    """Adds, as ``name``, the never-null ``value`` of the key's preceding row. ``order`` starts with a timestamp."""
+def with_previous(rows: DataFrame, keys: Sequence[str], order: Order, name: str, value: Column) -> DataFrame:
+    """Adds, as ``name``, the never-null ``value`` of the key's preceding row."""
     within = Window.partitionBy(*keys, "_slice").orderBy(*order)
     across = Window.partitionBy(*keys).orderBy(*order)
-    marked = rows.withColumn("_slice", time_slice(order[0])).withColumns(
+    marked = rows.withColumn("_slice", slice_number(rows, keys, order)).withColumns(
         {name: F.lag(value).over(within), "_closes": F.lead("_slice").over(within).isNull()}
     )
     on_edge = F.col(name).isNull() | F.col("_closes")
@@ -33,19 +37,13 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], na
 
 
 def with_running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    slice_id: Column,
-    order: Sequence[Column | str],
-    aggregate: Callable[[str], Column],
-    **values: Column,
+    rows: DataFrame, keys: Sequence[str], order: Order, aggregate: Callable[[str], Column], **values: Column
 ) -> DataFrame:
     """Adds the running sum, minimum or maximum of each of ``values``, up to and including the row.
 
-    ``slice_id`` must never fall as ``order`` advances. Each slice is seeded with one extra row that holds the
-    aggregate of all the slices before it.
+    Each slice is seeded with one extra row that holds the aggregate of the key's earlier slices.
     """
-    sliced = rows.withColumns({"_slice": slice_id, **values})
+    sliced = rows.withColumns({"_slice": slice_number(rows, keys, order), **values})
     totals = sliced.groupBy(*keys, "_slice").agg(*(aggregate(name).alias(name) for name in values))
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     seeds = totals.withColumns({"_is_row": F.lit(False), **{name: aggregate(name).over(earlier) for name in values}})
@@ -57,10 +55,32 @@ def with_running(
     return running.where("_is_row").drop("_slice", "_is_row")
 
 
-def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int = 1) -> DataFrame:
-    """Each key's first ``count`` rows by ``order``, with their ``place`` from 1.
+def first_rows(rows: DataFrame, keys: Sequence[str], order: Order, count: int = 1) -> DataFrame:
+    """Each key's first ``count`` rows, with their ``place`` from 1. Here ``order`` may also descend.
 
-    Spark applies a limit on ``row_number`` in every map task first, so a hot key sends only ``count`` rows from each.
+    This needs no slices: Spark applies a limit on ``row_number`` in every map task first, so a hot key sends only
+    ``count`` rows from each.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= count)
+
+
+def slice_number(rows: DataFrame, keys: Sequence[str], order: Order) -> Column:
+    """How many of the sampled cuts lie at or before a row. It never falls as a key's ``order`` advances.
+
+    The cuts become constants of the plan, so a task that runs again puts its rows into the same slices.
+    """
+    count = rows.count()
+    if count < MIN_SLICED_ROWS:
+        return F.lit(0)
+    position = F.struct(F.xxhash64(*keys), *order)
+    sample = rows.select(position.alias("cut")).sample(min(math.isqrt(count), MAX_SLICES) / count, seed=0)
+    sorted_cuts = sample.agg(F.sort_array(F.collect_list("cut")).alias("cuts"))
+    text, size = sorted_cuts.select(F.to_json("cuts", EXACT_TIMES), F.size("cuts")).first()
+    cuts = F.from_json(F.lit(text), sorted_cuts.schema["cuts"].dataType)
+
+    def search(passed: Column, step: Column) -> Column:
+        return F.when(F.get(cuts, passed + step - 1) <= position, passed + step).otherwise(passed)
+
+    halving_steps = [2**bit for bit in range(size.bit_length(), -1, -1)]
+    return F.aggregate(F.lit(halving_steps), F.lit(0), search)

@@ -55,10 +55,11 @@ def outside_fences(rows: DataFrame, fences: Measured, group: str, name: str) ->
     ``own_fences`` says which of the two applied.
     """
     whole_table = fences.rows.where(column(group).isNull()).first()
-    fallback = {side: F.lit(whole_table and whole_table[side]).cast("double") for side in ("lower_fence", "upper_fence")}
-    fenced = lookup(rows, fences.where(column(group).isNotNull()), [group], "left").withColumns(
-        {"own_fences": F.col("lower_fence").isNotNull()} | {side: F.coalesce(side, fence) for side, fence in fallback.items()}
-    )
+    matched = lookup(rows, fences.where(column(group).isNotNull()), [group], "left")
+    fenced = matched.withColumn("own_fences", F.col("lower_fence").isNotNull())
+    if whole_table is not None:
+        sides = ("lower_fence", "upper_fence")
+        fenced = fenced.withColumns({side: F.coalesce(side, F.lit(whole_table[side])) for side in sides})
     value = as_number(rows.schema[name])
     return fenced.where((value < nan_as_null("lower_fence")) | (value > F.col("upper_fence")))
 

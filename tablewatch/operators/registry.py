@@ -1,15 +1,22 @@
 """The register of monitored tables: their own limits, and the days on which they went unchecked."""
 
+from collections.abc import Sequence
+from dataclasses import asdict
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewatch.frames import lookup, measure, union_all, unnest
+from tablewatch.frames import literal_rows, lookup, measure, no_rows, union_all, unnest
 from tablewatch.functions import findings
 from tablewatch.functions.clock import Period, utc_day
 from tablewatch.limits import Limits
-from tablewatch.sources.warehouse import TABLE_KEY
+from tablewatch.sources.warehouse import TABLE_KEY, Table
+
+MONITORS_SCHEMA = (
+    "dataset string, table_name string, lookback_days int, null_warning double, null_critical double, "
+    "drop_fraction double, spike_ratio double"
+)
 
 
 def is_set(name: str) -> Column:
@@ -22,12 +29,30 @@ def setting(name: str, defaults: Limits = Limits()) -> Column:
     return F.when(is_set(name), F.col(name)).otherwise(getattr(defaults, name))
 
 
+def own_limits(monitors: DataFrame, defaults: Limits = Limits()) -> DataFrame:
+    """Each table with a column for every field of ``Limits``, defaults filled in."""
+    return monitors.select(*TABLE_KEY, *(setting(name, defaults).alias(name) for name in asdict(defaults)))
+
+
+def limits_of(tables: Sequence[Table], monitors: DataFrame | None, defaults: Limits) -> DataFrame:
+    """``own_limits`` for exactly these tables, registered or not."""
+    spark = tables[0].rows.sparkSession
+    names = literal_rows(spark, [(table.dataset, table.name) for table in tables], "dataset string, table_name string")
+    register = no_rows(spark, MONITORS_SCHEMA) if monitors is None else monitors
+    return own_limits(names.join(register, TABLE_KEY, "left"), defaults)
+
+
+def longest_lookback(own: DataFrame) -> int:
+    """The most days of history that any table needs, so that older ones need not be read."""
+    return max(own.agg(F.max("lookback_days")).first()[0] or 0, 0)
+
+
 def null_anomalies_by_own_limits(profiles: DataFrame, monitors: DataFrame) -> DataFrame:
     """The null-rate anomalies of saved profiles by each table's own limits; ``is_custom`` says whose limit it was."""
-    own_limits = measure(monitors.select(*TABLE_KEY, "null_warning", "null_critical"))
+    registered = measure(monitors.select(*TABLE_KEY, "null_warning", "null_critical"))
     rates = profiles.select("profile_id", *TABLE_KEY, findings.stats_with("null_rate").alias("column_stats"))
     anomalies = findings.null_findings(setting("null_warning"), setting("null_critical"))
-    found = unnest(lookup(rates, own_limits, TABLE_KEY, "left"), anomalies, "profile_id", *own_limits.rows.columns)
+    found = unnest(lookup(rates, registered, TABLE_KEY, "left"), anomalies, "profile_id", *registered.rows.columns)
     custom = F.when(F.col("severity") == "critical", is_set("null_critical")).otherwise(is_set("null_warning"))
     return found.withColumn("is_custom", custom).drop("null_warning", "null_critical")
 

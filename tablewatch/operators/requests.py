@@ -35,10 +35,10 @@ def validate(requests: DataFrame) -> DataFrame:
     parsed = strict_json.parse_object("body", ", ".join(f"`{member}` variant" for member in _MEMBERS))
     rows = with_computed(requests.select("request_id", "received_at", "body").distinct(), "members", parsed)
     rows = with_computed(rows, "given", strict_json.member_names("body"))
+    rows = with_computed(rows, "days", _number("lookback_days", limits.LOOKBACK_DAYS))
+    rows = with_computed(rows, "share", _number("null_rate_threshold", limits.NULL_WARNING))
 
-    lookback, threshold = _number("lookback_days", limits.LOOKBACK_DAYS), _number("null_rate_threshold", limits.NULL_WARNING)
-    rows = with_computed(rows, "numbers", F.array(lookback, threshold))
-    lookback, threshold = F.col("numbers")[0], F.col("numbers")[1]
+    lookback, threshold = F.col("days"), F.col("share")
     checked = [
         *(_text(member) for member in _MEMBERS[:3]),
         F.when(lookback.between(1, limits.MAX_LOOKBACK_DAYS) & (lookback == F.rint(lookback)), lookback.cast("int")),
@@ -66,14 +66,16 @@ def answer_from_tables(accepted: DataFrame, tables: Sequence[Table]) -> DataFram
     if asked.count == 0:
         return no_rows(accepted.sparkSession, RESPONSE_SCHEMA)
 
-    daily = volume.history_counts(tables, (span["first"], span["last"]), span["longest"], date_column=None)
+    daily = volume.history_counts(tables, span["first"], span["last"], span["longest"])
     needed = asked.rows.withColumn("lag", F.explode(F.sequence(F.lit(0), "lookback_days")))
     counted = needed.withColumn("day", F.date_sub("dt", F.col("lag"))).join(
         daily.withColumnRenamed("dt", "day"), [*TABLE_KEY, "day"]
     )
     volumes = measure(counted.groupBy(*question).agg(volume.volume_of().alias("volume")))
     profiles = profile.nest(profile.rule_inputs(tables)).select(
-        *TABLE_KEY, findings.stats_with("null_rate").alias("column_stats"), findings.outlier_findings().alias("outliers")
+        *TABLE_KEY,
+        findings.stats_with("null_rate").alias("column_stats"),
+        findings.outlier_findings().alias("outliers"),
     )
 
     informed = lookup(lookup(dated, measure(profiles), TABLE_KEY), volumes, question, "left")
@@ -95,19 +97,21 @@ def answer_from_profiles(validated: DataFrame, profiles: DataFrame) -> DataFrame
     A join would pair every request for a busy table with each of its profiles.
     """
     valid = F.col("first_error").isNull()
-    asking = validated.where(valid).select("request_id", *TABLE_KEY, F.col("received_at").alias("at"), "null_rate_threshold")
+    asking = validated.where(valid).select(
+        "request_id", *TABLE_KEY, F.col("received_at").alias("at"), "null_rate_threshold"
+    )
     saved = F.struct(*history.PROFILE_ORDER, F.col("column_stats.null_rate").alias("rates")).alias("saved")
-    offered = profiles.select(*TABLE_KEY, F.col("profiled_at").alias("at"), saved)
+    offered = profiles.select(*TABLE_KEY, F.col("profiled_at").alias("at"), "profile_id", saved)
     relevant = lookup(offered, measure(asking.select(*TABLE_KEY).distinct()), TABLE_KEY, "left_semi")
 
     is_request = F.col("request_id").isNotNull()
-    timeline = ordered.with_running(
-        union_all([asking, relevant]), TABLE_KEY, ordered.time_slice("at"), ["at", is_request], F.max, saved=F.col("saved")
-    )
+    merged = union_all([asking, relevant])
+    timeline = ordered.with_running(merged, TABLE_KEY, ["at", is_request, "profile_id"], F.max, saved=F.col("saved"))
 
     def count(severity: str) -> Column:
         limit = F.col("null_rate_threshold")
-        return F.array_size(F.filter("saved.rates", lambda rate: rules.null_severity(rate, limit) == severity)).cast("long")
+        reached = F.filter("saved.rates", lambda rate: rules.null_severity(rate, limit) == severity)
+        return F.array_size(reached).cast("long")
 
     answers = timeline.where(is_request).select(
         "request_id",
@@ -128,4 +132,6 @@ def _number(member: str, default: float) -> Column:
     """An optional member as a double: its default if absent, null unless it is a number or a string holding one."""
     value = F.col("members")[member]
     numeric = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)") | _text(member).rlike(_PLAIN_NUMBER)
-    return F.when(~F.array_contains("given", member), float(default)).when(numeric, F.try_variant_get(value, "$", "double"))
+    return F.when(~F.array_contains("given", member), float(default)).when(
+        numeric, F.try_variant_get(value, "$", "double")
+    )

@@ -39,7 +39,9 @@ def approximate_profiles(tables: Sequence[Table]) -> DataFrame:
             *(value.alias(name) for value, name in zip(numeric, rules.NUMERIC_STATISTICS, strict=True)),
         )
 
-    return profile.assemble(tables, [profile.per_column(tables, statistics).select("column_id", "row_count", "value.*")])
+    return profile.assemble(
+        tables, [profile.per_column(tables, statistics).select("column_id", "row_count", "value.*")]
+    )
 
 
 def approximate_top_values(rows: DataFrame, names: Sequence[str], count: int = profile.TOP_VALUES) -> DataFrame:
@@ -54,7 +56,9 @@ def approximate_top_values(rows: DataFrame, names: Sequence[str], count: int = p
     shards = keyed.groupBy("column_name", F.pmod(F.hash("value"), max(SHARDS, count)))
     offered = shards.agg(F.array_append(sketch, witness).alias("offers")).select("column_name", F.inline("offers"))
     counted = offered.groupBy("column_name", F.col("item").alias("value")).agg(F.max("count").alias("frequency"))
-    dtypes = F.create_map(*(F.lit(text) for name in names for text in (name, rows.schema[name].dataType.simpleString())))
+    dtypes = F.create_map(
+        *(F.lit(text) for name in names for text in (name, rows.schema[name].dataType.simpleString()))
+    )
     leaders = profile.most_frequent(counted, ["column_name"], count)
     return leaders.withColumn("value_text", values.readable(F.col("value"), dtypes[F.col("column_name")])).drop("value")
 
@@ -129,7 +133,9 @@ def _daily_sketches(rows: DataFrame, date_column: str, sketches: dict[str, Colum
 
 def _distinct_sketch(field: StructField) -> Column:
     """Values are hashed first: the sketch takes few types, and would skip empty strings."""
-    return F.hll_sketch_agg(F.when(values.present(field).isNotNull(), F.xxhash64(values.hashable(field))), DISTINCT_BITS)
+    return F.hll_sketch_agg(
+        F.when(values.present(field).isNotNull(), F.xxhash64(values.hashable(field))), DISTINCT_BITS
+    )
 
 
 def _quartiles(sketch: Column) -> Column:

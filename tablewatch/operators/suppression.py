@@ -26,7 +26,9 @@ def notices(log: DataFrame, quiet: timedelta = QUIET_PERIOD, fold_limit: int = F
     if quiet <= timedelta(0):
         raise ValueError(f"the quiet period must be positive, not {quiet}")
     wait = quiet // timedelta(microseconds=1)
-    listed = audit.with_anomalies(log).select(*TABLE_KEY, F.unix_micros("created_at").alias("at"), F.inline("anomalies"))
+    listed = audit.with_anomalies(log).select(
+        *TABLE_KEY, F.unix_micros("created_at").alias("at"), F.inline("anomalies")
+    )
     sightings = checkpoint(listed.select(*FINDING_KEY, "at").distinct())
 
     sizes = sightings.groupBy(*FINDING_KEY).agg(F.count("*").alias("sightings"), F.min("at").alias("notified"))

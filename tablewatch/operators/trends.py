@@ -29,7 +29,9 @@ def gate_history(log: DataFrame, period: Period) -> DataFrame:
         )
         .withColumn("verdict", rules.gate_verdict(F.col("critical_total")))
     )
-    last_pass = F.max(F.when(F.col("verdict") == "passed", F.col("dt"))).over(Window.partitionBy("dataset").orderBy("dt"))
+    last_pass = F.max(F.when(F.col("verdict") == "passed", F.col("dt"))).over(
+        Window.partitionBy("dataset").orderBy("dt")
+    )
     return days.withColumn("failing_streak", F.datediff("dt", F.coalesce(last_pass, F.date_sub(F.lit(period[0]), 1))))
 
 
@@ -38,12 +40,18 @@ def scorecard(log: DataFrame) -> DataFrame:
     severities = {f"{level}_findings": F.count_if(F.col("severity") == level) for level in reversed(SEVERITIES)}
     counts = {"record_count": F.count_if(F.col("seq") == 1), "finding_count": F.count("*"), **severities}
     found = unnest(audit.stored_reports(log), "anomalies", *TABLE_KEY, utc_day("created_at").alias("dt"))
-    cells = checkpoint(found.groupBy(*TABLE_KEY, "dt", "anomaly_type").agg(*(n.alias(name) for name, n in counts.items())))
+    cells = checkpoint(
+        found.groupBy(*TABLE_KEY, "dt", "anomaly_type").agg(*(n.alias(name) for name, n in counts.items()))
+    )
 
     def at_every_scope(detail: str, *summed: str) -> DataFrame:
         sets = [[*TABLE_KEY[:depth], detail] for depth in range(len(TABLE_KEY) + 1)]
-        scope = F.when(F.grouping("dataset") == 1, "all").when(F.grouping("table_name") == 1, "dataset").otherwise("table")
-        return cells.groupingSets(sets, *TABLE_KEY, detail).agg(scope.alias("scope"), *(F.sum(n).alias(n) for n in summed))
+        scope = (
+            F.when(F.grouping("dataset") == 1, "all").when(F.grouping("table_name") == 1, "dataset").otherwise("table")
+        )
+        return cells.groupingSets(sets, *TABLE_KEY, detail).agg(
+            scope.alias("scope"), *(F.sum(n).alias(n) for n in summed)
+        )
 
     keys = ["scope", *TABLE_KEY]
     totals = (
@@ -63,8 +71,9 @@ def scorecard(log: DataFrame) -> DataFrame:
 def incidents(log: DataFrame) -> DataFrame:
     """Every longest run of consecutive days on which the same problem was listed, with its worst severity."""
     ranks = F.lit(list(SEVERITIES))
+    # Grouping by the record merges its copies as well as its repeated entries.
     listings = (
-        unnest(audit.stored_reports(log), "anomalies", *audit.RECORD_KEY)
+        unnest(audit.with_anomalies(log), "anomalies", *audit.RECORD_KEY)
         .groupBy(*PROBLEM_KEY, *audit.RECORD_ORDER)
         .agg(F.max(F.array_position(ranks, F.col("severity"))).alias("rank"))
     )

@@ -11,10 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewatch import limits
-from tablewatch.frames import no_rows, union_all
+from tablewatch.frames import checkpoint, no_rows, union_all
 from tablewatch.functions import rules
 from tablewatch.functions.clock import Period, day_of, each_day, has_day_column, last_closed_day, within_days
-from tablewatch.operators import profile
 from tablewatch.sources.warehouse import TABLE_KEY, Table
 
 DATE_COLUMN = "created_at"
@@ -39,22 +38,26 @@ def daily_counts(tables: Sequence[Table], date_column: str, first: date, last: d
     return days.groupBy(*TABLE_KEY, "dt").agg(F.count("*").alias("row_count"))
 
 
-def history_counts(tables: Sequence[Table], period: Period, lookback_days: int, date_column: str | None) -> DataFrame:
-    """The daily counts that judging a period needs. Without ``date_column``, tables lacking the usual one have none."""
+def history_counts(
+    tables: Sequence[Table], first: date, last: date | None, lookback_days: int, date_column: str | None = None
+) -> DataFrame:
+    """The counts of some days and their history. Without ``date_column``, tables lacking the usual one have none."""
     dated = [table for table in tables if date_column or has_day_column(table.rows, DATE_COLUMN)]
     if not dated:
         return no_rows(tables[0].rows.sparkSession, DAILY_SCHEMA)
-    return daily_counts(dated, date_column or DATE_COLUMN, *with_history(period, lookback_days))
+    return daily_counts(dated, date_column or DATE_COLUMN, *with_history((first, last), lookback_days))
 
 
 def with_history(period: Period, lookback_days: int = limits.LOOKBACK_DAYS) -> Period:
     """The period together with the lookback before its first day."""
-    return period[0] - timedelta(days=lookback_days), period[1]
+    return date.fromordinal(max(period[0].toordinal() - lookback_days, 1)), period[1]
 
 
 def volume_of(count: Column | str = "row_count") -> Column:
-    """Aggregates rows that lie ``lag`` days before a judged day into ``row_count``, ``history_days``, ``mean_rows``
-    and ``ratio``."""
+    """Aggregates days that lie ``lag`` days before a judged day into that day's volume.
+
+    A volume is a struct of ``row_count``, ``history_days``, ``mean_rows`` and ``ratio``.
+    """
     count = F.col(count) if isinstance(count, str) else count
     current = F.coalesce(F.sum(F.when(F.col("lag") == 0, count)), F.lit(0))
     earlier = F.when((F.col("lag") > 0) & (count > 0), count)
@@ -73,10 +76,12 @@ def spread_forward(daily: DataFrame, lookback_days: Column | int = limits.LOOKBA
     return daily.withColumn("lag", lags).withColumn("dt", F.date_add("dt", F.col("lag")))
 
 
-def volume_on(daily: DataFrame, day: date, lookback_days: int = limits.LOOKBACK_DAYS) -> DataFrame:
-    """The ``volume`` on one day of each table that has rows on it or in its history."""
-    lagged = daily.withColumn("lag", F.datediff(F.lit(day), "dt")).where(F.col("lag").between(0, lookback_days))
-    return lagged.groupBy(*TABLE_KEY).agg(volume_of().alias("volume"))
+def volume_on(daily: DataFrame, day: date, lookback_days: Column | int = limits.LOOKBACK_DAYS) -> DataFrame:
+    """The ``volume`` of each table on one day."""
+    lag = F.col("lag")
+    counted = F.when((lag == 0) | (lag <= lookback_days), F.col("row_count"))
+    lagged = daily.withColumn("lag", F.datediff(F.lit(day), "dt"))
+    return lagged.groupBy(*TABLE_KEY).agg(volume_of(counted).alias("volume"))
 
 
 def volume_by_day(daily: DataFrame, lookback_days: int = limits.LOOKBACK_DAYS) -> DataFrame:
@@ -88,12 +93,11 @@ def volume_by_day(daily: DataFrame, lookback_days: int = limits.LOOKBACK_DAYS) -
 
 
 def whole_table_volumes(
-    tables: Sequence[Table], today: date, lookback_days: int = limits.LOOKBACK_DAYS, date_column: str = DATE_COLUMN
+    daily: DataFrame, sizes: DataFrame, today: date, lookback_days: Column | int = limits.LOOKBACK_DAYS
 ) -> DataFrame:
-    """A ``volume`` that sets each table's total size, rather than one day's rows, against its recent daily mean."""
-    recent = daily_counts(tables, date_column, today - timedelta(days=lookback_days)).withColumn("lag", F.lit(1))
-    totals = profile.row_counts(tables).withColumn("lag", F.lit(0))
-    return union_all([recent, totals]).groupBy(*TABLE_KEY).agg(volume_of().alias("volume"))
+    """A ``volume`` that sets each table's size against its daily mean from the lookback on, future days included."""
+    recent = daily.where(F.datediff(F.lit(today), "dt") <= lookback_days).withColumn("lag", F.lit(1))
+    return union_all([recent, sizes.withColumn("lag", F.lit(0))]).groupBy(*TABLE_KEY).agg(volume_of().alias("volume"))
 
 
 def attribute_drift(
@@ -101,7 +105,8 @@ def attribute_drift(
 ) -> DataFrame:
     """For each day with a drop or spike, every segment's rows against its share of the history's mean."""
     dated = rows.where(within_days(rows, date_column, *with_history(period, lookback_days)))
-    counts = dated.groupBy(day_of(rows, date_column).alias("dt"), segment).agg(F.count("*").alias("row_count"))
+    segments = dated.groupBy(day_of(rows, date_column).alias("dt"), segment)
+    counts = checkpoint(segments.agg(F.count("*").alias("row_count")))
 
     totals = counts.groupBy("dt").agg(F.sum("row_count").alias("row_count"))
     days = spread_forward(totals, lookback_days).groupBy("dt").agg(volume_of().alias("volume"))

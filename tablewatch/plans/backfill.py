@@ -24,17 +24,24 @@ def daily_anomalies(
     profiles = profile.nest(profile.rule_inputs([table.with_rows(rows)], {"dt": day_of(rows, date_column)}), ["dt"])
     judged = profiles.select(*TABLE_KEY, "dt", F.concat(*detect.column_findings(limits)).alias("findings"))
 
-    daily = volume.history_counts([table], (first, last), limits.lookback_days, date_column)
+    daily = volume.history_counts([table], first, last, limits.lookback_days, date_column)
     days = volume.volume_by_day(daily, limits.lookback_days).where(F.col("dt").between(first, last))
     anomalies = F.concat(F.coalesce("findings", F.array()), detect.volume_findings(limits))
     return unnest(days.join(judged, [*TABLE_KEY, "dt"], "left"), anomalies, *TABLE_KEY, "dt", "volume.row_count")
 
 
 def backfill(
-    table: Table, first: date, last: date, output: Folder, date_column: str = volume.DATE_COLUMN, limits: Limits = Limits()
+    table: Table,
+    first: date,
+    last: date,
+    output: Folder,
+    date_column: str = volume.DATE_COLUMN,
+    limits: Limits = Limits(),
 ) -> DataFrame:
     """Replace the table's stored anomalies of these days, and of no others; return all that are stored for it."""
     anomalies = daily_anomalies(table, first, last, date_column, limits)
     stored = SnapshotTable(output / "daily_anomalies" / table.folder_name, anomalies.schema)
-    stored.replace_days(anomalies, F.col("dt"), [first + timedelta(days=step) for step in range((last - first).days + 1)])
+    stored.replace_days(
+        anomalies, F.col("dt"), [first + timedelta(days=step) for step in range((last - first).days + 1)]
+    )
     return stored.read()

@@ -55,7 +55,9 @@ class Monitor:
     model: TextModel | None = None
     retry_delay_seconds: float = 0
 
-    def check_table(self, dataset: str, table: str, run_time: datetime, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    def check_table(
+        self, dataset: str, table: str, run_time: datetime, lookback_days: int = LOOKBACK_DAYS
+    ) -> DataFrame:
         """Check one table and return its nested response. A bad lookback or an unknown table is refused."""
         checks = replace(self.checks, limits=replace(self.checks.limits, lookback_days=lookback_days))
         run = Run(replace(self, checks=checks), [(dataset, table)], run_time)
@@ -120,7 +122,9 @@ class Run:
             done = {tuple(row) for row in self.stored(self.reports).select(*TABLE_KEY).collect()}
             baselines = self.reports.read().where(F.col("profiled_at") < self.time).withColumn("profile_id", F.lit(0))
         if tables := open_tables(monitor.warehouse, [name for name in self.names if name not in done]):
-            self.reports.append(explain(detect.check_tables(tables, self.time, monitor.checks, baselines), monitor.model))
+            self.reports.append(
+                explain(detect.check_tables(tables, self.time, monitor.checks, baselines), monitor.model)
+            )
 
     def notify(self) -> None:
         """Write the outbox messages and the audit records."""
@@ -167,7 +171,9 @@ class Run:
         )
 
 
-def quality_gate(warehouse: Warehouse, names: Sequence[TableName], run_time: datetime, checks: Checks = Checks()) -> DataFrame:
+def quality_gate(
+    warehouse: Warehouse, names: Sequence[TableName], run_time: datetime, checks: Checks = Checks()
+) -> DataFrame:
     """The verdict alone, with nothing written. Outliers are never critical, so only nulls and rows are counted.
 
     The verdict is one aggregate over all the tables: if any cannot be read, there is an error instead.

@@ -58,8 +58,12 @@ class GatedTable:
         concurrently(batch.sparkSession, writes)
 
     def _judge(self, batch: DataFrame) -> DataFrame:
-        rates = {name: rounded(F.count_if(present(self.schema[name]).isNull()) / F.count("*")) for name in self.required}
-        failing = F.array_compact(F.array(*(F.when(rules.null_severity(rate) == "critical", name) for name, rate in rates.items())))
+        rates = {
+            name: rounded(F.count_if(present(self.schema[name]).isNull()) / F.count("*")) for name in self.required
+        }
+        failing = F.array_compact(
+            F.array(*(F.when(rules.null_severity(rate) == "critical", name) for name, rate in rates.items()))
+        )
         deliveries = batch.groupBy(utc_day(column(self.load_column)).alias("load_dt"))
         counted = deliveries.agg(F.count("*").alias("row_count"), failing.alias("failing_columns"))
         return counted.withColumn("verdict", rules.gate_verdict(F.size("failing_columns")))
@@ -68,5 +72,7 @@ class GatedTable:
         """The whole row comes last in the comparison, so even a full tie does not depend on the order of batches."""
         whole = F.struct(*(column(name) for name in self.schema.names)).alias("row")
         ranked = F.struct(*(present(self.schema[name]) for name in self.precedence), whole)
-        best = rows.groupBy(column(self.key)).agg(F.max(ranked).alias("best"), F.min("first_loaded_at").alias("first_loaded_at"))
+        best = rows.groupBy(column(self.key)).agg(
+            F.max(ranked).alias("best"), F.min("first_loaded_at").alias("first_loaded_at")
+        )
         return best.select("best.row.*", "first_loaded_at")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tablewatch.functions import wording
 from tablewatch.operators import alerts, audit, detect, suppression
 from tablewatch.operators.audit import RECORD_KEY
-from tablewatch.operators.explain import dry_run_model, explain
+from tablewatch.operators.explain import TextModel, explain
 from tablewatch.operators.history import PROFILE_KEY
 from tablewatch.plans.saved_runs import ProfileOutbox
 from tablewatch.queries import shop
@@ -25,18 +25,25 @@ def explanation_prompt(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_based_explanation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored report explained without a model."""
-    sections = {"critical": wording.descriptions("anomalies", critical=True), "other": wording.descriptions("anomalies", critical=False)}
+    sections = {
+        "critical": wording.descriptions("anomalies", critical=True),
+        "other": wording.descriptions("anomalies", critical=False),
+    }
     return _stored_reports(spark, data_dir).select(
         *RECORD_KEY,
         *(F.size(items).alias(f"{name}_items") for name, items in sections.items()),
-        *(F.when(F.size(items) > 0, F.array_join(items, "\n")).alias(f"{name}_list") for name, items in sections.items()),
+        *(
+            F.when(F.size(items) > 0, F.array_join(items, "\n")).alias(f"{name}_list")
+            for name, items in sections.items()
+        ),
         wording.rule_explanation(wording.full_name(), "anomalies").alias("explanation"),
     )
 
 
 def model_explanation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored report explained by the offline dry-run model, or by rules where its call fails."""
-    return explain(_stored_reports(spark, data_dir), dry_run_model()).select(*RECORD_KEY, "origin", "reply", "explanation")
+    explained = explain(_stored_reports(spark, data_dir), _dry_run_model())
+    return explained.select(*RECORD_KEY, "origin", "reply", "explanation")
 
 
 def explain_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +64,9 @@ def alert_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queue every saved profile with anomalies for its dataset's channels, and list what the outbox holds."""
     outbox = ProfileOutbox(work_folder(spark, "alerts"))
     outbox.route(shop.read(spark, data_dir, "saved_profiles"), shop.read(spark, data_dir, "alert_settings"))
-    return outbox.messages.read().select(*PROFILE_KEY, "channel", "target", "anomaly_count", F.lit(True).alias("written"))
+    return outbox.messages.read().select(
+        *PROFILE_KEY, "channel", "target", "anomaly_count", F.lit(True).alias("written")
+    )
 
 
 def chat_alert_payload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +92,18 @@ def alert_suppression(spark: SparkSession, data_dir: str) -> DataFrame:
     return suppression.notices(shop.read(spark, data_dir, "dq_audit_log"))
 
 
+def _dry_run_model() -> TextModel:
+    """An offline stand-in for a model. By the run id's last digit it fails (0), stays silent (5) or answers."""
+
+    def answer(prompt: str, *, max_tokens: int, temperature: float) -> str | None:
+        run_id = prompt.partition("\n")[0]
+        if run_id.endswith("0"):
+            raise RuntimeError("the dry-run model fails for run ids that end in 0")
+        return None if run_id.endswith("5") else f"  reviewed {run_id}\n"
+
+    return answer
+
+
 def _is_critical(anomaly: Column) -> Column:
     return anomaly["severity"] == "critical"
 

@@ -1,11 +1,14 @@
 """End-to-end checks of the watched tables, daily and on request."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewatch.frames import union_all, unnest
 from tablewatch.functions import wording
-from tablewatch.operators import detect, requests
+from tablewatch.operators import detect, requests, sampling, sketches
+from tablewatch.operators.profile import Profiler
 from tablewatch.plans import backfill, monitor
 from tablewatch.plans.backlog import RequestBacklog
 from tablewatch.queries import shop
@@ -21,7 +24,9 @@ def monitor_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The on-demand check of the orders with one row per anomaly. A clean table has one row, numbered 0."""
     response = monitor_response(spark, data_dir)
     channels = F.array_join(F.sort_array(F.map_keys("alert_channels")), ",")
-    rows = response.withColumn("alert_channels", channels).select("*", F.posexplode_outer("anomalies").alias("place", "anomaly"))
+    rows = response.withColumn("alert_channels", channels).select(
+        "*", F.posexplode_outer("anomalies").alias("place", "anomaly")
+    )
     return rows.select(
         *(name for name in response.columns if name != "anomalies"),
         F.coalesce(F.col("place") + 1, F.lit(0)).alias("seq"),
@@ -32,7 +37,9 @@ def monitor_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def monitor_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily run over the watched tables, with one summary for each."""
     summaries = _monitor(spark, data_dir).check_tables(shop.WATCHED, shop.RUN_TIME)
-    return summaries.select(wording.full_name().alias("full_name"), "run_id", "anomaly_count", "critical_count", "audited")
+    return summaries.select(
+        wording.full_name().alias("full_name"), "run_id", "anomaly_count", "critical_count", "audited"
+    )
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +66,16 @@ def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return unnest(reports, "anomalies", "table_name")
 
 
+def sampled_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quick look at the watched tables: the detectors on a sample of at most 100,000 rows of each."""
+    return _anomalies_by(partial(sampling.sampled_profiles, seed=shop.SAMPLE_SEED, top=False), spark, data_dir)
+
+
+def approx_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The detectors after a single scan of each watched table. Only the outlier fences are estimates."""
+    return _anomalies_by(sketches.approximate_profiles, spark, data_dir)
+
+
 def monitor_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the daily check would have found in each day's orders over the quarter."""
     stored = backfill.backfill(shop.orders(spark, data_dir), *shop.QUARTER, work_folder(spark, "backfill"))
@@ -70,7 +87,9 @@ def monitor_request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     backlog = RequestBacklog(work_folder(spark, "requests"))
     backlog.screen(shop.read(spark, data_dir, "monitor_requests"))
     stored = union_all([backlog.accepted.read(), backlog.rejected.read()])
-    return stored.select("request_id", F.isnull("first_error").alias("is_valid"), "first_error", *requests.REQUEST_VALUES)
+    return stored.select(
+        "request_id", F.isnull("first_error").alias("is_valid"), "first_error", *requests.REQUEST_VALUES
+    )
 
 
 def monitor_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +99,11 @@ def monitor_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return backlog.responses.read().drop("anomalies")
 
 
+def _anomalies_by(profiler: Profiler, spark: SparkSession, data_dir: str) -> DataFrame:
+    reports = detect.check_tables(shop.tables(spark, data_dir), shop.RUN_TIME, detect.Checks(profiler=profiler))
+    return unnest(reports, "anomalies", "table_name")
+
+
 def _monitor(spark: SparkSession, data_dir: str) -> monitor.Monitor:
     """A monitor for the shop warehouse with empty output tables."""
     settings = shop.read(spark, data_dir, "alert_settings")

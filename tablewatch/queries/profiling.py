@@ -9,7 +9,6 @@ from tablewatch.functions.rules import NUMERIC_STATISTICS
 from tablewatch.operators import distribution, profile, sampling, sketches
 from tablewatch.plans.daily_profiles import DailyProfiles
 from tablewatch.queries import shop
-from tablewatch.queries.reading import SAMPLE_SEED
 from tablewatch.sources.folders import work_folder
 from tablewatch.sources.replay import monthly_batches
 from tablewatch.sources.stores import save
@@ -39,7 +38,8 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile of a random tenth of the orders, with the size of the whole table."""
-    columns = profile.round_statistics(sampling.sampled_profiles([shop.orders(spark, data_dir)], SAMPLE_SEED, top=False))
+    sampled = sampling.sampled_profiles([shop.orders(spark, data_dir)], shop.SAMPLE_SEED, top=False)
+    columns = profile.round_statistics(sampled)
     return columns.select("column_name", "row_count", "sample_rows", "null_rate", "cardinality", *NUMERIC_STATISTICS)
 
 
@@ -63,7 +63,9 @@ def null_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each column's exact number of distinct values."""
-    return profile.column_profiles(shop.tables(spark, data_dir), numeric=False, top=False).select(*COLUMN, "cardinality")
+    return profile.column_profiles(shop.tables(spark, data_dir), numeric=False, top=False).select(
+        *COLUMN, "cardinality"
+    )
 
 
 def numeric_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,7 +165,9 @@ def approx_rolling_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct orders, customers and products over the last 7 and 30 days, from stored daily sketches."""
     names = ("order_id", "customer_id", "product_id")
     daily = sketches.daily_distinct_sketches(shop.read(spark, data_dir, "shop_orders"), "created_at", names)
-    return sketches.rolling_cardinality(save(daily, work_folder(spark, "sketches")), names, shop.QUARTER, windows=(7, 30))
+    return sketches.rolling_cardinality(
+        save(daily, work_folder(spark, "sketches")), names, shop.QUARTER, windows=(7, 30)
+    )
 
 
 def _moments(spark: SparkSession, data_dir: str) -> DataFrame:

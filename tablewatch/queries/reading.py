@@ -12,7 +12,6 @@ from tablewatch.sources import files
 from tablewatch.sources.folders import work_folder
 from tablewatch.sources.warehouse import TABLE_KEY, Table, run_sql
 
-SAMPLE_SEED = 42
 MAX_QUANTITY = 100
 
 # Orders are counted per customer before the join, so the busiest customer reaches it as one row per channel.
@@ -47,19 +46,26 @@ def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         files.export(orders, (output / file_format).path, file_format)
         return Table(dataset, file_format, files.scan(spark, (output / file_format).path, file_format, orders.schema))
 
-    spark.sql("CREATE DATABASE IDENTIFIER(:name) LOCATION :place", {"name": dataset, "place": (output / "dataset").path})
+    spark.sql(
+        "CREATE DATABASE IDENTIFIER(:name) LOCATION :place", {"name": dataset, "place": (output / "dataset").path}
+    )
     try:
         copies = concurrently(spark, [in_catalog, lambda: in_files("json"), lambda: in_files("csv")])
         figures = profile.content_figures(copies)
         source = F.col("table_name").alias("source")
-        return checkpoint(figures.select(source, "column_name", "row_count", "null_count", "cardinality", "total_length"))
+        return checkpoint(
+            figures.select(source, "column_name", "row_count", "null_count", "cardinality", "total_length")
+        )
     finally:
         spark.sql("DROP DATABASE IDENTIFIER(:name) CASCADE", {"name": dataset})
 
 
 def sql_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """A check written in SQL: orders with impossible values or unknown customers, per sales channel."""
-    bound = {"orders": shop.read(spark, data_dir, "shop_orders"), "customers": shop.read(spark, data_dir, "shop_customers")}
+    bound = {
+        "orders": shop.read(spark, data_dir, "shop_orders"),
+        "customers": shop.read(spark, data_dir, "shop_customers"),
+    }
     return run_sql(spark, IMPOSSIBLE_ORDERS, {"max_quantity": MAX_QUANTITY}, bound)
 
 
@@ -77,7 +83,7 @@ def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable tenth of the orders, at most 100,000 of them."""
-    sample = sampling.repeatable_sample(shop.read(spark, data_dir, "shop_orders"), SAMPLE_SEED)
+    sample = sampling.repeatable_sample(shop.read(spark, data_dir, "shop_orders"), shop.SAMPLE_SEED)
     return sample.select("order_id", "customer_id", "sales_channel", "status", "amount", "created_at", "loaded_at")
 
 

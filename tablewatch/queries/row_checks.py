@@ -23,7 +23,9 @@ def duplicate_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_null_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The null-rate rule per day and sales channel, which shows faults that the day's overall rate hides."""
     found = drift.segment_null_anomalies(shop.orders(spark, data_dir), "created_at", "sales_channel")
-    return found.select("dt", "sales_channel", "column_name", "row_count", "null_rate", "severity", "day_null_rate", "is_hidden")
+    return found.select(
+        "dt", "sales_channel", "column_name", "row_count", "null_rate", "severity", "day_null_rate", "is_hidden"
+    )
 
 
 def numeric_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +34,7 @@ def numeric_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New and vanished values of the orders' categories and references, week by week."""
+    """New and vanished values of the orders' categories and ids, week by week."""
     names = ("sales_channel", "ship_region", "status", "customer_id", "product_id")
     return drift.category_drift(_orders(spark, data_dir), "created_at", names)
 
@@ -63,7 +65,9 @@ def gated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlier_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the orders into outlying and clean rows, and list each value that is outside a fence."""
-    quarantined, _ = follow_up.quarantine_outliers(_orders(spark, data_dir), shop.ORDER_MEASURES, work_folder(spark, "outliers"))
+    quarantined, _ = follow_up.quarantine_outliers(
+        _orders(spark, data_dir), shop.ORDER_MEASURES, work_folder(spark, "outliers")
+    )
     return quarantined.select("order_id", "loaded_at", F.inline("faults"))
 
 
@@ -94,7 +98,12 @@ def missing_value_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each recent order was to lack a customer, given what kind of order it is."""
     features = ("sales_channel", "ship_region", "status", "is_gift")
     scored = follow_up.expect_missing_values(
-        _orders(spark, data_dir), "customer_id", features, "loaded_at", shop.BASELINE_END, work_folder(spark, "missing-values")
+        _orders(spark, data_dir),
+        "customer_id",
+        features,
+        "loaded_at",
+        shop.BASELINE_END,
+        work_folder(spark, "missing-values"),
     )
     return scored.select("order_id", "loaded_at", "sales_channel", "is_missing", "probability")
 

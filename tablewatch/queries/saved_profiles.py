@@ -40,7 +40,9 @@ def iqr_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     stats = F.col("stats")
     lower, _ = rules.fences(stats["p25"], stats["p75"])
     outlying = _entries(spark, data_dir, rules.NUMERIC_STATISTICS).where(rules.crosses_fence(stats))
-    found = outlying.select(*PROFILE_KEY, lower.alias("lower_fence"), F.inline(F.array(findings.outlier_finding(stats))))
+    found = outlying.select(
+        *PROFILE_KEY, lower.alias("lower_fence"), F.inline(F.array(findings.outlier_finding(stats)))
+    )
     figures = ("lower_fence", "metric_value", "threshold")
     return found.select(*PROFILE_KEY, "column_name", "severity", *figures, "description")
 
@@ -64,7 +66,9 @@ def report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every saved profile, clean ones too, how many anomalies each of the four detectors finds."""
     labels = {"null_rate": "null", "iqr_outlier": "iqr", "volume_drift": "volume", "schema_change": "schema"}
     counts = (findings.count_type("anomalies", kind).alias(f"{label}_findings") for kind, label in labels.items())
-    return _reports(spark, data_dir).select(*PROFILE_KEY, "run_id", *counts, "anomaly_count", "critical_count", "has_anomalies")
+    return _reports(spark, data_dir).select(
+        *PROFILE_KEY, "run_id", *counts, "anomaly_count", "critical_count", "has_anomalies"
+    )
 
 
 def anomaly_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +96,9 @@ def threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def learned_null_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each column's own null limit from the first half of March, tried on the second half against the fixed one."""
     tried = follow_up.learn_null_limits(_profiles(spark, data_dir), LEARNING_END, work_folder(spark, "null-limits"))
-    return tried.select(*TABLE_KEY, "column_name", "train_count", "test_count", "learned_limit", "learned_alerts", "fixed_alerts")
+    return tried.select(
+        *TABLE_KEY, "column_name", "train_count", "test_count", "learned_limit", "learned_alerts", "fixed_alerts"
+    )
 
 
 def profile_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

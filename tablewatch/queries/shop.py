@@ -22,6 +22,7 @@ DATED = (ORDERS, CUSTOMERS, PRODUCTS)
 WATCHED = (*DATED, CAMPAIGNS)
 
 ORDER_MEASURES = ("quantity", "amount", "discount")
+SAMPLE_SEED = 42
 
 
 def warehouse(spark: SparkSession, data_dir: str) -> FolderWarehouse:

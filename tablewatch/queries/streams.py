@@ -21,7 +21,9 @@ def stream_daily_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_running_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A running profile of the order measures per sales channel."""
     orders = shop.read(spark, data_dir, "shop_orders").select("sales_channel", *shop.ORDER_MEASURES, "loaded_at")
-    return _replay(RunningProfile(work_folder(spark, "stream"), "sales_channel", shop.ORDER_MEASURES), orders, "loaded_at")
+    return _replay(
+        RunningProfile(work_folder(spark, "stream"), "sales_channel", shop.ORDER_MEASURES), orders, "loaded_at"
+    )
 
 
 def stream_null_rate_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,13 +36,17 @@ def stream_null_rate_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's delivery of orders, checked and audited as it arrives."""
     orders = shop.read(spark, data_dir, "shop_orders")
-    return _replay(DeliveryMonitor(work_folder(spark, "stream"), shop.ORDERS, orders.schema, "loaded_at"), orders, "loaded_at")
+    return _replay(
+        DeliveryMonitor(work_folder(spark, "stream"), shop.ORDERS, orders.schema, "loaded_at"), orders, "loaded_at"
+    )
 
 
 def stream_outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving orders whose amount is unusual for their product, by fences stored beforehand."""
     orders = shop.read(spark, data_dir, "shop_orders").select("order_id", "product_id", "amount", "loaded_at")
-    screen = OutlierScreen(work_folder(spark, "stream"), orders.schema, key="order_id", group="product_id", name="amount")
+    screen = OutlierScreen(
+        work_folder(spark, "stream"), orders.schema, key="order_id", group="product_id", name="amount"
+    )
     screen.learn(orders.where(F.col("loaded_at") < shop.BASELINE_END))
     found = _replay(screen, orders.where(F.col("loaded_at") >= shop.BASELINE_END), "loaded_at")
     basis = F.when(F.col("own_fences"), "product").otherwise("table").alias("basis")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewatch.functions import rules
-from tablewatch.operators import duplicates, loads, volume
+from tablewatch.limits import LOOKBACK_DAYS
+from tablewatch.operators import duplicates, loads, profile, volume
 from tablewatch.queries import shop
 from tablewatch.sources.warehouse import TABLE_KEY
 
@@ -23,7 +24,9 @@ def daily_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def volume_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dated table's total size against its recent daily mean, which is how many days of intake it holds."""
     ratio = F.col("volume.ratio")
-    volumes = volume.whole_table_volumes(shop.tables(spark, data_dir, shop.DATED), shop.TODAY)
+    tables = shop.tables(spark, data_dir, shop.DATED)
+    daily = volume.daily_counts(tables, "created_at", shop.TODAY - timedelta(days=LOOKBACK_DAYS))
+    volumes = volume.whole_table_volumes(daily, profile.row_counts(tables), shop.TODAY)
     return volumes.where(ratio.isNotNull()).select(
         "table_name",
         F.col("volume.row_count").alias("current_rows"),
@@ -73,7 +76,9 @@ def stale_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def volume_drift_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sales channels account for each drop and spike in orders."""
-    return volume.attribute_drift(shop.read(spark, data_dir, "shop_orders"), "created_at", "sales_channel", shop.QUARTER)
+    return volume.attribute_drift(
+        shop.read(spark, data_dir, "shop_orders"), "created_at", "sales_channel", shop.QUARTER
+    )
 
 
 def late_row_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +88,9 @@ def late_row_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spike_duplicate_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Duplication among each day's orders, and whether it or real growth caused a spike."""
-    days = duplicates.diagnose_spikes(shop.read(spark, data_dir, "shop_orders"), "created_at", "order_id", ["loaded_at"])
+    days = duplicates.diagnose_spikes(
+        shop.read(spark, data_dir, "shop_orders"), "created_at", "order_id", ["loaded_at"]
+    )
     return days.withColumnsRenamed({"distinct_keys": "distinct_orders", "key_ratio": "order_ratio"})
 
 

@@ -92,7 +92,9 @@ class NullRateWindows(StreamJob):
         disorder: str = "7 days",
     ):
         super().__init__(output)
-        self.load_column, self.names, self.length, self.slide, self.disorder = load_column, names, length, slide, disorder
+        self.load_column, self.names, self.length, self.slide, self.disorder = (
+            load_column, names, length, slide, disorder
+        )
         schema = (
             "window_start timestamp, window_end timestamp, column_name string, row_count bigint, null_count bigint, "
             "null_rate double, severity string"

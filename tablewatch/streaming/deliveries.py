@@ -24,7 +24,9 @@ class DeliveryMonitor(StreamJob):
     judged again on all its rows. The new result replaces the old one, wherever the stream was cut.
     """
 
-    def __init__(self, output: Folder, name: TableName, schema: StructType, load_column: str, limits: Limits = Limits()):
+    def __init__(
+        self, output: Folder, name: TableName, schema: StructType, load_column: str, limits: Limits = Limits()
+    ):
         super().__init__(output)
         self.name, self.load_column, self.limits = name, load_column, limits
         self.received = DayArchive(output / "received_rows", StructType([*schema]).add("_load_dt", "date"), "_load_dt")
@@ -43,7 +45,9 @@ class DeliveryMonitor(StreamJob):
         stamped = profiles.withColumn("profiled_at", closing_time("load_dt"))
         reports = checkpoint(explain(detect.as_reports(stamped, detect.column_findings(self.limits))))
         writes = [
-            lambda: self.audit_log.replace_days(audit.audit_records(reports), F.date_sub(utc_day("created_at"), 1), days),
+            lambda: self.audit_log.replace_days(
+                audit.audit_records(reports), F.date_sub(utc_day("created_at"), 1), days
+            ),
             lambda: self.summaries.replace_days(reports, F.col("load_dt"), days),
         ]
         concurrently(self.output.spark, writes)
@@ -52,7 +56,11 @@ class DeliveryMonitor(StreamJob):
         """Each delivery's summary, with the number of ``audit_records`` stored for it."""
         records = self.audit_log.read().groupBy("run_id").agg(F.count("*").alias("audit_records"))
         summaries = self.summaries.read()
-        return summaries.join(records, "run_id", "left").select(*summaries.columns, "audit_records").fillna(0, "audit_records")
+        return (
+            summaries.join(records, "run_id", "left")
+            .select(*summaries.columns, "audit_records")
+            .fillna(0, "audit_records")
+        )
 
 
 class OutlierScreen(StreamJob):

@@ -31,7 +31,9 @@ class VolumeAlerts(StreamJob):
     """
 
     _NOTICES = "load_id bigint, dataset string, table_name string, dt date, rows_added bigint, loaded_at timestamp"
-    _ALERTS = "dataset string, table_name string, dt date, row_count bigint, mean_rows double, ratio double, severity string"
+    _ALERTS = (
+        "dataset string, table_name string, dt date, row_count bigint, mean_rows double, ratio double, severity string"
+    )
 
     def __init__(self, output: Folder, first_day: date, limits: Limits = Limits()):
         super().__init__(output)
@@ -63,15 +65,23 @@ class VolumeAlerts(StreamJob):
     def _judge(self, period: clock.Period) -> DataFrame:
         limits = self.limits
         recent = self.timely_loads.read().where(F.col("dt").between(*volume.with_history(period, limits.lookback_days)))
-        days = volume.volume_by_day(loads.daily_volumes(recent), limits.lookback_days).where(F.col("dt").between(*period))
+        days = volume.volume_by_day(loads.daily_volumes(recent), limits.lookback_days).where(
+            F.col("dt").between(*period)
+        )
         verdict = rules.volume_verdict(F.col("volume.ratio"), limits.drop_fraction, limits.spike_ratio)
-        return days.select(*TABLE_KEY, "dt", "volume.*", rules.volume_severity(verdict).alias("severity")).dropna(subset="severity")
+        return (
+            days.select(*TABLE_KEY, "dt", "volume.*", rules.volume_severity(verdict).alias("severity"))
+            .dropna(subset="severity")
+        )
 
 
 class SchemaWatch(StreamJob):
     """Remembers each table's newest schema and appends added and removed columns. Stale profiles are ignored."""
 
-    _SCHEMAS = f"profile_id bigint, dataset string, table_name string, profiled_at timestamp, schema_fields {profile.SCHEMA_FIELDS}"
+    _SCHEMAS = (
+        "profile_id bigint, dataset string, table_name string, profiled_at timestamp, "
+        f"schema_fields {profile.SCHEMA_FIELDS}"
+    )
     _CHANGES = (
         "profile_id bigint, baseline_id bigint, dataset string, table_name string, column_name string, "
         "change_kind string, severity string"
@@ -90,7 +100,8 @@ class SchemaWatch(StreamJob):
         if self.schemas.label == str(batch_id):
             return
         remembered = self.schemas.read().join(arrived.select(*TABLE_KEY).distinct(), TABLE_KEY, "left_semi")
-        self.changes.append_batch(history.schema_changes(history.without_stale(remembered.unionByName(arrived))))
+        fresh = checkpoint(history.without_stale(remembered.unionByName(arrived)))
+        self.changes.append_batch(history.schema_changes(fresh))
         self.schemas.merge(arrived, table_bucket(), history.latest_profiles, label=str(batch_id))
 
     def results(self) -> DataFrame:

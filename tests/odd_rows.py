@@ -76,7 +76,9 @@ def build(source: Path, target: Path) -> str:
     for path in source.glob("*.parquet"):
         if path.stem in added:
             rows = pq.read_table(path)
-            pq.write_table(pa.concat_tables([rows, pa.Table.from_pylist(added[path.stem], rows.schema)]), target / path.name)
+            pq.write_table(
+                pa.concat_tables([rows, pa.Table.from_pylist(added[path.stem], rows.schema)]), target / path.name
+            )
         else:
             shutil.copyfile(path, target / path.name)
     return str(target)
@@ -121,7 +123,10 @@ def _profiles() -> list[dict]:
         stats("unknown", None),
         stats("empty", NAN),
         *(stats(f"rate {rate}", rate) for rate in (0.0499, 0.05, 0.1999, 0.2, 1.5)),
-        *(numeric(f"no {name}", **{"max_val": 500.0, name: NAN}) for name in ("mean", "std", "min_val", "max_val", "p25")),
+        *(
+            numeric(f"no {name}", **{"max_val": 500.0, name: NAN})
+            for name in ("mean", "std", "min_val", "max_val", "p25")
+        ),
         numeric("no minimum", min_val=None, max_val=500.0),
         numeric("on fences", min_val=10.0, max_val=90.0),
         numeric("both", min_val=-100.0, null_rate=0.1, top_values=["a", None]),
@@ -145,7 +150,11 @@ def _loads() -> list[dict]:
         ("undated", None, 5, at(1)),
         ("failed", day(1), None, at(2)),
         *(("t", day(offset), 100, at(offset + 1)) for offset in range(-64, -59)),
-        *((name, day(offset), 100, at(offset + 1)) for name in ("t", "zero", "back", "long") for offset in range(20, 30)),
+        *(
+            (name, day(offset), 100, at(offset + 1))
+            for name in ("t", "zero", "back", "long")
+            for offset in range(20, 30)
+        ),
         ("t", day(30), 70, at(31)),
         ("t", day(30), -50, at(31)),
         ("t", day(25), 900, at(26, hours=6, minutes=30)),
@@ -172,7 +181,13 @@ def _records() -> list[dict]:
 
 def _requests() -> list[dict]:
     start = json.dumps({"project_id": "", "dataset": "ecommerce", "table": "shop_orders"})
-    bodies = [*(f"{start[:-1]}, {members}}}" for members in REQUEST_MEMBERS), f"{start} x", f"{start},{start}", "{}", "7"]
+    bodies = [
+        *(f"{start[:-1]}, {members}}}" for members in REQUEST_MEMBERS),
+        f"{start} x",
+        f"{start},{start}",
+        "{}",
+        "7",
+    ]
     return [{"request_id": index, "received_at": at(2), "body": body} for index, body in enumerate(bodies)] * 2
 
 
@@ -185,7 +200,10 @@ def _monitors() -> list[dict]:
         "long": {"lookback_days": 2**31 - 1},
         "undated": {},
     }
-    return [{"monitor_id": index, "dataset": "d", "table_name": name, **own} for index, (name, own) in enumerate(limits.items())]
+    return [
+        {"monitor_id": index, "dataset": "d", "table_name": name, **own}
+        for index, (name, own) in enumerate(limits.items())
+    ]
 
 
 def _links() -> list[dict]:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tablewatch.frames import literal_rows, unnest
 from tablewatch.functions import findings
 from tablewatch.limits import Limits
-from tablewatch.operators import detect, volume
+from tablewatch.operators import detect, registry, volume
 from tablewatch.sources.warehouse import Table
 from tests.support import NAN, at, by, day, dicts, field, numeric, profiles, saved, stats, table, tuples
 
@@ -62,7 +62,8 @@ def test_volume_rule(spark):
     rows += [("d", str(size), day(0), size) for size in (69, 70, 200, 201)]
     rows += [("d", "short history", day(back), 100) for back in (-1, -2, -8)]
     volumes = volume.volume_on(literal_rows(spark, rows, volume.DAILY_SCHEMA), day(0))
-    assert tuples(unnest(volumes, detect.volume_findings()), "metric_value", "severity", "threshold", "description") == [
+    anomalies = unnest(volumes, detect.volume_findings())
+    assert tuples(anomalies, "metric_value", "severity", "threshold", "description") == [
         (0, "critical", 0.7, "0 rows arrived, 100% short of the 7-day mean of 100."),
         (0.69, "critical", 0.7, "69 rows arrived, 31% short of the 7-day mean of 100."),
         (2.01, "high", 2, "201 rows arrived, 2.0 times the 7-day mean of 100."),
@@ -103,7 +104,9 @@ def test_all_detectors_run_in_order_against_the_newest_baseline(spark):
         saved(2, at(-5), ["older"]),
         saved(3, at(0), ["namesake"], dataset="other"),
     ]
-    (report,) = dicts(detect.check_tables([watched], at(hours=6), detect.Checks(zscore=True), profiles(spark, baselines)))
+    (report,) = dicts(
+        detect.check_tables([watched], at(hours=6), detect.Checks(zscore=True), profiles(spark, baselines))
+    )
     assert [(anomaly["anomaly_type"], anomaly["column_name"]) for anomaly in report["anomalies"]] == [
         ("null_rate", "blank"),
         ("iqr_outlier", "x"),
@@ -117,7 +120,9 @@ def test_all_detectors_run_in_order_against_the_newest_baseline(spark):
 
 @pytest.mark.parametrize("kind", ["date", "timestamp_ntz"])
 def test_other_date_columns_can_be_named(spark, kind):
-    rows = literal_rows(spark, [(day(-back),) for back in range(4)], "d date").select(F.col("d").cast(kind).alias("a.b"))
+    rows = literal_rows(spark, [(day(-back),) for back in range(4)], "d date").select(
+        F.col("d").cast(kind).alias("a.b")
+    )
     counts = volume.daily_counts([Table("d", "t", rows)], "a.b", day(-2), day(-1))
     assert tuples(counts, "dt", "row_count") == [(day(-2), 1), (day(-1), 1)]
 
@@ -141,3 +146,20 @@ def test_only_critical_anomalies_fail_the_gate(spark):
 def test_limits_out_of_range_are_refused(choice):
     with pytest.raises(ValueError, match=next(iter(choice))):
         Limits(**choice)
+
+
+def test_registered_tables_are_judged_by_their_own_limits(spark):
+    rows = [(None if back == 1 else "x", at(-back)) for back in (1, 2, 3, 4, 20, 20, 20, 20, 20, 20)]
+    tables = [table(spark, rows, "note string, created_at timestamp", name) for name in ("own", "default")]
+    monitors = literal_rows(spark, [("d", "own", 30, 0.15, None, NAN, None)], registry.MONITORS_SCHEMA)
+    reports = detect.check_tables(tables, at(), detect.Checks(monitors=monitors))
+    assert tuples(reports, "table_name", "anomalies.anomaly_type") == [
+        ("default", ["null_rate"]),
+        ("own", ["volume_drift"]),
+    ]
+
+
+def test_whole_table_volume_sets_all_rows_against_recent_and_future_days(spark):
+    rows = table(spark, [(at(offset),) for offset in (-99, -8, -7, 0, 5)], "created_at timestamp")
+    reports = detect.check_tables([rows], at(hours=6), detect.Checks(whole_table_volume=True))
+    assert tuples(unnest(reports, "anomalies"), "severity", "metric_value") == [("high", 5)]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tablewatch.frames import literal_rows
 from tablewatch.operators import loads, missingness, outliers, sampling, sketches
 from tablewatch.plans import follow_up
-from tablewatch.queries import profiling, reading, row_checks, saved_profiles, statements, volumes
+from tablewatch.queries import monitoring, profiling, reading, row_checks, saved_profiles, statements, volumes
 from tablewatch.sources.stores import SnapshotTable
 from tests.support import LOADS_SCHEMA, NAN, at, by, connect, day, dicts, profiles, saved, stats, tuples
 
@@ -81,6 +81,16 @@ def test_sampled_profile_resembles_the_whole_table(spark, data_dir):
             assert whole.min_val[name] <= row["min_val"] <= row["p25"] <= row["p75"] <= whole.max_val[name]
 
 
+@pytest.mark.parametrize("query", [monitoring.sampled_anomalies, monitoring.approx_anomalies])
+def test_cheaper_checks_find_the_critical_anomalies_of_the_orders(spark, data_root, query):
+    data_dir, wanted = str(data_root / "sf0.01"), "table_name == 'shop_orders' and severity == 'critical'"
+    expected = exact(data_dir, "detect_anomalies").query(f"{wanted} and anomaly_type != 'schema_change'")
+    found = by(query(spark, data_dir).where(wanted), "column_name")
+    assert {name: row["metric_value"] for name, row in found.items()} == pytest.approx(
+        dict(zip(expected.column_name, expected.metric_value)), abs=0.05
+    )
+
+
 def test_approximate_profile(spark, data_dir):
     columns = exact(data_dir, "watched_cells").groupby(["part", "column_name"])
     found = dicts(profiling.approx_column_profile(spark, data_dir))
@@ -178,7 +188,9 @@ def test_forecast_learns_the_week_and_ignores_spikes_and_later_days(spark):
 def test_learned_null_limits(spark, data_dir):
     key = ["dataset", "table_name", "column_name"]
     rates = exact(data_dir, "saved_statistics").query("0 <= null_rate <= 1")
-    found = {tuple(row[name] for name in key): row for row in dicts(saved_profiles.learned_null_limits(spark, data_dir))}
+    found = {
+        tuple(row[name] for name in key): row for row in dicts(saved_profiles.learned_null_limits(spark, data_dir))
+    }
     for name, series in rates.groupby(key):
         early = series.profiled_at < saved_profiles.LEARNING_END
         learning, later = series.null_rate[early], series.null_rate[~early]
@@ -216,7 +228,9 @@ def test_missing_value_model_backs_off_for_unseen_values(spark, output):
     scored = follow_up.expect_missing_values(rows, "id", ["channel", "region"], "loaded_at", at(1), output)
     chance = {(row["channel"], row["region"]): row["probability"] for row in dicts(scored)}
     assert 1 > chance[None, "n"] > chance[None, "?"] > chance["?", "n"] == 0.25 > chance["web", "n"] > 0
-    days = SnapshotTable(output / "daily_null_rates", "load_dt date, expected_null_rate double, actual_null_rate double")
+    days = SnapshotTable(
+        output / "daily_null_rates", "load_dt date, expected_null_rate double, actual_null_rate double"
+    )
     assert tuples(days.read()) == [(day(5), pytest.approx(sum(chance.values()) / 4), 1)]
     untrained = missingness.MissingValueModel.fit(rows.limit(0), "id", ["channel"])
     assert set(tuples(untrained.score(rows), "probability")) == {(0.5,)}
@@ -226,11 +240,15 @@ def test_joint_distance_equals_numpy_and_needs_a_sound_model(spark):
     random = np.random.default_rng(5)
     points = random.normal(size=(200, 4)) @ random.normal(size=(4, 4))
     rows = [(None, *point) for point in points.tolist()]
-    rows += [("few", *point) for point in points[:29].tolist()] + [("flat", a, a, b, c) for a, b, c, _ in points.tolist()]
+    rows += (
+        [("few", *point) for point in points[:29].tolist()] + [("flat", a, a, b, c) for a, b, c, _ in points.tolist()]
+    )
     frame = literal_rows(spark, rows, "kind string, a double, b double, c double, d double")
     features = [F.col(name) for name in "abcd"]
     scored = outliers.with_joint_distance(frame, outliers.learn_joint_spread(frame, "kind", features), "kind", features)
     centred = points - points.mean(axis=0)
     expected = np.sqrt((centred @ np.linalg.inv(np.cov(points.T)) * centred).sum(axis=1))
-    assert [distance for (distance,) in tuples(scored.where("kind IS NULL"), "distance")] == pytest.approx(sorted(expected))
+    assert [distance for (distance,) in tuples(scored.where("kind IS NULL"), "distance")] == pytest.approx(
+        sorted(expected)
+    )
     assert set(tuples(scored.where("kind IS NOT NULL"), "distance", "is_outlier")) == {(None, False)}

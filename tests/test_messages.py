@@ -81,7 +81,9 @@ def test_chat_message_is_cut_by_code_points_and_email_is_not(spark, settings):
     assert "red" in payload["text"] and "d.t" in payload["text"]
     assert [block["type"] for block in payload["blocks"]] == ["header", "section", "section"]
     assert payload["blocks"][2]["text"]["text"] == text[:2900]
-    assert (email["subject"], email["payload"]) == ("d.t has 2 data-quality finding(s)", f"qc_20250301_000000\n\n{text}")
+    assert (email["subject"], email["payload"]) == (
+        "d.t has 2 data-quality finding(s)", f"qc_20250301_000000\n\n{text}"
+    )
 
 
 def test_routing_twice_queues_once_and_reports_each_runs_channels(runs, settings, output):

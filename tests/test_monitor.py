@@ -70,7 +70,10 @@ def test_the_previous_run_is_the_schema_baseline(monitor, spark):
     monitor.check_table(*CLEAN, at(-1))
     monitor.warehouse.tables["clean"] = spark.range(10).toDF("renamed")
     response = replace(monitor, model=lambda prompt, **_: "Look upstream.").check_table(*CLEAN, at()).first()
-    assert [(each.column_name, each.severity) for each in response.anomalies] == [("renamed", "medium"), ("id", "critical")]
+    assert [(each.column_name, each.severity) for each in response.anomalies] == [
+        ("renamed", "medium"),
+        ("id", "critical"),
+    ]
     assert response.explanation == "Look upstream."
 
 
@@ -122,7 +125,9 @@ def test_command_line(spark, data_root, tmp_path, capsys):
     source = ["--data-dir", data_root / "sf0.001"]
     checking = [*source, "--at", "2025-04-01T06:30", "--output", tmp_path / "out", "--retry-delay", 0]
 
-    status, lines = run("daily", "ecommerce.shop_orders", "marketing.ad_campaigns", *checking, "--method", "approximate")
+    status, lines = run(
+        "daily", "ecommerce.shop_orders", "marketing.ad_campaigns", *checking, "--method", "approximate"
+    )
     assert (status, len(lines), lines[-1]["failing_tables"]) == (cli.GATE_FAILED, 3, "shop_orders")
     assert run("daily", "marketing.ad_campaigns", *checking)[0] == 0
     assert run("daily", "marketing.absent", *checking) == (cli.NO_RESULT, [])

@@ -23,7 +23,12 @@ def events(spark):
     """Dense, sparse and tied times, under a hot key, a null key and many rare ones."""
     draw = random.Random(1)
     rows = [
-        (n, draw.choice(["hot", None, f"k{n % 50}"]), at(seconds=draw.choice([0, 7, 900]) * (n % 300)), draw.randint(-9, 9))
+        (
+            n,
+            draw.choice(["hot", None, f"k{n % 50}"]),
+            at(seconds=draw.choice([0, 7, 900]) * (n % 300)),
+            draw.randint(-9, 9),
+        )
         for n in range(2000)
     ]
     return literal_rows(spark, rows, "id int, key string, time timestamp, x bigint")
@@ -38,10 +43,16 @@ def test_previous_row_equals_lag(events):
 def test_running_aggregate_equals_a_whole_window(events, aggregate):
     value = F.nullif(F.col("x") * F.col("id"), F.lit(0))
     expected = events.withColumn("so_far", aggregate(value).over(Window.partitionBy("key").orderBy("time", "id")))
-    found = ordered.with_running(events, ["key"], ordered.time_slice("time"), ["time", "id"], aggregate, so_far=value)
+    found = ordered.with_running(events, ["key"], ["time", "id"], aggregate, so_far=value)
     assert tuples(found) == tuples(expected)
 
 
+def test_a_burst_of_one_key_at_one_instant_is_sliced(spark):
+    rows = spark.range(90_000).selectExpr("id", "IF(id % 3 = 0, 0, id % 999) AS key", "timestamp_seconds(7) AS time")
+    slices = rows.groupBy(ordered.slice_number(rows, ["key"], ["time", "id"])).count()
+    assert slices.count() < 600 and slices.agg(F.max("count")).first()[0] < 90_000 / 20
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_lookup_equals_a_plain_join(spark, events, nothing_is_small, how):
     table = literal_rows(spark, [("hot", 1), ("hot", 2), (None, 3), ("k7", 4), ("unused", 5)], "key string, found int")
@@ -87,7 +98,9 @@ def test_suppression_equals_a_plain_loop_for_calm_and_busy_findings(spark, fold_
 @pytest.mark.parametrize("stride", [1, lineage.HOPS_PER_CHECKPOINT])
 def test_reachable_equals_breadth_first_search(spark, stride):
     draw = random.Random(3)
-    edges = [(n, (n + 1) % 13) for n in range(13)] + [(draw.randrange(10, 60), draw.randrange(13, 60)) for _ in range(70)]
+    edges = (
+        [(n, (n + 1) % 13) for n in range(13)] + [(draw.randrange(10, 60), draw.randrange(13, 60)) for _ in range(70)]
+    )
     expected = []
     for origin in (0, 5, 20, 99):
         hops, frontier = {origin: 0}, {origin}

@@ -30,7 +30,9 @@ def test_files_read_back_value_for_value(spark, tmp_path, file_format):
     assert repr(tuples(copy)) == repr(tuples(rows))
 
 
-@pytest.mark.parametrize("file_format, text", [("csv", "n\n1\nseven\n"), ("csv", "m\n1\n"), ("json", '{"n": 1}\n{"n"\n')])
+@pytest.mark.parametrize(
+    "file_format, text", [("csv", "n\n1\nseven\n"), ("csv", "m\n1\n"), ("json", '{"n": 1}\n{"n"\n')]
+)
 def test_an_unreadable_record_is_an_error(spark, tmp_path, file_format, text):
     # The broken files are made up for this test.
     (tmp_path / "part").write_text(text)

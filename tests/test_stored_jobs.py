@@ -33,7 +33,9 @@ def test_late_rows_are_merged_into_their_days(spark, output):
     days = DailyProfiles(output, ["x"], "dt", "loaded_at")
 
     def merge(name, loaded, *rows):
-        days.merge(name, literal_rows(spark, [(*row, at(loaded)) for row in rows], "dt date, x double, loaded_at timestamp"))
+        days.merge(
+            name, literal_rows(spark, [(*row, at(loaded)) for row in rows], "dt date, x double, loaded_at timestamp")
+        )
 
     merge("first", 1, (day(-40), 7.0), (day(0), 0.0), (day(0), NAN), (None, 1.0))
     untouched = days.profiles.read(["2025-01-01"]).inputFiles()
@@ -68,7 +70,9 @@ def test_gate_holds_bad_deliveries_and_merges_the_rest(spark, output, order):
         20: [(2, "void", None, "h"), *[(4, "new", 1.0, "i")] * 4],
     }
     schema = "id int, status string, amount double, note string, loaded_at timestamp"
-    batches = {when: literal_rows(spark, [(*row, at(when)) for row in rows], schema) for when, rows in deliveries.items()}
+    batches = {
+        when: literal_rows(spark, [(*row, at(when)) for row in rows], schema) for when, rows in deliveries.items()
+    }
     gated = GatedTable(output, batches[0].schema, "id", "loaded_at", ["amount"], ["status", "amount"])
     for when in order:
         gated.publish(str(when), batches[when])
@@ -117,7 +121,9 @@ def test_compaction_drops_only_copies_and_can_be_repeated(spark, output):
 def test_backlog_sets_requests_aside_with_their_reason(spark, output):
     bodies = [f'{{"project_id": "p", "dataset": "d", "table": "{name}"}}' for name in ("t", "T")] + ["{", None]
     raw = literal_rows(
-        spark, [(n, at(), body) for n, body in enumerate(bodies)] * 2, "request_id bigint, received_at timestamp, body string"
+        spark,
+        [(n, at(), body) for n, body in enumerate(bodies)] * 2,
+        "request_id bigint, received_at timestamp, body string",
     )
     backlog = RequestBacklog(output)
     for _ in range(2):

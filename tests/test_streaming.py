@@ -72,7 +72,9 @@ def test_a_day_is_judged_once_when_it_closes_and_late_loads_are_set_aside(spark,
 
 
 def test_screening_with_fences_too_many_to_broadcast(spark, output, nothing_is_small):
-    baseline = spark.range(60).selectExpr("id", "IF(id < 40, 1, id) AS product", "DOUBLE(id % 4 + (id DIV 40) * 50) AS x")
+    baseline = spark.range(60).selectExpr(
+        "id", "IF(id < 40, 1, id) AS product", "DOUBLE(id % 4 + (id DIV 40) * 50) AS x"
+    )
     job = OutlierScreen(output, baseline.schema, "id", "product", "x")
     job.learn(baseline)
     rows = [(1, 1, 9.0), (2, 45, 9.0), (None, None, 999.0)]
