@@ -27,12 +27,13 @@ from tablewatch.sources.warehouse import (
     open_tables,
 )
 
-GATE_FAILED = 1
-NO_RESULT = 2
+# Python itself exits with 1 after an uncaught error, and argparse with 2.
+NO_RESULT = 1
+GATE_FAILED = 3
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command. The status is 1 if the daily run's gate failed, and 2 if there is no result."""
+    """Run one command. The status is 1 if there is no result, and 3 if the daily run's gate failed."""
     options = _parser().parse_args(arguments)
     try:
         return options.command(spark or build_session(), options) or 0

@@ -8,6 +8,8 @@ it arrives in second place only if the text was one complete value.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tablewatch.functions.values import computed_once
+
 _STANDARD_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -36,5 +38,4 @@ def _parse(text: Column | str, schema: str, listed: bool = False) -> Column:
         intact = (F.size(pair) == 2) & ((F.get(closing, 0) if listed else closing)["seal"] == seal)
         return F.when(intact & ~F.exists(value, F.isnull) if listed else intact, value)
 
-    # A lambda over a one-element array names the parsed pair, so the text is parsed once however often it is used.
-    return F.transform(F.array(F.from_json(sealed, f"array<{schema}>", _STANDARD_ONLY)), unsealed)[0]
+    return computed_once(F.from_json(sealed, f"array<{schema}>", _STANDARD_ONLY), unsealed)

@@ -1,5 +1,7 @@
 """What counts as missing, numeric and equal, for a column of any type."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,6 +41,11 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` evaluated once. Spark does not share subexpressions in branches and lambdas."""
+    return F.transform(F.array(value), use)[0]
+
+
 def type_family(kind: T.DataType) -> str:
     """A type's name without its width, such as integer, decimal or record."""
     return next((family for types, family in _FAMILIES if isinstance(kind, types)), kind.typeName())
@@ -88,8 +95,8 @@ def typed_key(field: T.StructField) -> Column:
     if isinstance(kind, T.BinaryType):
         return F.hex(value)
     if isinstance(kind, _NESTED):
-        return F.to_json(_normalised(value, kind), EXACT_TIMES)
-    return _normalised(value, kind).cast(key_type(kind))
+        return F.to_json(normalised(value, kind), EXACT_TIMES)
+    return normalised(value, kind).cast(key_type(kind))
 
 
 def value_key(field: T.StructField) -> Column:
@@ -124,16 +131,16 @@ def groupable(field: T.StructField) -> Column:
     return column(field.name)
 
 
-def _normalised(value: Column, kind: T.DataType) -> Column:
+def normalised(value: Column, kind: T.DataType) -> Column:
     """Removes differences that are not differences of content: the sign of zero and the order of map entries."""
     if type_family(kind) == "float":
         return value + F.lit(0).cast(kind)
     if isinstance(kind, T.ArrayType):
-        return F.transform(value, lambda element: _normalised(element, kind.elementType))
+        return F.transform(value, lambda element: normalised(element, kind.elementType))
     if isinstance(kind, T.StructType):
-        members = [_normalised(value[field.name], field.dataType).alias(field.name) for field in kind]
+        members = [normalised(value[field.name], field.dataType).alias(field.name) for field in kind]
         return F.when(value.isNotNull(), F.struct(*members))
     if isinstance(kind, T.MapType):
         keys = F.array_sort(F.map_keys(value))
-        return F.map_from_arrays(keys, F.transform(keys, lambda key: _normalised(value[key], kind.valueType)))
+        return F.map_from_arrays(keys, F.transform(keys, lambda key: normalised(value[key], kind.valueType)))
     return value

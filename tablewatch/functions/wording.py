@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ROLE = "You look after a data warehouse and advise the engineer on call."
-REQUEST = "Answer within 200 words. Give a short summary, then the likely causes, then the fixes you would try first."
+REQUEST = "Give a short summary, the likely causes and the fixes you would try first, all within 200 words."
 RECOMMENDATIONS = (
     "What to do next:",
     "1. Compare the latest load with the one before it, and rerun it if it was partial or repeated.",

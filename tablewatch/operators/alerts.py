@@ -62,6 +62,13 @@ def route(records: DataFrame, settings: DataFrame | None, channels: Sequence[str
     return addressed.withColumns({"subject": subject, "payload": payload})
 
 
+def message_text() -> Column:
+    """An outbox message as its reader sees it: a chat message's blocks, or an email's subject and body."""
+    blocks = F.from_json("payload", "blocks array<struct<text struct<text string>>>")["blocks"]["text"]["text"]
+    lines = F.when(F.col("channel") == "chat", blocks).otherwise(F.array("subject", "payload"))
+    return F.array_join(lines, "\n")
+
+
 def channel_status(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per run, ``alert_channels``: a map from channel to success. True means written, not yet delivered."""
     written = F.map_from_entries(F.sort_array(F.collect_set(F.struct("channel", F.lit(True)))))

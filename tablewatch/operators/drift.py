@@ -24,7 +24,7 @@ def distribution_drift(rows: DataFrame, date_column: str, names: Sequence[str])
     cells = distribution.numeric_cells(rows, names, [week_start(day_of(rows, date_column)).alias("week_start")])
     value = F.col("value")
     counts = {f"{side}_through": F.col(side) for side in _SIDES}
-    running = ordered.with_running(checkpoint(_against_previous_week(cells)), _WEEK_KEY, [value], F.sum, **counts)
+    running = ordered.with_running(checkpoint(_against_previous_week(cells)), _WEEK_KEY, [value], F.sum, counts)
 
     def median(side: str) -> Column:
         doubled, total = F.col(f"{side}_through") * 2, F.col(f"{side}_total")

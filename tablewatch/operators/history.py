@@ -38,17 +38,18 @@ def latest_profiles(profiles: DataFrame) -> DataFrame:
 
 def schema_changes(profiles: DataFrame) -> DataFrame:
     """One row per column added or removed since the baseline, with ``seq``, ``change_kind`` and ``severity``."""
-    paired = with_baseline(profiles.select(*TABLE_KEY, *PROFILE_ORDER, column_names()), "names")
-    changed = paired.where(F.col("names") != F.col("baseline.names"))
-    baseline_id = F.col("baseline.profile_id").alias("baseline_id")
-    changes = unnest(changed, findings.name_changes("names", "baseline.names"), "profile_id", baseline_id, *TABLE_KEY)
-    return changes.withColumn("severity", rules.change_severity(F.col("change_kind")))
+    return _name_changes(with_baseline(profiles.select(*TABLE_KEY, *PROFILE_ORDER, column_names()), "names"))
+
 
+def schema_changes_on_arrival(profiles: DataFrame) -> DataFrame:
+    """``schema_changes`` as they look when profiles arrive by id: each is compared with the newest one before it.
 
-def without_stale(profiles: DataFrame) -> DataFrame:
-    """Drops each profile that arrived, by its id, after a strictly newer profile of the same table."""
-    marked = ordered.with_running(profiles, TABLE_KEY, _newest_first(), F.min, _first_arrival=F.col("profile_id"))
-    return marked.where(F.col("_first_arrival") == F.col("profile_id")).drop("_first_arrival")
+    A profile that is older than that one is stale and gives nothing, so no change ever has to be withdrawn.
+    """
+    schemas = profiles.select(*TABLE_KEY, *PROFILE_ORDER, column_names())
+    newest = {"baseline": F.struct(*PROFILE_ORDER, "names")}
+    paired = ordered.with_running(schemas, TABLE_KEY, ["profile_id"], F.max, newest, inclusive=False)
+    return _name_changes(paired.where(F.col("baseline.profiled_at") <= F.col("profiled_at")))
 
 
 def profile_drift(profiles: DataFrame, shift_limit: float = limits.ZSCORE_LIMIT) -> DataFrame:
@@ -81,7 +82,7 @@ def column_versions(profiles: DataFrame) -> DataFrame:
     on, so a version's length is the difference between that number at its start and at its end.
     """
     stamps = profiles.select(*TABLE_KEY, *PROFILE_ORDER)
-    counted = ordered.with_running(stamps, TABLE_KEY, _newest_first(), F.sum, remaining=F.lit(1).cast("long"))
+    counted = ordered.with_running(stamps, TABLE_KEY, _newest_first(), F.sum, {"remaining": F.lit(1).cast("long")})
     paired = with_baseline(profiles.select(*stamps.columns, "schema_fields"), "schema_fields")
     changes = _version_changes(paired).join(counted.select("profile_id", "remaining"), "profile_id")
     events = checkpoint(changes.select(*stamps.columns, "remaining", F.inline("changes")))
@@ -89,7 +90,8 @@ def column_versions(profiles: DataFrame) -> DataFrame:
     column_key = [*TABLE_KEY, "column_name"]
     starts, remaining = F.col("ended_by").isNull(), F.col("remaining")
     # Within one profile an end sorts before a start, so it gets the number of the version that it closes.
-    numbered = ordered.with_running(events, column_key, [*PROFILE_ORDER, starts], F.sum, number=starts.cast("long"))
+    order = [*PROFILE_ORDER, starts]
+    numbered = ordered.with_running(events, column_key, order, F.sum, {"number": starts.cast("long")})
     return numbered.groupBy(*column_key, F.col("number").cast("int").alias("version_no"), "dtype", "field_mode").agg(
         F.min("profiled_at").alias("valid_from"),
         F.max(F.when(~starts, F.col("profiled_at"))).alias("valid_to"),
@@ -126,6 +128,13 @@ def backtest(profiles: DataFrame, candidates: Mapping[str, Sequence[Decimal]]) -
     )
 
 
+def _name_changes(paired: DataFrame) -> DataFrame:
+    changed = paired.where(F.col("names") != F.col("baseline.names"))
+    baseline_id = F.col("baseline.profile_id").alias("baseline_id")
+    changes = unnest(changed, findings.name_changes("names", "baseline.names"), "profile_id", baseline_id, *TABLE_KEY)
+    return changes.withColumn("severity", rules.change_severity(F.col("change_kind")))
+
+
 def _newest_first() -> list[Column]:
     """The reverse of ``PROFILE_ORDER`` as an ascending order."""
     return [F.bitwise_not(F.unix_micros("profiled_at")), F.bitwise_not("profile_id")]

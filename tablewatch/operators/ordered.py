@@ -10,13 +10,13 @@ if it is costly to compute.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewatch.frames import union_all
-from tablewatch.functions.values import EXACT_TIMES
+from tablewatch.functions.values import EXACT_TIMES, computed_once
 
 MIN_SLICED_ROWS = 1000
 MAX_SLICES = 32_768
@@ -37,9 +37,14 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Order, name: str,
 
 
 def with_running(
-    rows: DataFrame, keys: Sequence[str], order: Order, aggregate: Callable[[str], Column], **values: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    aggregate: Callable[[str], Column],
+    values: Mapping[str, Column],
+    inclusive: bool = True,
 ) -> DataFrame:
-    """Adds the running sum, minimum or maximum of each of ``values``, up to and including the row.
+    """Adds the running sum, minimum or maximum of each of ``values``; ``inclusive`` counts the row itself.
 
     Each slice is seeded with one extra row that holds the aggregate of the key's earlier slices.
     """
@@ -49,7 +54,7 @@ def with_running(
     seeds = totals.withColumns({"_is_row": F.lit(False), **{name: aggregate(name).over(earlier) for name in values}})
 
     within = Window.partitionBy(*keys, "_slice").orderBy("_is_row", *order)
-    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
     seeded = union_all([sliced.withColumn("_is_row", F.lit(True)), seeds])
     running = seeded.withColumns({name: aggregate(name).over(so_far) for name in values})
     return running.where("_is_row").drop("_slice", "_is_row")
@@ -78,9 +83,12 @@ def slice_number(rows: DataFrame, keys: Sequence[str], order: Order) -> Column:
     sorted_cuts = sample.agg(F.sort_array(F.collect_list("cut")).alias("cuts"))
     text, size = sorted_cuts.select(F.to_json("cuts", EXACT_TIMES), F.size("cuts")).first()
     cuts = F.from_json(F.lit(text), sorted_cuts.schema["cuts"].dataType)
+    halving_steps = F.lit([2**bit for bit in range(size.bit_length(), -1, -1)])
 
-    def search(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= position, passed + step).otherwise(passed)
+    def binary_search(row: Column) -> Column:
+        def advance(passed: Column, step: Column) -> Column:
+            return F.when(F.get(cuts, passed + step - 1) <= row, passed + step).otherwise(passed)
 
-    halving_steps = [2**bit for bit in range(size.bit_length(), -1, -1)]
-    return F.aggregate(F.lit(halving_steps), F.lit(0), search)
+        return F.aggregate(halving_steps, F.lit(0), advance)
+
+    return computed_once(position, binary_search)

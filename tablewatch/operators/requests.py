@@ -105,8 +105,8 @@ def answer_from_profiles(validated: DataFrame, profiles: DataFrame) -> DataFrame
     relevant = lookup(offered, measure(asking.select(*TABLE_KEY).distinct()), TABLE_KEY, "left_semi")
 
     is_request = F.col("request_id").isNotNull()
-    merged = union_all([asking, relevant])
-    timeline = ordered.with_running(merged, TABLE_KEY, ["at", is_request, "profile_id"], F.max, saved=F.col("saved"))
+    order = ["at", is_request, "profile_id", "request_id"]
+    timeline = ordered.with_running(union_all([asking, relevant]), TABLE_KEY, order, F.max, {"saved": F.col("saved")})
 
     def count(severity: str) -> Column:
         limit = F.col("null_rate_threshold")

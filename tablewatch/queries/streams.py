@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewatch.operators.alerts import message_text
 from tablewatch.queries import shop
 from tablewatch.sources.folders import work_folder
 from tablewatch.sources.replay import ordered_batches
@@ -66,9 +67,10 @@ def stream_schema_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outbox that results from following the audit log."""
+    """The outbox that results from following the audit log, with each message as plain text."""
     relay = AlertRelay(work_folder(spark, "stream"), shop.read(spark, data_dir, "alert_settings"))
-    return _replay(relay, shop.read(spark, data_dir, "dq_audit_log"), "created_at").drop("subject")
+    outbox = _replay(relay, shop.read(spark, data_dir, "dq_audit_log"), "created_at")
+    return outbox.withColumn("payload", message_text()).drop("subject")
 
 
 def stream_monitor_requests(spark: SparkSession, data_dir: str) -> DataFrame:

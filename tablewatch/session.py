@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a Python call site for every expression triples the time it takes to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Lets Spark drop a checkpoint once nothing refers to it, which a long-running stream depends on.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One run over a few tables generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

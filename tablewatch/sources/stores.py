@@ -145,13 +145,14 @@ class SnapshotTable:
         """Insert new keys and update known ones, rewriting only the parts that hold or receive one.
 
         ``resolve`` reduces rows to one per key, and must leave each key in a part that one of its rows was in. Name
-        the ``key`` if its rows can fall into different parts; the key columns of the whole table are then searched.
+        the ``key`` if its rows can fall into different parts; the other parts' key columns are then searched for it.
         """
-        updates = concerned = updates.to(self.schema)
-        if key:
-            known = join_null_safe(self.read(), updates.select(*key).distinct(), key, "left_semi")
-            concerned = known.unionByName(updates)
-        touched = [row[0] for row in concerned.select(part.cast("string")).distinct().collect()] if self.parts else []
+        updates, name, touched = updates.to(self.schema), part.cast("string"), set()
+        if stored := set(self.parts):
+            touched = set(updates.agg(F.collect_set(name)).first()[0])
+        if key and stored - touched:
+            known = self.read(stored - touched).join(updates.select(*key).distinct(), list(key), "left_semi")
+            touched |= set(known.agg(F.collect_set(name)).first()[0])
         self.replace(resolve(self.read(touched).unionByName(updates)), part, touched, label)
 
     def superseded(self) -> list[str]:

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from tablewatch.frames import checkpoint, concurrently, measure
 from tablewatch.functions.clock import closing_time, utc_day
-from tablewatch.functions.values import column
+from tablewatch.functions.values import column, normalised
 from tablewatch.limits import Limits
 from tablewatch.operators import audit, detect, outliers, profile
 from tablewatch.operators.explain import explain
@@ -83,7 +83,9 @@ class OutlierScreen(StreamJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         identity = [self.key, self.group, self.name]
-        outlying = outliers.outside_fences(stream.select(*identity), measure(self.fences.read()), self.group, self.name)
+        # The state store compares bytes, and would take 0.0 and -0.0 for different values.
+        rows = stream.select(*(normalised(column(name), stream.schema[name].dataType).alias(name) for name in identity))
+        outlying = outliers.outside_fences(rows, measure(self.fences.read()), self.group, self.name)
         return outlying.dropDuplicates(identity).writeStream.format("parquet").option("path", self.findings.path)
 
     def results(self) -> DataFrame:

@@ -100,8 +100,7 @@ class SchemaWatch(StreamJob):
         if self.schemas.label == str(batch_id):
             return
         remembered = self.schemas.read().join(arrived.select(*TABLE_KEY).distinct(), TABLE_KEY, "left_semi")
-        fresh = checkpoint(history.without_stale(remembered.unionByName(arrived)))
-        self.changes.append_batch(history.schema_changes(fresh))
+        self.changes.append_batch(history.schema_changes_on_arrival(checkpoint(remembered).unionByName(arrived)))
         self.schemas.merge(arrived, table_bucket(), history.latest_profiles, label=str(batch_id))
 
     def results(self) -> DataFrame:

@@ -107,3 +107,10 @@ def test_history_takes_its_parameters_as_values(spark):
     log = audit_log(spark, [record(at(n), "[]", (n, 0)) for n in (1, 3, 3, 2)])
     assert tuples(audit.report_history(log, "d", "t", 3), "recency", "anomaly_count") == [(1, 3), (2, 3), (3, 2)]
     assert audit.report_history(log, "d", "t' OR '1' = '1").isEmpty()
+
+
+def test_a_message_as_text_names_the_table_and_the_run(spark, settings):
+    text = 'a "quoted"\nline'
+    messages = alerts.route(audit_log(spark, [record(at(), "[]", llm_explanation=text)]), settings)
+    for (shown,) in tuples(messages.select(alerts.message_text())):
+        assert "d.t" in shown and "qc_20250301_000000" in shown and shown.endswith(text)

@@ -43,7 +43,7 @@ def test_previous_row_equals_lag(events):
 def test_running_aggregate_equals_a_whole_window(events, aggregate):
     value = F.nullif(F.col("x") * F.col("id"), F.lit(0))
     expected = events.withColumn("so_far", aggregate(value).over(Window.partitionBy("key").orderBy("time", "id")))
-    found = ordered.with_running(events, ["key"], ["time", "id"], aggregate, so_far=value)
+    found = ordered.with_running(events, ["key"], ["time", "id"], aggregate, {"so_far": value})
     assert tuples(found) == tuples(expected)
 
 

@@ -38,6 +38,7 @@ def test_late_rows_are_merged_into_their_days(spark, output):
         )
 
     merge("first", 1, (day(-40), 7.0), (day(0), 0.0), (day(0), NAN), (None, 1.0))
+    merge("undated", 2, (None, 1.0))
     untouched = days.profiles.read(["2025-01-01"]).inputFiles()
     for _ in range(2):
         merge("second", 9, (day(0), -0.0), (day(0), 3.0), (day(8), None))

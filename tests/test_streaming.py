@@ -82,6 +82,14 @@ def test_screening_with_fences_too_many_to_broadcast(spark, output, nothing_is_s
     assert tuples(found, "id", "own_fences") == [(None, False), (1, True)]
 
 
+def test_both_zeros_are_one_finding(spark, output):
+    schema = "id int, product int, x double"
+    rows = literal_rows(spark, [(1, 1, 0.0), (1, 1, -0.0)], schema)
+    job = OutlierScreen(output, rows.schema, "id", "product", "x")
+    job.learn(literal_rows(spark, [(0, 1, 5.0)], schema))
+    assert job.replay([rows]).count() == 1
+
+
 def test_a_job_can_keep_running(spark, output):
     rows = batch(spark, (1, at(2))).withColumn("created_at", F.lit(at()))
     landing, job = output / "landing", DailyRowCounts(output, "created_at", "loaded_at")
