@@ -26,7 +26,7 @@ def key_check(table: Table, key: str | None = None) -> DataFrame:
         "max_rows_per_key": F.max(F.when(keyed, rows)),
     }
     totals = (F.coalesce(count, F.lit(0)).alias(name) for name, count in counts.items())
-    return _versions_per_key(table.rows, key).agg(*table.labels(), F.lit(key).alias("key_column"), *totals)
+    return table.label(_versions_per_key(table.rows, key).agg(F.lit(key).alias("key_column"), *totals))
 
 
 def diagnose_spikes(

@@ -1,10 +1,6 @@
-"""Column profiles of any number of tables, whatever their schemas, in one plan.
+"""Profiles of any number of tables in one plan: flat with a row per column, or nested with a row per table."""
 
-Every column of every table gets a ``column_id``. The statistics are aggregated by that id, so the number of shuffles
-does not grow with the number of columns, and no ``count_distinct`` multiplies the rows.
-"""
-
-from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -12,19 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewatch import limits
-from tablewatch.frames import checkpoint, concurrently, literal_rows, melt, union_all
+from tablewatch.frames import checkpoint, concurrently, union_all
 from tablewatch.functions import values
 from tablewatch.functions.clock import as_utc
 from tablewatch.functions.rules import NUMERIC_STATISTICS
-from tablewatch.operators import distribution, ordered
+from tablewatch.operators import columns, distribution, frequencies
+from tablewatch.operators.columns import Groups
 from tablewatch.sources.warehouse import TABLE_KEY, Table
 
-TOP_VALUES = 5
-# Code generated for many more columns is too long for the JVM to compile, and runs ten times slower. Columnar files
-# are still read only once, as each scan takes different columns.
-COLUMNS_PER_SCAN = 24
-
 SCHEMA_FIELDS = "array<struct<column_name string, dtype string, field_mode string>>"
 COLUMN_STATS = (
     "array<struct<column_name string, dtype string, null_rate double, cardinality bigint, mean double, std double, "
@@ -35,10 +26,6 @@ PROFILE_SCHEMA = (
     f"schema_fields {SCHEMA_FIELDS}, column_stats {COLUMN_STATS}"
 )
 
-_COLUMNS_SCHEMA = (
-    "column_id int, dataset string, table_name string, ordinal int, column_name string, dtype string, "
-    "type_family string, field_mode string, is_numeric boolean"
-)
 _STATISTICS = {
     "row_count": "bigint",
     "null_count": "bigint",
@@ -47,46 +34,12 @@ _STATISTICS = {
     "top_values": "array<string>",
 }
 
-Groups = Mapping[str, Column]
 Profiler = Callable[[Sequence[Table]], DataFrame]
 
 
-def describe_columns(tables: Sequence[Table]) -> DataFrame:
-    """One row per top-level column: its id, table, position from 1, name, type and mode. No data is read."""
-    rows = [
-        (
-            column_id,
-            table.dataset,
-            table.name,
-            ordinal,
-            field.name,
-            field.dataType.simpleString(),
-            values.type_family(field.dataType),
-            table.field_mode(field),
-            values.is_numeric(field.dataType),
-        )
-        for table, fields in numbered_fields(tables)
-        for ordinal, (column_id, field) in enumerate(fields.items(), start=1)
-    ]
-    return literal_rows(tables[0].rows.sparkSession, rows, _COLUMNS_SCHEMA)
-
-
-def numbered_fields(tables: Sequence[Table]) -> Iterator[tuple[Table, dict[int, T.StructField]]]:
-    """Each table with its fields by ``column_id``."""
-    first = 0
-    for table in tables:
-        yield table, dict(enumerate(table.rows.schema, start=first))
-        first += len(table.rows.schema)
-
-
-def with_names(statistics: DataFrame, tables: Sequence[Table]) -> DataFrame:
-    """Replaces ``column_id`` by the columns of ``describe_columns``."""
-    return statistics.join(describe_columns(tables), "column_id").drop("column_id")
-
-
 def row_counts(tables: Sequence[Table]) -> DataFrame:
     """Each table's exact ``row_count``. Columnar files answer this without reading a column."""
-    return union_all(table.rows.agg(*table.labels(), F.count("*").alias("row_count")) for table in tables)
+    return union_all(table.label(table.rows.agg(F.count("*").alias("row_count"))) for table in tables)
 
 
 def column_profiles(
@@ -98,10 +51,10 @@ def column_profiles(
     ``numeric`` reads the numeric columns again; ``cardinality`` and ``top`` share one shuffle of the distinct values.
     """
     keys = [*(by or {}), "column_id"]
-    counts = _frequency_statistics(tables, by, top) if cardinality or top else _missing_counts(tables, by)
+    counts = frequencies.statistics(tables, by, top) if cardinality or top else _missing_counts(tables, by)
     if not numeric:
         return assemble(tables, [counts], keys)
-    numbers = partial(number_cells, tables, by)
+    numbers = partial(columns.number_cells, tables, by)
     jobs = [lambda: checkpoint(counts), lambda: distribution.summarize(numbers(), keys, only=numbers)]
     return assemble(tables, concurrently(counts.sparkSession, jobs), keys)
 
@@ -116,6 +69,37 @@ def null_profiles(tables: Sequence[Table], by: Groups | None = None) -> DataFram
     return column_profiles(tables, by, numeric=False, cardinality=False, top=False)
 
 
+def numeric_moments(tables: Sequence[Table]) -> DataFrame:
+    """Count, mean, deviation and range of every numeric column that has rows, from a single scan."""
+    return columns.number_cells(tables).groupBy("column_id").agg(*distribution.moments())
+
+
+def table_profiles(tables: Sequence[Table], profiled_at: datetime, profiler: Profiler = column_profiles) -> DataFrame:
+    """One nested profile per table, in ``PROFILE_SCHEMA``: the form that is stored and that the detectors take."""
+    nested = nest(profiler(tables)).withColumn("profiled_at", F.lit(as_utc(profiled_at)))
+    return nested.select(*TABLE_KEY, "profiled_at", "row_count", "schema_fields", "column_stats")
+
+
+def inner_fields(table: Table) -> list[Table]:
+    """The fields of a table's records, and the elements of each of its lists, as tables that can be profiled."""
+    schema = table.rows.schema
+    members = [
+        values.column(record.name)[member].alias(f"{record.name}.{member}")
+        for record in schema
+        if isinstance(record.dataType, T.StructType)
+        for member in record.dataType.names
+    ]
+    lists = [field.name for field in schema if isinstance(field.dataType, T.ArrayType)]
+    selections = [members, *([F.explode(values.column(name)).alias(f"{name}[]")] for name in lists)]
+    return [Table(table.dataset, table.name, table.rows.select(*selection)) for selection in selections if selection]
+
+
+def inner_field_profiles(tables: Sequence[Table]) -> DataFrame:
+    """Profiles, without quartiles and top values, of what lies one level inside record and list columns."""
+    inner = [part for table in tables for part in inner_fields(table)] or [tables[0].only([])]
+    return assemble(inner, [frequencies.statistics(inner), numeric_moments(inner)])
+
+
 def assemble(tables: Sequence[Table], parts: Sequence[DataFrame], keys: Sequence[str] = ("column_id",)) -> DataFrame:
     """Full profile rows from frames that each hold some of the statistics; those that none holds are null."""
     merged = union_all(parts)
@@ -126,7 +110,7 @@ def assemble(tables: Sequence[Table], parts: Sequence[DataFrame], keys: Sequence
     if "top_values" in held:
         shown = F.transform("top_values", lambda key: values.readable(key, F.col("dtype")))
         derived["top_values"] = F.coalesce(shown, F.array())
-    return with_names(combined, tables).withColumns(derived)
+    return columns.with_names(combined, tables).withColumns(derived)
 
 
 def round_statistics(profiles: DataFrame) -> DataFrame:
@@ -152,173 +136,6 @@ def nest(profiles: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def table_profiles(tables: Sequence[Table], profiled_at: datetime, profiler: Profiler = column_profiles) -> DataFrame:
-    """One nested profile per table, in ``PROFILE_SCHEMA``: the form that is stored and that the detectors take."""
-    nested = nest(profiler(tables)).withColumn("profiled_at", F.lit(as_utc(profiled_at)))
-    return nested.select(*TABLE_KEY, "profiled_at", "row_count", "schema_fields", "column_stats")
-
-
-def number_cells(tables: Sequence[Table], by: Groups | None = None, only: Collection[int] | None = None) -> DataFrame:
-    """One row per value of every numeric column, or of those in ``only``: groups, ``column_id`` and ``value``."""
-
-    def wanted(column_id: int, field: T.StructField) -> bool:
-        return values.is_numeric(field.dataType) and (only is None or column_id in only)
-
-    return _cells(tables, by, wanted, values.as_number, "double")
-
-
-def numeric_moments(tables: Sequence[Table]) -> DataFrame:
-    """Count, mean, deviation and range of every numeric column that has rows, from a single scan."""
-    return number_cells(tables).groupBy("column_id").agg(*distribution.moments())
-
-
-def value_frequencies(tables: Sequence[Table], by: Groups | None = None, whole_values: bool = True) -> DataFrame:
-    """The ``frequency`` of every distinct ``value`` of every column as text, null standing for the missing ones.
-
-    A hot value is summed before the shuffle, and numbers become text only after it. Without ``whole_values``, long
-    values travel as their digests.
-    """
-
-    def count(kind: str) -> DataFrame:
-        cells = _cells(tables, by, lambda _, field: values.key_type(field.dataType) == kind, values.typed_key, kind)
-        value = F.col("value") if whole_values or kind != "string" else values.shortened(F.col("value"))
-        counted = cells.groupBy(*(by or {}), "column_id", value.alias("value")).agg(F.count("*").alias("frequency"))
-        return counted.withColumn("value", F.col("value").cast("string"))
-
-    kinds = {values.key_type(field.dataType) for table in tables for field in table.rows.schema}
-    return union_all(map(count, sorted(kinds) or ["string"]))
-
-
-def most_frequent(frequencies: DataFrame, keys: Sequence[str], count: int = TOP_VALUES) -> DataFrame:
-    """Each group's ``count`` most frequent values with their ``value_rank``; ties go to the smaller value."""
-    # Missing values are ranked last and dropped afterwards. A filter up front would be pushed below the shuffle, which
-    # could then no longer be shared with the counts.
-    value = F.col("value")
-    leaders = ordered.first_rows(frequencies, keys, [value.isNull(), F.desc("frequency"), value], count)
-    return leaders.where(value.isNotNull()).withColumnRenamed("place", "value_rank")
-
-
-def top_values(tables: Sequence[Table], count: int = TOP_VALUES) -> DataFrame:
-    """Each column's most frequent values, with ``value_rank``, ``value_text`` and ``frequency``."""
-    leaders = with_names(most_frequent(value_frequencies(tables), ["column_id"], count), tables)
-    return leaders.withColumn("value_text", values.readable(F.col("value"), F.col("dtype"))).drop("value")
-
-
-def low_cardinality_columns(tables: Sequence[Table], limit: int = limits.LOW_CARDINALITY) -> DataFrame:
-    """The columns with 1 to ``limit`` distinct values, with their exact ``cardinality`` and ``value_count``.
-
-    A first scan sets one of 64 bits for each value. A column with more than ``limit`` bits set certainly has too many
-    values, so keys and free text are ruled out without being shuffled.
-    """
-
-    def bits_set(field: T.StructField) -> Column:
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(values.hashable(field)))
-        return F.bit_count(F.bit_or(F.when(values.present(field).isNotNull(), bit)))
-
-    screened = per_column(tables, bits_set).where(F.col("value") <= limit)
-    candidates = {row.column_id for row in screened.collect()}
-    narrowed = [
-        table.only([field.name for index, field in fields.items() if index in candidates])
-        for table, fields in numbered_fields(tables)
-    ]
-    few = _frequency_statistics(narrowed).where(F.col("cardinality").between(1, limit))
-    return with_names(few.withColumn("value_count", F.col("row_count") - F.col("null_count")), narrowed)
-
-
-def content_figures(tables: Sequence[Table]) -> DataFrame:
-    """Per column, figures that a faulty copy would change: rows, nulls, distinct values and the length of its text."""
-    length = F.coalesce(F.sum(F.length("value") * F.col("frequency")), F.lit(0)).alias("total_length")
-    figures = with_names(_count_values(value_frequencies(tables), tables, None, length), tables)
-    return figures.withColumn("total_length", F.when(F.col("type_family") == "string", F.col("total_length")))
-
-
-def inner_fields(table: Table) -> list[Table]:
-    """The fields of a table's records, and the elements of each of its lists, as tables that can be profiled."""
-    schema = table.rows.schema
-    members = [
-        values.column(record.name)[member].alias(f"{record.name}.{member}")
-        for record in schema
-        if isinstance(record.dataType, T.StructType)
-        for member in record.dataType.names
-    ]
-    lists = [field.name for field in schema if isinstance(field.dataType, T.ArrayType)]
-    selections = [members, *([F.explode(values.column(name)).alias(f"{name}[]")] for name in lists)]
-    return [Table(table.dataset, table.name, table.rows.select(*columns)) for columns in selections if columns]
-
-
-def inner_field_profiles(tables: Sequence[Table]) -> DataFrame:
-    """Profiles, without quartiles and top values, of what lies one level inside record and list columns."""
-    inner = [part for table in tables for part in inner_fields(table)] or [tables[0].only([])]
-    return assemble(inner, [_frequency_statistics(inner), numeric_moments(inner)])
-
-
-def per_column(
-    tables: Sequence[Table], aggregate: Callable[[T.StructField], Column], by: Groups | None = None
-) -> DataFrame:
-    """One scan of each table, giving per group and ``column_id`` the ``row_count`` and the aggregate as ``value``."""
-    frames = []
-    for table, fields in _scans(tables):
-        results = F.array(*(aggregate(field) for field in fields.values())).alias("results")
-        wide = table.rows.groupBy(*_aliased(by)).agg(F.count("*").alias("row_count"), results)
-        long = wide.select(*(by or {}), "row_count", F.posexplode("results").alias("column_id", "value"))
-        frames.append(long.withColumn("column_id", F.col("column_id") + min(fields)))
-    return union_all(frames)
-
-
 def _missing_counts(tables: Sequence[Table], by: Groups | None) -> DataFrame:
-    counts = per_column(tables, lambda field: F.count(values.present(field)), by)
+    counts = columns.aggregate_each(tables, lambda field: F.count(values.present(field)), by)
     return counts.withColumn("null_count", F.col("row_count") - F.col("value")).drop("value")
-
-
-def _frequency_statistics(tables: Sequence[Table], by: Groups | None = None, top: bool = False) -> DataFrame:
-    """The counts and, in rows of their own, the top values. Both branches read the same shuffle."""
-    keys = [*(by or {}), "column_id"]
-    frequencies = value_frequencies(tables, by, whole_values=top)
-    counts = _count_values(frequencies, tables, by)
-    if not top:
-        return counts
-    ranked = F.sort_array(F.collect_list(F.struct("value_rank", "value")))["value"]
-    return union_all([counts, most_frequent(frequencies, keys).groupBy(*keys).agg(ranked.alias("top_values"))])
-
-
-def _count_values(frequencies: DataFrame, tables: Sequence[Table], by: Groups | None, *more: Column) -> DataFrame:
-    if not by:
-        # A frequency of 0 for every column keeps the columns of an empty table in the result.
-        ids = frequencies.sparkSession.range(0, sum(len(table.rows.columns) for table in tables), numPartitions=1)
-        zeros = ids.select(F.col("id").cast("int").alias("column_id"), F.lit(0).alias("frequency"))
-        frequencies = union_all([frequencies, zeros])
-    return frequencies.groupBy(*(by or {}), "column_id").agg(
-        F.sum("frequency").alias("row_count"),
-        F.sum(F.when(F.col("value").isNull(), F.col("frequency")).otherwise(0)).alias("null_count"),
-        F.count("value").alias("cardinality"),
-        *more,
-    )
-
-
-def _cells(
-    tables: Sequence[Table],
-    by: Groups | None,
-    wanted: Callable[[int, T.StructField], bool],
-    value: Callable[[T.StructField], Column],
-    kind: str,
-) -> DataFrame:
-    """One row per value of the ``wanted`` columns: groups, ``column_id`` and a ``value`` of type ``kind``."""
-    frames = [
-        melt(table.rows, {index: value(field) for index, field in fields.items()}, _aliased(by), "column_id")
-        for table, fields in _scans(tables, wanted)
-    ]
-    return union_all(frames or [melt(tables[0].rows.limit(0), {0: F.lit(None).cast(kind)}, _aliased(by), "column_id")])
-
-
-def _scans(
-    tables: Sequence[Table], wanted: Callable[[int, T.StructField], bool] | None = None
-) -> Iterator[tuple[Table, dict[int, T.StructField]]]:
-    """Each table's ``wanted`` fields by ``column_id``, at most ``COLUMNS_PER_SCAN`` at a time."""
-    for table, fields in numbered_fields(tables):
-        chosen = [entry for entry in fields.items() if wanted is None or wanted(*entry)]
-        for start in range(0, len(chosen), COLUMNS_PER_SCAN):
-            yield table, dict(chosen[start : start + COLUMNS_PER_SCAN])
-
-
-def _aliased(by: Groups | None) -> list[Column]:
-    return [group.alias(name) for name, group in (by or {}).items()]

@@ -10,7 +10,7 @@ from tablewatch import limits
 from tablewatch.frames import literal_rows, lookup, measure, melt, union_all
 from tablewatch.functions import rules, values
 from tablewatch.functions.clock import Period, day_of, each_day
-from tablewatch.operators import profile
+from tablewatch.operators import columns, frequencies, profile
 from tablewatch.operators.distribution import numeric_cells
 from tablewatch.sources.warehouse import Table
 
@@ -40,11 +40,11 @@ def approximate_profiles(tables: Sequence[Table]) -> DataFrame:
         )
 
     return profile.assemble(
-        tables, [profile.per_column(tables, statistics).select("column_id", "row_count", "value.*")]
+        tables, [columns.aggregate_each(tables, statistics).select("column_id", "row_count", "value.*")]
     )
 
 
-def approximate_top_values(rows: DataFrame, names: Sequence[str], count: int = profile.TOP_VALUES) -> DataFrame:
+def approximate_top_values(rows: DataFrame, names: Sequence[str], count: int = frequencies.TOP_VALUES) -> DataFrame:
     """Each named column's most frequent values, with ``value_rank``, ``value_text`` and an estimated ``frequency``.
 
     Values are sharded by hash and each shard has its own sketch. A sketch names no value when none stands out, so
@@ -59,7 +59,7 @@ def approximate_top_values(rows: DataFrame, names: Sequence[str], count: int = p
     dtypes = F.create_map(
         *(F.lit(text) for name in names for text in (name, rows.schema[name].dataType.simpleString()))
     )
-    leaders = profile.most_frequent(counted, ["column_name"], count)
+    leaders = frequencies.most_frequent(counted, ["column_name"], count)
     return leaders.withColumn("value_text", values.readable(F.col("value"), dtypes[F.col("column_name")])).drop("value")
 
 

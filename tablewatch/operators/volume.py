@@ -29,13 +29,12 @@ def recent_rows(rows: DataFrame, date_column: str, today: date, lookback_days: i
 
 def daily_counts(tables: Sequence[Table], date_column: str, first: date, last: date | None = None) -> DataFrame:
     """Each table's rows per day from ``first`` on; empty days are absent. A missing date column is an error."""
-    days = union_all(
-        table.rows.where(within_days(table.rows, date_column, first, last)).select(
-            *table.labels(), day_of(table.rows, date_column).alias("dt")
-        )
-        for table in tables
-    )
-    return days.groupBy(*TABLE_KEY, "dt").agg(F.count("*").alias("row_count"))
+
+    def count(rows: DataFrame) -> DataFrame:
+        days = rows.where(within_days(rows, date_column, first, last)).groupBy(day_of(rows, date_column).alias("dt"))
+        return days.agg(F.count("*").alias("row_count"))
+
+    return union_all(table.label(count(table.rows)) for table in tables)
 
 
 def history_counts(

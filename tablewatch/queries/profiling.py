@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tablewatch.frames import unnest
 from tablewatch.functions import rules, values
 from tablewatch.functions.rules import NUMERIC_STATISTICS
-from tablewatch.operators import distribution, profile, sampling, sketches
+from tablewatch.operators import columns, distribution, frequencies, profile, sampling, sketches
 from tablewatch.plans.daily_profiles import DailyProfiles
 from tablewatch.queries import shop
 from tablewatch.sources.folders import work_folder
@@ -25,35 +25,35 @@ SHARED_TABLES = (
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nested profile of each watched table, unpacked to one row per column."""
     profiles = profile.table_profiles(shop.tables(spark, data_dir), shop.RUN_TIME)
-    columns = unnest(profiles, "column_stats", "table_name", "row_count", number="ordinal")
+    found = unnest(profiles, "column_stats", "table_name", "row_count", number="ordinal")
     described = ("table_name", "ordinal", "column_name", "dtype", "row_count")
-    return columns.select(*described, "null_rate", "cardinality", *NUMERIC_STATISTICS, "top_values")
+    return found.select(*described, "null_rate", "cardinality", *NUMERIC_STATISTICS, "top_values")
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full, unrounded profile of each column of the orders."""
-    columns = profile.column_profiles([shop.orders(spark, data_dir)])
-    return columns.select("column_name", "null_rate", "cardinality", *NUMERIC_STATISTICS, "top_values")
+    found = profile.column_profiles([shop.orders(spark, data_dir)])
+    return found.select("column_name", "null_rate", "cardinality", *NUMERIC_STATISTICS, "top_values")
 
 
 def sampled_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile of a random tenth of the orders, with the size of the whole table."""
     sampled = sampling.sampled_profiles([shop.orders(spark, data_dir)], shop.SAMPLE_SEED, top=False)
-    columns = profile.round_statistics(sampled)
-    return columns.select("column_name", "row_count", "sample_rows", "null_rate", "cardinality", *NUMERIC_STATISTICS)
+    found = profile.round_statistics(sampled)
+    return found.select("column_name", "row_count", "sample_rows", "null_rate", "cardinality", *NUMERIC_STATISTICS)
 
 
 def profiled_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which columns of the watched tables get numeric statistics: those that are numeric and have a value."""
-    columns = profile.null_profiles(shop.tables(spark, data_dir))
+    found = profile.null_profiles(shop.tables(spark, data_dir))
     measured = F.col("is_numeric") & (F.col("null_count") < F.col("row_count"))
-    return columns.select(*COLUMN, "ordinal", "is_numeric", measured.alias("has_statistics"))
+    return found.select(*COLUMN, "ordinal", "is_numeric", measured.alias("has_statistics"))
 
 
 def drop_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each column's values reach the statistics, and how many are left out as null or NaN."""
-    columns = profile.null_profiles(shop.tables(spark, data_dir))
-    return columns.select(*COLUMN, (F.col("row_count") - F.col("null_count")).alias("value_count"), "null_count")
+    found = profile.null_profiles(shop.tables(spark, data_dir))
+    return found.select(*COLUMN, (F.col("row_count") - F.col("null_count")).alias("value_count"), "null_count")
 
 
 def null_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,14 +86,14 @@ def numeric_range(spark: SparkSession, data_dir: str) -> DataFrame:
 def numeric_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact, linearly interpolated quartiles of each numeric column that has values."""
     tables = shop.tables(spark, data_dir)
-    summary = distribution.summarize(profile.number_cells(tables), ["column_id"])
-    return profile.with_names(summary, tables).select(*COLUMN, "p25", "p75")
+    summary = distribution.summarize(columns.number_cells(tables), ["column_id"])
+    return columns.with_names(summary, tables).select(*COLUMN, "p25", "p75")
 
 
 def round_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures that the rules compare with their limits: null rate and numeric statistics, to four places."""
-    columns = profile.round_statistics(profile.rule_inputs(shop.tables(spark, data_dir)))
-    return columns.select(*COLUMN, "null_rate", *NUMERIC_STATISTICS)
+    found = profile.round_statistics(profile.rule_inputs(shop.tables(spark, data_dir)))
+    return found.select(*COLUMN, "null_rate", *NUMERIC_STATISTICS)
 
 
 def top_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,13 +102,13 @@ def top_values(spark: SparkSession, data_dir: str) -> DataFrame:
         table.only(field.name for field in table.rows.schema if values.type_family(field.dataType) in DISCRETE_FAMILIES)
         for table in shop.tables(spark, data_dir)
     ]
-    return profile.top_values(discrete).select(*COLUMN, "value_rank", "value_text", "frequency")
+    return frequencies.top_values(discrete).select(*COLUMN, "value_rank", "value_text", "frequency")
 
 
 def low_cardinality_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The constant and categorical columns: those with at most five distinct values."""
-    columns = profile.low_cardinality_columns(shop.tables(spark, data_dir))
-    return columns.select(*COLUMN, "cardinality", "value_count", (F.col("cardinality") == 1).alias("is_constant"))
+    found = frequencies.low_cardinality_columns(shop.tables(spark, data_dir))
+    return found.select(*COLUMN, "cardinality", "value_count", (F.col("cardinality") == 1).alias("is_constant"))
 
 
 def nested_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,4 +172,4 @@ def approx_rolling_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _moments(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = shop.tables(spark, data_dir)
-    return profile.with_names(profile.numeric_moments(tables).where(F.col("value_count") > 0), tables)
+    return columns.with_names(profile.numeric_moments(tables).where(F.col("value_count") > 0), tables)

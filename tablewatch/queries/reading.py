@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewatch.frames import checkpoint, concurrently
-from tablewatch.operators import profile, sampling, volume
+from tablewatch.operators import columns, frequencies, profile, sampling, volume
 from tablewatch.queries import shop
 from tablewatch.sources import files
 from tablewatch.sources.folders import work_folder
@@ -51,7 +51,7 @@ def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     try:
         copies = concurrently(spark, [in_catalog, lambda: in_files("json"), lambda: in_files("csv")])
-        figures = profile.content_figures(copies)
+        figures = frequencies.content_figures(copies)
         source = F.col("table_name").alias("source")
         return checkpoint(
             figures.select(source, "column_name", "row_count", "null_count", "cardinality", "total_length")
@@ -72,8 +72,8 @@ def sql_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each watched table's columns with their type, mode and the table's size."""
     tables = shop.tables(spark, data_dir)
-    columns = profile.describe_columns(tables).join(profile.row_counts(tables), TABLE_KEY)
-    return columns.select(*TABLE_KEY, "ordinal", "column_name", "type_family", "field_mode", "is_numeric", "row_count")
+    fields = columns.describe(tables).join(profile.row_counts(tables), TABLE_KEY)
+    return fields.select(*TABLE_KEY, "ordinal", "column_name", "type_family", "field_mode", "is_numeric", "row_count")
 
 
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from functools import partial
 from typing import Protocol
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField
 
@@ -44,9 +44,11 @@ class Table:
             return "REPEATED"
         return "NULLABLE" if field.nullable and field.name not in self.required else "REQUIRED"
 
-    def labels(self) -> list[Column]:
-        """The ``dataset`` and ``table_name`` columns of a result about this table."""
-        return [F.lit(self.dataset).alias("dataset"), F.lit(self.name).alias("table_name")]
+    def label(self, result: DataFrame) -> DataFrame:
+        """Puts ``dataset`` and ``table_name`` before the columns of a result about this table."""
+        # As plain literals the names would be folded into a later join's condition and make it a nested loop.
+        names = F.struct(F.lit(self.dataset).alias("dataset"), F.lit(self.name).alias("table_name"))
+        return result.select(F.inline(F.array(names)), "*")
 
     def with_rows(self, rows: DataFrame) -> "Table":
         """The same table with other rows, such as a sample."""

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewatch.functions.rules import NUMERIC_STATISTICS
-from tablewatch.operators import duplicates, profile, sampling, sketches
+from tablewatch.operators import columns, duplicates, frequencies, profile, sampling, sketches
 from tablewatch.sources.warehouse import Table
 from tests.support import NAN, at, by, dicts, table, tuples
 
@@ -93,7 +93,7 @@ def test_every_type_is_compared_by_content(every_type, profiler):
 
 
 def test_every_type_can_be_screened_deduplicated_and_sampled(every_type):
-    assert profile.low_cardinality_columns([every_type]).count() == len(every_type.rows.columns)
+    assert frequencies.low_cardinality_columns([every_type]).count() == len(every_type.rows.columns)
     assert tuples(duplicates.key_check(every_type), "distinct_rows", "conflicting_keys") == [(3, 0)]
     assert sampling.repeatable_sample(every_type.rows, seed=1, fraction=1).count() == 4
 
@@ -107,7 +107,7 @@ def test_top_values_are_readable_and_ties_go_to_the_smaller_text(spark, every_ty
 
 
 def test_a_table_wider_than_one_scan(spark):
-    width = 2 * profile.COLUMNS_PER_SCAN + 1
+    width = 2 * columns.COLUMNS_PER_SCAN + 1
     wide = Table("d", "wide", spark.range(1000, 1010).selectExpr(*(f"id + {n} AS c{n}" for n in range(width))))
     for found in (profile.column_profiles([wide]), profile.rule_inputs([wide])):
         assert tuples(found, "ordinal", "row_count", "p25") == [(n + 1, 10, 1002.25 + n) for n in range(width)]
@@ -130,9 +130,9 @@ def test_nested_profile_is_ordered_rounded_and_stamped(spark):
 
 def test_low_cardinality_is_one_to_five_values(spark):
     rows = spark.range(60).selectExpr("1 AS one", "id % 5 AS five", "id % 6 AS six", "DOUBLE('NaN') AS none")
-    found = profile.low_cardinality_columns([Table("d", "t", rows), Table("d", "keys", spark.range(99))])
+    found = frequencies.low_cardinality_columns([Table("d", "t", rows), Table("d", "keys", spark.range(99))])
     assert tuples(found, "column_name", "cardinality", "value_count") == [("five", 5, 60), ("one", 1, 60)]
-    assert profile.low_cardinality_columns([Table("d", "keys", spark.range(99))]).isEmpty()
+    assert frequencies.low_cardinality_columns([Table("d", "keys", spark.range(99))]).isEmpty()
 
 
 def test_inner_fields_count_slots(spark):
