@@ -88,7 +88,12 @@ def low_cardinality_columns(tables: Sequence[Table], limit: int = limits.LOW_CAR
 def content_figures(tables: Sequence[Table]) -> DataFrame:
     """Per column, figures that a faulty copy would change: rows, nulls, distinct values and the length of its text."""
     length = F.coalesce(F.sum(F.length("value") * F.col("frequency")), F.lit(0)).alias("total_length")
-    figures = columns.with_names(_count_values(value_frequencies(tables), tables, None, length), tables)
+    # With every column as text there is one scan instead of one per type, which matters for CSV and JSON.
+    texts = [
+        table.with_rows(table.rows.select(*(values.value_key(field).alias(field.name) for field in table.rows.schema)))
+        for table in tables
+    ]
+    figures = columns.with_names(_count_values(value_frequencies(texts), tables, None, length), tables)
     return figures.withColumn("total_length", F.when(F.col("type_family") == "string", F.col("total_length")))
 
 

@@ -64,6 +64,16 @@ def rule_inputs(tables: Sequence[Table], by: Groups | None = None) -> DataFrame:
     return column_profiles(tables, by, cardinality=False, top=False)
 
 
+def rule_values(rows: DataFrame, keep: Groups) -> DataFrame:
+    """Much smaller rows with the same ``rule_inputs``: of a column that is not numeric, only its nulls remain."""
+
+    def reduced(field: T.StructField) -> Column:
+        value = values.column(field.name)
+        return value if values.is_numeric(field.dataType) else F.when(value.isNotNull(), True)
+
+    return rows.withColumns({**{field.name: reduced(field) for field in rows.schema}, **keep})
+
+
 def null_profiles(tables: Sequence[Table], by: Groups | None = None) -> DataFrame:
     """Only the row and null counts of a profile, from a single scan."""
     return column_profiles(tables, by, numeric=False, cardinality=False, top=False)

@@ -21,6 +21,8 @@ from tablewatch.sources.stores import AppendLog
 from tablewatch.sources.warehouse import TABLE_KEY, TableName, Warehouse, open_tables
 
 RETRIES = 2
+# Tables in one plan share their stages, but planning time grows with their number.
+TABLES_PER_PLAN = 20
 
 REPORT_SCHEMA = (
     f"{profile.PROFILE_SCHEMA}, run_id string, anomalies {detect.ANOMALIES}, anomaly_count bigint, "
@@ -68,19 +70,33 @@ class Monitor:
     def check_tables(self, names: Sequence[TableName], run_time: datetime) -> DataFrame:
         """The daily run: check every table and return one summary for each.
 
-        All tables are tried in one plan. If that fails, each is retried on its own, so that one broken table does not
-        hold back the others; ``IncompleteRunError`` then names those that still failed.
+        Tables are tried together, ``TABLES_PER_PLAN`` at a time. If such a plan fails, each of its tables is retried on
+        its own, so that a broken one does not hold back the others. ``IncompleteRunError`` names those that still fail.
         """
         run = Run(self, list(dict.fromkeys(names)), run_time)
-        failures = dict.fromkeys(run.names, error) if (error := run.attempt()) else {}
+        failures = self._attempt(run.names, run_time, TABLES_PER_PLAN)
         for _ in range(RETRIES):
             if failures:
                 time.sleep(self.retry_delay_seconds)
-            failures = {name: error for name in failures if (error := Run(self, [name], run_time).attempt())}
+                failures = self._attempt(list(failures), run_time, together=1)
         if failures:
             raise IncompleteRunError(failures) from next(iter(failures.values()))
         return run.stored(run.summaries)
 
+    def _attempt(self, names: Sequence[TableName], run_time: datetime, together: int) -> dict[TableName, Exception]:
+        """Take every step of the run for each group of tables, and return the errors by table."""
+        failures = {}
+        for start in range(0, len(names), together):
+            run = Run(self, names[start : start + together], run_time)
+            try:
+                run.record_reports()
+                run.notify()
+                run.summarize()
+            except Exception as error:
+                log.warning("checking %s failed: %s", run.names, error)
+                failures |= dict.fromkeys(run.names, error)
+        return failures
+
 
 class Run:
     """The steps of one run over some tables. Each adds only what is missing, so any of them can be repeated.
@@ -104,17 +120,6 @@ class Run:
         """This run's rows in one of the output tables."""
         return table.read().where(self._is_ours)
 
-    def attempt(self) -> Exception | None:
-        """Take every step, and return the error that stopped them, if any."""
-        try:
-            self.record_reports()
-            self.notify()
-            self.summarize()
-        except Exception as error:
-            log.warning("checking %s failed: %s", self.names, error)
-            return error
-        return None
-
     def record_reports(self) -> None:
         """Profile, judge and explain the tables that have no report yet."""
         monitor, done, baselines = self.monitor, set(), None

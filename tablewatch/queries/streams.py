@@ -36,10 +36,8 @@ def stream_null_rate_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's delivery of orders, checked and audited as it arrives."""
-    orders = shop.read(spark, data_dir, "shop_orders")
-    return _replay(
-        DeliveryMonitor(work_folder(spark, "stream"), shop.ORDERS, orders.schema, "loaded_at"), orders, "loaded_at"
-    )
+    job = DeliveryMonitor(work_folder(spark, "stream"), shop.ORDERS, "loaded_at")
+    return _replay(job, shop.read(spark, data_dir, "shop_orders"), "loaded_at")
 
 
 def stream_outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:

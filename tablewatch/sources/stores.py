@@ -1,6 +1,7 @@
 """The two kinds of output table. Both are Parquet folders with one writer, and both make a retry harmless."""
 
 import json
+import secrets
 import uuid
 from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import date, timedelta
@@ -51,6 +52,9 @@ class AppendLog:
             writer = keyed.hint("rebalance", "dataset_key").write.partitionBy("dataset_key")
         else:
             writer = rows.write
+        # Hadoop stages every job under the same attempt id and publishes all that it finds there, including the files
+        # of a job that was killed. With an id of its own, this one publishes only what it wrote.
+        writer.option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30))
         writer.mode("append").parquet(self.folder.path)
 
     def append_new(self, rows: DataFrame, among: Column | None = None) -> None:

@@ -20,16 +20,13 @@ from tablewatch.streaming.job import StreamJob
 class DeliveryMonitor(StreamJob):
     """The null-rate and outlier rules on each delivery, the rows of one UTC load day, with one audit record each.
 
-    Exact quartiles cannot be kept as running state, so batches are kept, and each delivery that a batch adds to is
-    judged again on all its rows. The new result replaces the old one, wherever the stream was cut.
+    Exact quartiles cannot be kept as running state. So each batch's numbers and nulls are kept, and a delivery that a
+    batch adds to is judged again on all its rows. The new result replaces the old one, wherever the stream was cut.
     """
 
-    def __init__(
-        self, output: Folder, name: TableName, schema: StructType, load_column: str, limits: Limits = Limits()
-    ):
+    def __init__(self, output: Folder, name: TableName, load_column: str, limits: Limits = Limits()):
         super().__init__(output)
         self.name, self.load_column, self.limits = name, load_column, limits
-        self.received = DayArchive(output / "received_rows", StructType([*schema]).add("_load_dt", "date"), "_load_dt")
         self.audit_log = SnapshotTable(output / "delivery_audit_log", audit.AUDIT_SCHEMA)
         summary = "load_dt date, run_id string, row_count bigint, anomaly_count bigint, critical_count bigint"
         self.summaries = SnapshotTable(output / "delivery_summaries", summary)
@@ -38,10 +35,12 @@ class DeliveryMonitor(StreamJob):
         return stream.writeStream.foreachBatch(self.check)
 
     def check(self, batch: DataFrame, batch_id: int) -> None:
-        load_day = utc_day(column(self.load_column))
-        days = self.received.add(str(batch_id), batch.withColumn("_load_dt", load_day))
-        deliveries = Table(*self.name, self.received.read(days).drop("_load_dt"))
-        profiles = profile.nest(profile.rule_inputs([deliveries], {"load_dt": load_day}), ["load_dt"])
+        rows = profile.rule_values(batch, {"_load_dt": utc_day(column(self.load_column))})
+        received = DayArchive(self.output / "received_values", rows.schema, "_load_dt")
+        days = received.add(str(batch_id), rows)
+
+        columns = profile.rule_inputs([Table(*self.name, received.read(days))], {"load_dt": F.col("_load_dt")})
+        profiles = profile.nest(columns.where(F.col("column_name") != "_load_dt"), ["load_dt"])
         stamped = profiles.withColumn("profiled_at", closing_time("load_dt"))
         reports = checkpoint(explain(detect.as_reports(stamped, detect.column_findings(self.limits))))
         writes = [

@@ -103,6 +103,13 @@ def test_a_table_that_keeps_failing_does_not_block_the_others(monitor):
     assert len(written(monitor, FLAKY, SPARSE)) == 4
 
 
+def test_a_failure_sends_only_its_own_plan_into_retries(monitor, monkeypatch):
+    monkeypatch.setattr("tablewatch.plans.monitor.TABLES_PER_PLAN", 2)
+    monitor.warehouse.failures = 1
+    assert monitor.check_tables([FLAKY, CLEAN, SPARSE], at()).count() == 3
+    assert monitor.warehouse.opened == {"flaky": 2, "clean": 2, "sparse": 1}
+
+
 def test_a_failed_write_is_an_error(monitor):
     Path(monitor.output.path).mkdir()
     Path(monitor.output.path, "dq_audit_log").touch()

@@ -98,6 +98,13 @@ def test_append_log_takes_each_key_once_whatever_the_dataset_is_called(spark, ou
     assert all(tuples(log.read(name)) == [(name, None), (name, 1)] for name in DATASETS)
 
 
+def test_files_staged_by_a_killed_job_are_not_published_by_the_next_append(spark, output):
+    log = AppendLog(output, "id bigint", ["id"])
+    spark.range(3).write.parquet((output / "_temporary/0/task_202503010000_0001_m_000000").path)
+    log.append_new(spark.range(3))
+    assert tuples(log.read()) == [(0,), (1,), (2,)]
+
+
 def test_a_write_that_fails_leaves_the_earlier_state(spark, output):
     table = SnapshotTable(output, "id bigint")
     table.put(spark.range(3))

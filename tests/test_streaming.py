@@ -50,7 +50,7 @@ def test_a_window_finding_is_withdrawn_when_later_rows_dilute_it(spark, output):
 
 def test_a_delivery_split_out_of_order_ends_with_the_right_audit_records(spark, output):
     first = batch(spark, (None, at(0)), (1, at(1)), (None, at(2)))
-    job = DeliveryMonitor(output, ("d", "t"), first.schema, "loaded_at")
+    job = DeliveryMonitor(output, ("d", "t"), "loaded_at")
     results = job.replay([first, batch(spark, *[(1, at(0))] * 20, (None, at(1)), (None, at(2)))])
     assert tuples(results, "load_dt", "row_count", "audit_records") == [(day(0), 21, 0), (day(1), 2, 1), (day(2), 2, 1)]
     (audited,) = job.audit_log.read().where("run_id = 'qc_20250303_063000'").collect()
