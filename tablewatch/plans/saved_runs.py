@@ -13,15 +13,14 @@ def column_reports(profiles: DataFrame) -> DataFrame:
     return detect.as_reports(profiles, detect.column_findings()).drop("schema_fields", "column_stats")
 
 
-def audit_records(profiles: DataFrame, model: TextModel | None = None) -> DataFrame:
-    """One audit record per run with anomalies. Of a table's profiles within one second, the first to arrive counts."""
-    runs = ordered.first_rows(column_reports(profiles), detect.RUN_KEY, ["profile_id"])
-    return audit.audit_records(explain(runs, model))
+def run_reports(profiles: DataFrame) -> DataFrame:
+    """One report per run id. Of a table's profiles within one second, the first to arrive counts."""
+    return ordered.first_rows(column_reports(profiles), detect.RUN_KEY, ["profile_id"]).drop("place")
 
 
 def audit_profiles(profiles: DataFrame, log: AppendLog, model: TextModel | None = None) -> None:
-    """Append the records of the runs that the log does not hold yet."""
-    log.append_new(audit_records(profiles, model))
+    """Append the records of the runs that the log does not hold yet. The others are not even explained."""
+    log.append(audit.audit_records(explain(log.unseen(run_reports(profiles)), model)))
 
 
 class ProfileOutbox:

@@ -10,6 +10,7 @@ from tablewatch.functions.clock import utc_month
 from tablewatch.operators import audit, lineage, trends
 from tablewatch.operators.audit import RECORD_KEY
 from tablewatch.operators.detect import RUN_KEY
+from tablewatch.operators.explain import explain
 from tablewatch.plans import housekeeping, outputs, saved_runs
 from tablewatch.queries import shop
 from tablewatch.sources.folders import work_folder
@@ -23,7 +24,7 @@ SMALL_APPENDS = 12
 
 def audit_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight-field audit record of every saved run with anomalies."""
-    return saved_runs.audit_records(shop.read(spark, data_dir, "saved_profiles"))
+    return audit.audit_records(explain(saved_runs.run_reports(shop.read(spark, data_dir, "saved_profiles"))))
 
 
 def audit_log_append(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewatch.frames import union_all
 from tablewatch.functions.clock import day_start, utc_day
-from tablewatch.operators import clipping, distribution, drift, duplicates, outliers, sketches
+from tablewatch.operators import clipping, consistency, distribution, drift, duplicates, outliers, sketches
 from tablewatch.plans import follow_up
 from tablewatch.plans.publish import GatedTable
 from tablewatch.queries import shop
@@ -20,6 +20,24 @@ def duplicate_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(duplicates.key_check(table) for table in shop.tables(spark, data_dir)).drop("dataset")
 
 
+def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many orders name a customer, product or campaign that does not exist, and so vanish from inner joins."""
+    orders, *parents = shop.tables(spark, data_dir)
+    checks = (consistency.orphans(orders, parent.rows.columns[0], parent) for parent in parents)
+    return union_all(checks).drop("dataset", "table_name")
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Padded or differently cased spellings of a value, which split its group in every report."""
+    strays = consistency.spelling_variants(shop.tables(spark, data_dir))
+    return strays.select("table_name", "column_name", "value", "frequency", "usual_value", "usual_frequency")
+
+
+def load_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each day's orders took to be loaded, which shows a slow feed before it misses the daily check."""
+    return consistency.load_delays(_orders(spark, data_dir), "created_at", "loaded_at")
+
+
 def segment_null_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The null-rate rule per day and sales channel, which shows faults that the day's overall rate hides."""
     found = drift.segment_null_anomalies(shop.orders(spark, data_dir), "created_at", "sales_channel")

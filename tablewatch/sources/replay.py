@@ -17,7 +17,8 @@ def ordered_batches(
     """
     shares = [index / count for index in range(1, count)]
     starts = F.percentile_approx(position if boundary is None else boundary, shares, 100)
-    cuts = rows.agg(starts).first()[0] if shares else None
+    # Arrow returns timestamps with their zone. Local times would be ambiguous for an hour each year.
+    cuts = rows.agg(starts).toArrow()[0][0].as_py() if shares else None
     batches, rest = [], rows
     for cut in sorted(set(cuts or ())):
         batches.append(rest.where(position.isNull() | (position < cut)))

@@ -57,26 +57,28 @@ class AppendLog:
         writer.option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30))
         writer.mode("append").parquet(self.folder.path)
 
-    def append_new(self, rows: DataFrame, among: Column | None = None) -> None:
-        """Add the rows whose key is not stored yet, which also completes a write that was cut short.
+    def unseen(self, rows: DataFrame, among: Column | None = None) -> DataFrame:
+        """The rows whose key is not stored yet.
 
         ``among`` is a condition that every stored row with one of these keys meets. It lets the scan skip the rest.
         """
-        stored = self.read() if among is None else self.read().where(among)
-        self._append_except(rows, stored)
+        return self._except(rows, self.read() if among is None else self.read().where(among))
+
+    def append_new(self, rows: DataFrame, among: Column | None = None) -> None:
+        """Add the ``unseen`` rows, which also completes a write that was cut short."""
+        self.append(self.unseen(rows, among))
 
     def append_batch(self, rows: DataFrame) -> None:
         """``append_new`` for rows that are usually few: stored keys are then scanned for them, but not shuffled."""
-        stored = self.read()
         if self.folder.exists():
-            batch = measure(rows)
-            rows = batch.rows
+            batch, stored = measure(rows), self.read()
             if batch.is_small:
                 stored = lookup(stored, batch.select(*self.key), self.key, "left_semi")
-        self._append_except(rows, stored)
+            rows = self._except(batch.rows, stored)
+        self.append(rows)
 
-    def _append_except(self, rows: DataFrame, stored: DataFrame) -> None:
-        self.append(join_null_safe(rows, stored.select(*self.key).distinct(), self.key, "left_anti"))
+    def _except(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
+        return join_null_safe(rows, stored.select(*self.key).distinct(), self.key, "left_anti")
 
 
 class SnapshotTable:
