@@ -2,15 +2,20 @@
 
 from dataclasses import dataclass
 
+# Shares of missing values from which a column is a medium and a critical anomaly.
 NULL_WARNING = 0.05
 NULL_CRITICAL = 0.20
+# How far out an extreme may lie, in interquartile ranges and in standard deviations.
 IQR_FACTOR = 1.5
 ZSCORE_LIMIT = 3.0
+# How far a day's rows may fall below, and by what factor they may exceed, the mean of its history.
 DROP_FRACTION = 0.30
 SPIKE_RATIO = 2.0
+# Days of history: the usual number, the most that may be asked for, and the fewest non-empty ones to judge by.
 LOOKBACK_DAYS = 7
 MAX_LOOKBACK_DAYS = 90
 MIN_HISTORY_DAYS = 3
+# The most distinct values of a categorical column.
 LOW_CARDINALITY = 5
 
 SEVERITIES = ("low", "medium", "high", "critical")

@@ -26,10 +26,12 @@ OUTBOX_SCHEMA = (
 
 
 def chat_marker() -> Column:
+    """Red if a record has anything critical, else yellow."""
     return F.when(F.col("critical_count") > 0, "red").otherwise("yellow")
 
 
 def chat_excerpt() -> Column:
+    """As much of a record's explanation as a chat message can hold. Emails and the log keep all of it."""
     return F.substring("llm_explanation", 1, CHAT_EXCERPT_LENGTH)
 
 

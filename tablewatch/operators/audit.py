@@ -77,9 +77,8 @@ def report_history(log: DataFrame, dataset: str, table: str, limit: int = HISTOR
     """One table's newest records as they are stored, copies included, numbered by ``recency``."""
     if limit < 0:
         raise ValueError(f"limit must not be negative, but is {limit}")
-    chosen = (
-        log.where((F.col("dataset") == dataset) & (F.col("table_name") == table)).orderBy(*_newest_first()).limit(limit)
-    )
+    records = log.where((F.col("dataset") == dataset) & (F.col("table_name") == table))
+    chosen = records.orderBy(*_newest_first()).limit(limit)
     recency = F.row_number().over(Window.partitionBy(*TABLE_KEY).orderBy(*_newest_first()))
     return chosen.select(
         recency.alias("recency"), "run_id", "anomaly_count", "critical_count", "llm_explanation", "created_at"

@@ -37,6 +37,14 @@ def numbered(tables: Sequence[Table]) -> Iterator[tuple[Table, Fields]]:
         first += len(table.rows.schema)
 
 
+def ids(tables: Sequence[Table]) -> DataFrame:
+    """One row per ``column_id``. As extra input, it keeps the columns of empty tables in an aggregation."""
+    count = sum(len(table.rows.columns) for table in tables)
+    return tables[0].rows.sparkSession.range(0, count, numPartitions=1).select(
+        F.col("id").cast("int").alias("column_id")
+    )
+
+
 def describe(tables: Sequence[Table]) -> DataFrame:
     """One row per top-level column: its id, table, position from 1, name, type and mode. No data is read."""
     rows = [

@@ -55,7 +55,7 @@ def summarize(
     value, low, high, unsettled = F.col("value"), F.col("low"), F.col("high"), F.col("quantile").isNull()
     shape = [F.avg(value).alias("centre"), F.var_pop(value).alias("spread")]
     buckets = _histogram(cells.where(value.isNotNull()), keys, coarse_bucket(value), *shape)
-    targets = _with_pooled_moments(buckets, keys).withColumn("share", F.explode(F.lit(list(quantiles.values()))))
+    targets = with_pooled_moments(buckets, keys).withColumn("share", F.explode(F.lit(list(quantiles.values()))))
     buckets = targets.withColumn("position", F.col("share") * (F.col("value_count") - 1))
 
     pending = F.collect_set(F.when(unsettled, F.col(keys[-1]) if only else F.lit(True)))
@@ -88,10 +88,22 @@ def weighted_moments(frequencies: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.min("value").alias("low"),
         F.max("value").alias("high"),
     )
-    pooled = _with_pooled_moments(classes, keys).groupBy(*keys)
+    pooled = with_pooled_moments(classes, keys).groupBy(*keys)
     return pooled.agg(*(F.max(name).alias(name) for name in MOMENTS), F.sum("members").alias("cardinality"))
 
 
+def with_pooled_moments(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Adds each group's ``MOMENTS`` to its parts, which have a size, centre, spread (variance), low and high."""
+    group = Window.partitionBy(*keys)
+    size, centre = F.col("size"), F.col("centre")
+    count, low, high = F.sum(size).over(group), F.min("low").over(group), F.max("high").over(group)
+    mean = F.when(low == high, low).otherwise(F.try_divide(F.sum(size * centre).over(group), count))
+    totals = parts.withColumns({"value_count": count, "mean": mean, "min_val": low, "max_val": high})
+    offset = F.when(F.col("min_val") == F.col("max_val"), 0.0).otherwise(centre - F.col("mean"))
+    squares = F.sum(size * (F.col("spread") + offset * offset)).over(group)
+    return totals.withColumn("std", F.sqrt(F.try_divide(squares, F.col("value_count") - 1)))
+
+
 def interpolate(low: Column, high: Column, fraction: Column | float) -> Column:
     """The point ``fraction`` of the way from ``low`` to ``high``; exact at ``low`` and between equal ends."""
     fraction = F.lit(fraction)
@@ -108,18 +120,6 @@ def _histogram(values: DataFrame, keys: Sequence[str], bucket: Column, *extras:
     return buckets.withColumns({"before": through - F.col("size"), "follows": F.lead("low").over(rising)})
 
 
-def _with_pooled_moments(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Adds each group's ``MOMENTS`` to its parts, which have a size, centre, spread (variance), low and high."""
-    group = Window.partitionBy(*keys)
-    size, centre = F.col("size"), F.col("centre")
-    count, low, high = F.sum(size).over(group), F.min("low").over(group), F.max("high").over(group)
-    mean = F.when(low == high, low).otherwise(F.sum(size * centre).over(group) / count)
-    totals = parts.withColumns({"value_count": count, "mean": mean, "min_val": low, "max_val": high})
-    offset = F.when(F.col("min_val") == F.col("max_val"), 0.0).otherwise(centre - F.col("mean"))
-    squares = F.sum(size * (F.col("spread") + offset * offset)).over(group)
-    return totals.withColumn("std", F.sqrt(F.try_divide(squares, F.col("value_count") - 1)))
-
-
 def _locate(buckets: DataFrame) -> DataFrame:
     """Each ``position``'s bucket, the position within it, and the ``quantile`` if the bucket's ends settle it."""
     position, size, low, high = (F.col(name) for name in ("position", "size", "low", "high"))

@@ -35,12 +35,9 @@ def explain(reports: DataFrame, model: TextModel | None = None) -> DataFrame:
         answered = reports.withColumn("reply", _ask(model, F.when(~clean, prompt)))
 
     reply = F.col("reply")
-    origin = (
-        F.when(clean, "all_clear").when(reply.isNotNull(), "model").otherwise("rules" if model is None else "fallback")
-    )
-    text = F.when(clean, wording.all_clear(table)).otherwise(
-        F.coalesce(reply, wording.rule_explanation(table, "anomalies"))
-    )
+    without_reply = "rules" if model is None else "fallback"
+    origin = F.when(clean, "all_clear").when(reply.isNotNull(), "model").otherwise(without_reply)
+    text = F.coalesce(F.when(clean, wording.all_clear(table)), reply, wording.rule_explanation(table, "anomalies"))
     return answered.withColumns({"origin": origin, "explanation": text})
 
 

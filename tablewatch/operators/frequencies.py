@@ -99,10 +99,7 @@ def content_figures(tables: Sequence[Table]) -> DataFrame:
 
 def _count_values(frequencies: DataFrame, tables: Sequence[Table], by: Groups | None, *more: Column) -> DataFrame:
     if not by:
-        # A frequency of 0 for every column keeps the columns of an empty table in the result.
-        ids = frequencies.sparkSession.range(0, sum(len(table.rows.columns) for table in tables), numPartitions=1)
-        zeros = ids.select(F.col("id").cast("int").alias("column_id"), F.lit(0).alias("frequency"))
-        frequencies = union_all([frequencies, zeros])
+        frequencies = union_all([frequencies, columns.ids(tables).withColumn("frequency", F.lit(0))])
     return frequencies.groupBy(*(by or {}), "column_id").agg(
         F.sum("frequency").alias("row_count"),
         F.sum(F.when(F.col("value").isNull(), F.col("frequency")).otherwise(0)).alias("null_count"),

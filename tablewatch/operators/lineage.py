@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewatch.frames import checkpoint, checkpoint_with, lookup, measure, union_all
+from tablewatch.frames import Measured, checkpoint, checkpoint_with, lookup, measure, union_all
 from tablewatch.functions.clock import utc_day
 from tablewatch.sources.warehouse import TABLE_KEY
 
 HOPS_PER_CHECKPOINT = 4
+# A node with more outgoing edges than this is a hub.
+HUB_DEGREE = 100
 
 
 def links(lineage: DataFrame) -> DataFrame:
@@ -26,21 +28,20 @@ def reachable(origins: DataFrame, edges: DataFrame, stride: int = HOPS_PER_CHECK
     """
     source, target, hops = F.col("source"), F.col("target"), F.col("hops")
     # A move of length 0 carries a node that was already reached through the next join.
-    moves = F.array(_move(source, target, 1), _move(target, target, 0))
-    steps = measure(edges.select(F.inline(moves)).distinct())
+    moves = measure(edges.select(F.inline(F.array(_move(source, target, 1), _move(target, target, 0)))).distinct())
+    has_hub = not moves.rows.groupBy("node").count().where(F.col("count") > HUB_DEGREE).isEmpty()
 
     paths = origins.select("origin", F.col("origin").alias("node"), F.lit(0).alias("hops"))
     reached, depth = [paths], 0
     while True:
         for frontier in range(depth, depth + stride):
-            moved = lookup(paths, steps, ["node"]).where((hops == frontier) | (F.col("length") == 0))
-            paths = moved.groupBy("origin", F.col("next").alias("node")).agg(
-                F.min(hops + F.col("length")).alias("hops")
-            )
+            if has_hub:
+                # Spark sizes tasks by their input, and would leave a few paths in one task for the hub to multiply.
+                paths = paths.repartition(edges.sparkSession.sparkContext.defaultParallelism, "origin", "node")
+            paths = _extend(paths, moves, frontier)
         depth += stride
-        fresh, seen = checkpoint_with(
-            paths.join(union_all(reached), ["origin", "node"], "left_anti"), deepest=F.max(hops)
-        )
+        unseen = paths.join(union_all(reached), ["origin", "node"], "left_anti")
+        fresh, seen = checkpoint_with(unseen, deepest=F.max(hops))
         reached.append(fresh.rows)
         if seen["deepest"] != depth:
             return union_all(reached)
@@ -98,6 +99,13 @@ def root_causes(log: DataFrame, lineage: DataFrame) -> DataFrame:
     )
 
 
+def _extend(paths: DataFrame, moves: Measured, frontier: int) -> DataFrame:
+    """The shortest paths after those of exactly ``frontier`` hops have gone one further."""
+    hops, length = F.col("hops"), F.col("length")
+    moved = lookup(paths, moves, ["node"]).where((hops == frontier) | (length == 0))
+    return moved.groupBy("origin", F.col("next").alias("node")).agg(F.min(hops + length).alias("hops"))
+
+
 def _table(dataset: str, name: str) -> Column:
     return F.struct(F.col(dataset).alias("dataset"), F.col(name).alias("table_name"))
 

@@ -1,6 +1,6 @@
 """Finding the individual rows behind an outlier anomaly, one column at a time or jointly."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
@@ -75,7 +75,8 @@ def learn_joint_spread(rows: DataFrame, group: str, features: Sequence[Column])
         F.array(*(F.avg(feature) for feature in features)).alias("means"),
         *(F.covar_samp(features[i], features[j]).alias(f"cell_{i}_{j}") for i, j in pairs),
     )
-    cell: Mapping[tuple[int, int], Column] = {(i, j): F.col(f"cell_{i}_{j}") for i, j in pairs}
+    # Going column by column, each covariance is overwritten with its entry of the factor, which later ones use.
+    cell = {(i, j): F.col(f"cell_{i}_{j}") for i, j in pairs}
     determinant = F.lit(1.0)
     for i, j in pairs:
         rest = cell[i, j] - sum(cell[i, k] * cell[j, k] for k in range(j))

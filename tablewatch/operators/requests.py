@@ -23,7 +23,7 @@ RESPONSE_SCHEMA = (
 )
 
 _MEMBERS = ("project_id", "dataset", "table", "lookback_days", "null_rate_threshold")
-_PLAIN_NUMBER = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
+_PLAIN_NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def validate(requests: DataFrame) -> DataFrame:
@@ -68,9 +68,8 @@ def answer_from_tables(accepted: DataFrame, tables: Sequence[Table]) -> DataFram
 
     daily = volume.history_counts(tables, span["first"], span["last"], span["longest"])
     needed = asked.rows.withColumn("lag", F.explode(F.sequence(F.lit(0), "lookback_days")))
-    counted = needed.withColumn("day", F.date_sub("dt", F.col("lag"))).join(
-        daily.withColumnRenamed("dt", "day"), [*TABLE_KEY, "day"]
-    )
+    days = needed.withColumn("day", F.date_sub("dt", F.col("lag")))
+    counted = days.join(daily.withColumnRenamed("dt", "day"), [*TABLE_KEY, "day"])
     volumes = measure(counted.groupBy(*question).agg(volume.volume_of().alias("volume")))
     profiles = profile.nest(profile.rule_inputs(tables)).select(
         *TABLE_KEY,
@@ -132,6 +131,5 @@ def _number(member: str, default: float) -> Column:
     """An optional member as a double: its default if absent, null unless it is a number or a string holding one."""
     value = F.col("members")[member]
     numeric = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)") | _text(member).rlike(_PLAIN_NUMBER)
-    return F.when(~F.array_contains("given", member), float(default)).when(
-        numeric, F.try_variant_get(value, "$", "double")
-    )
+    absent = ~F.array_contains("given", member)
+    return F.when(absent, float(default)).when(numeric, F.try_variant_get(value, "$", "double"))

@@ -11,7 +11,7 @@ from tablewatch.frames import literal_rows, lookup, measure, melt, union_all
 from tablewatch.functions import rules, values
 from tablewatch.functions.clock import Period, day_of, each_day
 from tablewatch.operators import columns, frequencies, profile
-from tablewatch.operators.distribution import numeric_cells
+from tablewatch.operators.distribution import MOMENTS, numeric_cells, with_pooled_moments
 from tablewatch.sources.warehouse import Table
 
 # 2**14 registers give distinct counts a standard error of 0.8%.
@@ -20,28 +20,32 @@ DISTINCT_BITS = 14
 QUANTILE_SIZE = 1000
 # A frequent-items sketch with this many counters miscounts by under 0.05% of the values it has seen.
 TRACKED_VALUES = 6000
-SHARDS = 16
+VALUE_SHARDS = 16
+MERGE_SHARDS = 512
 
 
 def approximate_profiles(tables: Sequence[Table]) -> DataFrame:
-    """Column profiles from one scan. Cardinality and quartiles are estimates, top values null, the rest exact."""
-
-    def statistics(field: StructField) -> Column:
-        numeric = [F.lit(None).cast("double")] * len(rules.NUMERIC_STATISTICS)
-        if values.is_numeric(field.dataType):
-            number = values.as_number(field)
-            quartiles = F.when(F.count(number) > 0, _quartiles(F.kll_sketch_agg_double(number, QUANTILE_SIZE)))
-            numeric = [F.avg(number), F.stddev_samp(number), F.min(number), F.max(number), quartiles[0], quartiles[1]]
-        count = F.count(values.present(field))
-        return F.struct(
-            (F.count("*") - count).alias("null_count"),
-            F.least(F.hll_sketch_estimate(_distinct_sketch(field)), count).alias("cardinality"),
-            *(value.alias(name) for value, name in zip(numeric, rules.NUMERIC_STATISTICS, strict=True)),
-        )
+    """Column profiles from one scan. Cardinality and quartiles are estimates, top values null, the rest exact.
 
-    return profile.assemble(
-        tables, [columns.aggregate_each(tables, statistics).select("column_id", "row_count", "value.*")]
+    The tasks' sketches are merged in two steps. In one, a single task would receive those of the whole cluster.
+    """
+    shard = {"shard": F.spark_partition_id() % MERGE_SHARDS}
+    summaries = columns.aggregate_each(tables, _summary, shard).select("column_id", "row_count", "value.*")
+    nothing = columns.ids(tables).withColumns({"row_count": F.lit(0), "size": F.lit(0)})
+    quartiles = F.when(F.count("ranks") > 0, _quartiles(F.kll_merge_agg_double("ranks", QUANTILE_SIZE)))
+    merged = (
+        with_pooled_moments(union_all([summaries, nothing]), ["column_id"])
+        .groupBy("column_id")
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.sum(F.col("row_count") - F.col("size")).alias("null_count"),
+            F.least(F.hll_sketch_estimate(F.hll_union_agg("distinct")), F.sum("size")).alias("cardinality"),
+            *(F.max(name).alias(name) for name in MOMENTS),
+            quartiles[0].alias("p25"),
+            quartiles[1].alias("p75"),
+        )
     )
+    return profile.assemble(tables, [merged])
 
 
 def approximate_top_values(rows: DataFrame, names: Sequence[str], count: int = frequencies.TOP_VALUES) -> DataFrame:
@@ -53,7 +57,7 @@ def approximate_top_values(rows: DataFrame, names: Sequence[str], count: int = f
     keyed = melt(rows, {name: values.value_key(rows.schema[name]) for name in names}).where(F.col("value").isNotNull())
     sketch = F.call_function("approx_top_k", F.col("value"), F.lit(count), F.lit(TRACKED_VALUES))
     witness = F.struct(F.min("value").alias("item"), F.lit(1).cast("long").alias("count"))
-    shards = keyed.groupBy("column_name", F.pmod(F.hash("value"), max(SHARDS, count)))
+    shards = keyed.groupBy("column_name", F.pmod(F.hash("value"), max(VALUE_SHARDS, count)))
     offered = shards.agg(F.array_append(sketch, witness).alias("offers")).select("column_name", F.inline("offers"))
     counted = offered.groupBy("column_name", F.col("item").alias("value")).agg(F.max("count").alias("frequency"))
     dtypes = F.create_map(
@@ -73,14 +77,14 @@ def rolling_cardinality(sketches: DataFrame, names: Sequence[str], period: Perio
     window = F.explode(F.lit(list(windows))).alias("window_days")
     covered = F.explode(F.sequence("dt", F.date_add("dt", F.col("window_days") - 1)))
     spread = sketches.where(F.col("column_name").isin(*names)).select("*", window).withColumn("dt", covered)
-    columns = literal_rows(sketches.sparkSession, [(name,) for name in names], "column_name string")
-    calendar = columns.select("*", window).withColumns({"dt": each_day(period), "value_count": F.lit(0)})
+    tracked = literal_rows(sketches.sparkSession, [(name,) for name in names], "column_name string")
+    calendar = tracked.select("*", window).withColumns({"dt": each_day(period), "value_count": F.lit(0)})
     return (
         union_all([spread.where(F.col("dt").between(*period)), calendar])
         .groupBy("dt", "column_name", "window_days")
         .agg(
             F.sum("value_count").alias("value_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch", allowDifferentLgConfigK=True)).alias("approx_cardinality"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_cardinality"),
         )
     )
 
@@ -131,11 +135,24 @@ def _daily_sketches(rows: DataFrame, date_column: str, sketches: dict[str, Colum
     return days.agg(F.array(*summaries).alias("summaries")).select("dt", F.inline("summaries"))
 
 
+def _summary(field: StructField) -> Column:
+    """Everything about some of a column's values that is needed to merge them with the others."""
+    numeric = values.is_numeric(field.dataType)
+    number = values.as_number(field) if numeric else F.lit(None).cast("double")
+    moments = {"centre": F.avg, "spread": F.var_pop, "low": F.min, "high": F.max}
+    ranks = F.when(F.count(number) > 0, F.kll_sketch_agg_double(number, QUANTILE_SIZE))
+    return F.struct(
+        F.count(values.present(field)).alias("size"),
+        _distinct_sketch(field).alias("distinct"),
+        (ranks if numeric else F.lit(None).cast("binary")).alias("ranks"),
+        *((moment(number) if numeric else number).alias(name) for name, moment in moments.items()),
+    )
+
+
 def _distinct_sketch(field: StructField) -> Column:
     """Values are hashed first: the sketch takes few types, and would skip empty strings."""
-    return F.hll_sketch_agg(
-        F.when(values.present(field).isNotNull(), F.xxhash64(values.hashable(field))), DISTINCT_BITS
-    )
+    hashed = F.when(values.present(field).isNotNull(), F.xxhash64(values.hashable(field)))
+    return F.hll_sketch_agg(hashed, DISTINCT_BITS)
 
 
 def _quartiles(sketch: Column) -> Column:

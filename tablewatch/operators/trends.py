@@ -29,9 +29,8 @@ def gate_history(log: DataFrame, period: Period) -> DataFrame:
         )
         .withColumn("verdict", rules.gate_verdict(F.col("critical_total")))
     )
-    last_pass = F.max(F.when(F.col("verdict") == "passed", F.col("dt"))).over(
-        Window.partitionBy("dataset").orderBy("dt")
-    )
+    so_far = Window.partitionBy("dataset").orderBy("dt")
+    last_pass = F.max(F.when(F.col("verdict") == "passed", F.col("dt"))).over(so_far)
     return days.withColumn("failing_streak", F.datediff("dt", F.coalesce(last_pass, F.date_sub(F.lit(period[0]), 1))))
 
 
@@ -40,18 +39,13 @@ def scorecard(log: DataFrame) -> DataFrame:
     severities = {f"{level}_findings": F.count_if(F.col("severity") == level) for level in reversed(SEVERITIES)}
     counts = {"record_count": F.count_if(F.col("seq") == 1), "finding_count": F.count("*"), **severities}
     found = unnest(audit.stored_reports(log), "anomalies", *TABLE_KEY, utc_day("created_at").alias("dt"))
-    cells = checkpoint(
-        found.groupBy(*TABLE_KEY, "dt", "anomaly_type").agg(*(n.alias(name) for name, n in counts.items()))
-    )
+    tallies = [count.alias(name) for name, count in counts.items()]
+    cells = checkpoint(found.groupBy(*TABLE_KEY, "dt", "anomaly_type").agg(*tallies))
 
     def at_every_scope(detail: str, *summed: str) -> DataFrame:
-        sets = [[*TABLE_KEY[:depth], detail] for depth in range(len(TABLE_KEY) + 1)]
-        scope = (
-            F.when(F.grouping("dataset") == 1, "all").when(F.grouping("table_name") == 1, "dataset").otherwise("table")
-        )
-        return cells.groupingSets(sets, *TABLE_KEY, detail).agg(
-            scope.alias("scope"), *(F.sum(n).alias(n) for n in summed)
-        )
+        scopes = cells.groupingSets([[detail], ["dataset", detail], [*TABLE_KEY, detail]], *TABLE_KEY, detail)
+        scope = F.when(F.grouping("table_name") == 0, "table").when(F.grouping("dataset") == 0, "dataset")
+        return scopes.agg(scope.otherwise("all").alias("scope"), *(F.sum(name).alias(name) for name in summed))
 
     keys = ["scope", *TABLE_KEY]
     totals = (

@@ -24,7 +24,8 @@ class RequestBacklog:
 
     def screen(self, raw: DataFrame) -> None:
         """Store the valid requests typed, and the others raw."""
-        validated, valid = checkpoint(requests.validate(raw)), F.col("first_error").isNull()
+        validated = checkpoint(requests.validate(raw))
+        valid = F.col("first_error").isNull()
         writes = [
             lambda: self.accepted.append_new(validated.where(valid)),
             lambda: self.rejected.append_new(validated.where(~valid)),
@@ -35,9 +36,8 @@ class RequestBacklog:
         """Answer the valid requests for ``tables``. Those for any other are rejected as ``unwatched_table``."""
         watched = F.array(*TABLE_KEY).isin([F.lit([table.dataset, table.name]) for table in tables])
         reason = F.coalesce("first_error", F.when(~watched, "unwatched_table"))
-        validated, valid = (
-            checkpoint(requests.validate(raw).withColumn("first_error", reason)), F.col("first_error").isNull()
-        )
+        validated = checkpoint(requests.validate(raw).withColumn("first_error", reason))
+        valid = F.col("first_error").isNull()
         writes = [
             lambda: self.responses.append_new(requests.answer_from_tables(validated.where(valid).drop("body"), tables)),
             lambda: self.rejected.append_new(validated.where(~valid)),

@@ -22,9 +22,8 @@ def stream_daily_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_running_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A running profile of the order measures per sales channel."""
     orders = shop.read(spark, data_dir, "shop_orders").select("sales_channel", *shop.ORDER_MEASURES, "loaded_at")
-    return _replay(
-        RunningProfile(work_folder(spark, "stream"), "sales_channel", shop.ORDER_MEASURES), orders, "loaded_at"
-    )
+    job = RunningProfile(work_folder(spark, "stream"), "sales_channel", shop.ORDER_MEASURES)
+    return _replay(job, orders, "loaded_at")
 
 
 def stream_null_rate_windows(spark: SparkSession, data_dir: str) -> DataFrame:

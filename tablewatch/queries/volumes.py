@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewatch.functions import rules
 from tablewatch.limits import LOOKBACK_DAYS
-from tablewatch.operators import duplicates, loads, profile, volume
+from tablewatch.operators import duplicates, forecast, loads, profile, volume
 from tablewatch.queries import shop
 from tablewatch.sources.warehouse import TABLE_KEY
 
@@ -66,7 +66,7 @@ def volume_drift_clean_baseline(spark: SparkSession, data_dir: str) -> DataFrame
 
 def volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last two weeks of every table, judged against its weekly rhythm as learned before them."""
-    return loads.forecast_volumes(_loads(spark, data_dir), LEARNING_DAYS, shop.LAST_DAY)
+    return forecast.forecast_volumes(_loads(spark, data_dir), LEARNING_DAYS, shop.LAST_DAY)
 
 
 def stale_tables(spark: SparkSession, data_dir: str) -> DataFrame:

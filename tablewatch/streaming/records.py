@@ -65,14 +65,10 @@ class VolumeAlerts(StreamJob):
     def _judge(self, period: clock.Period) -> DataFrame:
         limits = self.limits
         recent = self.timely_loads.read().where(F.col("dt").between(*volume.with_history(period, limits.lookback_days)))
-        days = volume.volume_by_day(loads.daily_volumes(recent), limits.lookback_days).where(
-            F.col("dt").between(*period)
-        )
+        days = volume.volume_by_day(loads.daily_volumes(recent), limits.lookback_days)
         verdict = rules.volume_verdict(F.col("volume.ratio"), limits.drop_fraction, limits.spike_ratio)
-        return (
-            days.select(*TABLE_KEY, "dt", "volume.*", rules.volume_severity(verdict).alias("severity"))
-            .dropna(subset="severity")
-        )
+        judged = days.select(*TABLE_KEY, "dt", "volume.*", rules.volume_severity(verdict).alias("severity"))
+        return judged.where(F.col("dt").between(*period) & F.col("severity").isNotNull())
 
 
 class SchemaWatch(StreamJob):

@@ -10,10 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewatch.frames import literal_rows
-from tablewatch.operators import loads, missingness, outliers, sampling, sketches
+from tablewatch.operators import forecast, missingness, outliers, sampling, sketches
 from tablewatch.plans import follow_up
 from tablewatch.queries import monitoring, profiling, reading, row_checks, saved_profiles, statements, volumes
 from tablewatch.sources.stores import SnapshotTable
+from tablewatch.sources.warehouse import Table
 from tests.support import LOADS_SCHEMA, NAN, at, by, connect, day, dicts, profiles, saved, stats, tuples
 
 
@@ -107,6 +108,15 @@ def test_approximate_profile(spark, data_dir):
             assert_near_quartiles(numbers, row["approx_p25"], row["approx_p75"])
 
 
+def test_approximate_profile_merges_many_partitions(spark):
+    rows = spark.range(0, 200_000, numPartitions=20).selectExpr("IF(id < 50000, NULL, id + 1e12) AS x")
+    (found,) = dicts(sketches.approximate_profiles([Table("d", "t", rows)]))
+    values = pd.Series(np.arange(50_000, 200_000) + 1e12)
+    assert (found["null_rate"], found["mean"], found["std"]) == pytest.approx((0.25, values.mean(), values.std()))
+    assert found["cardinality"] == pytest.approx(150_000, rel=0.03)
+    assert_near_quartiles(values, found["p25"], found["p75"])
+
+
 def test_approximate_top_values_of_the_orders(spark, data_dir):
     cells = exact(data_dir, "watched_cells").query("part == 'shop_orders'")
     found = pd.DataFrame(dicts(profiling.approx_top_values(spark, data_dir)))
@@ -178,7 +188,7 @@ def test_forecast_learns_the_week_and_ignores_spikes_and_later_days(spark):
     sizes = {offset: week[day(offset).weekday()] * (2 if offset >= 21 else 1) for offset in range(56)}
     sizes |= {44: 9000, 45: 0, 58: 10**9}
     notices = [(offset, "d", "t", day(offset), size, at(offset + 1)) for offset, size in sizes.items()]
-    found = dicts(loads.forecast_volumes(literal_rows(spark, notices, LOADS_SCHEMA), (day(0), day(55)), day(62)))
+    found = dicts(forecast.forecast_volumes(literal_rows(spark, notices, LOADS_SCHEMA), (day(0), day(55)), day(62)))
     assert {row["dt"].weekday(): row["expected_rows"] for row in found} == pytest.approx(
         {weekday: 2 * size for weekday, size in enumerate(week)}
     )

@@ -25,6 +25,7 @@ def runs(spark):
 
 @pytest.fixture
 def settings(spark):
+    # These addresses are made up for the tests.
     rows = [("d", "https://chat.example.invalid/room", "team@example.invalid"), ("off", "", None)]
     return literal_rows(spark, rows, alerts.SETTINGS_SCHEMA)
 

@@ -36,6 +36,7 @@ class MemoryWarehouse:
 
 @pytest.fixture
 def monitor(spark, output):
+    # This address is made up for the tests.
     settings = literal_rows(spark, [("d", "https://chat.example.invalid/room", "")], alerts.SETTINGS_SCHEMA)
     return Monitor(MemoryWarehouse(spark), output, settings)
 

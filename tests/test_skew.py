@@ -95,12 +95,13 @@ def test_suppression_equals_a_plain_loop_for_calm_and_busy_findings(spark, fold_
     assert tuples(found, "column_name", "notified_at", "suppressed_after") == expected
 
 
-@pytest.mark.parametrize("stride", [1, lineage.HOPS_PER_CHECKPOINT])
-def test_reachable_equals_breadth_first_search(spark, stride):
+@pytest.mark.parametrize("stride, hub_degree", [(1, 0), (lineage.HOPS_PER_CHECKPOINT, 2 * lineage.HUB_DEGREE)])
+def test_reachable_equals_breadth_first_search(spark, stride, hub_degree):
     draw = random.Random(3)
     edges = (
         [(n, (n + 1) % 13) for n in range(13)] + [(draw.randrange(10, 60), draw.randrange(13, 60)) for _ in range(70)]
     )
+    edges += [(7, 100 + n) for n in range(hub_degree)]
     expected = []
     for origin in (0, 5, 20, 99):
         hops, frontier = {origin: 0}, {origin}
