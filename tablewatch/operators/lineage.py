@@ -9,7 +9,7 @@ from tablewatch.sources.warehouse import TABLE_KEY
 
 HOPS_PER_CHECKPOINT = 4
 # A node with more outgoing edges than this is a hub.
-HUB_DEGREE = 100
+HUB_DEGREE = 1000
 
 
 def links(lineage: DataFrame) -> DataFrame:
@@ -24,7 +24,8 @@ def reachable(origins: DataFrame, edges: DataFrame, stride: int = HOPS_PER_CHECK
 
     This is a breadth-first search from all origins at once, to any depth; each origin reaches itself in 0 hops. Paths
     are merged after every hop, so their number never multiplies. After ``stride`` hops the new nodes are checkpointed
-    and those seen before are dropped, which is what ends a cycle.
+    and those seen before are dropped, which is what ends a cycle. In a graph with a hub that happens after every hop,
+    as there are then too many paths to carry along.
     """
     source, target, hops = F.col("source"), F.col("target"), F.col("hops")
     # A move of length 0 carries a node that was already reached through the next join.
@@ -34,12 +35,12 @@ def reachable(origins: DataFrame, edges: DataFrame, stride: int = HOPS_PER_CHECK
     paths = origins.select("origin", F.col("origin").alias("node"), F.lit(0).alias("hops"))
     reached, depth = [paths], 0
     while True:
-        for frontier in range(depth, depth + stride):
-            if has_hub:
-                # Spark sizes tasks by their input, and would leave a few paths in one task for the hub to multiply.
-                paths = paths.repartition(edges.sparkSession.sparkContext.defaultParallelism, "origin", "node")
-            paths = _extend(paths, moves, frontier)
-        depth += stride
+        if has_hub:
+            # Spark sizes tasks by their input, and would leave a few paths in one task for the hub to multiply.
+            paths = paths.repartition(edges.sparkSession.sparkContext.defaultParallelism, F.xxhash64("origin", "node"))
+        for _ in range(1 if has_hub else stride):
+            paths = _extend(paths, moves, depth)
+            depth += 1
         unseen = paths.join(union_all(reached), ["origin", "node"], "left_anti")
         fresh, seen = checkpoint_with(unseen, deepest=F.max(hops))
         reached.append(fresh.rows)

@@ -16,7 +16,13 @@ from tablewatch.sources.stores import SnapshotTable
 from tablewatch.streaming.job import StreamJob
 
 
-class DailyRowCounts(StreamJob):
+class AggregateJob(StreamJob):
+    """A job whose state is a row per day, segment or window. Rows are aggregated before they reach its few tasks."""
+
+    state_partitions = 4
+
+
+class DailyRowCounts(AggregateJob):
     """Rows per day, and how many of them were loaded after the day had closed.
 
     There is no watermark. It would drop late rows, one row dated next year would make all others late, and the state
@@ -46,7 +52,7 @@ class DailyRowCounts(StreamJob):
         return self.counts.read()
 
 
-class RunningProfile(StreamJob):
+class RunningProfile(AggregateJob):
     """The moments of numeric columns per segment over everything delivered, and the three-deviation rule on them."""
 
     def __init__(self, output: Folder, segment: str, names: Sequence[str]):
@@ -73,7 +79,7 @@ class RunningProfile(StreamJob):
         return self.profile.read().withColumnRenamed("segment", self.segment)
 
 
-class NullRateWindows(StreamJob):
+class NullRateWindows(AggregateJob):
     """The null-rate rule over sliding windows of load time.
 
     Windows are stored while they fill, so a broken feed shows at once, and a finding disappears again if later rows

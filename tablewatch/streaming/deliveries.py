@@ -71,6 +71,7 @@ class OutlierScreen(StreamJob):
     def __init__(self, output: Folder, schema: StructType, key: str, group: str, name: str):
         super().__init__(output)
         self.key, self.group, self.name = key, group, name
+        self.state_partitions = output.spark.sparkContext.defaultParallelism
         bounds = StructType.fromDDL("lower_fence double, upper_fence double")
         self.fences = SnapshotTable(output / "fences", StructType([schema[group], *bounds]))
         self.findings = output / "outlier_rows"

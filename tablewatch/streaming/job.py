@@ -1,14 +1,19 @@
 """What all streaming jobs share: a file source, saved progress and a way to run."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tablewatch.sources.folders import Folder
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = Lock()
+
 
 def arriving_files(landing: Folder, schema: StructType | str) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with a declared schema."""
@@ -18,6 +23,10 @@ def arriving_files(landing: Folder, schema: StructType | str) -> DataFrame:
 class StreamJob(ABC):
     """A job whose progress is saved under ``output``, next to its tables. Starting it again resumes it."""
 
+    # Spark writes a file per partition and batch for a stream's state, however little there is. A job whose state is
+    # small says here how many partitions it needs; otherwise the session's number of shuffle partitions applies.
+    state_partitions: int | None = None
+
     def __init__(self, output: Folder):
         self.output = output
 
@@ -31,11 +40,11 @@ class StreamJob(ABC):
 
     def follow(self, stream: DataFrame, every: str = "1 minute") -> StreamingQuery:
         """Keep running until the returned query is stopped."""
-        return self._resuming(stream).trigger(processingTime=every).start()
+        return self._start(stream, processingTime=every)
 
     def catch_up(self, stream: DataFrame) -> None:
         """Handle everything that has arrived, then stop."""
-        self._resuming(stream).trigger(availableNow=True).start().awaitTermination()
+        self._start(stream, availableNow=True).awaitTermination()
 
     def replay(self, batches: Iterable[DataFrame]) -> DataFrame:
         """Land each batch as files and catch up, so the job stops and resumes between them; return the results."""
@@ -45,5 +54,20 @@ class StreamJob(ABC):
             self.catch_up(arriving_files(landing, batch.schema))
         return self.results()
 
-    def _resuming(self, stream: DataFrame) -> DataStreamWriter:
-        return self.writer(stream).option("checkpointLocation", (self.output / "progress" / type(self).__name__).path)
+    def _start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
+        progress = self.output / "progress" / type(self).__name__
+        writer = self.writer(stream).option("checkpointLocation", progress.path).trigger(**trigger)
+        with _shuffle_partitions(stream.sparkSession, self.state_partitions):
+            return writer.start()
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+    """A query has no option for this, but copies the session's settings at the moment it starts."""
+    with _STARTING:
+        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, count or usual)
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, usual)

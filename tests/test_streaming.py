@@ -99,6 +99,8 @@ def test_a_job_can_keep_running(spark, output):
         query.processAllAvailable()
         rows.write.mode("append").parquet(landing.path)
         query.processAllAvailable()
+        assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == job.state_partitions
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
     finally:
         query.stop()
     assert tuples(job.results()) == [(day(0), 2, 2, at(2))]
