@@ -27,6 +27,11 @@ def last_complete_day(moment: datetime) -> date:
     return as_utc(moment).date() - timedelta(days=1)
 
 
+def day_literal(day: date) -> Column:
+    """A day that came from the data as a constant. ``lit`` fails before the year 1000, where placeholders often lie."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def utc_day(instant: Column | str) -> Column:
     """The UTC day of a timestamp."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _DAY_SECONDS).cast("int"))
@@ -83,8 +88,7 @@ def within_days(rows: DataFrame, name: str, first: date, last: date | None = Non
     kind = _temporal_type(rows, name)
 
     def bound(day: date) -> Column:
-        literal = F.lit(day.isoformat()).cast("date")
-        return day_start(literal) if isinstance(kind, T.TimestampType) else literal.cast(kind)
+        return day_start(day_literal(day)) if isinstance(kind, T.TimestampType) else day_literal(day).cast(kind)
 
     since = column(name) >= bound(first)
     return since if last is None else since & (column(name) < bound(last + timedelta(days=1)))

@@ -1,5 +1,7 @@
 """The detection rules, stated once for batch, streaming and stored profiles alike."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,9 +36,12 @@ def row_fences(p25: Column | str, p75: Column | str) -> tuple[Column, Column]:
 
 
 def crosses_fence(stats: Column, factor: Limit = limits.IQR_FACTOR) -> Column:
-    """Whether a column that is not constant, and has all six statistics, has an extreme strictly outside a fence."""
-    verdict = stats["std"] != 0
-    for name in NUMERIC_STATISTICS:
+    """Whether a column that is not constant, and has all six statistics, has an extreme strictly outside a fence.
+
+    A column with both infinities has no mean, but does count.
+    """
+    verdict = (stats["std"] != 0) & (nan_as_null(stats["mean"]).isNotNull() | (stats["std"] == math.inf))
+    for name in ("std", "min_val", "max_val", "p25", "p75"):
         verdict &= nan_as_null(stats[name]).isNotNull()
     lower, upper = fences(stats["p25"], stats["p75"], factor)
     return verdict & ((stats["min_val"] < lower) | (stats["max_val"] > upper))

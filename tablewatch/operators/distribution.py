@@ -6,6 +6,7 @@ next looks only inside that bucket, and so on until the bucket is small enough t
 histograms are shuffled. Two passes are enough up to millions of values per group, and three or four for trillions.
 """
 
+import math
 from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -99,8 +100,10 @@ def with_pooled_moments(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
     count, low, high = F.sum(size).over(group), F.min("low").over(group), F.max("high").over(group)
     mean = F.when(low == high, low).otherwise(F.try_divide(F.sum(size * centre).over(group), count))
     totals = parts.withColumns({"value_count": count, "mean": mean, "min_val": low, "max_val": high})
-    offset = F.when(F.col("min_val") == F.col("max_val"), 0.0).otherwise(centre - F.col("mean"))
+    offset = centre - F.col("mean")
     squares = F.sum(size * (F.col("spread") + offset * offset)).over(group)
+    # An infinite value makes the sum NaN, which the rules would take for an unknown deviation instead of a huge one.
+    squares = F.when(F.col("min_val") == F.col("max_val"), 0.0).otherwise(F.nanvl(squares, F.lit(math.inf)))
     return totals.withColumn("std", F.sqrt(F.try_divide(squares, F.col("value_count") - 1)))
 
 

@@ -102,6 +102,8 @@ def _orders() -> list[dict]:
         *({"amount": amount, "order_id": 20, "sales_channel": ""} for amount in (0.0, -0.0, NAN, NAN, None)),
         {"loaded_at": at(9, hours=6, minutes=30, microseconds=1)},
         {"created_at": datetime(1969, 12, 31, 23, 59, 59, 500_000, timezone.utc), "extras": "{}"},
+        {"created_at": datetime(1, 1, 1, 12, tzinfo=timezone.utc)},
+        {"created_at": datetime(9999, 12, 31, tzinfo=timezone.utc)},
         {"created_at": at(12), "quantity": 2**31 - 1},
         *[{}] * 200,
     ]

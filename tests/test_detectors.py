@@ -1,12 +1,14 @@
 """Each rule at its boundaries, and the reports that are made of them."""
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
 from tablewatch.frames import literal_rows, unnest
 from tablewatch.functions import findings
 from tablewatch.limits import Limits
-from tablewatch.operators import detect, registry, volume
+from tablewatch.operators import detect, profile, registry, sketches, volume
 from tablewatch.sources.warehouse import Table
 from tests.support import NAN, at, by, day, dicts, field, numeric, profiles, saved, stats, table, tuples
 
@@ -51,6 +53,14 @@ def test_outlier_rule(spark):
     assert "10.00 and 90.00" in anomalies["below"]["description"]
 
 
+@pytest.mark.parametrize("profiler", [profile.rule_inputs, sketches.approximate_profiles])
+def test_infinite_values_are_outliers(spark, profiler):
+    rows = [(float(n), float(n), math.inf) for n in range(20)] + [(math.inf,) * 3, (1.0, -math.inf, math.inf)]
+    watched = table(spark, rows, "one double, two double, constant double")
+    reports = detect.check_tables([watched], at(), detect.Checks(profiler=profiler))
+    assert tuples(reports, "anomalies.column_name") == [(["one", "two"],)]
+
+
 def test_zscore_rule_needs_more_than_three_deviations(spark):
     columns = [numeric("three", max_val=95.0), numeric("four", min_val=-10.0), numeric("flat", std=0.0)]
     anomalies = found(spark, findings.zscore_findings(), *columns)

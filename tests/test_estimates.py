@@ -165,7 +165,7 @@ def test_rolling_fences(spark, data_dir):
     days = {key: group.x for key, group in cells.groupby(["dt", "column_name"])}
     found = {(row["dt"], row["column_name"]): row for row in dicts(row_checks.approx_rolling_fences(spark, data_dir))}
     for (dt, name), values in days.items():
-        earlier = [days[key] for lag in range(1, 8) if (key := (dt - timedelta(days=lag), name)) in days]
+        earlier = [group for (then, column), group in days.items() if column == name and 1 <= (dt - then).days <= 7]
         if earlier:
             row, baseline = found.pop((dt, name)), pd.concat(earlier)
             assert (row["value_count"], row["baseline_count"]) == (len(values), len(baseline))
