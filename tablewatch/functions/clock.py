@@ -1,5 +1,6 @@
 """UTC days and run ids that do not depend on the session's time zone."""
 
+from collections.abc import Iterable
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame
@@ -27,11 +28,6 @@ def last_complete_day(moment: datetime) -> date:
     return as_utc(moment).date() - timedelta(days=1)
 
 
-def day_literal(day: date) -> Column:
-    """A day that came from the data as a constant. ``lit`` fails before the year 1000, where placeholders often lie."""
-    return F.lit(day.isoformat()).cast("date")
-
-
 def utc_day(instant: Column | str) -> Column:
     """The UTC day of a timestamp."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _DAY_SECONDS).cast("int"))
@@ -88,12 +84,19 @@ def within_days(rows: DataFrame, name: str, first: date, last: date | None = Non
     kind = _temporal_type(rows, name)
 
     def bound(day: date) -> Column:
-        return day_start(day_literal(day)) if isinstance(kind, T.TimestampType) else day_literal(day).cast(kind)
+        # As text, because a date before the year 1000 cannot be passed to lit.
+        literal = F.lit(day.isoformat()).cast("date")
+        return day_start(literal) if isinstance(kind, T.TimestampType) else literal.cast(kind)
 
     since = column(name) >= bound(first)
     return since if last is None else since & (column(name) < bound(last + timedelta(days=1)))
 
 
+def is_one_of(day: Column, days: Iterable[date]) -> Column:
+    """Whether a day is among ``days``."""
+    return F.unix_date(day).isin([(each - date(1970, 1, 1)).days for each in days])
+
+
 def has_day_column(rows: DataFrame, name: str) -> bool:
     """Whether ``rows`` has a date or timestamp column of exactly this name."""
     return name in rows.columns and isinstance(rows.schema[name].dataType, _TEMPORAL)

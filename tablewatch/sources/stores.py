@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewatch.frames import concurrently, join_null_safe, lookup, measure, no_rows
-from tablewatch.functions.clock import day_literal, week_start
+from tablewatch.functions.clock import is_one_of, week_start
 from tablewatch.functions.values import column
 from tablewatch.sources.folders import Folder
 
@@ -137,7 +137,7 @@ class SnapshotTable:
     def replace_days(self, rows: DataFrame, day: Column, days: Collection[date]) -> None:
         """Make ``rows`` all there is for ``days``. For tables with few rows a day, kept in one part per month."""
         months = {each.replace(day=1).isoformat() for each in days}
-        others = self.read(months).where(~day.isin([day_literal(each) for each in days]))
+        others = self.read(months).where(~is_one_of(day, days))
         self.replace(others.unionByName(rows.to(self.schema)), F.trunc(day, "month"), months)
 
     def merge(
@@ -203,7 +203,7 @@ class DayArchive:
         """The rows of these days from every batch."""
         weeks = {(day - timedelta(days=day.weekday())).isoformat() for day in days}
         rows = self.table.read(part for part in self.table.parts if part.partition("_")[0] in weeks)
-        return rows.where(column(self.day_column).isin([day_literal(each) for each in days]))
+        return rows.where(is_one_of(column(self.day_column), days))
 
 
 def save(rows: DataFrame, folder: Folder) -> DataFrame:

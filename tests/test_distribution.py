@@ -97,15 +97,18 @@ def test_weighted_moments_equal_those_of_the_repeated_values(spark):
     assert found.std == pytest.approx(np.std(repeated, ddof=1), rel=1e-6)
 
 
+@pytest.mark.parametrize("fold_limit", [0, 53, clipping.FOLD_LIMIT])
 @pytest.mark.parametrize("max_clips", [2, clipping.MAX_CLIPS])
-def test_clipping_equals_a_plain_loop(spark, max_clips):
+def test_clipping_equals_a_plain_loop_for_small_and_large_groups(spark, max_clips, fold_limit):
     groups = {
         None: [*range(50), 1e3, 1e6, 1e15, -1e12],
         "becomes constant": [*[0.1] * 40, 9],
         "settled": [1, 2, 3],
         "single": [4],
     }
-    found = by(clipping.clip(cells(spark, groups | {"missing": [None]}), ["key"], max_clips), "key")
+    found = by(
+        clipping.clip(cells(spark, groups | {"missing": [None]}), ["key"], max_clips, fold_limit=fold_limit), "key"
+    )
     assert found.keys() == groups.keys()
     for key, values in groups.items():
         kept, clips = np.array(values, float), 0
