@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewatch import limits
-from tablewatch.frames import checkpoint, lookup, measure, melt, union_all
+from tablewatch.frames import Measured, checkpoint, lookup, measure, melt, union_all
 from tablewatch.functions import rules, strict_json, values
 from tablewatch.functions.clock import day_of, week_start
 from tablewatch.operators import distribution, ordered, profile
@@ -22,9 +22,11 @@ def distribution_drift(rows: DataFrame, date_column: str, names: Sequence[str])
     Both come from running counts over the distinct values, taken in slices of the value range.
     """
     cells = distribution.numeric_cells(rows, names, [week_start(day_of(rows, date_column)).alias("week_start")])
+    counted = cells.groupBy(*_WEEK_KEY, "value").agg(F.count("*").alias("frequency"))
     value = F.col("value")
     counts = {f"{side}_through": F.col(side) for side in _SIDES}
-    running = ordered.with_running(checkpoint(_against_previous_week(cells)), _WEEK_KEY, [value], F.sum, counts)
+    paired = checkpoint(_against_previous_week(counted))
+    running = lookup(ordered.with_running(paired, _WEEK_KEY, [value], F.sum, counts), _totals(paired), _WEEK_KEY)
 
     def median(side: str) -> Column:
         doubled, total = F.col(f"{side}_through") * 2, F.col(f"{side}_total")
@@ -43,17 +45,26 @@ def distribution_drift(rows: DataFrame, date_column: str, names: Sequence[str])
 
 def category_drift(rows: DataFrame, date_column: str, names: Sequence[str]) -> DataFrame:
     """Per column and week, the values that appeared and vanished, and the total variation from the week before."""
-    keyed = {name: values.shortened(values.value_key(rows.schema[name])) for name in names}
-    cells = melt(rows, keyed, [week_start(day_of(rows, date_column)).alias("week_start")])
-    current, baseline = (F.col(side) for side in _SIDES)
-    shift = F.sum(F.abs(current / F.col("current_total") - baseline / F.col("baseline_total"))) / 2
+    week = week_start(day_of(rows, date_column)).alias("week_start")
+
+    def count(kind: str) -> DataFrame:
+        fields = [field for field in rows.schema if field.name in names and values.key_type(field.dataType) == kind]
+        cells = melt(rows, {field.name: values.typed_key(field) for field in fields}, [week])
+        return _against_previous_week(cells.groupBy(*_WEEK_KEY, "value").agg(F.count("*").alias("frequency")))
+
+    # Values with the same two counts contribute alike, and there are far fewer such pairs than values.
+    kinds = sorted({values.key_type(rows.schema[name].dataType) for name in names})
+    alike = checkpoint(union_all(count(kind).drop("value") for kind in kinds).groupBy(*_WEEK_KEY, *_SIDES).count())
+
+    current, baseline, number = F.col("current"), F.col("baseline"), F.col("count")
+    shift = F.sum(number * F.abs(current / F.col("current_total") - baseline / F.col("baseline_total"))) / 2
     return (
-        _against_previous_week(cells)
+        lookup(alike, _totals(alike, number), _WEEK_KEY)
         .groupBy(*_WEEK_KEY)
         .agg(
-            F.count_if(current > 0).alias("cardinality"),
-            F.count_if(baseline == 0).alias("new_values"),
-            F.count_if(current == 0).alias("vanished_values"),
+            F.sum(F.when(current > 0, number).otherwise(0)).alias("cardinality"),
+            F.sum(F.when(baseline == 0, number).otherwise(0)).alias("new_values"),
+            F.sum(F.when(current == 0, number).otherwise(0)).alias("vanished_values"),
             F.least(shift, F.lit(1.0)).alias("share_shift"),
         )
     )
@@ -108,16 +119,17 @@ def json_member_changes(rows: DataFrame, date_column: str, names: Sequence[str])
     )
 
 
-def _against_previous_week(cells: DataFrame) -> DataFrame:
-    """Per column, week and value, its ``current`` and ``baseline`` count and both totals, if both weeks have values."""
-    cells = cells.dropna(subset=["week_start", "value"])
+def _against_previous_week(frequencies: DataFrame) -> DataFrame:
+    """Per column, week and value, its ``current`` frequency and its ``baseline`` one from the week before."""
+    age = F.col("age")
+    moved = frequencies.dropna().withColumn("age", F.explode(F.lit([0, 7])))
+    return moved.groupBy("column_name", F.date_add("week_start", age).alias("week_start"), "value").agg(
+        F.sum(F.when(age == 0, F.col("frequency")).otherwise(0)).alias("current"),
+        F.sum(F.when(age == 7, F.col("frequency")).otherwise(0)).alias("baseline"),
+    )
 
-    def on_both_sides(counted: DataFrame, keys: Sequence[str], suffix: str) -> DataFrame:
-        moved = counted.withColumn("age", F.explode(F.lit([0, 7])))
-        sums = (F.sum(F.when(F.col("age") == age, F.col("count")).otherwise(0)) for age in (0, 7))
-        grouped = moved.withColumn("week_start", F.date_add("week_start", F.col("age"))).groupBy(*keys)
-        return grouped.agg(*(total.alias(side + suffix) for total, side in zip(sums, _SIDES, strict=True)))
 
-    totals = on_both_sides(cells.groupBy(*_WEEK_KEY).count(), _WEEK_KEY, "_total")
-    comparable = measure(totals.where((F.col("current_total") > 0) & (F.col("baseline_total") > 0)))
-    return lookup(on_both_sides(cells.withColumn("count", F.lit(1)), [*_WEEK_KEY, "value"], ""), comparable, _WEEK_KEY)
+def _totals(paired: DataFrame, weight: Column | int = 1) -> Measured:
+    """``current_total`` and ``baseline_total`` for each column and week that has values on both sides."""
+    totals = paired.groupBy(*_WEEK_KEY).agg(*(F.sum(F.col(side) * weight).alias(f"{side}_total") for side in _SIDES))
+    return measure(totals.where((F.col("current_total") > 0) & (F.col("baseline_total") > 0)))

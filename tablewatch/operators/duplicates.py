@@ -1,32 +1,59 @@
 """Repeated rows and repeated keys. Copies collapse before each shuffle, so a heavily repeated row costs little."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewatch import limits
+from tablewatch.frames import lookup, measure, union_all
 from tablewatch.functions.clock import day_of
 from tablewatch.functions.values import column, groupable
 from tablewatch.operators import volume
+from tablewatch.operators.columns import Groups
 from tablewatch.sources.warehouse import Table
 
 
+def key_counts(rows: DataFrame, key: str, ignored: Collection[str] = (), by: Groups | None = None) -> DataFrame:
+    """Per group, or for the whole table, counts that separate exact copies from keys whose rows conflict.
+
+    ``ignored`` names columns, such as a load stamp, in which copies may differ. Keys are counted on their own first.
+    If few are repeated, as in a healthy table, only their rows are then shuffled and compared in full.
+    """
+    by = dict(by or {})
+    identity = by | {"key": groupable(rows.schema[key])}
+    compared = [field for field in rows.schema if field.name != key and field.name not in ignored]
+    content = {f"content_{index}": groupable(field) for index, field in enumerate(compared)}
+    whole = rows.select(*(value.alias(name) for name, value in (identity | content).items()))
+
+    keyed, size, versions = F.col("key").isNotNull(), F.col("size"), F.col("versions")
+    suspect = (size > 1) | ~keyed
+    suspects = measure(whole.groupBy(*identity).agg(F.count("*").alias("size")).where(suspect).drop("size"))
+    examined = lookup(whole, suspects, list(identity), "left_semi") if suspects.is_small else whole
+    copies = examined.groupBy(*whole.columns).count()
+    keys = copies.groupBy(*identity).agg(F.sum("count").alias("size"), F.count("*").alias("versions")).where(suspect)
+
+    totals = whole.groupBy(*by).agg(F.count("*").alias("total"), F.lit(0).alias("size"), F.lit(0).alias("versions"))
+    singles = F.sum("total") - F.sum(size)
+    return (
+        union_all([keys, totals])
+        .groupBy(*by)
+        .agg(
+            F.sum("total").alias("row_count"),
+            (singles + F.sum(versions)).alias("distinct_rows"),
+            F.sum(F.when(~keyed, size)).alias("null_keys"),
+            (singles + F.count_if(keyed)).alias("distinct_keys"),
+            F.count_if(keyed).alias("repeated_keys"),
+            F.count_if(keyed & (versions > 1)).alias("conflicting_keys"),
+            F.greatest(F.max(F.when(keyed, size)), F.least(singles, F.lit(1))).alias("max_rows_per_key"),
+        )
+    )
+
+
 def key_check(table: Table, key: str | None = None) -> DataFrame:
-    """One row of counts that separates exact copies from keys whose rows conflict. The key defaults to column one."""
+    """One table's ``key_counts`` under its name. The key defaults to the first column."""
     key = key or table.rows.columns[0]
-    keyed, rows, versions = F.col("key").isNotNull(), F.col("rows"), F.col("versions")
-    counts = {
-        "row_count": F.sum(rows),
-        "distinct_rows": F.sum(versions),
-        "null_keys": F.sum(F.when(~keyed, rows)),
-        "distinct_keys": F.count_if(keyed),
-        "repeated_keys": F.count_if(keyed & (rows > 1)),
-        "conflicting_keys": F.count_if(keyed & (versions > 1)),
-        "max_rows_per_key": F.max(F.when(keyed, rows)),
-    }
-    totals = (F.coalesce(count, F.lit(0)).alias(name) for name, count in counts.items())
-    return table.label(_versions_per_key(table.rows, key).agg(F.lit(key).alias("key_column"), *totals))
+    return table.label(key_counts(table.rows, key).select(F.lit(key).alias("key_column"), "*"))
 
 
 def diagnose_spikes(
@@ -36,20 +63,20 @@ def diagnose_spikes(
     ignored: Collection[str] = (),
     lookback_days: int = limits.LOOKBACK_DAYS,
 ) -> DataFrame:
-    """Each day's rows, distinct rows and distinct keys, and the ``cause`` of a spike.
+    """Each day's rows, distinct rows and distinct keys, all nulls being one key, and the ``cause`` of a spike.
 
-    It is growth if the number of keys spiked too, and duplication if only the rows did. ``ignored`` names columns,
-    such as a load stamp, in which copies may differ.
+    It is growth if the number of keys spiked too, and duplication if only the rows did.
     """
-    dated = rows.where(column(date_column).isNotNull())
-    keys = _versions_per_key(dated, key, ignored, [day_of(rows, date_column).alias("dt")])
-    days = keys.groupBy("dt").agg(
-        F.sum("rows").alias("rows"), F.sum("versions").alias("versions"), F.count("*").alias("keys")
-    )
+    counts = key_counts(rows.where(column(date_column).isNotNull()), key, ignored, {"dt": day_of(rows, date_column)})
+    measures = {
+        "rows": F.col("row_count"),
+        "versions": F.col("distinct_rows"),
+        "keys": F.col("distinct_keys") + F.least("null_keys", F.lit(1)),
+    }
     judged = (
-        volume.spread_forward(days, lookback_days)
+        volume.spread_forward(counts, lookback_days)
         .groupBy("dt")
-        .agg(*(volume.volume_of(name).alias(name) for name in ("rows", "versions", "keys")))
+        .agg(*(volume.volume_of(count).alias(name) for name, count in measures.items()))
         .where(F.col("rows.row_count") > 0)
     )
     cause = F.when(F.col("keys.ratio") > limits.SPIKE_RATIO, "growth").otherwise("duplication")
@@ -62,19 +89,3 @@ def diagnose_spikes(
         F.col("keys.ratio").alias("key_ratio"),
         F.when(F.col("rows.ratio") > limits.SPIKE_RATIO, cause).alias("cause"),
     )
-
-
-def _versions_per_key(rows: DataFrame, key: str, ignored: Collection[str] = (), by: Sequence[Column] = ()) -> DataFrame:
-    """Per group and ``key``, null included, the number of ``rows`` and of different ones (``versions``)."""
-    others = [field for field in rows.schema if field.name != key and field.name not in ignored]
-    content = {f"_content_{index}": groupable(field) for index, field in enumerate(others)}
-    cut = rows.select(
-        *by, groupable(rows.schema[key]).alias("key"), *(value.alias(name) for name, value in content.items())
-    )
-    groups = [name for name in cut.columns if name not in content]
-    return (
-        cut.groupBy(*cut.columns)
-        .count()
-        .groupBy(*groups)
-        .agg(F.sum("count").alias("rows"), F.count("*").alias("versions"))
-    )

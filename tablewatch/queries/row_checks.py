@@ -1,11 +1,12 @@
 """Checks that go back to a table's rows: to locate a fault, measure a drift or keep bad rows from readers."""
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewatch.frames import union_all
+from tablewatch.frames import concurrently, union_all
 from tablewatch.functions.clock import day_start, utc_day
 from tablewatch.operators import clipping, consistency, distribution, drift, duplicates, outliers, sketches
 from tablewatch.plans import follow_up
@@ -17,7 +18,8 @@ from tablewatch.sources.replay import ordered_batches
 
 def duplicate_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each watched table's first column identifies its rows, and if not, whether the repeats conflict."""
-    return union_all(duplicates.key_check(table) for table in shop.tables(spark, data_dir)).drop("dataset")
+    checks = (partial(duplicates.key_check, table) for table in shop.tables(spark, data_dir))
+    return union_all(concurrently(spark, checks)).drop("dataset")
 
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
