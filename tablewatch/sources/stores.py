@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewatch.frames import concurrently, join_null_safe, lookup, measure, no_rows
+from tablewatch.frames import checkpoint_with, concurrently, join_null_safe, lookup, no_rows
 from tablewatch.functions.clock import is_one_of, week_start
 from tablewatch.functions.values import column
 from tablewatch.sources.folders import Folder
@@ -69,9 +69,16 @@ class AppendLog:
         self.append(self.unseen(rows, among))
 
     def append_batch(self, rows: DataFrame) -> None:
-        """``append_new`` for rows that are usually few: stored keys are then scanned for them, but not shuffled."""
+        """``append_new`` for rows that are usually few, and whose key is made of numbers and strings.
+
+        Files outside the batch's range of keys are skipped. The rest are searched for its keys, but not shuffled.
+        """
         if self.folder.exists():
-            batch, stored = measure(rows), self.read()
+            ranges = {name: F.array(F.min(name), F.max(name)) for name in self.key}
+            batch, seen = checkpoint_with(rows, **ranges)
+            stored = self.read()
+            for name, (low, high) in seen.items():
+                stored = stored.where(F.col(name).between(low, high) | F.col(name).isNull())
             if batch.is_small:
                 stored = lookup(stored, batch.select(*self.key), self.key, "left_semi")
             rows = self._except(batch.rows, stored)
