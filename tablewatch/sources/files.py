@@ -40,14 +40,14 @@ def scan(
     return _rewrite_strings(rows, r"\A\\(\\+N)\z", "$1") if file_format == "csv" else rows
 
 
-def export(rows: DataFrame, path: str, file_format: str) -> None:
+def export(rows: DataFrame, path: str, file_format: str, compression: str = "snappy") -> None:
     r"""Write a new folder that ``scan`` reads back value for value.
 
     CSV spells null as ``\N``, so a string that looks like that gets one more backslash, which ``scan`` takes off.
     """
     if file_format == "csv":
         rows = _rewrite_strings(rows, r"\A(\\+N)\z", r"\\$1")
-    rows.write.save(path, file_format, **_WRITE_OPTIONS.get(file_format, {}))
+    rows.write.save(path, file_format, compression=compression, **_WRITE_OPTIONS.get(file_format, {}))
 
 
 def _rewrite_strings(rows: DataFrame, pattern: str, replacement: str) -> DataFrame:

@@ -106,16 +106,16 @@ class SnapshotTable:
     @property
     def parts(self) -> list[str]:
         """The names of the parts that are stored."""
-        return sorted(self._current()["parts"])
+        return sorted(_current_state(self.folder)["parts"])
 
     @property
     def label(self) -> str | None:
         """What the writer of the current state called it, such as the id of the batch that it includes."""
-        return self._current()["label"]
+        return _current_state(self.folder)["label"]
 
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
         """The current rows of all parts, or of the named ones. Later changes do not affect the result."""
-        stored = self._current()["parts"]
+        stored = _current_state(self.folder)["parts"]
         names = stored.keys() if parts is None else stored.keys() & set(parts)
         paths = [(self.folder / stored[name]).path for name in sorted(names)]
         if not paths:
@@ -170,7 +170,7 @@ class SnapshotTable:
 
     def superseded(self) -> list[str]:
         """The data folders that the current state no longer uses."""
-        used = {"/".join(place.split("/")[:2]) for place in self._current()["parts"].values()}
+        used = {"/".join(place.split("/")[:2]) for place in _current_state(self.folder)["parts"].values()}
         places = (f"data/{name}" for name in (self.folder / "data").names())
         return [(self.folder / place).path for place in places if place not in used]
 
@@ -178,16 +178,11 @@ class SnapshotTable:
     def _new_place() -> str:
         return f"data/{uuid.uuid4().hex}"
 
-    def _current(self) -> dict:
-        versions = self.folder / "versions"
-        names = [name for name in versions.names() if name.endswith(".json")]
-        return json.loads(versions.read_text(names[-1])) if names else {"version": 0, "label": None, "parts": {}}
-
     def _commit(self, written: dict[str, str], cleared: Iterable[str] = (), label: str | None = None) -> None:
-        state, cleared = self._current(), set(cleared)
+        state, cleared = _current_state(self.folder), set(cleared)
         parts = {name: place for name, place in state["parts"].items() if name not in cleared} | written
         version = state["version"] + 1
-        text = json.dumps({"version": version, "label": label, "parts": parts})
+        text = json.dumps({"version": version, "label": label, "schema": self.schema.jsonValue(), "parts": parts})
         (self.folder / "versions").publish_text(f"{version:012d}.json", text)
 
 
@@ -220,6 +215,20 @@ def save(rows: DataFrame, folder: Folder) -> DataFrame:
     return table.read()
 
 
+def load(folder: Folder) -> DataFrame:
+    """The current rows of any snapshot table, with the schema that it was last written with."""
+    state = _current_state(folder)
+    if not state["version"]:
+        raise FileNotFoundError(f"no snapshot table at {folder.path}")
+    return SnapshotTable(folder, StructType.fromJson(state["schema"])).read()
+
+
 def save_all(output: Folder, **tables: DataFrame) -> tuple[DataFrame, ...]:
     """``save`` several tables side by side, each under its name."""
     return tuple(concurrently(output.spark, (partial(save, rows, output / name) for name, rows in tables.items())))
+
+
+def _current_state(table: Folder) -> dict:
+    versions = table / "versions"
+    names = [name for name in versions.names() if name.endswith(".json")]
+    return json.loads(versions.read_text(names[-1])) if names else {"version": 0, "label": None, "parts": {}}

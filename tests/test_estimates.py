@@ -13,7 +13,7 @@ from tablewatch.frames import literal_rows
 from tablewatch.operators import forecast, missingness, outliers, sampling, sketches
 from tablewatch.plans import follow_up
 from tablewatch.queries import monitoring, profiling, reading, row_checks, saved_profiles, statements, volumes
-from tablewatch.sources.stores import SnapshotTable
+from tablewatch.sources import stores
 from tablewatch.sources.warehouse import Table
 from tests.support import LOADS_SCHEMA, NAN, at, by, connect, day, dicts, profiles, saved, stats, tuples
 
@@ -218,6 +218,7 @@ def test_learned_limit_calms_a_sparse_column_and_notices_a_small_rise(spark, out
     later = saved(9, at(9), columns=[stats("sparse", 0.9), stats("full", 0.03), stats("new", NAN)])
     found = follow_up.learn_null_limits(profiles(spark, [*history, later]), at(8), output)
     assert tuples(found, "column_name", "learned_alerts", "fixed_alerts") == [("full", 1, 0), ("sparse", 0, 1)]
+    assert tuples(stores.load(output / "null_limits"), "learned_limit") == tuples(found, "learned_limit")
 
 
 def test_missing_value_model_beats_the_overall_share_on_later_rows(spark, data_dir):
@@ -238,10 +239,8 @@ def test_missing_value_model_backs_off_for_unseen_values(spark, output):
     scored = follow_up.expect_missing_values(rows, "id", ["channel", "region"], "loaded_at", at(1), output)
     chance = {(row["channel"], row["region"]): row["probability"] for row in dicts(scored)}
     assert 1 > chance[None, "n"] > chance[None, "?"] > chance["?", "n"] == 0.25 > chance["web", "n"] > 0
-    days = SnapshotTable(
-        output / "daily_null_rates", "load_dt date, expected_null_rate double, actual_null_rate double"
-    )
-    assert tuples(days.read()) == [(day(5), pytest.approx(sum(chance.values()) / 4), 1)]
+    days = tuples(stores.load(output / "daily_null_rates"), "load_dt", "expected_null_rate", "actual_null_rate")
+    assert days == [(day(5), pytest.approx(sum(chance.values()) / 4), 1)]
     untrained = missingness.MissingValueModel.fit(rows.limit(0), "id", ["channel"])
     assert set(tuples(untrained.score(rows), "probability")) == {(0.5,)}
 
