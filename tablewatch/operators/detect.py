@@ -71,9 +71,9 @@ def check_tables(
     tables: Sequence[Table], run_time: datetime, checks: Checks = Checks(), saved_profiles: DataFrame | None = None
 ) -> DataFrame:
     """Profile the tables now and report on each. A table's latest saved profile, if any, is its schema baseline."""
-    own, volumes = _limits_and_volumes(tables, run_time, checks)
-    profiles = profile.table_profiles(tables, run_time, checks.profiler)
-    measured = profiles.join(own, TABLE_KEY).join(volumes, TABLE_KEY, "left")
+    monitors = _about(tables, checks.monitors)
+    profiles = registry.with_limits(profile.table_profiles(tables, run_time, checks.profiler), monitors, checks.limits)
+    measured = profiles.join(_volumes(tables, run_time, checks, monitors), TABLE_KEY, "left")
     detectors = [
         findings.null_findings(F.col("null_warning"), F.col("null_critical")),
         findings.outlier_findings(),
@@ -81,7 +81,7 @@ def check_tables(
         findings.volume_findings(F.col("volume"), F.col("lookback_days"), F.col("drop_fraction"), F.col("spike_ratio")),
         findings.schema_findings("schema_fields.column_name", "previous_schema.column_name"),
     ]
-    return as_reports(_with_previous_schema(measured, tables, saved_profiles), detectors)
+    return as_reports(_with_previous_schema(measured, _about(tables, saved_profiles)), detectors)
 
 
 def check_saved_profiles(profiles: DataFrame, load_notices: DataFrame, limits: Limits = Limits()) -> DataFrame:
@@ -128,21 +128,25 @@ def gate(reports: DataFrame) -> DataFrame:
     )
 
 
-def _limits_and_volumes(tables: Sequence[Table], run_time: datetime, checks: Checks) -> tuple[DataFrame, DataFrame]:
-    """Each table's limits, and the ``volume`` of those that have a date column."""
-    own = registry.limits_of(tables, checks.monitors, checks.limits)
-    longest = checks.limits.lookback_days if checks.monitors is None else registry.longest_lookback(own)
+def _about(tables: Sequence[Table], records: DataFrame | None) -> DataFrame | None:
+    """The records that may concern these tables, by a filter that the scan can use."""
+    return None if records is None else records.where(F.col("table_name").isin([table.name for table in tables]))
+
+
+def _volumes(tables: Sequence[Table], run_time: datetime, checks: Checks, monitors: DataFrame | None) -> DataFrame:
+    """The ``volume`` of each table that has a date column."""
     day, lookback = clock.last_complete_day(run_time), F.col("lookback_days")
     last = None if checks.whole_table_volume else day
-    daily = volume.history_counts(tables, day, last, longest, checks.date_column).join(own, TABLE_KEY)
+    longest = registry.longest_lookback(monitors, checks.limits)
+    counts = volume.history_counts(tables, day, last, longest, checks.date_column)
+    daily = registry.with_limits(counts, monitors, checks.limits)
     if checks.whole_table_volume:
-        return own, volume.whole_table_volumes(daily, profile.row_counts(tables), day + timedelta(days=1), lookback)
-    return own, volume.volume_on(daily, day, lookback)
+        return volume.whole_table_volumes(daily, profile.row_counts(tables), day + timedelta(days=1), lookback)
+    return volume.volume_on(daily, day, lookback)
 
 
-def _with_previous_schema(profiles: DataFrame, tables: Sequence[Table], saved: DataFrame | None) -> DataFrame:
+def _with_previous_schema(profiles: DataFrame, saved: DataFrame | None) -> DataFrame:
     if saved is None:
         return profiles.withColumn("previous_schema", F.lit(None).cast(profile.SCHEMA_FIELDS))
-    relevant = saved.where(F.col("table_name").isin([table.name for table in tables]))
-    baselines = history.latest_profiles(relevant).select(*TABLE_KEY, F.col("schema_fields").alias("previous_schema"))
+    baselines = history.latest_profiles(saved).select(*TABLE_KEY, F.col("schema_fields").alias("previous_schema"))
     return profiles.join(baselines, TABLE_KEY, "left")

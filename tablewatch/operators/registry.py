@@ -1,17 +1,16 @@
 """The register of monitored tables: their own limits, and the days on which they went unchecked."""
 
-from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewatch.frames import literal_rows, lookup, measure, no_rows, union_all, unnest
+from tablewatch.frames import lookup, measure, union_all, unnest
 from tablewatch.functions import findings
 from tablewatch.functions.clock import Period, utc_day
 from tablewatch.limits import Limits
-from tablewatch.sources.warehouse import TABLE_KEY, Table
+from tablewatch.sources.warehouse import TABLE_KEY
 
 MONITORS_SCHEMA = (
     "dataset string, table_name string, lookback_days int, null_warning double, null_critical double, "
@@ -29,22 +28,22 @@ def setting(name: str, defaults: Limits = Limits()) -> Column:
     return F.when(is_set(name), F.col(name)).otherwise(getattr(defaults, name))
 
 
-def own_limits(monitors: DataFrame, defaults: Limits = Limits()) -> DataFrame:
-    """Each table with a column for every field of ``Limits``, defaults filled in."""
-    return monitors.select(*TABLE_KEY, *(setting(name, defaults).alias(name) for name in asdict(defaults)))
+def own_limits(registered: DataFrame, defaults: Limits = Limits()) -> DataFrame:
+    """Fills in the default wherever a column that is named after a field of ``Limits`` is not set."""
+    return registered.withColumns({name: setting(name, defaults) for name in asdict(defaults)})
 
 
-def limits_of(tables: Sequence[Table], monitors: DataFrame | None, defaults: Limits) -> DataFrame:
-    """``own_limits`` for exactly these tables, registered or not."""
-    spark = tables[0].rows.sparkSession
-    names = literal_rows(spark, [(table.dataset, table.name) for table in tables], "dataset string, table_name string")
-    register = no_rows(spark, MONITORS_SCHEMA) if monitors is None else monitors
-    return own_limits(names.join(register, TABLE_KEY, "left"), defaults)
+def with_limits(rows: DataFrame, monitors: DataFrame | None, defaults: Limits) -> DataFrame:
+    """Adds a column for every field of ``Limits`` to a few rows per table, registered or not."""
+    if monitors is None:
+        return rows.withColumns({name: F.lit(value) for name, value in asdict(defaults).items()})
+    return own_limits(rows.join(monitors.select(*TABLE_KEY, *asdict(defaults)), TABLE_KEY, "left"), defaults)
 
 
-def longest_lookback(own: DataFrame) -> int:
+def longest_lookback(monitors: DataFrame | None, defaults: Limits = Limits()) -> int:
     """The most days of history that any table needs, so that older ones need not be read."""
-    return max(own.agg(F.max("lookback_days")).first()[0] or 0, 0)
+    registered = None if monitors is None else monitors.agg(F.max("lookback_days")).first()[0]
+    return max(registered or 0, defaults.lookback_days)
 
 
 def null_anomalies_by_own_limits(profiles: DataFrame, monitors: DataFrame) -> DataFrame:

@@ -30,6 +30,7 @@ class CurrentProfiles:
         self.table = SnapshotTable(output / "current_profiles", f"profile_id bigint, {profile.PROFILE_SCHEMA}")
 
     def merge(self, profiles: DataFrame) -> None:
+        """Keep, for each table, the newest of its stored profile and these. A replay changes nothing."""
         self.table.merge(profiles, table_bucket(), history.latest_profiles)
 
     def columns(self) -> DataFrame:

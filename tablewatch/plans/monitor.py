@@ -60,7 +60,10 @@ class Monitor:
     def check_table(
         self, dataset: str, table: str, run_time: datetime, lookback_days: int = LOOKBACK_DAYS
     ) -> DataFrame:
-        """Check one table and return its nested response. A bad lookback or an unknown table is refused."""
+        """Check one table and return its nested response. A bad lookback or an unknown table is refused.
+
+        ``lookback_days`` applies unless the table has registered its own.
+        """
         checks = replace(self.checks, limits=replace(self.checks.limits, lookback_days=lookback_days))
         run = Run(replace(self, checks=checks), [(dataset, table)], run_time)
         run.record_reports()
@@ -136,10 +139,12 @@ class Run:
         concurrently(self.monitor.output.spark, [self.queue_alerts, self.write_audit_records])
 
     def queue_alerts(self) -> None:
+        """Write a message per report with anomalies and chat or email channel of its dataset."""
         records = audit.audit_records(self.stored(self.reports))
         self.outbox.append_new(alerts.route(records, self.monitor.alert_settings), self._is_ours)
 
     def write_audit_records(self) -> None:
+        """Write a record per report with anomalies."""
         self.audit_log.append_new(audit.audit_records(self.stored(self.reports)), self._is_ours)
 
     def summarize(self) -> None:

@@ -26,16 +26,20 @@ SAMPLE_SEED = 42
 
 
 def warehouse(spark: SparkSession, data_dir: str) -> FolderWarehouse:
+    """The watched tables in a folder."""
     return FolderWarehouse(spark, data_dir, {name: dataset for dataset, name in WATCHED})
 
 
 def tables(spark: SparkSession, data_dir: str, names: tuple[TableName, ...] = WATCHED) -> list[Table]:
+    """Some or all of the watched tables."""
     return open_tables(warehouse(spark, data_dir), names)
 
 
 def orders(spark: SparkSession, data_dir: str) -> Table:
+    """The largest watched table."""
     return warehouse(spark, data_dir).table(*ORDERS)
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Any table in the folder, by its name alone."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")

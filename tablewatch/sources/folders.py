@@ -34,6 +34,7 @@ class Folder:
         return sorted(entry.getPath().getName() for entry in system.listStatus(path)) if system.exists(path) else []
 
     def read_text(self, name: str) -> str:
+        """The content of a small file directly inside."""
         system, path = (self / name)._resolve()
         stream = system.open(path)
         try:

@@ -40,6 +40,7 @@ class Table:
         return f"dataset-{quote(self.dataset, safe='')}/table-{quote(self.name, safe='')}"
 
     def field_mode(self, field: StructField) -> str:
+        """REPEATED for a list, else NULLABLE or REQUIRED as declared; the values present play no part."""
         if isinstance(field.dataType, ArrayType):
             return "REPEATED"
         return "NULLABLE" if field.nullable and field.name not in self.required else "REQUIRED"
@@ -60,6 +61,8 @@ class Table:
 
 
 class Warehouse(Protocol):
+    """Anything that can open a table by dataset and name."""
+
     spark: SparkSession
 
     def table(self, dataset: str, name: str) -> Table:

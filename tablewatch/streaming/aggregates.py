@@ -117,6 +117,7 @@ class NullRateWindows(AggregateJob):
         return counted.writeStream.outputMode("update").foreachBatch(self.store)
 
     def store(self, changed: DataFrame, batch_id: int) -> None:
+        """Merge the windows that a batch added rows to."""
         bounds = [F.col(f"window.{end}").alias(f"window_{end}") for end in ("start", "end")]
         counts = {name: F.col("missing")[index] for index, name in enumerate(self.names)}
         cells = measure(melt(changed, counts, [*bounds, "row_count"]).withColumnRenamed("value", "null_count"))

@@ -35,6 +35,7 @@ class DeliveryMonitor(StreamJob):
         return stream.writeStream.foreachBatch(self.check)
 
     def check(self, batch: DataFrame, batch_id: int) -> None:
+        """Keep a batch's values, and replace the summaries and audit records of the deliveries that it adds to."""
         rows = profile.rule_values(batch, {"_load_dt": utc_day(column(self.load_column))})
         received = DayArchive(self.output / "received_values", rows.schema, "_load_dt")
         days = received.add(str(batch_id), rows)

@@ -46,6 +46,7 @@ class VolumeAlerts(StreamJob):
         return stream.writeStream.foreachBatch(self.take)
 
     def take(self, notices: DataFrame, batch_id: int) -> None:
+        """Store a batch of notices, and judge the days that it closes."""
         late = F.col("loaded_at") >= clock.closing_time("dt")
         steps = [
             lambda: notices.agg(clock.last_closed_day(F.max("loaded_at"))).first()[0],
@@ -92,6 +93,7 @@ class SchemaWatch(StreamJob):
         return stream.select(*self.schemas.schema.names).writeStream.foreachBatch(self.compare)
 
     def compare(self, arrived: DataFrame, batch_id: int) -> None:
+        """Append a batch's changes, then remember its newest schemas."""
         # Remembering a batch is the last step, so a batch that is remembered has also had its changes written.
         if self.schemas.label == str(batch_id):
             return
@@ -115,6 +117,7 @@ class AlertRelay(StreamJob):
         return stream.where(F.col("anomaly_count") > 0).writeStream.foreachBatch(self.queue)
 
     def queue(self, records: DataFrame, batch_id: int) -> None:
+        """Add the messages of the runs that the outbox does not hold yet."""
         self.outbox.append_batch(alerts.route(ordered.first_rows(records, RUN_KEY, ["created_at"]), self.settings))
 
     def results(self) -> DataFrame:
@@ -136,6 +139,7 @@ class RequestResponder(StreamJob):
         return stream.writeStream.foreachBatch(self.respond)
 
     def respond(self, raw: DataFrame, batch_id: int) -> None:
+        """Append the answers and rejections that are not stored yet."""
         validated = checkpoint(requests.validate(raw))
         writes = [
             lambda: self.answers.append_batch(requests.answer_from_profiles(validated, self.profiles)),
