@@ -1,5 +1,6 @@
 """Column and table profiles."""
 
+import hashlib
 from datetime import datetime, timezone
 
 import numpy as np
@@ -106,6 +107,12 @@ def test_top_values_are_readable_and_ties_go_to_the_smaller_text(spark, every_ty
     assert profiled(numbers)["n"]["top_values"] == ["13", "10", "11", "12", "8"]
 
 
+def test_a_text_is_not_mistaken_for_the_digest_of_a_long_one(spark):
+    long = "x" * 1000
+    rows = table(spark, [(long,), (hashlib.sha256(long.encode()).hexdigest(),)], "text string")
+    assert profiled(rows, top=False)["text"]["cardinality"] == 2
+
+
 def test_a_table_wider_than_one_scan(spark):
     width = 2 * columns.COLUMNS_PER_SCAN + 1
     wide = Table("d", "wide", spark.range(1000, 1010).selectExpr(*(f"id + {n} AS c{n}" for n in range(width))))

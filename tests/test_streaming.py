@@ -12,8 +12,8 @@ from tablewatch.sources.replay import ordered_batches
 from tablewatch.streaming.aggregates import DailyRowCounts, NullRateWindows
 from tablewatch.streaming.deliveries import DeliveryMonitor, OutlierScreen
 from tablewatch.streaming.job import StreamJob, arriving_files
-from tablewatch.streaming.records import VolumeAlerts
-from tests.support import LOADS_SCHEMA, assert_same_rows, at, connect, day, tuples
+from tablewatch.streaming.records import SchemaWatch, VolumeAlerts
+from tests.support import LOADS_SCHEMA, assert_same_rows, at, connect, day, profiles, saved, tuples
 
 STREAM_QUERIES = {name: query for name, query in queries.by_name().items() if query.__module__ == streams.__name__}
 
@@ -71,6 +71,15 @@ def test_a_day_is_judged_once_when_it_closes_and_late_loads_are_set_aside(spark,
     assert tuples(job.late_loads.read(), "load_id") == [(8,)]
 
 
+def test_a_replayed_batch_is_not_compared_with_the_schemas_that_it_left(spark, output):
+    job = SchemaWatch(output)
+    first = profiles(spark, [saved(1, at(5), "a")]).drop("row_count", "column_stats")
+    second = profiles(spark, [saved(2, at(1), "z"), saved(3, at(6), "ab")]).drop("row_count", "column_stats")
+    for batch_id, arrived in ((0, first), (1, second), (1, second)):
+        job.compare(arrived, batch_id)
+    assert tuples(job.results(), "profile_id", "baseline_id", "column_name") == [(3, 1, "b")]
+
+
 def test_screening_with_fences_too_many_to_broadcast(spark, output, nothing_is_small):
     baseline = spark.range(60).selectExpr(
         "id", "IF(id < 40, 1, id) AS product", "DOUBLE(id % 4 + (id DIV 40) * 50) AS x"
