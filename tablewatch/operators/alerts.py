@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewatch.frames import no_rows
+from tablewatch.frames import lookup, measure, no_rows
 from tablewatch.functions import wording
 from tablewatch.functions.values import EXACT_TIMES
 from tablewatch.operators.audit import AUDIT_FIELDS
@@ -48,9 +48,9 @@ def route(records: DataFrame, settings: DataFrame | None, channels: Sequence[str
         "email": F.col("email_to"),
     }
     choices = F.array(*(F.struct(F.lit(name).alias("channel"), targets[name].alias("target")) for name in channels))
+    addresses = measure(settings.select("dataset", "chat_webhook", "email_to"))
     addressed = (
-        records.where(F.col("anomaly_count") > 0)
-        .join(settings.select("dataset", "chat_webhook", "email_to"), "dataset", "left")
+        lookup(records.where(F.col("anomaly_count") > 0), addresses, ["dataset"], "left")
         .select(*records.columns, F.inline(choices))
         .where(F.col("target") != "")
     )

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewatch.frames import checkpoint, lookup, measure
+from tablewatch.frames import lookup, measure
 from tablewatch.functions import values
 from tablewatch.operators import profile
 from tablewatch.sources.warehouse import TABLE_KEY, Table
@@ -16,10 +16,14 @@ SAMPLE_ROWS = 100_000
 
 
 def random_sample(rows: DataFrame, seed: int, fraction: float = SAMPLE_FRACTION, limit: int = SAMPLE_ROWS) -> DataFrame:
-    """A sample from one scan and no shuffle. It depends on how the input is split, so it is stored before use."""
-    rate = _rate(rows, fraction, limit)
-    drawn = rows.withColumn("_draw", F.rand(seed)).where(F.col("_draw") < rate)
-    return checkpoint(drawn.orderBy("_draw").limit(limit).drop("_draw"))
+    """A sample from one scan. It depends on how the input is split, so it is stored before use."""
+    draw = F.col("_draw")
+    lucky = rows.withColumn("_draw", F.rand(seed)).where(draw < _rate(rows, fraction, limit))
+    drawn = measure(lucky.hint("rebalance", "_draw"))
+    if drawn.count > limit:
+        first_left_out = drawn.rows.select(draw).orderBy(draw).limit(limit + 1).agg(F.max(draw)).first()[0]
+        drawn = drawn.where(draw < first_left_out)
+    return drawn.rows.drop("_draw")
 
 
 def repeatable_sample(

@@ -96,7 +96,8 @@ def test_every_type_is_compared_by_content(every_type, profiler):
 def test_every_type_can_be_screened_deduplicated_and_sampled(every_type):
     assert frequencies.low_cardinality_columns([every_type]).count() == len(every_type.rows.columns)
     assert tuples(duplicates.key_check(every_type), "distinct_rows", "conflicting_keys") == [(3, 0)]
-    assert sampling.repeatable_sample(every_type.rows, seed=1, fraction=1).count() == 4
+    for sample in (sampling.random_sample, sampling.repeatable_sample):
+        assert sample(every_type.rows, seed=1, fraction=1).count() == 4
 
 
 def test_top_values_are_readable_and_ties_go_to_the_smaller_text(spark, every_type):
