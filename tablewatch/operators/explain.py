@@ -15,7 +15,10 @@ TEMPERATURE = 0.3
 
 
 class TextModel(Protocol):
-    """Any picklable callable. It runs on the executors, and again for the same prompt if a task is retried."""
+    """Any picklable callable. It runs on the executors, and again for the same prompt if a task is retried.
+
+    Each task makes one call at a time, so the number of partitions sets the load, and the callable needs a timeout.
+    """
 
     def __call__(self, prompt: str, *, max_tokens: int, temperature: float) -> str | None: ...
 

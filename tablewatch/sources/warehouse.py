@@ -81,6 +81,8 @@ class CatalogWarehouse:
         identifier = ".".join("`" + part.replace("`", "``") + "`" for part in parts)
         if not self.spark.catalog.tableExists(identifier):
             raise UnknownTableError(".".join(parts))
+        # A long-lived session would otherwise go on checking the files that it listed the first time.
+        self.spark.catalog.refreshTable(identifier)
         return Table(dataset, name, self.spark.table(identifier))
 
 

@@ -100,6 +100,8 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with each table of a folder as a view."""
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
+    # Parquet's min and max leave NaN out, and DuckDB would conclude from them that a column has none.
+    connection.execute("SET disabled_optimizers = 'statistics_propagation'")
     for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
         connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
