@@ -68,7 +68,10 @@ def summarize(
         if not seen["pending"]:
             break
         wanted = brackets.where(unsettled).select(*keys, "share", "position", "low", "high", "size")
-        inside = lookup(only(seen["pending"]) if only else cells, wanted, keys).where(value.between(low, high))
+        candidates = only(seen["pending"]) if only else cells
+        if only and len(keys) > 1:
+            candidates = candidates.where(_near_a_bracket(wanted.rows, keys[-1]))
+        inside = lookup(candidates, wanted, keys).where(value.between(low, high))
         buckets = _histogram(inside, [*keys, "share", "position"], finer)
 
     found = (F.max(F.when(F.col("share") == share, F.col("quantile"))).alias(name) for name, share in quantiles.items())
@@ -123,6 +126,23 @@ def _histogram(values: DataFrame, keys: Sequence[str], bucket: Column, *extras:
     return buckets.withColumns({"before": through - F.col("size"), "follows": F.lead("low").over(rising)})
 
 
+def _near_a_bracket(brackets: DataFrame, column_key: str) -> Column:
+    """Whether a value lies in the span of its column's brackets over all groups.
+
+    A column's groups tend to have similar quantiles, so this spares most values the far costlier join on several keys.
+    """
+    spans = brackets.groupBy("share", column_key).agg(F.min("low").alias("low"), F.max("high").alias("high")).collect()
+
+    def bound(share: float, end: str) -> Column:
+        entries = (F.lit(span[part]) for span in spans if span.share == share for part in (column_key, end))
+        return F.try_element_at(F.create_map(*entries), F.col(column_key))
+
+    near = F.lit(False)
+    for share in {span.share for span in spans}:
+        near |= F.col("value").between(bound(share, "low"), bound(share, "high"))
+    return near
+
+
 def _locate(buckets: DataFrame) -> DataFrame:
     """Each ``position``'s bucket, the position within it, and the ``quantile`` if the bucket's ends settle it."""
     position, size, low, high = (F.col(name) for name in ("position", "size", "low", "high"))
