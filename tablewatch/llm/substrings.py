@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tablewatch.frames import join_null_safe, lookup, measure
 from tablewatch.llm import corpus
-from tablewatch.llm.arrays import covered, owners, ranges, run_starts, sliding_min
+from tablewatch.llm.arrays import covered, offsets_of, owners, ranges, run_starts, sliding_min
 from tablewatch.llm.corpus import KEY, KEY_SCHEMA, Columns, keys_at
 from tablewatch.llm.factors import long_factors
 from tablewatch.llm.words import VERBATIM, Words, gram_hashes
@@ -40,9 +40,10 @@ def duplicate_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """
     texts = corpus.keyed(docs)
     anchors = corpus.store(_anchors(texts, min_words), "anchors")
-    repeated = anchors.groupBy("anchor").count().where("count > 1")
-    shares = measure(repeated.select("anchor", F.ceil(F.col("count") / PASSAGES_PER_SHARE).alias("shares")))
-    wanted = lookup(anchors, shares, ["anchor"]).groupBy(*KEY)
+    counted = anchors.groupBy("anchor").agg(
+        F.sum("occurrences").alias("in_all"), F.ceil(F.count("*") / PASSAGES_PER_SHARE).alias("shares")
+    )
+    wanted = lookup(anchors, measure(counted.where("in_all > 1").drop("in_all")), ["anchor"]).groupBy(*KEY)
     wanted = wanted.agg(F.collect_set(F.struct("anchor", "shares", "start", "end")).alias("passages"))
     passages = _passages(join_null_safe(texts, wanted.hint("merge"), KEY))
     share = F.pmod(F.xxhash64(*KEY, "start"), F.col("shares"))
@@ -81,22 +82,30 @@ def remove_duplicate_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
 
 
 def _anchors(texts: DataFrame, min_words: int) -> DataFrame:
-    """Where each passage lies, and its anchor. Every window is in exactly one passage."""
+    """Where each passage lies, its anchor, and how often that occurs in it. Every window is in exactly one passage."""
     gram = min_words // 3 + 1
     choices = min_words - gram + 1
 
     def anchor(batch: pa.RecordBatch) -> Columns:
         words = Words.split(batch["text"], VERBATIM)
         text, start = words.windows(min_words)
-        smallest = sliding_min(gram_hashes(words.hashes(), gram), choices)[start].view(np.int64)
+        grams = gram_hashes(words.hashes(), gram).view(np.int64)
+        smallest = sliding_min(grams, choices)[start]
         # A periodic text keeps one anchor for ever, and is cut so that passages stay short.
         run_lengths = np.diff(np.flatnonzero(run_starts(text, smallest)), append=len(start))
         is_first = ranges(0, run_lengths) % choices == 0
-        start -= words.text_offsets[text]
-        places = {"start": start[is_first], "end": start[np.roll(is_first, -1)] + min_words}
-        return keys_at(batch, text[is_first]) | places | {"anchor": smallest[is_first]}
+        text, smallest, end = text[is_first], smallest[is_first], start[np.roll(is_first, -1)] + min_words
+        start = start[is_first]
+        sizes = end - start - gram + 1
+        is_anchor = grams[ranges(start, sizes)] == np.repeat(smallest, sizes)
+        return keys_at(batch, text) | {
+            "anchor": smallest,
+            "occurrences": np.diff(offsets_of(is_anchor)[offsets_of(sizes)]),
+            "start": start - words.text_offsets[text],
+            "end": end - words.text_offsets[text],
+        }
 
-    return corpus.map_texts(texts, anchor, f"{KEY_SCHEMA}, anchor long, start int, end int")
+    return corpus.map_texts(texts, anchor, f"{KEY_SCHEMA}, anchor long, occurrences int, start int, end int")
 
 
 def _passages(texts: DataFrame) -> DataFrame:
