@@ -83,24 +83,17 @@ class NullRateWindows(AggregateJob):
     """The null-rate rule over sliding windows of load time.
 
     Windows are stored while they fill, so a broken feed shows at once, and a finding disappears again if later rows
-    dilute it. Rows must arrive in load order to within ``disorder``, after which a window's state is released.
+    dilute it. There is no watermark: one row stamped next year would make it drop all others, and the state that it
+    would bound is only one row per window.
     """
 
     _KEY = ("window_start", "window_end", "column_name")
 
     def __init__(
-        self,
-        output: Folder,
-        load_column: str,
-        names: Sequence[str],
-        length: str = "24 hours",
-        slide: str = "6 hours",
-        disorder: str = "7 days",
+        self, output: Folder, load_column: str, names: Sequence[str], length: str = "24 hours", slide: str = "6 hours"
     ):
         super().__init__(output)
-        self.load_column, self.names, self.length, self.slide, self.disorder = (
-            load_column, names, length, slide, disorder
-        )
+        self.load_column, self.names, self.length, self.slide = load_column, names, length, slide
         schema = (
             "window_start timestamp, window_end timestamp, column_name string, row_count bigint, null_count bigint, "
             "null_rate double, severity string"
@@ -109,11 +102,8 @@ class NullRateWindows(AggregateJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         missing = F.array(*(F.count_if(present(stream.schema[name]).isNull()) for name in self.names))
-        counted = (
-            stream.withWatermark(self.load_column, self.disorder)
-            .groupBy(F.window(self.load_column, self.length, self.slide))
-            .agg(F.count("*").alias("row_count"), missing.alias("missing"))
-        )
+        windows = stream.groupBy(F.window(self.load_column, self.length, self.slide))
+        counted = windows.agg(F.count("*").alias("row_count"), missing.alias("missing"))
         return counted.writeStream.outputMode("update").foreachBatch(self.store)
 
     def store(self, changed: DataFrame, batch_id: int) -> None:

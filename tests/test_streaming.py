@@ -48,6 +48,12 @@ def test_a_window_finding_is_withdrawn_when_later_rows_dilute_it(spark, output):
     assert tuples(diluted, "window_start", "window_end", "row_count") == [(at(hours=-18), at(hours=6), 1)]
 
 
+def test_a_stamp_far_in_the_future_costs_no_later_row(spark, output):
+    job = NullRateWindows(output, "loaded_at", ["x"])
+    found = job.replay([batch(spark, (1, at(365))), batch(spark, *[(None, at(1))] * 50)])
+    assert tuples(found, "null_count", "severity") == [(50, "critical")] * 4
+
+
 def test_a_delivery_split_out_of_order_ends_with_the_right_audit_records(spark, output):
     first = batch(spark, (None, at(0)), (1, at(1)), (None, at(2)))
     job = DeliveryMonitor(output, ("d", "t"), "loaded_at")
