@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewatch.frames import lookup, measure
+from tablewatch.frames import checkpoint, lookup, measure
 from tablewatch.functions import values
 from tablewatch.operators import profile
 from tablewatch.sources.warehouse import TABLE_KEY, Table
@@ -15,10 +15,14 @@ SAMPLE_FRACTION = 0.10
 SAMPLE_ROWS = 100_000
 
 
-def random_sample(rows: DataFrame, seed: int, fraction: float = SAMPLE_FRACTION, limit: int = SAMPLE_ROWS) -> DataFrame:
+def random_sample(
+    rows: DataFrame, seed: int, fraction: float = SAMPLE_FRACTION, limit: int | None = SAMPLE_ROWS
+) -> DataFrame:
     """A sample from one scan. It depends on how the input is split, so it is stored before use."""
+    if limit is None:
+        return checkpoint(rows.sample(fraction, seed))
     draw = F.col("_draw")
-    lucky = rows.withColumn("_draw", F.rand(seed)).where(draw < _rate(rows, fraction, limit))
+    lucky = rows.withColumn("_draw", F.rand(seed)).where(draw < _rate(rows.count(), fraction, limit))
     drawn = measure(lucky.hint("rebalance", "_draw"))
     if drawn.count > limit:
         first_left_out = drawn.rows.select(draw).orderBy(draw).limit(limit + 1).agg(F.max(draw)).first()[0]
@@ -35,7 +39,7 @@ def repeatable_sample(
     the draws (u + 0) / n ... (u + n - 1) / n from their shared hash u. Only 128-bit fingerprints are shuffled to count
     the copies, only draws that can succeed are generated, and a second scan fetches the chosen rows.
     """
-    rate = _rate(rows, fraction, limit)
+    rate = _rate(rows.count(), fraction, limit)
     marks = {"_left": _fingerprint(rows, seed, "left"), "_right": _fingerprint(rows, seed, "right")}
     marked = rows.withColumns(marks)
 
@@ -50,18 +54,20 @@ def repeatable_sample(
     return fetched.select(F.inline(F.array_repeat("row", F.col("_times").cast("int"))))
 
 
-def sampled_profiles(tables: Sequence[Table], seed: int, limit: int = SAMPLE_ROWS, top: bool = True) -> DataFrame:
+def sampled_profiles(
+    tables: Sequence[Table], seed: int, limit: int | None = SAMPLE_ROWS, top: bool = True
+) -> DataFrame:
     """Column profiles of a sample of each table. ``row_count`` is the whole table's, ``sample_rows`` the sample's."""
     samples = [table.with_rows(random_sample(table.rows, seed, limit=limit)) for table in tables]
     profiles = profile.column_profiles(samples, top=top).withColumnRenamed("row_count", "sample_rows")
     return profiles.join(profile.row_counts(tables), TABLE_KEY)
 
 
-def _rate(rows: DataFrame, fraction: float, limit: int) -> float:
+def _rate(row_count: int, fraction: float, limit: int) -> float:
     """The share of draws worth ranking: ten deviations more than fill the limit, so the ranking stays small."""
     if not 0 < fraction <= 1 or limit < 1:
         raise ValueError(f"a sample needs a fraction in (0, 1] and a positive limit, not {fraction} and {limit}")
-    return min(fraction, (limit + 10 * math.sqrt(limit) + 10) / max(rows.count(), 1))
+    return min(fraction, (limit + 10 * math.sqrt(limit) + 10) / max(row_count, 1))
 
 
 def _fingerprint(rows: DataFrame, seed: int, half: str) -> Column:

@@ -1,18 +1,16 @@
 """End-to-end checks of the watched tables, daily and on request."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewatch.frames import union_all, unnest
 from tablewatch.functions import wording
-from tablewatch.operators import detect, requests, sampling, sketches
-from tablewatch.operators.profile import Profiler
+from tablewatch.operators import detect, profile, requests, sampling, sketches
 from tablewatch.plans import backfill, monitor
 from tablewatch.plans.backlog import RequestBacklog
 from tablewatch.queries import shop
 from tablewatch.sources.folders import work_folder
+from tablewatch.sources.warehouse import TABLE_KEY
 
 
 def monitor_response(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,19 +58,20 @@ def monitor_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every anomaly of the freshly profiled watched tables, schema changes since their saved profiles included."""
-    reports = detect.check_tables(
-        shop.tables(spark, data_dir), shop.RUN_TIME, saved_profiles=shop.read(spark, data_dir, "saved_profiles")
-    )
-    return unnest(reports, "anomalies", "table_name")
+    return _anomalies_by(profile.rule_inputs, spark, data_dir)
 
 
 def sampled_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A quick look at the watched tables: the detectors on a sample of at most 100,000 rows of each."""
-    return _anomalies_by(partial(sampling.sampled_profiles, seed=shop.SAMPLE_SEED, top=False), spark, data_dir)
+    """A quick look: all four detectors, with null rates and outliers from a tenth of each watched table."""
+    tables = shop.tables(spark, data_dir)
+    samples = [table.with_rows(sampling.random_sample(table.rows, shop.SAMPLE_SEED, limit=None)) for table in tables]
+    sample_sizes = profile.row_counts(samples).withColumnRenamed("row_count", "sample_rows")
+    sizes = sample_sizes.join(profile.row_counts(tables), TABLE_KEY).drop("dataset")
+    return _anomalies_by(lambda _: profile.rule_inputs(samples), spark, data_dir).join(sizes, "table_name")
 
 
 def approx_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The detectors after a single scan of each watched table. Only the outlier fences are estimates."""
+    """All four detectors after a single scan of each watched table. Only the outlier fences are estimates."""
     return _anomalies_by(sketches.approximate_profiles, spark, data_dir)
 
 
@@ -99,8 +98,9 @@ def monitor_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return backlog.responses.read().drop("anomalies")
 
 
-def _anomalies_by(profiler: Profiler, spark: SparkSession, data_dir: str) -> DataFrame:
-    reports = detect.check_tables(shop.tables(spark, data_dir), shop.RUN_TIME, detect.Checks(profiler=profiler))
+def _anomalies_by(profiler: profile.Profiler, spark: SparkSession, data_dir: str) -> DataFrame:
+    tables, saved = shop.tables(spark, data_dir), shop.read(spark, data_dir, "saved_profiles")
+    reports = detect.check_tables(tables, shop.RUN_TIME, detect.Checks(profiler=profiler), saved)
     return unnest(reports, "anomalies", "table_name")
 
 

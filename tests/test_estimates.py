@@ -82,14 +82,31 @@ def test_sampled_profile_resembles_the_whole_table(spark, data_dir):
             assert whole.min_val[name] <= row["min_val"] <= row["p25"] <= row["p75"] <= whole.max_val[name]
 
 
-@pytest.mark.parametrize("query", [monitoring.sampled_anomalies, monitoring.approx_anomalies])
-def test_cheaper_checks_find_the_critical_anomalies_of_the_orders(spark, data_root, query):
-    data_dir, wanted = str(data_root / "sf0.01"), "table_name == 'shop_orders' and severity == 'critical'"
-    expected = exact(data_dir, "detect_anomalies").query(f"{wanted} and anomaly_type != 'schema_change'")
-    found = by(query(spark, data_dir).where(wanted), "column_name")
-    assert {name: row["metric_value"] for name, row in found.items()} == pytest.approx(
-        dict(zip(expected.column_name, expected.metric_value)), abs=0.05
-    )
+def findings(rows: pd.DataFrame, condition: str) -> dict:
+    chosen = rows.query(condition).fillna({"column_name": "", "metric_value": 0})
+    return chosen.set_index(["table_name", "anomaly_type", "column_name", "severity"]).metric_value.to_dict()
+
+
+def test_the_approximate_check_misses_no_type_of_finding(spark, data_root):
+    data_dir = str(data_root / "sf0.01")
+    found, expected = monitoring.approx_anomalies(spark, data_dir).toPandas(), exact(data_dir, "detect_anomalies")
+    assert set(found.anomaly_type) == {"null_rate", "iqr_outlier", "volume_drift", "schema_change"}
+    assert findings(found, "seq > 0") == pytest.approx(findings(expected, "seq > 0"))
+
+
+def test_the_sampled_check_reads_a_tenth_and_applies_every_detector(spark, data_root):
+    data_dir = str(data_root / "sf0.01")
+    found, expected = monitoring.sampled_anomalies(spark, data_dir).toPandas(), exact(data_dir, "detect_anomalies")
+    unsampled = "anomaly_type in ('volume_drift', 'schema_change')"
+    assert findings(found, unsampled) == pytest.approx(findings(expected, unsampled))
+    grave = "table_name == 'shop_orders' and severity == 'critical'"
+    assert findings(found, grave) == pytest.approx(findings(expected, grave), abs=0.05)
+    assert ("shop_orders", "iqr_outlier", "amount", "low") in findings(found, "seq > 0")
+    assert (abs(found.sample_rows - found.row_count / 10) < 5 * np.sqrt(0.09 * found.row_count)).all()
+
+
+def test_a_sample_without_a_limit_grows_with_the_table(spark):
+    assert sampling.random_sample(spark.range(3_000_000), 1, limit=None).count() == pytest.approx(300_000, rel=0.01)
 
 
 def test_approximate_profile(spark, data_dir):
