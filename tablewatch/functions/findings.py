@@ -31,9 +31,9 @@ def null_findings(warning: Limit = limits.NULL_WARNING, critical: Limit = limits
     return F.transform(F.filter(stats_with("null_rate"), lambda stats: severity(stats).isNotNull()), finding)
 
 
-def outlier_findings() -> Column:
-    """One anomaly per entry of ``column_stats`` that crosses a fence."""
-    outlying = F.filter(stats_with(*rules.NUMERIC_STATISTICS), lambda stats: rules.crosses_fence(stats))
+def outlier_findings(fresh: bool = False) -> Column:
+    """One anomaly per entry of ``column_stats`` that crosses a fence; ``fresh`` is as in ``crosses_fence``."""
+    outlying = F.filter(stats_with(*rules.NUMERIC_STATISTICS), lambda stats: rules.crosses_fence(stats, fresh=fresh))
     return F.transform(outlying, outlier_finding)
 
 

@@ -1,7 +1,5 @@
 """The detection rules, stated once for batch, streaming and stored profiles alike."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,14 +33,15 @@ def row_fences(p25: Column | str, p75: Column | str) -> tuple[Column, Column]:
     return rounded(lower, FENCE_PLACES).alias("lower_fence"), rounded(upper, FENCE_PLACES).alias("upper_fence")
 
 
-def crosses_fence(stats: Column, factor: Limit = limits.IQR_FACTOR) -> Column:
+def crosses_fence(stats: Column, factor: Limit = limits.IQR_FACTOR, fresh: bool = False) -> Column:
     """Whether a column that is not constant, and has all six statistics, has an extreme strictly outside a fence.
 
-    A column with both infinities has no mean, but does count.
+    Statistics that are ``fresh`` from the rows lack a mean only if the column holds both infinities, and count anyway.
     """
-    verdict = (stats["std"] != 0) & (nan_as_null(stats["mean"]).isNotNull() | (stats["std"] == math.inf))
-    for name in ("std", "min_val", "max_val", "p25", "p75"):
-        verdict &= nan_as_null(stats[name]).isNotNull()
+    verdict = stats["std"] != 0
+    for name in NUMERIC_STATISTICS:
+        if not (fresh and name == "mean"):
+            verdict &= nan_as_null(stats[name]).isNotNull()
     lower, upper = fences(stats["p25"], stats["p75"], factor)
     return verdict & ((stats["min_val"] < lower) | (stats["max_val"] > upper))
 

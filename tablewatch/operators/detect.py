@@ -44,9 +44,9 @@ class Checks:
     monitors: DataFrame | None = None
 
 
-def column_findings(limits: Limits = Limits()) -> list[Column]:
-    """The detectors that need nothing but a profile: null rates, then outliers."""
-    return [findings.null_findings(limits.null_warning, limits.null_critical), findings.outlier_findings()]
+def column_findings(limits: Limits = Limits(), fresh: bool = False) -> list[Column]:
+    """The detectors that need nothing but a saved or ``fresh`` profile: null rates, then outliers."""
+    return [findings.null_findings(limits.null_warning, limits.null_critical), findings.outlier_findings(fresh)]
 
 
 def volume_findings(limits: Limits = Limits()) -> Column:
@@ -76,7 +76,7 @@ def check_tables(
     measured = profiles.join(_volumes(tables, run_time, checks, monitors), TABLE_KEY, "left")
     detectors = [
         findings.null_findings(F.col("null_warning"), F.col("null_critical")),
-        findings.outlier_findings(),
+        findings.outlier_findings(fresh=True),
         *([findings.zscore_findings()] if checks.zscore else []),
         findings.volume_findings(F.col("volume"), F.col("lookback_days"), F.col("drop_fraction"), F.col("spike_ratio")),
         findings.schema_findings("schema_fields.column_name", "previous_schema.column_name"),

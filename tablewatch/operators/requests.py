@@ -74,7 +74,7 @@ def answer_from_tables(accepted: DataFrame, tables: Sequence[Table]) -> DataFram
     profiles = profile.nest(profile.rule_inputs(tables)).select(
         *TABLE_KEY,
         findings.stats_with("null_rate").alias("column_stats"),
-        findings.outlier_findings().alias("outliers"),
+        findings.outlier_findings(fresh=True).alias("outliers"),
     )
 
     informed = lookup(lookup(dated, measure(profiles), TABLE_KEY), volumes, question, "left")

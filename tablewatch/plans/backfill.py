@@ -22,7 +22,7 @@ def daily_anomalies(
         raise ValueError(f"the backfill ends on {last}, before it starts on {first}")
     rows = table.rows.where(within_days(table.rows, date_column, first, last))
     profiles = profile.nest(profile.rule_inputs([table.with_rows(rows)], {"dt": day_of(rows, date_column)}), ["dt"])
-    judged = profiles.select(*TABLE_KEY, "dt", F.concat(*detect.column_findings(limits)).alias("findings"))
+    judged = profiles.select(*TABLE_KEY, "dt", F.concat(*detect.column_findings(limits, fresh=True)).alias("findings"))
 
     daily = volume.history_counts([table], first, last, limits.lookback_days, date_column)
     days = volume.volume_by_day(daily, limits.lookback_days).where(F.col("dt").between(first, last))

@@ -129,7 +129,7 @@ def dataset_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.round_statistics(profile.column_profiles(tables, top=False)).select(
         *(*COLUMN, "row_count", "null_count", "cardinality"),
         rules.null_severity("null_rate").alias("null_severity"),
-        rules.crosses_fence(F.struct(*NUMERIC_STATISTICS)).alias("iqr_outlier"),
+        rules.crosses_fence(F.struct(*NUMERIC_STATISTICS), fresh=True).alias("iqr_outlier"),
     )
 
 

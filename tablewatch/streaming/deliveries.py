@@ -43,7 +43,7 @@ class DeliveryMonitor(StreamJob):
         columns = profile.rule_inputs([Table(*self.name, received.read(days))], {"load_dt": F.col("_load_dt")})
         profiles = profile.nest(columns.where(F.col("column_name") != "_load_dt"), ["load_dt"])
         stamped = profiles.withColumn("profiled_at", closing_time("load_dt"))
-        reports = checkpoint(explain(detect.as_reports(stamped, detect.column_findings(self.limits))))
+        reports = checkpoint(explain(detect.as_reports(stamped, detect.column_findings(self.limits, fresh=True))))
         writes = [
             lambda: self.audit_log.replace_days(
                 audit.audit_records(reports), F.date_sub(utc_day("created_at"), 1), days

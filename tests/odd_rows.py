@@ -129,6 +129,7 @@ def _profiles() -> list[dict]:
             numeric(f"no {name}", **{"max_val": 500.0, name: NAN})
             for name in ("mean", "std", "min_val", "max_val", "p25")
         ),
+        *(numeric(f"mean {mean}, endless", mean=mean, std=float("inf"), max_val=500.0) for mean in (None, NAN)),
         numeric("no minimum", min_val=None, max_val=500.0),
         numeric("on fences", min_val=10.0, max_val=90.0),
         numeric("both", min_val=-100.0, null_rate=0.1, top_values=["a", None]),

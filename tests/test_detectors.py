@@ -61,6 +61,11 @@ def test_infinite_values_are_outliers(spark, profiler):
     assert tuples(reports, "anomalies.column_name") == [(["one", "two"],)]
 
 
+def test_a_saved_entry_needs_a_mean_however_large_its_deviation(spark):
+    columns = [numeric(str(mean), mean=mean, std=math.inf, max_val=math.inf) for mean in (None, math.nan, math.inf)]
+    assert list(found(spark, findings.outlier_findings(), *columns)) == ["inf"]
+
+
 def test_zscore_rule_needs_more_than_three_deviations(spark):
     columns = [numeric("three", max_val=95.0), numeric("four", min_val=-10.0), numeric("flat", std=0.0)]
     anomalies = found(spark, findings.zscore_findings(), *columns)
