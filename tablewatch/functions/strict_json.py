@@ -8,9 +8,10 @@ it arrives in second place only if the text was one complete value.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tablewatch.functions.extreme_json import tamed
 from tablewatch.functions.values import computed_once
 
-_STANDARD_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STANDARD_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
 
 
 def parse_object(text: Column | str, members: str) -> Column:
@@ -25,11 +26,18 @@ def parse_objects(text: Column | str, members: str) -> Column:
 
 def member_names(text: Column | str) -> Column:
     """The distinct top-level member names, or null unless the text is one JSON object."""
-    return F.array_distinct(F.map_keys(_parse(text, "map<string, string>")))
+    names, long_names = F.map_keys(_parse(text, "map<string, string>")), tamed(_column(text))["long_names"]
+    restored = F.concat(F.array_except(names, F.map_keys(long_names)), F.map_values(long_names))
+    return F.array_distinct(F.when(F.size(long_names) > 0, restored).otherwise(names))
+
+
+def _column(text: Column | str) -> Column:
+    return F.col(text) if isinstance(text, str) else text
 
 
 def _parse(text: Column | str, schema: str, listed: bool = False) -> Column:
     seal = F.xxhash64(text).cast("string")
+    text = F.coalesce(tamed(_column(text))["text"], text)
     before, after = (',[{"seal":', "}]]") if listed else (',{"seal":', "}]")
     sealed = F.concat(F.lit("["), text, F.lit(before), seal, F.lit(after))
 

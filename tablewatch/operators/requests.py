@@ -38,11 +38,11 @@ def validate(requests: DataFrame) -> DataFrame:
     rows = with_computed(rows, "days", _number("lookback_days", limits.LOOKBACK_DAYS))
     rows = with_computed(rows, "share", _number("null_rate_threshold", limits.NULL_WARNING))
 
-    lookback, threshold = F.col("days"), F.col("share")
+    lookback = _in_halves(F.col("days"))
     checked = [
         *(_text(member) for member in _MEMBERS[:3]),
         F.when(lookback.between(1, limits.MAX_LOOKBACK_DAYS) & (lookback == F.rint(lookback)), lookback.cast("int")),
-        F.when(threshold.between(0, 1), threshold),
+        F.when(_in_halves(F.col("share")).between(0, 1), F.col("share").try_cast("double")),
     ]
     errors = (F.when(F.col(name).isNull(), member) for name, member in zip(REQUEST_VALUES, _MEMBERS, strict=True))
     judged = rows.withColumns(dict(zip(REQUEST_VALUES, checked, strict=True))).withColumn(
@@ -128,8 +128,13 @@ def _text(member: str) -> Column:
 
 
 def _number(member: str, default: float) -> Column:
-    """An optional member as a double: its default if absent, null unless it is a number or a string holding one."""
+    """An optional member as text: its default if absent, null unless it is a number or a string holding one."""
     value = F.col("members")[member]
     numeric = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)") | _text(member).rlike(_PLAIN_NUMBER)
     absent = ~F.array_contains("given", member)
-    return F.when(absent, float(default)).when(numeric, F.try_variant_get(value, "$", "double"))
+    return F.when(absent, str(default)).when(numeric, F.try_variant_get(value, "$", "string"))
+
+
+def _in_halves(number: Column) -> Column:
+    """A number's text as a double with any fraction made one half, so that rounding cannot make it whole."""
+    return F.regexp_replace(number, r"\.0*+[1-9][0-9]*+\z", ".5").try_cast("double")

@@ -1,6 +1,7 @@
 """Validation of check requests. All the bodies, broken ones included, are made up for these tests."""
 
 from tablewatch.frames import literal_rows
+from tablewatch.functions import strict_json
 from tablewatch.operators import requests
 from tests.support import at, by
 
@@ -39,3 +40,54 @@ def test_the_first_error_is_named_and_no_values_are_kept(spark):
     found = validated(spark, expected)
     assert {body: row["first_error"] for body, row in found.items()} == expected
     assert {row[name] for row in found.values() for name in requests.REQUEST_VALUES} == {None}
+
+
+def test_unknown_members_are_ignored_whatever_their_size(spark):
+    members = [
+        '"x": ' + "7" * 5001,
+        '"x": ' + "[" * 1001 + "]" * 1001,
+        '"x": ' + '{"a": [' * 30_000 + '"]"' + "]}" * 30_000,
+        f'"{"n" * 60_000}": 1',
+    ]
+    broken = [
+        '"x": 0' + "7" * 5001,
+        '"x": ' + "[" * 1001 + "1,]" + "]" * 1000,
+        '"x": ' + "[" * 1001 + "NaN" + "]" * 1001,
+        '"x": ' + "[" * 1001 + "}" + "]" * 1000,
+        f'"{"n" * 60_000}\\q": 1',
+    ]
+    bodies = [f'{{{member}, {NAMED}, "lookback_days": 3}}' for member in members + broken]
+    found = validated(spark, bodies)
+    outcomes = [(found[body]["first_error"], found[body]["lookback_days"]) for body in bodies]
+    assert outcomes == [(None, 3)] * len(members) + [("body", None)] * len(broken)
+
+
+def test_limits_are_tested_on_the_exact_number(spark):
+    zeros = "0" * 50
+    cases = {
+        "lookback_days": {
+            "90.00000000000000001": None,
+            '"90.00000000000000001"': None,
+            f"7.{zeros}1": None,
+            "0.99999999999999999999e0": None,
+            f"7.{zeros}": 7,
+            "9e1": 90,
+        },
+        "null_rate_threshold": {
+            f"1.{zeros}1": None,
+            f"-0.{zeros}1": None,
+            f'"-0.{zeros}1"': None,
+            "0.99999999999999999999": 1.0,
+            f"0.05{zeros}1": 0.05,
+            "5e-8": 5e-8,
+        },
+    }
+    expected = {(f'{{{NAMED}, "{name}": {text}}}', name): value for name in cases for text, value in cases[name].items()}
+    found = validated(spark, [body for body, _ in expected])
+    assert {(body, name): found[body][name] for body, name in expected} == expected
+
+
+def test_overlong_member_names_are_listed_whole(spark):
+    name = "é" * 60_000
+    texts = literal_rows(spark, [(f'{{"a": {{"{name}x": 1}}, "{name}": 2}}',)], "text string")
+    assert texts.select(strict_json.member_names("text")).first()[0] == ["a", name]
