@@ -2,72 +2,59 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewatch.frames import Measured, checkpoint, checkpoint_with, lookup, measure, union_all
-from tablewatch.operators import audit
+from tablewatch.frames import checkpoint, checkpoint_with, lookup
+from tablewatch.operators import audit, ordered
 from tablewatch.sources.warehouse import TABLE_KEY
 
 QUIET_PERIOD = timedelta(hours=72)
-# The most sightings of one finding that are gathered into an array, 400 kB of timestamps.
-FOLD_LIMIT = 50_000
 
 FINDING_KEY = [*TABLE_KEY, "anomaly_type", "column_name", "severity"]
 
 
-def notices(log: DataFrame, quiet: timedelta = QUIET_PERIOD, fold_limit: int = FOLD_LIMIT) -> DataFrame:
+def notices(log: DataFrame, quiet: timedelta = QUIET_PERIOD) -> DataFrame:
     """The sightings that are notified, each with the number ``suppressed_after`` it.
 
-    Each notice depends on the one before, which no window can express. Findings with at most ``fold_limit`` sightings
-    are folded as arrays. Busier ones stay spread over the cluster and advance by one notice per aggregation, so their
-    cost grows with the length of the log in quiet periods.
+    Each notice depends on the one before, which no window can express. So every sighting points at the one that would
+    be notified after it. In each round the known notices mark their targets and all pointers double their reach, so the
+    rounds grow with the logarithm of the log's length in quiet periods. No finding is ever gathered in one task.
     """
     if quiet <= timedelta(0):
         raise ValueError(f"the quiet period must be positive, not {quiet}")
-    wait = quiet // timedelta(microseconds=1)
     listed = audit.with_anomalies(log).select(
         *TABLE_KEY, F.unix_micros("created_at").alias("at"), F.inline("anomalies")
     )
     sightings = checkpoint(listed.select(*FINDING_KEY, "at").distinct())
+    number, target = F.col("number"), F.col("target")
+    state = _with_successors(sightings, quiet // timedelta(microseconds=1)).withColumns(
+        {"suppressed_after": target - number - 1, "notified": number == 0}
+    )
+    leads_on = F.col("notified") & target.isNotNull()
+    while True:
+        stored, seen = checkpoint_with(state, unfinished=F.count_if(leads_on))
+        if not seen["unfinished"]:
+            notified = stored.rows.where("notified")
+            return notified.select(*FINDING_KEY, F.timestamp_micros("at").alias("notified_at"), "suppressed_after")
+        marks = stored.where(leads_on).select(*FINDING_KEY, target.alias("number"), F.lit(True).alias("marked"))
+        onward = stored.select(*FINDING_KEY, number.alias("target"), target.alias("further"))
+        joined = lookup(stored.rows, marks, [*FINDING_KEY, "number"], "left")
+        joined = lookup(joined, onward, [*FINDING_KEY, "target"], "left")
+        doubled = {"notified": F.coalesce("marked", "notified"), "target": F.col("further")}
+        state = joined.withColumns(doubled).drop("marked", "further")
 
-    sizes = sightings.groupBy(*FINDING_KEY).agg(F.count("*").alias("sightings"), F.min("at").alias("notified"))
-    busy = measure(sizes.where(F.col("sightings") > fold_limit).drop("sightings"))
-    if busy.count == 0:
-        found = _fold(sightings, wait)
-    else:
-        calm, crowded = (lookup(sightings, busy, FINDING_KEY, how) for how in ("left_anti", "left_semi"))
-        found = union_all([_fold(calm, wait), *_advance(checkpoint(crowded), busy, wait)])
-    return found.select(*FINDING_KEY, F.timestamp_micros("notified").alias("notified_at"), "suppressed_after")
-
-
-def _fold(sightings: DataFrame, wait: int) -> DataFrame:
-    times, places = F.col("times"), F.col("places")
-
-    def consider(chosen: Column, place: Column) -> Column:
-        due = times[place] - times[F.element_at(chosen, -1)] >= wait
-        return F.when(due, F.array_append(chosen, place)).otherwise(chosen)
-
-    def notice(place: Column, index: Column) -> Column:
-        following = F.coalesce(F.get(places, index + 1), F.size(times))
-        return F.struct(times[place].alias("notified"), (following - place - 1).cast("long").alias("suppressed_after"))
-
-    gathered = sightings.groupBy(*FINDING_KEY).agg(F.sort_array(F.collect_list("at")).alias("times"))
-    chosen = F.aggregate(F.sequence(F.lit(0), F.size(times) - 1), F.array(F.lit(0)), consider)
-    return gathered.withColumn("places", chosen).select(*FINDING_KEY, F.inline(F.transform(places, notice)))
 
+def _with_successors(sightings: DataFrame, wait: int) -> DataFrame:
+    """Each sighting's ``number`` from 0, and as ``target`` that of the first one at least ``wait`` later.
 
-def _advance(sightings: DataFrame, latest: Measured, wait: int) -> list[DataFrame]:
-    elapsed = F.col("at") - F.col("notified")
-    steps = []
-    while True:
-        since = lookup(sightings, latest, FINDING_KEY).where(elapsed >= 0)
-        counted = since.groupBy(*FINDING_KEY, "notified").agg(
-            (F.count_if(elapsed < wait) - 1).alias("suppressed_after"),
-            F.min(F.when(elapsed >= wait, F.col("at"))).alias("following"),
-        )
-        step, seen = checkpoint_with(counted, unfinished=F.count("following"))
-        steps.append(step.rows)
-        if not seen["unfinished"]:
-            return steps
-        latest = step.where(F.col("following").isNotNull()).select(*FINDING_KEY, F.col("following").alias("notified"))
+    Both are counts of the sightings before a moment, so one ordered pass over both moments gives them.
+    """
+    moments = sightings.selectExpr("*", f"stack(2, at, 1L, at + {wait}, 0L) AS (moment, seen)")
+    before = {"before": F.col("seen")}
+    counted = ordered.with_running(moments, FINDING_KEY, ["moment", "seen"], F.sum, before, inclusive=False)
+    return (
+        counted.fillna({"before": 0})
+        .groupBy(*FINDING_KEY, "at")
+        .agg(F.min("before").alias("number"), F.max("before").alias("target"))
+    )

@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 from datetime import timedelta
+from unittest import mock
 
 import pytest
 from pyspark.sql import Window
@@ -77,8 +78,7 @@ def test_measured_size_counts_nested_text(spark):
     assert 20_000 < frames.measure(rows).size < 21_000
 
 
-@pytest.mark.parametrize("fold_limit", [suppression.FOLD_LIMIT, 20])
-def test_suppression_equals_a_plain_loop_for_calm_and_busy_findings(spark, fold_limit):
+def test_suppression_equals_a_plain_loop_for_calm_and_busy_findings(spark):
     draw = random.Random(2)
     hours = {None: [draw.randrange(400) for _ in range(150)], "calm": [0, 71, 72, 143, 145, 400], "once": [5, 5]}
     records = [record(at(hours=hour), json.dumps([{"col": name}] * 2)) for name in hours for hour in hours[name]]
@@ -91,10 +91,18 @@ def test_suppression_equals_a_plain_loop_for_calm_and_busy_findings(spark, fold_
             else:
                 notices.append([name, time, 0])
         expected += map(tuple, notices)
-    found = suppression.notices(audit_log(spark, records), fold_limit=fold_limit)
+    found = suppression.notices(audit_log(spark, records))
     assert tuples(found, "column_name", "notified_at", "suppressed_after") == expected
 
 
+def test_suppression_takes_logarithmically_many_rounds(spark, nothing_is_small):
+    records = [record(at(hours=36 * step), '[{"col": "a"}]') for step in range(1000)]
+    with mock.patch.object(suppression, "checkpoint_with", wraps=frames.checkpoint_with) as rounds:
+        found = suppression.notices(audit_log(spark, records))
+    assert tuples(found, "notified_at", "suppressed_after") == [(at(3 * step), 1) for step in range(500)]
+    assert rounds.call_count <= 11
+
+
 @pytest.mark.parametrize("stride, hub_degree", [(1, 0), (lineage.HOPS_PER_CHECKPOINT, 2 * lineage.HUB_DEGREE)])
 def test_reachable_equals_breadth_first_search(spark, stride, hub_degree):
     draw = random.Random(3)
