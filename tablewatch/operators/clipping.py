@@ -2,33 +2,22 @@
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewatch.frames import Measured, checkpoint, checkpoint_with, lookup, union_all
+from tablewatch.frames import checkpoint, checkpoint_with, lookup, union_all
 from tablewatch.functions.values import nan_as_null
 from tablewatch.limits import ZSCORE_LIMIT
 from tablewatch.operators import distribution
 
 MAX_CLIPS = 20
-# The most distinct values of one group that are gathered into an array, 1.6 MB with their counts.
-FOLD_LIMIT = 100_000
 
 
-def clip(
-    cells: DataFrame,
-    keys: Sequence[str],
-    max_clips: int = MAX_CLIPS,
-    limit: float = ZSCORE_LIMIT,
-    fold_limit: int = FOLD_LIMIT,
-) -> DataFrame:
+def clip(cells: DataFrame, keys: Sequence[str], max_clips: int = MAX_CLIPS, limit: float = ZSCORE_LIMIT) -> DataFrame:
     """Per group, the moments of the ``value``s that survive, and the number of ``clips`` that removed any.
 
-    The input is read once, into counts per distinct value. A group with more than ``fold_limit`` of those stays spread
-    over the cluster and takes one aggregation per clip: its survivors are always a range, so a pass needs only the
-    last one's range and moments. A group that is known to be smaller takes all its remaining clips as one array.
+    The input is read once, into counts per distinct value. These stay spread over the cluster and take one aggregation
+    per clip: a group's survivors are always a range, so a pass needs only the last one's range and moments.
     """
     value = F.col("value")
     counted = cells.where(value.isNotNull()).groupBy(*keys, "value").agg(F.count("*").alias("frequency"))
@@ -37,23 +26,16 @@ def clip(
     def too_far(point: Column) -> Column:
         return F.coalesce(nan_as_null(F.abs(point - F.col("mean"))) > limit * F.col("std"), F.lit(False))
 
-    def survivors(groups: Measured) -> DataFrame:
-        return lookup(frequencies, groups, keys).where(
-            value.between(F.col("min_val"), F.col("max_val")) & ~too_far(value)
-        )
-
     unsettled = (too_far(F.col("min_val")) | too_far(F.col("max_val"))) & (F.col("clips") < max_clips)
-    small, large = unsettled & (F.col("cardinality") <= fold_limit), unsettled & (F.col("cardinality") > fold_limit)
+    survives = value.between(F.col("min_val"), F.col("max_val")) & ~too_far(value)
     passes = []
     for clips in range(max_clips + 1):
         moments = distribution.weighted_moments(kept, keys).withColumn("clips", F.lit(clips))
-        state, seen = checkpoint_with(moments, small=F.count_if(small), large=F.count_if(large))
+        state, seen = checkpoint_with(moments, unsettled=F.count_if(unsettled))
         passes.append(state.rows)
-        if seen["small"]:
-            passes.append(_fold(survivors(state.where(small)), keys, range(clips + 1, max_clips + 1), limit))
-        if not seen["large"]:
+        if not seen["unsettled"]:
             break
-        kept = survivors(state.where(large))
+        kept = lookup(frequencies, state.where(unsettled), keys).where(survives)
 
     return (
         union_all(passes)
@@ -65,27 +47,3 @@ def clip(
             *(F.max_by(name, "clips").alias(name) for name in ("mean", "std", "min_val", "max_val")),
         )
     )
-
-
-def _fold(frequencies: DataFrame, keys: Sequence[str], remaining: range, limit: float) -> DataFrame:
-    """The last pass of each small group, with its moments and its number among the ``remaining`` ones."""
-
-    def last_pass(values: np.ndarray, weights: np.ndarray) -> tuple:
-        for clips in remaining:
-            count, low, high = weights.sum(), values.min(), values.max()
-            if low == high:
-                return clips, count, low, 0.0 if count > 1 else None, low, high
-            mean = np.average(values, weights=weights)
-            std = np.sqrt((weights * (values - mean) ** 2).sum() / (count - 1))
-            inside = np.abs(values - mean) <= limit * std
-            if inside.all() or not inside.any():
-                break
-            values, weights = values[inside], weights[inside]
-        return clips, count, mean, std, low, high
-
-    @F.pandas_udf("clips int, value_count bigint, mean double, std double, min_val double, max_val double")
-    def settle(values: pd.Series, weights: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(last_pass, values, weights))
-
-    gathered = frequencies.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("value", "frequency"))).alias("all"))
-    return gathered.withColumn("settled", settle("all.value", "all.frequency")).select(*keys, "settled.*")
