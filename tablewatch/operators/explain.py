@@ -17,25 +17,28 @@ TEMPERATURE = 0.3
 class TextModel(Protocol):
     """Any picklable callable. It runs on the executors, and again for the same prompt if a task is retried.
 
-    Each task makes one call at a time, so the number of partitions sets the load, and the callable needs a timeout.
+    Each task makes one call at a time, so the callable needs a timeout.
     """
 
     def __call__(self, prompt: str, *, max_tokens: int, temperature: float) -> str | None: ...
 
 
-def explain(reports: DataFrame, model: TextModel | None = None) -> DataFrame:
+def explain(reports: DataFrame, model: TextModel | None = None, parallel_calls: int | None = None) -> DataFrame:
     """Adds ``explanation``, the model's ``reply`` if there is one, and ``origin``.
 
     The origin is ``all_clear`` for a clean run, which the model never sees; ``rules`` without a model; ``model``; or
     ``fallback`` where the call failed or gave no text and the rules stood in.
+
+    Spark sizes tasks by bytes, while a model's cost is per call. Reports are therefore dealt out by their run to
+    ``parallel_calls`` tasks, one per core by default, which is also the most calls that the model sees at once.
     """
     table, clean = wording.full_name(), F.array_size("anomalies") == 0
     if model is None:
         answered = reports.withColumn("reply", F.lit(None).cast("string"))
     else:
-        # The run id comes first so that a call can be traced to its run in the model's own logs.
-        prompt = F.concat("run_id", F.lit("\n"), wording.prompt(table, F.col("run_id"), "anomalies"))
-        answered = reports.withColumn("reply", _ask(model, F.when(~clean, prompt)))
+        tasks = parallel_calls or reports.sparkSession.sparkContext.defaultParallelism
+        prompt = wording.prompt(table, F.col("run_id"), "anomalies")
+        answered = reports.repartition(tasks, table, "run_id").withColumn("reply", _ask(model, F.when(~clean, prompt)))
 
     reply = F.col("reply")
     without_reply = "rules" if model is None else "fallback"

@@ -1,11 +1,15 @@
 """Judging, auditing and alerting in bulk, for profiles that were saved without being judged."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tablewatch.frames import lookup, measure
+from tablewatch.functions import clock
 from tablewatch.operators import alerts, audit, detect, history, ordered
 from tablewatch.operators.explain import TextModel, explain
 from tablewatch.sources.folders import Folder
 from tablewatch.sources.stores import AppendLog
+from tablewatch.sources.warehouse import TABLE_KEY
 
 
 def column_reports(profiles: DataFrame) -> DataFrame:
@@ -19,8 +23,10 @@ def run_reports(profiles: DataFrame) -> DataFrame:
 
 
 def audit_profiles(profiles: DataFrame, log: AppendLog, model: TextModel | None = None) -> None:
-    """Append the records of the runs that the log does not hold yet. The others are not even explained."""
-    log.append(audit.audit_records(explain(log.unseen(run_reports(profiles)), model)))
+    """Append the records of those ``run_reports`` that the log does not hold yet. The others are not even judged."""
+    runs = profiles.groupBy(*TABLE_KEY, clock.run_id("profiled_at").alias("run_id"))
+    unseen = log.unseen(runs.agg(F.min("profile_id").alias("profile_id")))
+    log.append(audit.audit_records(explain(column_reports(_among(profiles, unseen)), model)))
 
 
 class ProfileOutbox:
@@ -32,7 +38,17 @@ class ProfileOutbox:
 
     def route(self, profiles: DataFrame, settings: DataFrame, model: TextModel | None = None) -> DataFrame:
         """Queue the messages that are not queued yet, and return each alerted run's map from channel to success."""
-        records = audit.audit_records(explain(column_reports(profiles), model), "profile_id")
-        self.messages.append_new(alerts.route(records, settings, alerts.CHANNELS))
+
+        def unqueued(runs: DataFrame, explainer: TextModel | None) -> DataFrame:
+            records = audit.audit_records(explain(column_reports(runs), explainer), "profile_id")
+            return self.messages.unseen(alerts.route(records, settings, alerts.CHANNELS))
+
+        # Which messages are missing does not depend on their wording, so the model sees only the runs that need it.
+        missing = unqueued(profiles, None)
+        self.messages.append(missing if model is None else unqueued(_among(profiles, missing), model))
         routed = self.messages.read().join(profiles.select("profile_id"), "profile_id", "left_semi")
         return alerts.channel_status(routed, history.PROFILE_KEY)
+
+
+def _among(profiles: DataFrame, chosen: DataFrame) -> DataFrame:
+    return lookup(profiles, measure(chosen.select("profile_id")), ["profile_id"], "left_semi")

@@ -1,5 +1,7 @@
 """Explanations and alerts."""
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,13 +95,13 @@ def alert_suppression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _dry_run_model() -> TextModel:
-    """An offline stand-in for a model. By the run id's last digit it fails (0), stays silent (5) or answers."""
+    """An offline stand-in. By the last digit of a prompt's first run id it fails (0), stays silent (5) or answers."""
 
     def answer(prompt: str, *, max_tokens: int, temperature: float) -> str | None:
-        run_id = prompt.partition("\n")[0]
-        if run_id.endswith("0"):
-            raise RuntimeError("the dry-run model fails for run ids that end in 0")
-        return None if run_id.endswith("5") else f"  reviewed {run_id}\n"
+        stamp = re.search("qc_[0-9]{8}_[0-9]{6}", prompt)
+        if stamp is None or stamp[0].endswith("0"):
+            raise RuntimeError("the dry-run model needs a run id that does not end in 0")
+        return None if stamp[0].endswith("5") else f"  reviewed {stamp[0]}\n"
 
     return answer
 

@@ -3,8 +3,10 @@
 import json
 
 import pytest
+from pyspark import TaskContext
 
 from tablewatch.frames import literal_rows
+from tablewatch.functions import wording
 from tablewatch.operators import alerts, audit
 from tablewatch.operators.explain import explain
 from tablewatch.plans import saved_runs
@@ -49,7 +51,7 @@ def test_model_is_asked_once_per_run_with_anomalies_and_a_failure_stays_local(ru
             raise TimeoutError
         return f"\n {max_tokens} {temperature} \n"
 
-    explained = explain(saved_runs.column_reports(runs.coalesce(1)), model)
+    explained = explain(saved_runs.column_reports(runs.coalesce(1)), model, parallel_calls=1)
     found = by(explained.where("origin IS NOT NULL AND explanation <> ''"), "table_name")
     assert {name: row["origin"] for name, row in found.items()} == {
         "clean": "all_clear",
@@ -59,10 +61,27 @@ def test_model_is_asked_once_per_run_with_anomalies_and_a_failure_stays_local(ru
     assert found["mixed"]["explanation"] == "400 0.3"
     assert found["minor"]["reply"] is None and "wide has values" in found["minor"]["explanation"]
     prompts = [json.loads(line) for line in calls.read_text().splitlines()]
-    assert len(prompts) == 2 and all(prompt.startswith("qc_20250301_000000\n") for prompt in prompts)
+    assert len(prompts) == 2 and all(prompt.startswith(wording.ROLE) for prompt in prompts)
     assert "1. MEDIUM: mild" in prompts[0] and "2. CRITICAL: grave" in prompts[0]
 
 
+def test_model_calls_are_spread_over_tasks_and_not_repeated_by_a_rerun(spark, settings, output, tmp_path):
+    calls = tmp_path / "calls"
+
+    def model(prompt, **_):
+        with calls.open("a") as log:
+            log.write(f"{TaskContext.get().partitionId()}\n")
+        return "Look upstream."
+
+    runs = profiles(spark, [saved(n, at(n), columns=[stats("a", 0.5)]) for n in range(40)]).coalesce(1)
+    outbox = saved_runs.ProfileOutbox(output)
+    for routed in (runs.where("profile_id < 30"), runs, runs):
+        outbox.route(routed, settings, model)
+    tasks = calls.read_text().split()
+    assert len(tasks) == 40 and len(set(tasks)) >= min(spark.sparkContext.defaultParallelism, 2)
+    assert outbox.messages.read().count() == 40 * 3
+
+
 @pytest.mark.parametrize("reply", [None, " \n", 7])
 def test_a_reply_without_text_falls_back(runs, reply):
     explained = explain(saved_runs.column_reports(runs), lambda prompt, **_: reply)
