@@ -5,6 +5,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -54,17 +55,21 @@ class Folder:
         if system.exists(path) or not system.rename(draft, path):
             raise FileExistsError(f"{self.path}/{name} was written by someone else")
 
+    def newest_file(self) -> "Folder":
+        """The data file at or below this path that was written last, or the path itself if there is none."""
+        system, path = self._resolve()
+        if system.getFileStatus(path).isFile():
+            return self
+        files = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        newest = files.agg(F.max(F.struct("modificationTime", "path"))["path"]).first()[0]
+        return Folder(self.spark, newest or self.path)
+
     def required_parquet_columns(self) -> frozenset[str]:
-        """The columns that the first data file's footer declares never null. Spark reads them all as nullable."""
+        """The columns that this file's footer declares never null. Spark reads them all as nullable."""
         system, path = self._resolve()
-        files = system.listFiles(path, True)
-        while files.hasNext():
-            file = files.next().getPath()
-            if file.getName().endswith(".parquet") and "/_temporary/" not in file.toString():
-                footer = self._java("org.apache.parquet.hadoop.ParquetFileReader").readFooter(system.getConf(), file)
-                fields = footer.getFileMetaData().getSchema().getFields()
-                return frozenset(field.getName() for field in fields if field.getRepetition().name() == "REQUIRED")
-        return frozenset()
+        footer = self._java("org.apache.parquet.hadoop.ParquetFileReader").readFooter(system.getConf(), path)
+        fields = footer.getFileMetaData().getSchema().getFields()
+        return frozenset(field.getName() for field in fields if field.getRepetition().name() == "REQUIRED")
 
     def _resolve(self):
         path = self._java("org.apache.hadoop.fs.Path")(self.path)

@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from datetime import datetime
 from functools import partial
 from typing import Protocol
 from urllib.parse import quote
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField
 
 from tablewatch.frames import concurrently
+from tablewatch.functions.clock import as_utc
 from tablewatch.functions.values import column
 from tablewatch.sources.folders import Folder
 
@@ -88,7 +90,11 @@ class CatalogWarehouse:
 
 @dataclass(frozen=True)
 class FolderWarehouse:
-    """Each table is ``<name>.parquet`` in one folder. ``datasets`` says which dataset each name belongs to."""
+    """Each table is ``<name>.parquet`` in one folder. ``datasets`` says which dataset each name belongs to.
+
+    A table of many files has the columns of its newest file, which are null in older files that lack them. Merging the
+    files' schemas instead would show an added column, but never a dropped one.
+    """
 
     spark: SparkSession
     path: str
@@ -98,7 +104,29 @@ class FolderWarehouse:
         place = Folder(self.spark, self.path) / f"{name}.parquet"
         if self.datasets.get(name) != dataset or not place.exists():
             raise UnknownTableError(f"{dataset}.{name}")
-        return Table(dataset, name, self.spark.read.parquet(place.path), place.required_parquet_columns())
+        newest = place.newest_file()
+        rows = self.spark.read.schema(self.spark.read.parquet(newest.path).schema).parquet(place.path)
+        return Table(dataset, name, rows, newest.required_parquet_columns())
+
+
+@dataclass(frozen=True)
+class PastWarehouse:
+    """Another warehouse without the rows that were created after ``moment``, to catch up on a run that was missed."""
+
+    present: Warehouse
+    moment: datetime
+    time_column: str = "created_at"
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.present.spark
+
+    def table(self, dataset: str, name: str) -> Table:
+        table = self.present.table(dataset, name)
+        if self.time_column not in table.rows.columns:
+            return table
+        created = column(self.time_column)
+        return table.with_rows(table.rows.where(created.isNull() | (created <= as_utc(self.moment))))
 
 
 def open_tables(warehouse: Warehouse, names: Iterable[TableName]) -> list[Table]:

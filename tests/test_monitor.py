@@ -11,7 +11,7 @@ from tablewatch import cli
 from tablewatch.frames import literal_rows
 from tablewatch.operators import alerts
 from tablewatch.plans.monitor import IncompleteRunError, Monitor, Run, quality_gate
-from tablewatch.sources.warehouse import Table, UnknownTableError
+from tablewatch.sources.warehouse import FolderWarehouse, Table, UnknownTableError
 from tests.support import at, tuples
 
 CLEAN, SPARSE, FLAKY = ("d", "clean"), ("d", "sparse"), ("d", "flaky")
@@ -78,6 +78,19 @@ def test_the_previous_run_is_the_schema_baseline(monitor, spark):
     assert response.explanation == "Look upstream."
 
 
+def test_columns_that_only_newer_files_have_or_lack_are_noticed(monitor, spark, tmp_path):
+    on_files = replace(monitor, warehouse=FolderWarehouse(spark, str(tmp_path), {"t": "d"}))
+
+    def changes_after(day, *columns):
+        spark.range(5).selectExpr(*columns).write.parquet(str(tmp_path / "t.parquet" / f"load={9 - day}"))
+        anomalies = on_files.check_table("d", "t", at(day)).first().anomalies
+        return [(each.column_name, each.severity) for each in anomalies if each.anomaly_type == "schema_change"]
+
+    assert changes_after(0, "id", "'x' AS old") == []
+    assert changes_after(1, "id", "'x' AS old", "'y' AS new") == [("new", "medium")]
+    assert changes_after(2, "id", "'y' AS new") == [("old", "critical")]
+
+
 @pytest.mark.parametrize("done", [[], ["queue_alerts"], ["write_audit_records"]])
 def test_a_restart_completes_the_run_without_profiling_again(monitor, done):
     stopped = Run(monitor, [CLEAN, SPARSE], at())
