@@ -107,6 +107,14 @@ def email_subject(table: Column, anomaly_count: Column) -> Column:
     return _sentence(table, " has ", anomaly_count, " data-quality finding(s)")
 
 
+def failure_subject(table: Column) -> Column:
+    return _sentence(table, " could not be checked")
+
+
+def failure_notice(table: Column, run_id: Column, attempts: Column, error: Column) -> Column:
+    return _sentence("Run ", run_id, " gave up on ", table, " after ", attempts, " attempt(s).\n\n", error)
+
+
 def _sentence(*parts: Column | str) -> Column:
     return F.concat(*(F.lit(part) if isinstance(part, str) else part.cast("string") for part in parts))
 

@@ -15,6 +15,7 @@ from tablewatch.operators.audit import AUDIT_FIELDS
 
 NOTIFYING_CHANNELS = ("chat", "email")
 CHANNELS = ("audit", *NOTIFYING_CHANNELS)
+FAILURE_CHANNEL = "failure_email"
 # Chat services refuse a text block of over 3,000 characters.
 CHAT_EXCERPT_LENGTH = 2900
 
@@ -40,17 +41,14 @@ def route(records: DataFrame, settings: DataFrame | None, channels: Sequence[str
 
     Severity plays no part. A null or empty setting switches a channel off; the audit channel is always on.
     """
-    if settings is None:
-        settings = no_rows(records.sparkSession, SETTINGS_SCHEMA)
     targets = {
         "audit": F.concat("dataset", F.lit(".dq_audit_log")),
         "chat": F.col("chat_webhook"),
         "email": F.col("email_to"),
     }
     choices = F.array(*(F.struct(F.lit(name).alias("channel"), targets[name].alias("target")) for name in channels))
-    addresses = measure(settings.select("dataset", "chat_webhook", "email_to"))
     addressed = (
-        lookup(records.where(F.col("anomaly_count") > 0), addresses, ["dataset"], "left")
+        _with_addresses(records.where(F.col("anomaly_count") > 0), settings)
         .select(*records.columns, F.inline(choices))
         .where(F.col("target") != "")
     )
@@ -64,6 +62,48 @@ def route(records: DataFrame, settings: DataFrame | None, channels: Sequence[str
     return addressed.withColumns({"subject": subject, "payload": payload})
 
 
+def failure_emails(failures: DataFrame, settings: DataFrame | None) -> DataFrame:
+    """One message per failed check whose dataset has an email address.
+
+    It has a channel of its own, so that a later attempt of the same run can still queue its findings.
+    """
+    table, unknown = wording.full_name(), F.lit(None).cast("long")
+    message = {
+        "channel": F.lit(FAILURE_CHANNEL),
+        "target": F.col("email_to"),
+        "anomaly_count": unknown,
+        "critical_count": unknown,
+        "subject": wording.failure_subject(table),
+        "payload": wording.failure_notice(table, F.col("run_id"), F.col("attempts"), F.col("error_text")),
+    }
+    return _with_addresses(failures, settings).withColumns(message).where(F.col("target") != "")
+
+
+def delivery_status(queued: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Adds to each queued alert its ``status`` and what the sender's receipts for its run and channel say.
+
+    One receipt that says sent makes it ``delivered``, whatever follows. Otherwise it has ``failed``, is ``unconfirmed``
+    if no receipt knows the outcome, or is ``unsent``. Receipts are summed before the join, so an alert that was tried
+    very often reaches it as one row.
+    """
+    key, failed = ["dataset", "table_name", "run_id", "channel"], F.col("outcome").isin("failed", "timeout")
+    tried = receipts.distinct().groupBy(*key)
+    outcomes = tried.agg(
+        F.count("*").alias("attempts"),
+        F.count_if(failed).alias("failures"),
+        F.min(F.when(F.col("outcome") == "sent", F.col("attempted_at"))).alias("delivered_at"),
+        F.max(F.when(failed, F.struct("attempted_at", "receipt_id", "error_text")))["error_text"].alias("last_error"),
+    )
+    status = (
+        F.when(F.col("delivered_at").isNotNull(), "delivered")
+        .when(F.col("failures") > 0, "failed")
+        .when(F.col("attempts") > 0, "unconfirmed")
+        .otherwise("unsent")
+    )
+    matched = queued.join(outcomes, key, "left").fillna(0, ["attempts", "failures"])
+    return matched.select(*queued.columns, status.alias("status"), *outcomes.drop(*key).columns)
+
+
 def message_text() -> Column:
     """An outbox message as its reader sees it: a chat message's blocks, or an email's subject and body."""
     blocks = F.from_json("payload", "blocks array<struct<text struct<text string>>>")["blocks"]["text"]["text"]
@@ -77,6 +117,12 @@ def channel_status(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     return stored.groupBy(*keys).agg(written.alias("alert_channels"))
 
 
+def _with_addresses(rows: DataFrame, settings: DataFrame | None) -> DataFrame:
+    if settings is None:
+        settings = no_rows(rows.sparkSession, SETTINGS_SCHEMA)
+    return lookup(rows, measure(settings.select("dataset", "chat_webhook", "email_to")), ["dataset"], "left")
+
+
 def _chat_payload() -> Column:
     def block(kind: str, style: str, text: Column) -> Column:
         return F.struct(

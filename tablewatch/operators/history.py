@@ -75,6 +75,31 @@ def profile_drift(profiles: DataFrame, shift_limit: float = limits.ZSCORE_LIMIT)
     return pairs.select("*", "drift.*").drop("drift").where(moved)
 
 
+def profile_changes(profiles: DataFrame) -> DataFrame:
+    """One row per profile and column, with its figures and how they and the schema differ from the baseline.
+
+    ``is_added``, ``removed_columns``, ``row_growth`` and ``cardinality_change`` are null where there is no baseline,
+    or where it lacks the figure.
+    """
+    stats = findings.stats_with("null_rate", "cardinality").alias("stats")
+    compared = profiles.select(*TABLE_KEY, *PROFILE_ORDER, "row_count", column_names(), stats)
+    before = F.col("baseline")
+
+    def change(entry: Column) -> Column:
+        same_name = F.filter(before["stats"], lambda earlier: earlier["column_name"] == entry["column_name"])
+        added = entry.withField("is_added", ~F.array_contains(before["names"], entry["column_name"]))
+        return added.withField("cardinality_change", entry["cardinality"] - F.get(same_name, 0)["cardinality"])
+
+    return with_baseline(compared, "row_count", "names", "stats").select(
+        *PROFILE_KEY,
+        "profiled_at",
+        "row_count",
+        F.array_size(F.array_except(before["names"], "names")).alias("removed_columns"),
+        (F.col("row_count") - before["row_count"]).alias("row_growth"),
+        F.inline(F.transform("stats", change)),
+    )
+
+
 def column_versions(profiles: DataFrame) -> DataFrame:
     """One row per longest run of profiles in which a column kept its type and mode, with its validity period.
 

@@ -1,16 +1,17 @@
 """The register of monitored tables: their own limits, and the days on which they went unchecked."""
 
+from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewatch.frames import lookup, measure, union_all, unnest
-from tablewatch.functions import findings
+from tablewatch.frames import literal_rows, lookup, measure, union_all, unnest
+from tablewatch.functions import findings, wording
 from tablewatch.functions.clock import Period, utc_day
 from tablewatch.limits import Limits
-from tablewatch.sources.warehouse import TABLE_KEY
+from tablewatch.sources.warehouse import TABLE_KEY, TableName
 
 MONITORS_SCHEMA = (
     "dataset string, table_name string, lookback_days int, null_warning double, null_critical double, "
@@ -40,6 +41,12 @@ def with_limits(rows: DataFrame, monitors: DataFrame | None, defaults: Limits) -
     return own_limits(rows.join(monitors.select(*TABLE_KEY, *asdict(defaults)), TABLE_KEY, "left"), defaults)
 
 
+def by_full_name(limits: DataFrame, names: Sequence[TableName]) -> DataFrame:
+    """A register of the named tables from limits keyed by ``full_name``, which cannot be split: a name may hold dots."""
+    listed = literal_rows(limits.sparkSession, dict.fromkeys(names), "dataset string, table_name string")
+    return listed.join(limits, wording.full_name() == F.col("full_name")).drop("full_name")
+
+
 def longest_lookback(monitors: DataFrame | None, defaults: Limits = Limits()) -> int:
     """The most days of history that any table needs, so that older ones need not be read."""
     registered = None if monitors is None else monitors.agg(F.max("lookback_days")).first()[0]

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablewatch import limits
 from tablewatch.frames import checkpoint_with, lookup, measure, no_rows, union_all, with_computed
@@ -17,8 +18,9 @@ ACCEPTED_SCHEMA = (
     "lookback_days int, null_rate_threshold double"
 )
 REJECTED_SCHEMA = "request_id bigint, received_at timestamp, body string, first_error string"
-RESPONSE_SCHEMA = (
-    "request_id bigint, full_name string, run_id string, anomaly_count bigint, critical_count bigint, "
+REPORT_SCHEMA = (
+    "request_id bigint, project_id string, dataset string, table_name string, full_name string, run_id string, "
+    "profiled_at timestamp, anomaly_count bigint, critical_count bigint, has_anomalies boolean, "
     f"anomalies {detect.ANOMALIES}"
 )
 
@@ -53,7 +55,7 @@ def validate(requests: DataFrame) -> DataFrame:
 
 
 def answer_from_tables(accepted: DataFrame, tables: Sequence[Table]) -> DataFrame:
-    """A response for each accepted request for one of ``tables``, by its own day, lookback and null threshold.
+    """A report for each accepted request for one of ``tables``, by its own day, lookback and null threshold.
 
     Each table is profiled once, and each distinct combination of table, day and lookback is judged once, however many
     requests there are.
@@ -64,7 +66,7 @@ def answer_from_tables(accepted: DataFrame, tables: Sequence[Table]) -> DataFram
         dated.select(*question).distinct(), first=F.min("dt"), last=F.max("dt"), longest=F.max("lookback_days")
     )
     if asked.count == 0:
-        return no_rows(accepted.sparkSession, RESPONSE_SCHEMA)
+        return no_rows(accepted.sparkSession, REPORT_SCHEMA)
 
     daily = volume.history_counts(tables, span["first"], span["last"], span["longest"])
     needed = asked.rows.withColumn("lag", F.explode(F.sequence(F.lit(0), "lookback_days")))
@@ -84,9 +86,7 @@ def answer_from_tables(accepted: DataFrame, tables: Sequence[Table]) -> DataFram
         findings.volume_findings(F.col("volume"), F.col("lookback_days")),
     ]
     reports = detect.as_reports(informed.withColumn("profiled_at", F.col("received_at")), detectors)
-    return reports.select(
-        "request_id", wording.full_name().alias("full_name"), "run_id", "anomaly_count", "critical_count", "anomalies"
-    )
+    return reports.withColumn("full_name", wording.full_name()).select(*StructType.fromDDL(REPORT_SCHEMA).names)
 
 
 def answer_from_profiles(validated: DataFrame, profiles: DataFrame) -> DataFrame:

@@ -5,22 +5,34 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewatch.frames import checkpoint, concurrently
-from tablewatch.operators import requests
+from tablewatch.frames import checkpoint, concurrently, union_all
+from tablewatch.operators import alerts, audit, requests
+from tablewatch.operators.detect import RUN_KEY
+from tablewatch.operators.explain import TextModel, explain
 from tablewatch.plans import outputs
 from tablewatch.sources.folders import Folder
 from tablewatch.sources.stores import AppendLog
 from tablewatch.sources.warehouse import TABLE_KEY, Table
 
+_REPORTS = f"{requests.REPORT_SCHEMA}, explanation string"
+_RESPONSES = f"{_REPORTS}, alert_channels map<string, boolean>"
+
 
 class RequestBacklog:
-    """The tables of accepted requests, rejected requests and responses. Each takes a request once."""
+    """The tables that requests pass through. Each takes a request once, so any step can be repeated.
+
+    Requests for one table within a second share a run id. In messages and audit records it is therefore followed by
+    ``_`` and the request's id.
+    """
 
     def __init__(self, output: Folder):
         self.spark = output.spark
         self.accepted = AppendLog(output / "accepted_requests", requests.ACCEPTED_SCHEMA, ["request_id"])
         self.rejected = outputs.rejected_requests(output)
-        self.responses = AppendLog(output / "responses", requests.RESPONSE_SCHEMA, ["request_id"])
+        self.reports = AppendLog(output / "request_reports", _REPORTS, ["request_id"])
+        self.responses = AppendLog(output / "responses", _RESPONSES, ["request_id"])
+        self.outbox = outputs.alert_outbox(output).section("requests")
+        self.audit_log = outputs.project_audit_log(output)
 
     def screen(self, raw: DataFrame) -> None:
         """Store the valid requests typed, and the others raw."""
@@ -32,14 +44,40 @@ class RequestBacklog:
         ]
         concurrently(self.spark, writes)
 
-    def serve(self, raw: DataFrame, tables: Sequence[Table]) -> None:
-        """Answer the valid requests for ``tables``. Those for any other are rejected as ``unwatched_table``."""
+    def check(self, raw: DataFrame, tables: Sequence[Table], model: TextModel | None = None) -> None:
+        """Store an explained report per valid request for ``tables``. Any other is rejected as ``unwatched_table``."""
         watched = F.array(*TABLE_KEY).isin([F.lit([table.dataset, table.name]) for table in tables])
         reason = F.coalesce("first_error", F.when(~watched, "unwatched_table"))
-        validated = checkpoint(requests.validate(raw).withColumn("first_error", reason))
-        valid = F.col("first_error").isNull()
+        validated = checkpoint(self.reports.unseen(requests.validate(raw)).withColumn("first_error", reason))
+        valid = validated.where(F.col("first_error").isNull()).drop("body")
         writes = [
-            lambda: self.responses.append_new(requests.answer_from_tables(validated.where(valid).drop("body"), tables)),
-            lambda: self.rejected.append_new(validated.where(~valid)),
+            lambda: self.reports.append(explain(requests.answer_from_tables(valid, tables), model)),
+            lambda: self.rejected.append_new(validated.where(F.col("first_error").isNotNull())),
         ]
         concurrently(self.spark, writes)
+
+    def serve(
+        self, raw: DataFrame, tables: Sequence[Table], settings: DataFrame | None = None, model: TextModel | None = None
+    ) -> None:
+        """``check`` the requests, alert, audit each in the project that it names, and store the responses last."""
+        self.check(raw, tables, model)
+        unanswered = checkpoint(self.responses.unseen(self.reports.read()))
+        apart = unanswered.withColumn("run_id", F.concat_ws("_", "run_id", "request_id"))
+        records = audit.audit_records(apart, "project_id")
+        writes = [
+            lambda: self.outbox.append_new(alerts.route(records, settings)),
+            lambda: self.audit_log.append_new(records),
+        ]
+        concurrently(self.spark, writes)
+        informed = unanswered.join(alerts.channel_status(self.written(), ["request_id"]), "request_id", "left")
+        self.responses.append(informed.withColumn("alert_channels", F.coalesce("alert_channels", F.create_map())))
+
+    def written(self) -> DataFrame:
+        """The ``request_id``, run, ``channel``, ``target`` and ``anomaly_count`` of every stored message and record."""
+        target = F.concat_ws(".", "project_id", "dataset", F.lit("dq_audit_log"))
+        records = self.audit_log.read().withColumns({"channel": F.lit("audit"), "target": target})
+        request_id = F.substring_index("run_id", "_", -1).cast("long").alias("request_id")
+        return union_all(
+            rows.select(request_id, *RUN_KEY, "channel", "target", "anomaly_count")
+            for rows in (self.outbox.read(), records)
+        )

@@ -2,35 +2,42 @@
 
 import logging
 import time
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import partial
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewatch.frames import concurrently, union_all
+from tablewatch.frames import concurrently, literal_rows, union_all
 from tablewatch.functions import clock, wording
-from tablewatch.limits import LOOKBACK_DAYS
 from tablewatch.operators import alerts, audit, detect, profile
 from tablewatch.operators.detect import RUN_KEY, Checks
 from tablewatch.operators.explain import TextModel, explain
 from tablewatch.plans import outputs
 from tablewatch.sources.folders import Folder
-from tablewatch.sources.stores import AppendLog
-from tablewatch.sources.warehouse import TABLE_KEY, TableName, Warehouse, open_tables
+from tablewatch.sources.stores import AppendLog, Bookmark
+from tablewatch.sources.warehouse import TABLE_KEY, Table, TableName, Warehouse, open_tables
 
 RETRIES = 2
+RETRY_DELAY_SECONDS = 300
 # Tables in one plan share their stages, but planning time grows with their number.
 TABLES_PER_PLAN = 20
 
 REPORT_SCHEMA = (
-    f"{profile.PROFILE_SCHEMA}, run_id string, anomalies {detect.ANOMALIES}, anomaly_count bigint, "
-    f"critical_count bigint, has_anomalies boolean, previous_schema {profile.SCHEMA_FIELDS}, explanation string"
+    f"profile_id bigint, {profile.PROFILE_SCHEMA}, run_id string, anomalies {detect.ANOMALIES}, anomaly_count bigint, "
+    f"critical_count bigint, has_anomalies boolean, volume_ratio double, previous_schema {profile.SCHEMA_FIELDS}, "
+    "explanation string"
 )
 SUMMARY_SCHEMA = (
-    "dataset string, table_name string, run_id string, anomaly_count bigint, critical_count bigint, audited boolean"
+    "dataset string, table_name string, run_id string, anomaly_count bigint, critical_count bigint, "
+    "volume_ratio double, audited boolean, attempts int"
 )
+FAILURE_SCHEMA = "dataset string, table_name string, run_id string, created_at timestamp, attempts int, error_text string"
+
+Failures = dict[TableName, Exception]
 
 log = logging.getLogger(__name__)
 
@@ -38,66 +45,85 @@ log = logging.getLogger(__name__)
 class IncompleteRunError(RuntimeError):
     """Some tables could not be checked. The others are done, and running again with the same time adds the rest."""
 
-    def __init__(self, failures: dict[TableName, Exception]):
+    def __init__(self, failures: Failures):
         super().__init__("could not check " + ", ".join(".".join(name) for name in failures))
         self.failures = failures
 
 
 @dataclass(frozen=True)
 class Monitor:
-    """Checks tables of a warehouse and keeps reports, alerts, audit records and summaries under ``output``.
+    """Checks tables of a warehouse, and keeps profiles, reports, alerts, audit records and summaries under ``output``.
 
-    A run is identified by its time. A table's report from the run before is its schema baseline.
+    A run is identified by its time. A table's latest stored profile up to then is its schema baseline. Profiles are
+    full ones by default, for the jobs that follow a table's history; ``profile.rule_inputs`` finds the same for less.
     """
 
     warehouse: Warehouse
     output: Folder
     alert_settings: DataFrame | None = None
-    checks: Checks = Checks()
+    checks: Checks = Checks(profiler=profile.column_profiles)
     model: TextModel | None = None
-    retry_delay_seconds: float = 0
+    retry_delay_seconds: float = RETRY_DELAY_SECONDS
+    retries: int = RETRIES
 
-    def check_table(
-        self, dataset: str, table: str, run_time: datetime, lookback_days: int = LOOKBACK_DAYS
-    ) -> DataFrame:
+    def check_table(self, dataset: str, table: str, run_time: datetime, lookback_days: int | None = None) -> DataFrame:
         """Check one table and return its nested response. A bad lookback or an unknown table is refused.
 
-        ``lookback_days`` applies unless the table has registered its own.
+        ``lookback_days`` replaces that of ``checks``, unless the table has registered its own.
         """
-        checks = replace(self.checks, limits=replace(self.checks.limits, lookback_days=lookback_days))
+        checks = self.checks
+        if lookback_days is not None:
+            checks = replace(checks, limits=replace(checks.limits, lookback_days=lookback_days))
         run = Run(replace(self, checks=checks), [(dataset, table)], run_time)
         run.record_reports()
-        run.notify()
+        run.publish()
         return run.responses()
 
     def check_tables(self, names: Sequence[TableName], run_time: datetime) -> DataFrame:
         """The daily run: check every table and return one summary for each.
 
-        Tables are tried together, ``TABLES_PER_PLAN`` at a time. If such a plan fails, each of its tables is retried on
-        its own, so that a broken one does not hold back the others. ``IncompleteRunError`` names those that still fail.
+        All healthy tables are finished before any other is retried. A table that still fails after ``retries`` gets a
+        failure record and a failure email, and ``IncompleteRunError`` is raised in place of a result.
         """
         run = Run(self, list(dict.fromkeys(names)), run_time)
-        failures = self._attempt(run.names, run_time, TABLES_PER_PLAN)
-        for _ in range(RETRIES):
+        failures = self._attempt(run, number=1)
+        for number in range(2, self.retries + 2):
             if failures:
                 time.sleep(self.retry_delay_seconds)
-                failures = self._attempt(list(failures), run_time, together=1)
+                failures = self._attempt(run.of(list(failures)), number)
         if failures:
+            run.record_failures(failures, attempts=self.retries + 1)
             raise IncompleteRunError(failures) from next(iter(failures.values()))
         return run.stored(run.summaries)
 
-    def _attempt(self, names: Sequence[TableName], run_time: datetime, together: int) -> dict[TableName, Exception]:
-        """Take every step of the run for each group of tables, and return the errors by table."""
-        failures = {}
-        for start in range(0, len(names), together):
-            run = Run(self, names[start : start + together], run_time)
+    def _attempt(self, run: "Run", number: int) -> Failures:
+        """Try each table once. Those that open share plans, and a plan that fails is halved to find the cause."""
+        opened, failures = {}, {}
+
+        def open_table(name: TableName) -> None:
             try:
-                run.record_reports()
-                run.notify()
-                run.summarize()
+                opened[name] = self.warehouse.table(*name)
             except Exception as error:
-                log.warning("checking %s failed: %s", run.names, error)
-                failures |= dict.fromkeys(run.names, error)
+                failures[name] = error
+
+        def check(names: Sequence[TableName]) -> None:
+            group = run.of(names)
+            try:
+                group.record_reports(opened)
+                group.publish()
+                group.summarize(number)
+            except Exception as error:
+                if len(names) == 1:
+                    failures[names[0]] = error
+                else:
+                    check(names[: len(names) // 2])
+                    check(names[len(names) // 2 :])
+
+        concurrently(self.output.spark, (partial(open_table, name) for name in run.unreported()))
+        for names in batched([name for name in run.names if name not in failures], TABLES_PER_PLAN):
+            check(names)
+        for name, error in failures.items():
+            log.warning("attempt %d to check %s failed: %s", number, ".".join(name), _error_text(error))
         return failures
 
 
@@ -112,31 +138,48 @@ class Run:
         if not names:
             raise ValueError("a run needs at least one table")
         self.monitor, self.names, self.time = monitor, names, clock.as_utc(run_time)
-        self.reports = AppendLog(monitor.output / "reports", REPORT_SCHEMA, RUN_KEY)
-        self.summaries = AppendLog(monitor.output / "run_summaries", SUMMARY_SCHEMA, RUN_KEY)
-        self.outbox = outputs.alert_outbox(monitor.output)
-        self.audit_log = outputs.audit_log(monitor.output)
-        listed = F.array(*TABLE_KEY).isin([F.lit(list(name)) for name in names])
-        self._is_ours = (F.col("run_id") == clock.run_id(F.lit(self.time))) & listed
+        output, day = monitor.output, self.time.date().isoformat()
+        self.reports = AppendLog(output / "reports", REPORT_SCHEMA, RUN_KEY).section(day)
+        self.summaries = AppendLog(output / "run_summaries", SUMMARY_SCHEMA, RUN_KEY).section(day)
+        self.failures = AppendLog(output / "run_failures", FAILURE_SCHEMA, RUN_KEY).section(day)
+        self.outbox = outputs.alert_outbox(output).section(day)
+        self.audit_log = outputs.audit_log(output)
+        self.profiles = outputs.profile_store(output)
+        self._id = clock.run_id(F.lit(self.time))
+        self._is_ours = (F.col("run_id") == self._id) & F.array(*TABLE_KEY).isin([F.lit(list(name)) for name in names])
+
+    def of(self, names: Sequence[TableName]) -> "Run":
+        """The same run for some of its tables."""
+        return Run(self.monitor, names, self.time)
 
     def stored(self, table: AppendLog) -> DataFrame:
         """This run's rows in one of the output tables."""
         return table.read().where(self._is_ours)
 
-    def record_reports(self) -> None:
-        """Profile, judge and explain the tables that have no report yet."""
-        monitor, done, baselines = self.monitor, set(), None
-        if self.reports.folder.exists():
-            done = {tuple(row) for row in self.stored(self.reports).select(*TABLE_KEY).collect()}
-            baselines = self.reports.read().where(F.col("profiled_at") < self.time).withColumn("profile_id", F.lit(0))
-        if tables := open_tables(monitor.warehouse, [name for name in self.names if name not in done]):
-            self.reports.append(
-                explain(detect.check_tables(tables, self.time, monitor.checks, baselines), monitor.model)
-            )
+    def unreported(self) -> list[TableName]:
+        """The tables that have no report yet."""
+        reported = self.stored(self.reports).select(*TABLE_KEY).collect() if self.reports.folder.exists() else []
+        return [name for name in self.names if name not in reported]
 
-    def notify(self) -> None:
-        """Write the outbox messages and the audit records."""
-        concurrently(self.monitor.output.spark, [self.queue_alerts, self.write_audit_records])
+    def record_reports(self, opened: Mapping[TableName, Table] | None = None) -> None:
+        """Profile, judge and explain the tables that have no report yet."""
+        monitor, names = self.monitor, self.unreported()
+        if not names:
+            return
+        tables = open_tables(monitor.warehouse, names) if opened is None else [opened[name] for name in names]
+        earlier = self.profiles.read().where(F.col("profiled_at") <= self.time)
+        reports = detect.check_tables(tables, self.time, monitor.checks, earlier)
+        place = F.array_position(F.lit([list(name) for name in names]), F.array(*TABLE_KEY))
+        added = {"profile_id": self._reserve_ids(len(names)) + place, "volume_ratio": F.col("volume.ratio")}
+        self.reports.append(explain(reports.withColumns(added), monitor.model))
+
+    def publish(self) -> None:
+        """Write the profiles, the outbox messages and the audit records."""
+        concurrently(self.monitor.output.spark, [self.store_profiles, self.queue_alerts, self.write_audit_records])
+
+    def store_profiles(self) -> None:
+        """Add every report's profile, a clean one's too, to the store that the history jobs read."""
+        self.profiles.append_new(self.stored(self.reports), F.col("profiled_at") >= self.time.replace(microsecond=0))
 
     def queue_alerts(self) -> None:
         """Write a message per report with anomalies and chat or email channel of its dataset."""
@@ -147,11 +190,20 @@ class Run:
         """Write a record per report with anomalies."""
         self.audit_log.append_new(audit.audit_records(self.stored(self.reports)), self._is_ours)
 
-    def summarize(self) -> None:
+    def summarize(self, attempts: int = 1) -> None:
         """Write each table's counts, and whether the audit log really holds its record."""
         audited = self.stored(self.audit_log).select(*RUN_KEY, F.lit(True).alias("audited")).distinct()
         summaries = self.stored(self.reports).join(audited, RUN_KEY, "left").fillna({"audited": False})
-        self.summaries.append_new(summaries, self._is_ours)
+        self.summaries.append_new(summaries.withColumn("attempts", F.lit(attempts)), self._is_ours)
+
+    def record_failures(self, failures: Failures, attempts: int) -> None:
+        """Write a record for each table that could not be checked, and an email if its dataset has an address."""
+        rows = [(*name, _error_text(error)) for name, error in failures.items()]
+        failed = literal_rows(self.monitor.output.spark, rows, "dataset string, table_name string, error_text string")
+        stamps = {"run_id": self._id, "created_at": F.lit(self.time), "attempts": F.lit(attempts)}
+        self.failures.append_new(failed.withColumns(stamps), self._is_ours)
+        emails = alerts.failure_emails(self.stored(self.failures), self.monitor.alert_settings)
+        self.outbox.append_new(emails, self._is_ours)
 
     def written(self) -> DataFrame:
         """The run key and ``channel`` of every message and audit record that is stored for this run."""
@@ -180,6 +232,14 @@ class Run:
             )
         )
 
+    def _reserve_ids(self, count: int) -> int:
+        """The id after which ``count`` are this run's. They stay so even if it stops before storing its profiles."""
+        reserved = Bookmark(self.monitor.output / "last_profile_id")
+        stored = self.profiles.read().agg(F.max("profile_id")).first()[0] if self.profiles.folder.exists() else 0
+        last = max(reserved.read(0), stored or 0)
+        reserved.write(last + count)
+        return last
+
 
 def quality_gate(
     warehouse: Warehouse, names: Sequence[TableName], run_time: datetime, checks: Checks = Checks()
@@ -190,3 +250,9 @@ def quality_gate(
     """
     counting = replace(checks, profiler=profile.null_profiles)
     return detect.gate(detect.check_tables(open_tables(warehouse, list(dict.fromkeys(names))), run_time, counting))
+
+
+def _error_text(error: Exception) -> str:
+    """The error's type and message, without the JVM's stack frames."""
+    lines = (line for line in str(error).splitlines() if not line.startswith("\t"))
+    return f"{type(error).__name__}: " + "\n".join(lines)

@@ -3,16 +3,27 @@
 from tablewatch.operators import alerts, audit, profile, requests
 from tablewatch.operators.detect import RUN_KEY
 from tablewatch.sources.folders import Folder
-from tablewatch.sources.stores import AppendLog
+from tablewatch.sources.stores import AppendLog, SnapshotTable
 
 
 def audit_log(output: Folder) -> AppendLog:
     """One record per run with anomalies, in a folder per dataset."""
-    return AppendLog(output / "dq_audit_log", audit.AUDIT_SCHEMA, RUN_KEY, per_dataset=True)
+    return AppendLog(output / "dq_audit_log", audit.AUDIT_SCHEMA, RUN_KEY, folder_per="dataset")
+
+
+def project_audit_log(output: Folder) -> AppendLog:
+    """One record per served request with anomalies, in a folder per project."""
+    schema = f"project_id string, {audit.AUDIT_SCHEMA}"
+    return AppendLog(output / "project_audit_log", schema, RUN_KEY, folder_per="project_id")
+
+
+def delivery_audit_log(output: Folder) -> SnapshotTable:
+    """One record per streamed delivery with anomalies. Late rows can change it, so it is replaced and not appended."""
+    return SnapshotTable(output / "delivery_audit_log", audit.AUDIT_SCHEMA)
 
 
 def alert_outbox(output: Folder) -> AppendLog:
-    """One message per run and channel, for a sender to pick up."""
+    """One message per run and channel, for a sender to pick up. Each job, or day of runs, has its own section."""
     return AppendLog(output / "alert_outbox", alerts.OUTBOX_SCHEMA, [*RUN_KEY, "channel"])
 
 

@@ -5,6 +5,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewatch.frames import checkpoint
 from tablewatch.functions import wording
 from tablewatch.operators import alerts, audit, detect, suppression
 from tablewatch.operators.audit import RECORD_KEY
@@ -13,6 +14,7 @@ from tablewatch.operators.history import PROFILE_KEY
 from tablewatch.plans.saved_runs import ProfileOutbox
 from tablewatch.queries import shop
 from tablewatch.sources.folders import work_folder
+from tablewatch.sources.stores import save
 
 
 def explanation_prompt(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +96,16 @@ def alert_suppression(spark: SparkSession, data_dir: str) -> DataFrame:
     return suppression.notices(shop.read(spark, data_dir, "dq_audit_log"))
 
 
+def outbox_delivery_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each audited run's alerts were delivered, by the sender's receipts. The others are kept for resending."""
+    log = shop.read(spark, data_dir, "dq_audit_log")
+    messages = alerts.route(log, shop.read(spark, data_dir, "alert_settings"))
+    queued = messages.groupBy(*detect.RUN_KEY, "channel").agg(F.min("created_at").alias("queued_at"))
+    status = checkpoint(alerts.delivery_status(queued, shop.read(spark, data_dir, "alert_receipts")))
+    save(status.where(F.col("status") != "delivered"), work_folder(spark, "alerts") / "undelivered_alerts")
+    return status
+
+
 def _dry_run_model() -> TextModel:
     """An offline stand-in. By the last digit of a prompt's first run id it fails (0), stays silent (5) or answers."""
 

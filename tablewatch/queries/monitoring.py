@@ -1,16 +1,19 @@
 """End-to-end checks of the watched tables, daily and on request."""
 
+from dataclasses import replace
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewatch.frames import union_all, unnest
 from tablewatch.functions import wording
-from tablewatch.operators import detect, profile, requests, sampling, sketches
-from tablewatch.plans import backfill, monitor
+from tablewatch.operators import detect, history, profile, registry, requests, sampling, sketches
+from tablewatch.plans import backfill, monitor, outputs
 from tablewatch.plans.backlog import RequestBacklog
 from tablewatch.queries import shop
 from tablewatch.sources.folders import work_folder
-from tablewatch.sources.warehouse import TABLE_KEY
+from tablewatch.sources.warehouse import TABLE_KEY, PastWarehouse
 
 
 def monitor_response(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +43,31 @@ def monitor_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def monitor_tables_own_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily run with the limits that each watched table has registered, and the volume ratio that was judged."""
+    daily = _monitor(spark, data_dir)
+    register = registry.by_full_name(shop.read(spark, data_dir, "watched_limits"), shop.WATCHED)
+    summaries = replace(daily, checks=replace(daily.checks, monitors=register)).check_tables(shop.WATCHED, shop.RUN_TIME)
+    return summaries.select(
+        wording.full_name().alias("full_name"), "run_id", "anomaly_count", "critical_count", "volume_ratio", "audited"
+    )
+
+
+def monitor_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two mornings' runs add their profiles to the saved ones; each column is compared with the profile before."""
+    daily, saved = _monitor(spark, data_dir, alerting=False), shop.read(spark, data_dir, "saved_profiles")
+    store, yesterday = outputs.profile_store(daily.output), shop.RUN_TIME - timedelta(days=1)
+    store.append(saved)
+    replace(daily, warehouse=PastWarehouse(daily.warehouse, yesterday)).check_tables(shop.WATCHED, yesterday)
+    daily.check_tables(shop.WATCHED, shop.RUN_TIME)
+    watched = store.read().where(F.col("table_name").isin([name for _, name in shop.WATCHED]))
+    changes = history.profile_changes(watched).join(saved.select("profile_id"), "profile_id", "left_anti")
+    return changes.select(
+        *("table_name", "profiled_at", "column_name", "row_count", "null_rate", "cardinality"),
+        *("is_added", "removed_columns", "row_growth", "cardinality_change"),
+    )
+
+
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """One verdict on the watched tables for a scheduler to act on."""
     return monitor.quality_gate(shop.warehouse(spark, data_dir), shop.WATCHED, shop.RUN_TIME)
@@ -94,8 +122,19 @@ def monitor_request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def monitor_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every valid request for a watched table by its own day, lookback and null threshold."""
     backlog = RequestBacklog(work_folder(spark, "requests"))
-    backlog.serve(shop.read(spark, data_dir, "monitor_requests"), shop.tables(spark, data_dir))
-    return backlog.responses.read().drop("anomalies")
+    backlog.check(shop.read(spark, data_dir, "monitor_requests"), shop.tables(spark, data_dir))
+    return backlog.reports.read().select("request_id", "full_name", "run_id", "anomaly_count", "critical_count")
+
+
+def monitor_request_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve all requests to the end, twice over, and list the messages and audit records that each one left."""
+    backlog, tables = RequestBacklog(work_folder(spark, "requests")), shop.tables(spark, data_dir)
+    raw, settings = shop.read(spark, data_dir, "monitor_requests"), shop.read(spark, data_dir, "alert_settings")
+    backlog.serve(raw, tables, settings)
+    backlog.serve(raw, tables, settings)
+    stored = backlog.written().groupBy("request_id", "channel", "target", "anomaly_count")
+    explanations = backlog.responses.read().select("request_id", "explanation")
+    return stored.agg(F.count("*").alias("copies")).join(explanations, "request_id")
 
 
 def _anomalies_by(profiler: profile.Profiler, spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +143,7 @@ def _anomalies_by(profiler: profile.Profiler, spark: SparkSession, data_dir: str
     return unnest(reports, "anomalies", "table_name")
 
 
-def _monitor(spark: SparkSession, data_dir: str) -> monitor.Monitor:
+def _monitor(spark: SparkSession, data_dir: str, alerting: bool = True) -> monitor.Monitor:
     """A monitor for the shop warehouse with empty output tables."""
-    settings = shop.read(spark, data_dir, "alert_settings")
+    settings = shop.read(spark, data_dir, "alert_settings") if alerting else None
     return monitor.Monitor(shop.warehouse(spark, data_dir), work_folder(spark, "monitor"), settings)

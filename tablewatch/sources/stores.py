@@ -4,8 +4,10 @@ import json
 import secrets
 import uuid
 from collections.abc import Callable, Collection, Iterable, Sequence
+from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import partial
+from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -21,35 +23,39 @@ from tablewatch.sources.folders import Folder
 class AppendLog:
     """An append-only table that takes each key once.
 
-    With ``per_dataset``, each dataset's rows lie in a ``dataset_key=...`` folder. The folder name is an encoded copy
-    of the name, because Spark would read an empty partition value back as null.
+    With ``folder_per="dataset"``, each dataset's rows lie in a ``dataset_key=...`` folder. The folder name is a short,
+    encoded copy of the value, because Spark would read an empty partition value back as null.
     """
 
-    def __init__(self, folder: Folder, schema: str, key: Sequence[str], per_dataset: bool = False):
+    def __init__(self, folder: Folder, schema: StructType | str, key: Sequence[str], folder_per: str | None = None):
         self.folder = folder
-        self.schema = StructType.fromDDL(schema)
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key = list(key)
-        self.per_dataset = per_dataset
+        self.folder_per = folder_per
 
-    def read(self, dataset: str | None = None) -> DataFrame:
-        """All stored rows, or those of one dataset."""
-        spark = self.folder.spark
+    def section(self, name: str) -> "AppendLog":
+        """A subfolder, such as one day's, that is used without listing the others. Write to all sections or none."""
+        return AppendLog(self.folder / f"section={name}", self.schema, self.key, self.folder_per)
+
+    def read(self, only: str | None = None) -> DataFrame:
+        """All stored rows, or those with ``only`` this value in the ``folder_per`` column."""
+        spark, per = self.folder.spark, self.folder_per
         if not self.folder.exists():
             return no_rows(spark, self.schema)
-        layout = StructType(list(self.schema)).add("dataset_key", "string") if self.per_dataset else self.schema
+        layout = StructType(list(self.schema)).add(f"{per}_key", "string") if per else self.schema
         rows = spark.read.schema(layout).parquet(self.folder.path)
-        if dataset is not None:
-            rows = rows.where(F.col("dataset") == dataset)
-            if self.per_dataset and dataset:
-                rows = rows.where(F.col("dataset_key") == F.url_encode(F.lit(dataset)))
+        if only is not None:
+            rows = rows.where(F.col(per) == only)
+        if only:
+            rows = rows.where(F.col(f"{per}_key") == _folder_name(F.lit(only)))
         return rows.select(*self.schema.names)
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows as they are. A failed write raises."""
         rows = rows.select(*self.schema.names).to(self.schema)
-        if self.per_dataset:
-            keyed = rows.withColumn("dataset_key", F.url_encode("dataset"))
-            writer = keyed.hint("rebalance", "dataset_key").write.partitionBy("dataset_key")
+        if per := self.folder_per:
+            keyed = rows.withColumn(f"{per}_key", _folder_name(F.col(per)))
+            writer = keyed.hint("rebalance", f"{per}_key").write.partitionBy(f"{per}_key")
         else:
             writer = rows.write
         # Hadoop stages every job under the same attempt id and publishes all that it finds there, including the files
@@ -68,10 +74,11 @@ class AppendLog:
         """Add the ``unseen`` rows, which also completes a write that was cut short."""
         self.append(self.unseen(rows, among))
 
-    def append_batch(self, rows: DataFrame) -> None:
+    def append_batch(self, rows: DataFrame, section: str | None = None) -> None:
         """``append_new`` for rows that are usually few, and whose key is made of numbers and strings.
 
         Files outside the batch's range of keys are skipped. The rest are searched for its keys, but not shuffled.
+        With ``section``, the rows go there, and keys are still looked for in all sections.
         """
         if self.folder.exists():
             ranges = {name: F.array(F.min(name), F.max(name)) for name in self.key}
@@ -82,12 +89,29 @@ class AppendLog:
             if batch.is_small:
                 stored = lookup(stored, batch.select(*self.key), self.key, "left_semi")
             rows = self._except(batch.rows, stored)
-        self.append(rows)
+        (self.section(section) if section else self).append(rows)
 
     def _except(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
         return join_null_safe(rows, stored.select(*self.key).distinct(), self.key, "left_anti")
 
 
+@dataclass(frozen=True)
+class Bookmark:
+    """A small JSON value that a job keeps between runs. Each write is a new numbered file, seen whole or not at all."""
+
+    folder: Folder
+
+    def read(self, default: Any = None) -> Any:
+        newest = self._newest()
+        return json.loads(self.folder.read_text(f"{newest:012d}.json")) if newest else default
+
+    def write(self, value: Any) -> None:
+        self.folder.publish_text(f"{self._newest() + 1:012d}.json", json.dumps(value))
+
+    def _newest(self) -> int:
+        return max((int(name[:12]) for name in self.folder.names() if name.endswith(".json")), default=0)
+
+
 class SnapshotTable:
     """A table whose parts, such as months or buckets, are replaced in one atomic step.
 
@@ -122,11 +146,11 @@ class SnapshotTable:
             return no_rows(self.folder.spark, self.schema)
         return self.folder.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
-    def put(self, rows: DataFrame, part: str = "all", label: str | None = None) -> None:
-        """Make ``rows`` the content of one part."""
+    def put(self, rows: DataFrame, part: str = "all", label: str | None = None, cleared: Iterable[str] = ()) -> None:
+        """Make ``rows`` the content of one part, and empty the ``cleared`` ones in the same step."""
         place = self._new_place()
         rows.to(self.schema).write.parquet((self.folder / place).path)
-        self._commit({part: place}, label=label)
+        self._commit({part: place}, cleared, label)
 
     def replace(self, rows: DataFrame, part: Column, cleared: Iterable[str] = (), label: str | None = None) -> None:
         """Replace every part that has a row in ``rows``; the ``cleared`` parts are emptied if they have none.
@@ -181,9 +205,7 @@ class SnapshotTable:
     def _commit(self, written: dict[str, str], cleared: Iterable[str] = (), label: str | None = None) -> None:
         state, cleared = _current_state(self.folder), set(cleared)
         parts = {name: place for name, place in state["parts"].items() if name not in cleared} | written
-        version = state["version"] + 1
-        text = json.dumps({"version": version, "label": label, "schema": self.schema.jsonValue(), "parts": parts})
-        (self.folder / "versions").publish_text(f"{version:012d}.json", text)
+        Bookmark(self.folder / "versions").write({"label": label, "schema": self.schema.jsonValue(), "parts": parts})
 
 
 class DayArchive:
@@ -217,10 +239,15 @@ def save(rows: DataFrame, folder: Folder) -> DataFrame:
 
 def load(folder: Folder) -> DataFrame:
     """The current rows of any snapshot table, with the schema that it was last written with."""
+    return SnapshotTable(folder, stored_schema(folder)).read()
+
+
+def stored_schema(folder: Folder) -> StructType:
+    """The schema that a snapshot table was last written with."""
     state = _current_state(folder)
-    if not state["version"]:
+    if "schema" not in state:
         raise FileNotFoundError(f"no snapshot table at {folder.path}")
-    return SnapshotTable(folder, StructType.fromJson(state["schema"])).read()
+    return StructType.fromJson(state["schema"])
 
 
 def save_all(output: Folder, **tables: DataFrame) -> tuple[DataFrame, ...]:
@@ -229,6 +256,9 @@ def save_all(output: Folder, **tables: DataFrame) -> tuple[DataFrame, ...]:
 
 
 def _current_state(table: Folder) -> dict:
-    versions = table / "versions"
-    names = [name for name in versions.names() if name.endswith(".json")]
-    return json.loads(versions.read_text(names[-1])) if names else {"version": 0, "label": None, "parts": {}}
+    return Bookmark(table / "versions").read({"label": None, "parts": {}})
+
+
+def _folder_name(value: Column) -> Column:
+    """Spark escapes each character to three at most, which must stay within the 255 that a name may have."""
+    return F.left(F.url_encode(value), F.lit(64))

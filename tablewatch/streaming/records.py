@@ -118,7 +118,8 @@ class AlertRelay(StreamJob):
 
     def queue(self, records: DataFrame, batch_id: int) -> None:
         """Add the messages of the runs that the outbox does not hold yet."""
-        self.outbox.append_batch(alerts.route(ordered.first_rows(records, RUN_KEY, ["created_at"]), self.settings))
+        messages = alerts.route(ordered.first_rows(records, RUN_KEY, ["created_at"]), self.settings)
+        self.outbox.append_batch(messages, section="relayed")
 
     def results(self) -> DataFrame:
         return self.outbox.read()

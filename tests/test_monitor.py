@@ -4,15 +4,18 @@ import json
 from collections import Counter
 from dataclasses import replace
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
 from tablewatch import cli
 from tablewatch.frames import literal_rows
-from tablewatch.operators import alerts
+from tablewatch.limits import Limits
+from tablewatch.operators import alerts, detect, history
+from tablewatch.plans import outputs
 from tablewatch.plans.monitor import IncompleteRunError, Monitor, Run, quality_gate
 from tablewatch.sources.warehouse import FolderWarehouse, Table, UnknownTableError
-from tests.support import at, tuples
+from tests.support import at, profiles, saved, tuples
 
 CLEAN, SPARSE, FLAKY = ("d", "clean"), ("d", "sparse"), ("d", "flaky")
 
@@ -38,7 +41,7 @@ class MemoryWarehouse:
 def monitor(spark, output):
     # This address is made up for the tests.
     settings = literal_rows(spark, [("d", "https://chat.example.invalid/room", "")], alerts.SETTINGS_SCHEMA)
-    return Monitor(MemoryWarehouse(spark), output, settings)
+    return Monitor(MemoryWarehouse(spark), output, settings, retry_delay_seconds=0)
 
 
 def written(monitor, *names):
@@ -117,11 +120,55 @@ def test_a_table_that_keeps_failing_does_not_block_the_others(monitor):
     assert len(written(monitor, FLAKY, SPARSE)) == 4
 
 
-def test_a_failure_sends_only_its_own_plan_into_retries(monitor, monkeypatch):
-    monkeypatch.setattr("tablewatch.plans.monitor.TABLES_PER_PLAN", 2)
+def test_healthy_tables_are_finished_before_any_retry(monitor, spark, monkeypatch):
+    monitor.warehouse.tables["unreadable"] = spark.range(3).selectExpr("1 / (id - 1) AS quotient")
     monitor.warehouse.failures = 1
-    assert monitor.check_tables([FLAKY, CLEAN, SPARSE], at()).count() == 3
-    assert monitor.warehouse.opened == {"flaky": 2, "clean": 2, "sparse": 1}
+    names, finished = [FLAKY, CLEAN, ("d", "unreadable"), SPARSE], []
+    run = Run(monitor, names, at())
+    clock = SimpleNamespace(sleep=lambda _: finished.append(tuples(run.summaries.read(), "table_name", "attempts")))
+    monkeypatch.setattr("tablewatch.plans.monitor.time", clock)
+    with pytest.raises(IncompleteRunError, match="check d.unreadable$"):
+        monitor.check_tables(names, at())
+    assert finished == [[("clean", 1), ("sparse", 1)], [("clean", 1), ("flaky", 2), ("sparse", 1)]]
+    assert monitor.warehouse.opened == {"flaky": 2, "clean": 1, "sparse": 1, "unreadable": 3}
+
+
+def test_a_lasting_failure_leaves_one_record_and_one_email_and_does_not_block_the_findings(monitor, spark):
+    # This address is made up for the test.
+    settings = literal_rows(spark, [("d", None, "team@example.invalid")], alerts.SETTINGS_SCHEMA)
+    monitor = replace(monitor, alert_settings=settings, retries=1)
+    monitor.warehouse.failures, run = 4, Run(monitor, [FLAKY], at())
+    for _ in range(2):
+        with pytest.raises(IncompleteRunError):
+            monitor.check_tables([FLAKY], at())
+    assert tuples(run.failures.read(), "attempts", "error_text") == [(2, "OSError: storage is unavailable")]
+    (email,) = outputs.alert_outbox(monitor.output).read().collect()
+    assert all(part in email.payload for part in ("d.flaky", "qc_20250301_000000", "storage is unavailable"))
+    assert run.reports.read().isEmpty() and run.audit_log.read().isEmpty()
+    monitor.check_tables([FLAKY], at())
+    assert [channel for _, channel in written(monitor, FLAKY)] == ["audit", "email", "failure_email"]
+
+
+def test_the_history_jobs_read_the_profiles_that_the_runs_store(monitor, spark):
+    store = outputs.profile_store(monitor.output)
+    store.append(profiles(spark, [saved(40, at(), ["id", "dropped"], name="clean")]))
+    for _ in range(2):
+        assert tuples(monitor.check_tables([CLEAN], at()), "critical_count") == [(1,)]
+    monitor.warehouse.tables["clean"] = spark.range(100, 103).selectExpr("id", "'x' AS added")
+    monitor.check_tables([CLEAN], at(1))
+    stored = store.read()
+    assert tuples(stored, "profile_id", "column_stats.cardinality") == [(40, []), (41, [10]), (42, [3, 1])]
+    assert tuples(Run(monitor, [CLEAN], at(1)).reports.read(), "profile_id") == [(42,)]
+    assert tuples(history.schema_changes(stored), "profile_id", "column_name") == [(41, "dropped"), (42, "added")]
+    assert tuples(history.profile_drift(stored), "profile_id", "column_name", "new_top_values") == [(42, "id", 3)]
+
+
+def test_the_lookback_of_the_checks_applies_unless_another_is_asked_for(monitor, spark):
+    rows = [(at(-days),) for days in (20, 21, 22)]
+    monitor.warehouse.tables["clean"] = literal_rows(spark, rows, "created_at timestamp")
+    patient = replace(monitor, checks=detect.Checks(Limits(lookback_days=30)))
+    assert patient.check_table(*CLEAN, at()).first().critical_count == 1
+    assert patient.check_table(*CLEAN, at(seconds=1), lookback_days=7).first().critical_count == 0
 
 
 def test_a_failed_write_is_an_error(monitor):

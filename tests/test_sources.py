@@ -89,7 +89,7 @@ def test_a_cluster_must_name_its_checkpoint_folder():
 @pytest.mark.parametrize("append", [AppendLog.append_new, AppendLog.append_batch])
 def test_append_log_takes_each_key_once_whatever_the_dataset_is_called(spark, output, append):
     schema = "dataset string, id int"
-    log = AppendLog(output, schema, ["dataset", "id"], per_dataset=True)
+    log = AppendLog(output, schema, ["dataset", "id"], folder_per="dataset")
     rows = literal_rows(spark, [(name, key) for name in DATASETS for key in (1, None)], schema)
     assert log.read().isEmpty() and log.read("007").isEmpty()
     for batch in (rows.limit(3), rows, rows):

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewatch.frames import literal_rows
+from tablewatch.operators import alerts
 from tablewatch.plans import backfill, follow_up, housekeeping
 from tablewatch.plans.backlog import RequestBacklog
 from tablewatch.plans.current_profiles import CurrentProfiles
@@ -135,3 +136,27 @@ def test_backlog_sets_requests_aside_with_their_reason(spark, output):
         (2, "body", "{"),
         (3, "body", None),
     ]
+
+
+def test_each_served_request_is_explained_alerted_and_audited_once_in_its_project(spark, output):
+    asked = [("p", "t"), ("p", "t"), ("", "t"), ("é/" * 300, "t"), ("p", "clean")]
+    rows = [
+        (n, at(), f'{{"project_id": "{project}", "dataset": "d", "table": "{name}"}}')
+        for n, (project, name) in enumerate(asked)
+    ]
+    raw = literal_rows(spark, rows, "request_id bigint, received_at timestamp, body string")
+    # This address is made up for the test.
+    settings = literal_rows(spark, [("d", "", "team@example.invalid")], alerts.SETTINGS_SCHEMA)
+    tables = [table(spark, [(None,)], "sparse int"), table(spark, [(1,)], "x int", name="clean")]
+    backlog = RequestBacklog(output)
+    backlog.check(raw.where("request_id = 0"), tables, lambda prompt, **_: "Look upstream.")
+    for _ in range(2):
+        backlog.serve(raw, tables, settings)
+
+    responses = backlog.responses.read().orderBy("request_id").collect()
+    assert [row.alert_channels for row in responses] == [{"audit": True, "email": True}] * 4 + [{}]
+    assert responses[0].explanation == "Look upstream." and "sparse is missing" in responses[1].explanation
+    assert tuples(backlog.written().where("channel = 'audit'"), "request_id", "target") == [
+        (n, f"{project}.d.dq_audit_log") for n, (project, _) in enumerate(asked[:4])
+    ]
+    assert backlog.outbox.read().count() == 4 and backlog.audit_log.read("p").count() == 2
