@@ -3,11 +3,12 @@
 Spark's exact ``percentile`` holds all of a group's distinct values in one task. Here a quantile is found by counting
 instead. One pass builds a coarse histogram, which gives the moments and says which bucket holds the wanted rank. The
 next looks only inside that bucket, and so on until the bucket is small enough to count value by value. Only
-histograms are shuffled. Two passes are enough up to millions of values per group, and three or four for trillions.
+histograms are shuffled. Two or three passes are enough for millions of values per group, and four for trillions.
 """
 
 import math
 from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +18,9 @@ from tablewatch.functions.values import as_number
 
 QUARTILES = {"p25": 0.25, "p75": 0.75}
 MOMENTS = ("value_count", "mean", "std", "min_val", "max_val")
+# A refining histogram has at most FAN_OUT buckets, and at most one for every REDUCTION values of its group.
 FAN_OUT = 65_536
+REDUCTION = 32
 
 
 def numeric_cells(rows: DataFrame, names: Sequence[str], keep: Sequence[Column | str] = ()) -> DataFrame:
@@ -60,19 +63,23 @@ def summarize(
     buckets = targets.withColumn("position", F.col("share") * (F.col("value_count") - 1))
 
     pending = F.collect_set(F.when(unsettled, F.col(keys[-1]) if only else F.lit(True)))
-    finer = F.when(F.col("size") <= fan_out, value).otherwise(F.rint((value - low) / (high - low) * fan_out))
+    most = F.least(F.greatest(F.ceil(F.col("value_count") / REDUCTION), F.lit(REDUCTION * 2)), F.lit(fan_out))
+    finer = F.when(F.col("size") <= most, value).otherwise(F.rint((value - low) / (high - low) * most))
     passes = []
     while True:
         brackets, seen = checkpoint_with(_locate(buckets), pending=pending)
         passes.append(brackets.rows)
         if not seen["pending"]:
             break
-        wanted = brackets.where(unsettled).select(*keys, "share", "position", "low", "high", "size")
+        wanted = brackets.where(unsettled)
         candidates = only(seen["pending"]) if only else cells
         if only and len(keys) > 1:
             candidates = candidates.where(_near_a_bracket(wanted.rows, keys[-1]))
-        inside = lookup(candidates, wanted, keys).where(value.between(low, high))
-        buckets = _histogram(inside, [*keys, "share", "position"], finer)
+        # Quantiles that fell into the same bracket share its histogram.
+        spans = replace(wanted, rows=wanted.rows.select(*keys, "low", "high", "size", "value_count").distinct())
+        inside = lookup(candidates, spans, keys).where(value.between(low, high)).withColumn("bracket", low)
+        asking = wanted.select(*keys, low.alias("bracket"), "share", "position", "value_count")
+        buckets = lookup(_histogram(inside, [*keys, "bracket"], finer), asking, [*keys, "bracket"])
 
     found = (F.max(F.when(F.col("share") == share, F.col("quantile"))).alias(name) for name, share in quantiles.items())
     return union_all(passes).groupBy(*keys).agg(*(F.max(name).alias(name) for name in MOMENTS), *found)
