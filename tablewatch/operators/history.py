@@ -31,6 +31,11 @@ def with_baseline(profiles: DataFrame, *compared: str) -> DataFrame:
     return ordered.with_previous(profiles, TABLE_KEY, PROFILE_ORDER, "baseline", F.struct(*PROFILE_ORDER, *compared))
 
 
+def with_replacement(profiles: DataFrame) -> DataFrame:
+    """Adds ``replaced_at``: the time of the table's next profile, null for its newest."""
+    return ordered.with_previous(profiles, TABLE_KEY, _newest_first(), "replaced_at", F.col("profiled_at"))
+
+
 def latest_profiles(profiles: DataFrame) -> DataFrame:
     """Each table's newest profile."""
     return ordered.first_rows(profiles, TABLE_KEY, _newest_first()).drop("place")

@@ -105,7 +105,8 @@ def answer_from_profiles(validated: DataFrame, profiles: DataFrame) -> DataFrame
 
     is_request = F.col("request_id").isNotNull()
     order = ["at", is_request, "profile_id", "request_id"]
-    timeline = ordered.with_running(union_all([asking, relevant]), TABLE_KEY, order, F.max, {"saved": F.col("saved")})
+    events = checkpoint(union_all([asking, relevant]))
+    timeline = ordered.with_running(events, TABLE_KEY, order, F.max, {"saved": F.col("saved")})
 
     def count(severity: str) -> Column:
         limit = F.col("null_rate_threshold")

@@ -1,9 +1,15 @@
-"""A table of every column's current profile, kept up by merging profiles as they arrive."""
+"""Tables of the profiles that are current: now, or on each past day."""
 
-from pyspark.sql import Column, DataFrame
+from bisect import bisect_right
+from collections.abc import Iterable
+from datetime import date
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewatch.frames import unnest
+from tablewatch.functions import findings
+from tablewatch.functions.clock import utc_day
 from tablewatch.functions.rules import NUMERIC_STATISTICS
 from tablewatch.functions.values import nan_as_null
 from tablewatch.operators import history, profile
@@ -11,29 +17,73 @@ from tablewatch.sources.folders import Folder
 from tablewatch.sources.stores import SnapshotTable
 from tablewatch.sources.warehouse import TABLE_KEY
 
-BUCKETS = 8
-
-
-def table_bucket() -> Column:
-    """The part that a table's row is kept in. It must not change once rows are stored."""
-    return F.pmod(F.xxhash64(*TABLE_KEY), BUCKETS)
+PARTS_PER_TIER = 8
 
 
 class CurrentProfiles:
-    """A table's columns are stored together, in the row of its newest profile.
+    """Each table's newest profile, kept up by merging profiles as they arrive.
+
+    A table's columns are stored together, so a newer row inserts, updates and deletes columns at once. The row stays
+    even if it has no columns, so an older profile that arrives later cannot bring any back.
 
-    Replacing that row inserts, updates and deletes columns at once. The row stays even if it has no columns, so an
-    older profile that arrives later cannot bring any back.
+    A merge adds the batch's own winners as one part, and readers pick the newest row among the parts. Whenever there
+    are ``PARTS_PER_TIER`` parts of one tier they become a single part of the next, so that parts stay few and a row is
+    rewritten only once per tier.
     """
 
-    def __init__(self, output: Folder):
-        self.table = SnapshotTable(output / "current_profiles", f"profile_id bigint, {profile.PROFILE_SCHEMA}")
+    def __init__(self, output: Folder, schema: str = f"profile_id bigint, {profile.PROFILE_SCHEMA}"):
+        self.table = SnapshotTable(output / "current_profiles", schema)
 
-    def merge(self, profiles: DataFrame) -> None:
+    def merge(self, profiles: DataFrame, label: str | None = None) -> None:
         """Keep, for each table, the newest of its stored profile and these. A replay changes nothing."""
-        self.table.merge(profiles, table_bucket(), history.latest_profiles)
+        parts, tier, full = self.table.parts, 0, []
+        while len(peers := [part for part in parts if part.startswith(f"{tier}-")]) + 1 >= PARTS_PER_TIER:
+            tier, full = tier + 1, full + peers
+        rows = self.table.read(full).unionByName(profiles.to(self.table.schema))
+        self.table.put(history.latest_profiles(rows), f"{tier}-{len(peers)}", label, cleared=full)
+
+    def read(self, tables: DataFrame | None = None) -> DataFrame:
+        """The current profile of every table, or of those that have a row in ``tables``."""
+        rows = self.table.read()
+        if tables is not None:
+            rows = rows.join(tables.select(*TABLE_KEY).distinct(), TABLE_KEY, "left_semi")
+        return history.latest_profiles(rows)
 
     def columns(self) -> DataFrame:
         """One row per current column, with its ``ordinal`` and its statistics, NaN as null."""
-        entries = unnest(self.table.read(), "column_stats", *TABLE_KEY, *history.PROFILE_ORDER, number="ordinal")
+        entries = unnest(self.read(), "column_stats", *TABLE_KEY, *history.PROFILE_ORDER, number="ordinal")
         return entries.withColumns({name: nan_as_null(name) for name in ("null_rate", *NUMERIC_STATISTICS)})
+
+
+class NullRatesByDay:
+    """The null rates of saved profiles, arranged so that questions about a few days read only those days.
+
+    Each day on which any profile was taken has one part, which holds every profile that was current during that day.
+    """
+
+    _SCHEMA = (
+        "profile_id bigint, dataset string, table_name string, profiled_at timestamp, "
+        "column_stats array<struct<null_rate double>>, dt date"
+    )
+
+    def __init__(self, output: Folder):
+        self.table = SnapshotTable(output / "null_rates_by_day", self._SCHEMA)
+
+    @property
+    def is_built(self) -> bool:
+        return self.table.label is not None
+
+    def build(self, profiles: DataFrame) -> None:
+        """Replace the content by these profiles'."""
+        days = F.lit(profiles.agg(F.collect_set(utc_day("profiled_at"))).first()[0]).cast("array<date>")
+        rates = profiles.select(*TABLE_KEY, *history.PROFILE_ORDER, findings.stats_with("null_rate").alias("column_stats"))
+        first, last = utc_day("profiled_at"), utc_day("replaced_at")
+        current_on = F.explode(F.filter(days, lambda day: day.between(first, F.coalesce(last, day))))
+        daily = history.with_replacement(rates).withColumn("dt", current_on)
+        self.table.replace(daily, F.col("dt"), cleared=self.table.parts, label="built")
+
+    def read(self, days: Iterable[date]) -> DataFrame:
+        """Every profile that was current at any time of these days. Some may come more than once."""
+        parts = self.table.parts
+        passed = {bisect_right(parts, day.isoformat()) for day in days}
+        return self.table.read(parts[count - 1] for count in passed if count).drop("dt")

@@ -1,5 +1,8 @@
 """Checks on a table's rows as they are delivered."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -7,12 +10,13 @@ from pyspark.sql.types import StructType
 
 from tablewatch.frames import checkpoint, concurrently, measure
 from tablewatch.functions.clock import closing_time, utc_day
-from tablewatch.functions.values import column, normalised
+from tablewatch.functions.values import column
 from tablewatch.limits import Limits
 from tablewatch.operators import audit, detect, outliers, profile
 from tablewatch.operators.explain import explain
+from tablewatch.plans import outputs
 from tablewatch.sources.folders import Folder
-from tablewatch.sources.stores import DayArchive, SnapshotTable
+from tablewatch.sources.stores import AppendLog, Bookmark, DayArchive, SnapshotTable, stored_schema
 from tablewatch.sources.warehouse import Table, TableName
 from tablewatch.streaming.job import StreamJob
 
@@ -20,26 +24,44 @@ from tablewatch.streaming.job import StreamJob
 class DeliveryMonitor(StreamJob):
     """The null-rate and outlier rules on each delivery, the rows of one UTC load day, with one audit record each.
 
-    Exact quartiles cannot be kept as running state. So each batch's numbers and nulls are kept, and a delivery that a
-    batch adds to is judged again on all its rows. The new result replaces the old one, wherever the stream was cut.
+    Exact quartiles cannot be kept as running state. So a batch only stores its numbers and nulls, and marks its days as
+    open. Open days are judged on all their rows when a later day begins, or when the job has caught up. Late rows open
+    a day again, and the new result replaces the old one, so it does not matter where the stream was cut.
     """
 
     def __init__(self, output: Folder, name: TableName, load_column: str, limits: Limits = Limits()):
         super().__init__(output)
         self.name, self.load_column, self.limits = name, load_column, limits
-        self.audit_log = SnapshotTable(output / "delivery_audit_log", audit.AUDIT_SCHEMA)
+        self.days, self.received = Bookmark(output / "open_days"), output / "received_values"
+        self.audit_log = outputs.delivery_audit_log(output)
         summary = "load_dt date, run_id string, row_count bigint, anomaly_count bigint, critical_count bigint"
         self.summaries = SnapshotTable(output / "delivery_summaries", summary)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self.check)
+        return stream.writeStream.foreachBatch(self.take)
 
-    def check(self, batch: DataFrame, batch_id: int) -> None:
-        """Keep a batch's values, and replace the summaries and audit records of the deliveries that it adds to."""
+    def take(self, batch: DataFrame, batch_id: int) -> None:
+        """Keep a batch's values. If it begins a later day, judge the open days before that."""
         rows = profile.rule_values(batch, {"_load_dt": utc_day(column(self.load_column))})
-        received = DayArchive(self.output / "received_values", rows.schema, "_load_dt")
-        days = received.add(str(batch_id), rows)
-
+        touched = DayArchive(self.received, rows.schema, "_load_dt").add(str(batch_id), rows)
+        newest, open_days = self.days.read(("", []))
+        open_days = sorted({*open_days, *map(date.isoformat, touched)})
+        if open_days and open_days[-1] > newest:
+            self.judge(open_days[:-1])
+            newest, open_days = open_days[-1], open_days[-1:]
+        self.days.write((newest, open_days))
+
+    def settle(self) -> None:
+        newest, open_days = self.days.read(("", []))
+        self.judge(open_days)
+        self.days.write((newest, []))
+
+    def judge(self, iso_days: Sequence[str]) -> None:
+        """Replace the summaries and audit records of these deliveries."""
+        if not iso_days:
+            return
+        days = list(map(date.fromisoformat, iso_days))
+        received = DayArchive(self.received, stored_schema(self.received), "_load_dt")
         columns = profile.rule_inputs([Table(*self.name, received.read(days))], {"load_dt": F.col("_load_dt")})
         profiles = profile.nest(columns.where(F.col("column_name") != "_load_dt"), ["load_dt"])
         stamped = profiles.withColumn("profiled_at", closing_time("load_dt"))
@@ -66,28 +88,26 @@ class DeliveryMonitor(StreamJob):
 class OutlierScreen(StreamJob):
     """Reports each arriving row whose value is outside the stored fences of its group, once.
 
-    Only outlying rows reach the deduplication state, and a copy is recognised however late it comes.
+    The findings table is its own record of what was reported, so the stream keeps no state, and a copy is recognised
+    however late it comes.
     """
 
     def __init__(self, output: Folder, schema: StructType, key: str, group: str, name: str):
         super().__init__(output)
-        self.key, self.group, self.name = key, group, name
-        self.state_partitions = output.spark.sparkContext.defaultParallelism
+        self.group, self.name = group, name
         bounds = StructType.fromDDL("lower_fence double, upper_fence double")
         self.fences = SnapshotTable(output / "fences", StructType([schema[group], *bounds]))
-        self.findings = output / "outlier_rows"
-        self.schema = StructType([schema[key], schema[group], schema[name], *bounds]).add("own_fences", "boolean")
+        found = StructType([schema[key], schema[group], schema[name], *bounds]).add("own_fences", "boolean")
+        self.findings = AppendLog(output / "outlier_rows", found.toNullable(), [key, group, name])
 
     def learn(self, baseline: DataFrame) -> None:
         """Store fences from baseline rows. They apply from the job's next start."""
         self.fences.put(outliers.group_fences(baseline, self.group, self.name))
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        identity = [self.key, self.group, self.name]
-        # The state store compares bytes, and would take 0.0 and -0.0 for different values.
-        rows = stream.select(*(normalised(column(name), stream.schema[name].dataType).alias(name) for name in identity))
+        rows = stream.select(*map(column, self.findings.key))
         outlying = outliers.outside_fences(rows, measure(self.fences.read()), self.group, self.name)
-        return outlying.dropDuplicates(identity).writeStream.format("parquet").option("path", self.findings.path)
+        return outlying.writeStream.foreachBatch(lambda batch, _: self.findings.append_batch(batch.distinct()))
 
     def results(self) -> DataFrame:
-        return self.output.spark.read.schema(self.schema.toNullable()).parquet(self.findings.path)
+        return self.findings.read()

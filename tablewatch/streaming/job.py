@@ -44,14 +44,23 @@ class StreamJob(ABC):
 
     def catch_up(self, stream: DataFrame) -> None:
         """Handle everything that has arrived, then stop."""
+        self.drain(stream)
+        self.settle()
+
+    def drain(self, stream: DataFrame) -> None:
+        """Take in the batches that have arrived, as a running job would."""
         self._start(stream, availableNow=True).awaitTermination()
 
+    def settle(self) -> None:
+        """Do any work that was put off because further batches might have changed it."""
+
     def replay(self, batches: Iterable[DataFrame]) -> DataFrame:
-        """Land each batch as files and catch up, so the job stops and resumes between them; return the results."""
+        """Land each batch as files and take it in, so the job stops and resumes between them; return the results."""
         landing = self.output / "landing"
         for batch in batches:
             batch.write.mode("append").parquet(landing.path)
-            self.catch_up(arriving_files(landing, batch.schema))
+            self.drain(arriving_files(landing, batch.schema))
+        self.settle()
         return self.results()
 
     def _start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:

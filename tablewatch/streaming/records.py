@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tablewatch.frames import checkpoint, concurrently
+from tablewatch.frames import checkpoint, checkpoint_with, concurrently
 from tablewatch.functions import clock, rules
 from tablewatch.limits import Limits
 from tablewatch.operators import alerts, history, loads, ordered, profile, requests, volume
 from tablewatch.operators.detect import RUN_KEY
 from tablewatch.plans import outputs
-from tablewatch.plans.current_profiles import table_bucket
+from tablewatch.plans.current_profiles import CurrentProfiles, NullRatesByDay
 from tablewatch.sources.folders import Folder
 from tablewatch.sources.stores import AppendLog, SnapshotTable
 from tablewatch.sources.warehouse import TABLE_KEY
@@ -86,20 +86,20 @@ class SchemaWatch(StreamJob):
 
     def __init__(self, output: Folder):
         super().__init__(output)
-        self.schemas = SnapshotTable(output / "newest_schemas", self._SCHEMAS)
+        self.schemas = CurrentProfiles(output / "newest_schemas", self._SCHEMAS)
         self.changes = AppendLog(output / "schema_changes", self._CHANGES, ["profile_id", "column_name"])
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.select(*self.schemas.schema.names).writeStream.foreachBatch(self.compare)
+        return stream.select(*self.schemas.table.schema.names).writeStream.foreachBatch(self.compare)
 
     def compare(self, arrived: DataFrame, batch_id: int) -> None:
         """Append a batch's changes, then remember its newest schemas."""
         # Remembering a batch is the last step, so a batch that is remembered has also had its changes written.
-        if self.schemas.label == str(batch_id):
+        if self.schemas.table.label == str(batch_id):
             return
-        remembered = self.schemas.read().join(arrived.select(*TABLE_KEY).distinct(), TABLE_KEY, "left_semi")
-        self.changes.append_batch(history.schema_changes_on_arrival(checkpoint(remembered).unionByName(arrived)))
-        self.schemas.merge(arrived, table_bucket(), history.latest_profiles, label=str(batch_id))
+        remembered = checkpoint(self.schemas.read(arrived))
+        self.changes.append_batch(history.schema_changes_on_arrival(remembered.unionByName(arrived)))
+        self.schemas.merge(arrived, label=str(batch_id))
 
     def results(self) -> DataFrame:
         return self.changes.read()
@@ -126,24 +126,31 @@ class AlertRelay(StreamJob):
 
 
 class RequestResponder(StreamJob):
-    """Answers each check request once from saved profiles, and quarantines the invalid ones with their raw body."""
+    """Answers each check request once from saved profiles, and quarantines the invalid ones with their raw body.
+
+    The profiles are arranged by day when the job first starts; ``rates.build`` takes in newer ones.
+    """
 
     _ANSWERS = "request_id bigint, outcome string, profile_id bigint, critical_count bigint, warning_count bigint"
 
     def __init__(self, output: Folder, profiles: DataFrame):
         super().__init__(output)
-        self.profiles = profiles
+        self.profiles, self.rates = profiles, NullRatesByDay(output)
         self.answers = AppendLog(output / "answers", self._ANSWERS, ["request_id"])
         self.rejected = outputs.rejected_requests(output)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
+        if not self.rates.is_built:
+            self.rates.build(self.profiles)
         return stream.writeStream.foreachBatch(self.respond)
 
     def respond(self, raw: DataFrame, batch_id: int) -> None:
         """Append the answers and rejections that are not stored yet."""
-        validated = checkpoint(requests.validate(raw))
+        days = F.collect_set(clock.utc_day("received_at").cast("string"))
+        batch, seen = checkpoint_with(requests.validate(raw), days=days)
+        validated, current = batch.rows, self.rates.read(map(date.fromisoformat, seen["days"]))
         writes = [
-            lambda: self.answers.append_batch(requests.answer_from_profiles(validated, self.profiles)),
+            lambda: self.answers.append_batch(requests.answer_from_profiles(validated, current)),
             lambda: self.rejected.append_batch(validated.where(F.col("first_error").isNotNull())),
         ]
         concurrently(self.output.spark, writes)

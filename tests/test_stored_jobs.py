@@ -64,6 +64,18 @@ def test_current_profiles_delete_columns_and_ignore_late_arrivals(spark, output)
     ]
 
 
+def test_a_small_merge_leaves_the_stored_files_alone_and_parts_stay_few(spark, output, monkeypatch):
+    monkeypatch.setattr("tablewatch.plans.current_profiles.PARTS_PER_TIER", 3)
+    current = CurrentProfiles(output)
+    current.merge(profiles(spark, [saved(n, at(), name=f"t{n}") for n in range(100)]))
+    before = set(current.table.read().inputFiles())
+    for step in range(1, 10):
+        current.merge(profiles(spark, [saved(100 + step, at(step % 5), name="t0")]))
+        assert step > 1 or before < set(current.table.read().inputFiles())
+    assert current.table.parts == ["0-0", "2-0"]
+    assert tuples(current.read(), "profile_id") == [(n,) for n in (*range(1, 100), 109)]
+
+
 @pytest.mark.parametrize("order", [(0, 10, 20), (20, 10, 0, 10)])
 def test_gate_holds_bad_deliveries_and_merges_the_rest(spark, output, order):
     deliveries = {

@@ -1,18 +1,21 @@
 """Streaming jobs give the same result wherever the stream is cut, also when Spark delivers a batch twice."""
 
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from tablewatch import queries
 from tablewatch.frames import literal_rows
+from tablewatch.operators import profile
+from tablewatch.plans import housekeeping
 from tablewatch.queries import statements, streams
 from tablewatch.sources.replay import ordered_batches
 from tablewatch.streaming.aggregates import DailyRowCounts, NullRateWindows
 from tablewatch.streaming.deliveries import DeliveryMonitor, OutlierScreen
 from tablewatch.streaming.job import StreamJob, arriving_files
-from tablewatch.streaming.records import SchemaWatch, VolumeAlerts
+from tablewatch.streaming.records import RequestResponder, SchemaWatch, VolumeAlerts
 from tests.support import LOADS_SCHEMA, assert_same_rows, at, connect, day, profiles, saved, tuples
 
 STREAM_QUERIES = {name: query for name, query in queries.by_name().items() if query.__module__ == streams.__name__}
@@ -20,18 +23,18 @@ STREAM_QUERIES = {name: query for name, query in queries.by_name().items() if qu
 
 @pytest.mark.parametrize("name", STREAM_QUERIES)
 def test_a_stop_before_progress_is_saved_loses_and_repeats_nothing(spark, odd_warehouse, monkeypatch, name):
-    catch_up = StreamJob.catch_up
+    drain = StreamJob.drain
 
     def stopping_once(job, stream):
         """Without its commit file, a batch counts as unfinished and is delivered again."""
-        catch_up(job, stream)
+        drain(job, stream)
         commits = Path(job.output.path.removeprefix("file:"), "progress", type(job).__name__, "commits")
         last = max(int(file.name) for file in commits.iterdir() if file.name.isdigit())
         for file in (commits / str(last), commits / f".{last}.crc"):
             file.unlink(missing_ok=True)
-        catch_up(job, stream)
+        drain(job, stream)
 
-    monkeypatch.setattr(StreamJob, "catch_up", stopping_once)
+    monkeypatch.setattr(StreamJob, "drain", stopping_once)
     monkeypatch.setattr(streams, "ordered_batches", lambda rows, position: ordered_batches(rows, position, 2))
     expected = connect(odd_warehouse).sql(statements.load(name)).to_arrow_table()
     assert_same_rows(STREAM_QUERIES[name](spark, odd_warehouse).toArrow(), expected)
@@ -63,6 +66,33 @@ def test_a_delivery_split_out_of_order_ends_with_the_right_audit_records(spark,
     assert "50.0%" in audited.anomaly_details and "50.0%" in audited.llm_explanation
 
 
+def test_a_delivery_is_profiled_once_however_many_batches_bring_it(spark, output):
+    job = DeliveryMonitor(output, ("d", "t"), "loaded_at")
+    with mock.patch.object(profile, "rule_inputs", wraps=profile.rule_inputs) as profiler:
+        for hour in range(26):
+            job.take(batch(spark, (None, at(hours=hour))), hour)
+        assert profiler.call_count == 1 and tuples(job.results(), "load_dt", "row_count") == [(day(0), 24)]
+        for _ in range(2):
+            job.settle()
+    assert profiler.call_count == 2 and tuples(job.results(), "row_count") == [(2,), (24,)]
+    assert housekeeping.audit_history(output, "d").count() == 2
+
+
+def test_a_batch_of_requests_reads_only_its_own_days_of_profiles(spark, output):
+    body = '{"project_id": "p", "dataset": "d", "table": "t"}'
+
+    def asked(*offsets):
+        rows = [(offset, at(offset, hours=1), body) for offset in offsets]
+        return literal_rows(spark, rows, "request_id bigint, received_at timestamp, body string")
+
+    rows = [saved(1, at(0)), saved(2, at(5, hours=2)), saved(3, at(9)), saved(4, at(2), name="other")]
+    RequestResponder(output, profiles(spark, rows)).replay([asked(-1)])
+    resumed = RequestResponder(output, profiles(spark, []))
+    answers = resumed.replay([asked(3, 5), asked(6, 400)])
+    assert tuples(answers, "request_id", "profile_id") == [(-1, None), (3, 1), (5, 1), (6, 2), (400, 3)]
+    assert tuples(resumed.rates.read([day(3)]), "profile_id") == [(1,), (4,)]
+
+
 def test_a_day_is_judged_once_when_it_closes_and_late_loads_are_set_aside(spark, output):
     def notices(*rows):
         return literal_rows(spark, [(key, "d", *rest) for key, *rest in rows], LOADS_SCHEMA)
