@@ -1,6 +1,7 @@
 """The command line. Results are printed as JSON lines, and the exit status is what a scheduler acts on."""
 
 import argparse
+import json
 import pkgutil
 import sys
 from collections.abc import Sequence
@@ -14,10 +15,10 @@ from tablewatch import queries
 from tablewatch.functions.values import EXACT_TIMES
 from tablewatch.limits import LOOKBACK_DAYS, NULL_WARNING, Limits
 from tablewatch.operators import audit, detect, profile, sampling, sketches
-from tablewatch.plans import outputs
-from tablewatch.plans.monitor import IncompleteRunError, Monitor
+from tablewatch.plans import housekeeping
+from tablewatch.plans.monitor import RETRIES, RETRY_DELAY_SECONDS, IncompleteRunError, Monitor
 from tablewatch.session import build_session
-from tablewatch.sources.folders import Folder
+from tablewatch.sources.folders import WORK_SETTING, Folder, work_folder
 from tablewatch.sources.warehouse import (
     CatalogWarehouse,
     FolderWarehouse,
@@ -44,7 +45,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _check(spark: SparkSession, options: argparse.Namespace) -> None:
     """Check one table, alert and audit, and print the response."""
-    _print(_monitor(spark, options).check_table(*options.tables[0], options.at, options.lookback_days))
+    _print(_monitor(spark, options).check_table(*options.tables[0], options.at))
 
 
 def _daily(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -59,19 +60,30 @@ def _daily(spark: SparkSession, options: argparse.Namespace) -> int:
 def _profile(spark: SparkSession, options: argparse.Namespace) -> None:
     """Print the profiles of some tables."""
     tables = open_tables(_warehouse(spark, options), options.tables)
-    _print(profile.table_profiles(tables, options.at, _profiler(options, exact=profile.column_profiles)))
+    _print(profile.table_profiles(tables, options.at, _profiler(options)))
 
 
 def _history(spark: SparkSession, options: argparse.Namespace) -> None:
     """Print a table's newest audit records."""
     dataset, table = options.table
-    log = outputs.audit_log(Folder(spark, options.output)).read(dataset)
+    log = housekeeping.audit_history(Folder(spark, options.output), dataset)
     _print(audit.report_history(log, dataset, table, options.limit).orderBy("recency"))
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the audit log's newer appends into few files, for faster histories."""
+    housekeeping.CompactedAuditLog(Folder(spark, options.output)).compact()
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run a ready-made job on the shop warehouse and write its result as Parquet."""
-    queries.by_name()[options.name](spark, options.data_dir).write.parquet(options.result)
+    """Run a ready-made job on the shop warehouse, write its result as Parquet, and print where its other tables are."""
+    output = options.output or work_folder(spark, options.name).path
+    spark.conf.set(WORK_SETTING, output)
+    try:
+        queries.by_name()[options.name](spark, options.data_dir).write.parquet(options.result)
+    finally:
+        spark.conf.unset(WORK_SETTING)
+    print(json.dumps({"result": options.result, "output": output}))
 
 
 def _monitor(spark: SparkSession, options: argparse.Namespace) -> Monitor:
@@ -81,7 +93,7 @@ def _monitor(spark: SparkSession, options: argparse.Namespace) -> Monitor:
     checks = detect.Checks(
         limits=Limits(options.lookback_days, options.null_warning),
         date_column=options.date_column,
-        profiler=_profiler(options, exact=profile.rule_inputs),
+        profiler=_profiler(options),
         zscore=options.zscore,
         monitors=optional_table(options.monitors),
     )
@@ -92,6 +104,7 @@ def _monitor(spark: SparkSession, options: argparse.Namespace) -> Monitor:
         checks,
         options.model,
         options.retry_delay,
+        options.retries,
     )
 
 
@@ -101,9 +114,13 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     return FolderWarehouse(spark, options.data_dir, {name: dataset for dataset, name in options.tables})
 
 
-def _profiler(options: argparse.Namespace, exact: profile.Profiler) -> profile.Profiler:
-    sampled = partial(sampling.sampled_profiles, seed=options.seed)
-    return {"exact": exact, "approximate": sketches.approximate_profiles, "sampled": sampled}[options.method]
+def _profiler(options: argparse.Namespace) -> profile.Profiler:
+    return {
+        "exact": profile.column_profiles,
+        "rules": profile.rule_inputs,
+        "approximate": sketches.approximate_profiles,
+        "sampled": partial(sampling.sampled_profiles, seed=options.seed, limit=options.sample_rows),
+    }[options.method]
 
 
 def _print(rows: DataFrame) -> None:
@@ -124,7 +141,13 @@ def _parser() -> argparse.ArgumentParser:
     source = reading.add_mutually_exclusive_group()
     source.add_argument("--catalog", help="the Spark catalog that holds the tables (default: the current one)")
     source.add_argument("--data-dir", help="a folder of <table>.parquet files to read instead")
-    reading.add_argument("--method", choices=("exact", "approximate", "sampled"), default="exact")
+    reading.add_argument(
+        "--method",
+        choices=("exact", "rules", "approximate", "sampled"),
+        default="exact",
+        help="rules is exact too, but leaves out distinct counts and top values; sampled reads a tenth",
+    )
+    reading.add_argument("--sample-rows", type=int, help="the most rows of a sample (default: no limit)")
     reading.add_argument("--seed", type=int, default=0, help="for --method sampled")
     now = datetime.now(timezone.utc)
     reading.add_argument("--at", type=datetime.fromisoformat, default=now, help="the run time; repeat it to restart")
@@ -138,7 +161,8 @@ def _parser() -> argparse.ArgumentParser:
     checking.add_argument("--null-warning", type=float, default=NULL_WARNING)
     checking.add_argument("--date-column", help="dates the rows (default: created_at, where a table has it)")
     checking.add_argument("--zscore", action="store_true", help="also apply the three-deviation rule")
-    checking.add_argument("--retry-delay", type=float, default=300, help="seconds before a failed table is retried")
+    checking.add_argument("--retries", type=int, default=RETRIES, help="further attempts at a table that fails")
+    checking.add_argument("--retry-delay", type=float, default=RETRY_DELAY_SECONDS, help="seconds before each")
 
     parser = argparse.ArgumentParser(prog="tablewatch", description="Data-quality checks for warehouse tables.")
     commands = parser.add_subparsers(required=True)
@@ -158,8 +182,11 @@ def _parser() -> argparse.ArgumentParser:
     history.add_argument("--output", required=True, help="the folder that the checks wrote to")
     history.add_argument("--limit", type=int, default=audit.HISTORY_ROWS)
 
+    command(_compact).add_argument("--output", required=True, help="the folder that the checks wrote to")
+
     query = command(_query)
     query.add_argument("name", choices=sorted(queries.by_name()), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("--data-dir", required=True)
     query.add_argument("--result", required=True, help="a new folder")
+    query.add_argument("--output", help="for quarantines, outboxes and the like (default: under spark.checkpoint.dir)")
     return parser

@@ -1,11 +1,14 @@
 """Upkeep of the audit log: setting faulty records apart, and merging small files."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewatch.frames import checkpoint, unnest
+from tablewatch.frames import checkpoint, union_all, unnest
 from tablewatch.functions.clock import utc_month
 from tablewatch.operators import audit
+from tablewatch.plans import outputs
 from tablewatch.sources.folders import Folder
 from tablewatch.sources.stores import SnapshotTable, save_all
 
@@ -18,13 +21,41 @@ def triage_audit_log(log: DataFrame, output: Folder) -> tuple[DataFrame, DataFra
     return save_all(output, findings=findings, faulty_records=faulty)
 
 
-def compact_audit_log(appended: DataFrame, output: Folder) -> DataFrame:
-    """Merge appended records into the compacted log, without copies, and return all of it.
+class CompactedAuditLog:
+    """The audit log under ``output`` as few large files, a folder per dataset and month, plus its newer appends.
 
-    It has one folder per dataset and month, in files of Spark's advisory size. The appended files are only read, and
-    the new ones become visible in one step, so a stop at any point loses nothing.
+    The names of the appended files that are merged become visible in the same step as the merged rows. The appended
+    files are only read, so a stop at any point loses nothing.
     """
-    compacted = SnapshotTable(output / "compacted_audit_log", audit.AUDIT_SCHEMA)
-    part = F.concat_ws("-", F.url_encode("dataset"), F.date_format(utc_month("created_at"), "yyyy-MM"))
-    compacted.merge(appended, part, lambda rows: rows.distinct())
-    return compacted.read()
+
+    def __init__(self, output: Folder):
+        self.appended = outputs.audit_log(output)
+        self.compacted = SnapshotTable(output / "compacted_audit_log", audit.AUDIT_SCHEMA)
+
+    def compact(self) -> None:
+        """Merge the new appends into the months that they belong to, without copies. With none, nothing is written."""
+        files = self.appended.read().inputFiles()
+        if (fresh := self._unmerged(files)) is not None:
+            month = F.date_format(utc_month("created_at"), "yyyy-MM")
+            part = F.concat_ws("-", F.left(F.url_encode("dataset"), F.lit(64)), month)
+            self.compacted.merge(fresh, part, lambda rows: rows.distinct(), label="\n".join(map(_short_name, files)))
+
+    def read(self) -> DataFrame:
+        """All records. Appends that are merged are not opened."""
+        fresh = self._unmerged(self.appended.read().inputFiles())
+        return self.compacted.read() if fresh is None else self.compacted.read().unionByName(fresh)
+
+    def _unmerged(self, files: list[str]) -> DataFrame | None:
+        merged = set((self.compacted.label or "").splitlines())
+        paths = [unquote(file) for file in files if _short_name(file) not in merged]
+        return self.appended.folder.spark.read.schema(self.appended.schema).parquet(*paths) if paths else None
+
+
+def audit_history(output: Folder, dataset: str) -> DataFrame:
+    """A dataset's audit records from every job under ``output``: runs, served requests and streamed deliveries."""
+    logs = [CompactedAuditLog(output), outputs.project_audit_log(output), outputs.delivery_audit_log(output)]
+    return union_all(log.read().select(*audit.AUDIT_FIELDS) for log in logs).where(F.col("dataset") == dataset)
+
+
+def _short_name(file: str) -> str:
+    return "/".join(file.split("/")[-2:])

@@ -47,15 +47,14 @@ def audit_log_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_log_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the log as it was appended over time, and compare each dataset's months before and after."""
-    output = work_folder(spark, "audit")
-    appended = AppendLog(output / "appended", audit.AUDIT_SCHEMA, RUN_KEY)
+    log = housekeeping.CompactedAuditLog(work_folder(spark, "audit"))
     for batch in ordered_batches(_log(spark, data_dir), F.col("created_at"), SMALL_APPENDS):
-        appended.append(batch)
-    compacted = housekeeping.compact_audit_log(appended.read(), output)
+        log.appended.append(batch)
+    log.compact()
 
     month = ["dataset", utc_month("created_at").alias("month_start")]
-    before = appended.read().groupBy(*month).agg(F.count("*").alias("rows_before"))
-    after = compacted.groupBy(*month).agg(
+    before = log.appended.read().groupBy(*month).agg(F.count("*").alias("rows_before"))
+    after = log.read().groupBy(*month).agg(
         F.count("*").alias("rows_after"),
         F.count_distinct("table_name").alias("table_count"),
         F.sum("anomaly_count").alias("anomaly_total"),

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+WORK_SETTING = "spark.tablewatch.workDir"
 
 
 @dataclass(frozen=True)
@@ -96,5 +97,6 @@ def shared_folder(spark: SparkSession) -> Folder:
 
 
 def work_folder(spark: SparkSession, purpose: str) -> Folder:
-    """A new, empty place under the shared folder for one job's tables."""
-    return shared_folder(spark) / f"{purpose}-{uuid.uuid4().hex}"
+    """A new, empty place for one job's tables: under the shared folder, unless ``WORK_SETTING`` names another."""
+    named = spark.conf.get(WORK_SETTING, None)
+    return (Folder(spark, named) if named else shared_folder(spark)) / f"{purpose}-{uuid.uuid4().hex}"

@@ -202,6 +202,7 @@ def test_command_line(spark, data_root, tmp_path, capsys):
 
     status, (response,) = run("check", "ecommerce.shop_products", *checking, "--method", "sampled")
     assert (status, response["alert_channels"]) == (0, {"audit": True})
+    run("compact", "--output", tmp_path / "out")
     _, (entry,) = run("history", "ecommerce.shop_products", "--output", tmp_path / "out")
     assert entry["llm_explanation"] == response["explanation"]
 
@@ -209,3 +210,5 @@ def test_command_line(spark, data_root, tmp_path, capsys):
     assert len(profile["column_stats"]) == 8
     run("query", "row_count", *source, "--result", tmp_path / "result")
     assert spark.read.parquet(str(tmp_path / "result")).count() == 4
+    run("query", "outbox_delivery_status", *source, "--result", tmp_path / "status", "--output", tmp_path / "kept")
+    assert list(tmp_path.glob("kept/*/undelivered_alerts"))

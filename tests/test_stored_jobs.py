@@ -125,11 +125,22 @@ def test_triage_keeps_faulty_records_whole(spark, output):
 
 def test_compaction_drops_only_copies_and_can_be_repeated(spark, output):
     records = [record(at(offset), "[", dataset=name, run_id="same") for offset in (-2, -1, 1) for name in ("a/b", "")]
-    log = audit_log(spark, records * 3).repartition(8)
-    compacted = housekeeping.compact_audit_log(log, output)
-    assert len(compacted.inputFiles()) == len({Path(file).parent for file in compacted.inputFiles()}) == 4
-    again = housekeeping.compact_audit_log(log.where(F.col("created_at") == at(-1)), output)
-    assert tuples(again) == tuples(compacted) == tuples(log.distinct())
+    rows, log = audit_log(spark, records * 3).repartition(8), housekeeping.CompactedAuditLog(output)
+    for _ in range(2):
+        log.appended.append(rows)
+    log.compact()
+    files = set(log.read().inputFiles())
+    assert len(files) == len({Path(file).parent for file in files}) == 4
+    assert tuples(log.read()) == tuples(rows.distinct())
+    log.compact()
+    assert set(log.read().inputFiles()) == files
+
+    newer = audit_log(spark, [record(at(2), "[", dataset="a/b")])
+    log.appended.append(newer)
+    assert tuples(log.read()) == tuples(rows.distinct().union(newer))
+    log.appended.append(rows.where((F.col("created_at") == at(1)) & (F.col("dataset") == "a/b")))
+    log.compact()
+    assert tuples(log.read()) == tuples(rows.distinct().union(newer)) and len(files & set(log.read().inputFiles())) == 3
 
 
 def test_backlog_sets_requests_aside_with_their_reason(spark, output):
