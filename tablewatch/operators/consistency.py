@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewatch.frames import checkpoint, lookup, measure
 from tablewatch.functions.clock import utc_day
-from tablewatch.functions.values import column, type_family
+from tablewatch.functions.values import column, type_family, typed_key
 from tablewatch.operators import columns, distribution, frequencies
 from tablewatch.sources.warehouse import Table
 
@@ -36,16 +36,18 @@ def spelling_variants(tables: Sequence[Table]) -> DataFrame:
     """Text values that differ from a commoner one of their column only in case or surrounding white space.
 
     Each comes with its ``frequency`` and with the ``usual_value``: the most frequent spelling, the smaller on a tie.
+    A first scan shuffles only digests. Texts are fetched for the few groups that turn out to have several spellings.
     """
     texts = [
         table.only(field.name for field in table.rows.schema if type_family(field.dataType) == "string")
         for table in tables
     ]
-    folded = F.lower(F.btrim("value", F.lit(" \t\r\n")))
-    spellings = checkpoint(frequencies.value_frequencies(texts).dropna().withColumn("folded", folded))
-    keys = ["column_id", "folded"]
-    mixed = measure(spellings.groupBy(*keys).count().where(F.col("count") > 1))
-    rivals = checkpoint(lookup(spellings, mixed, keys, "left_semi"))
+    folded, spelling = F.lower(F.btrim("value", F.lit(" \t\r\n"))), F.xxhash64("value")
+    cells = columns.cells(texts, lambda *_: True, typed_key, "string").dropna().withColumn("digest", F.xxhash64(folded))
+    groups = cells.groupBy("column_id", "digest").agg((F.min(spelling) != F.max(spelling)).alias("is_mixed"))
+    suspects = lookup(cells, measure(groups.where("is_mixed")), ["column_id", "digest"], "left_semi")
+    counted = suspects.groupBy("column_id", "value").agg(F.count("*").alias("frequency"))
+    keys, rivals = ["column_id", "folded"], checkpoint(counted.withColumn("folded", folded))
     leaders = frequencies.most_frequent(rivals, keys, count=1).select(
         *keys, F.col("value").alias("usual_value"), F.col("frequency").alias("usual_frequency")
     )

@@ -7,10 +7,6 @@ from tablewatch.frames import Measured, checkpoint, checkpoint_with, lookup, mea
 from tablewatch.functions.clock import utc_day
 from tablewatch.sources.warehouse import TABLE_KEY
 
-HOPS_PER_CHECKPOINT = 4
-# A node with more outgoing edges than this is a hub.
-HUB_DEGREE = 1000
-
 
 def links(lineage: DataFrame) -> DataFrame:
     """The distinct links from a ``source`` table to the ``target`` built from it; a table is a struct of its names."""
@@ -19,34 +15,31 @@ def links(lineage: DataFrame) -> DataFrame:
     return pairs.where(F.col("source") != F.col("target")).distinct()
 
 
-def reachable(origins: DataFrame, edges: DataFrame, stride: int = HOPS_PER_CHECKPOINT) -> DataFrame:
+def reachable(origins: DataFrame, edges: DataFrame) -> DataFrame:
     """Every ``node`` that each ``origin`` reaches along ``source`` to ``target`` edges, with the fewest ``hops``.
 
-    This is a breadth-first search from all origins at once, to any depth; each origin reaches itself in 0 hops. Paths
-    are merged after every hop, so their number never multiplies. After ``stride`` hops the new nodes are checkpointed
-    and those seen before are dropped, which is what ends a cycle. In a graph with a hub that happens after every hop,
-    as there are then too many paths to carry along.
+    Each origin reaches itself in 0 hops. A node with a single source can only be reached through it, so the search
+    visits just the junctions: the origins, and the nodes with several sources. It takes one round per junction on a
+    path, however long the chains between them are, and the other nodes are filled in at the end.
     """
-    source, target, hops = F.col("source"), F.col("target"), F.col("hops")
-    # A move of length 0 carries a node that was already reached through the next join.
-    moves = measure(edges.select(F.inline(F.array(_move(source, target, 1), _move(target, target, 0)))).distinct())
-    has_hub = not moves.rows.groupBy("node").count().where(F.col("count") > HUB_DEGREE).isEmpty()
-
-    paths = origins.select("origin", F.col("origin").alias("node"), F.lit(0).alias("hops"))
-    reached, depth = [paths], 0
+    edges, hops = checkpoint(edges.select("source", "target").distinct()), F.col("hops")
+    starts = checkpoint(origins.select("origin", F.col("origin").alias("node"), F.lit(0).alias("hops")))
+    members = _behind_junctions(starts, edges)
+    entries = edges.join(members.rows.where("length = 0").select(F.col("node").alias("target")), "target")
+    exits = members.select(F.col("next").alias("source"), "node", (F.col("length") + 1).alias("length"))
+    moves = lookup(entries, exits, ["source"]).groupBy("node", F.col("target").alias("next"))
+    moves = measure(moves.agg(F.min("length").alias("length")))
+
+    reached = [starts]
     while True:
-        if has_hub:
-            # Spark sizes tasks by their input, and would leave a few paths in one task for the hub to multiply.
-            paths = paths.repartition(edges.sparkSession.sparkContext.defaultParallelism, F.xxhash64("origin", "node"))
-        for _ in range(1 if has_hub else stride):
-            paths = _extend(paths, moves, depth)
-            depth += 1
-        unseen = paths.join(union_all(reached), ["origin", "node"], "left_anti")
-        fresh, seen = checkpoint_with(unseen, deepest=F.max(hops))
-        reached.append(fresh.rows)
-        if seen["deepest"] != depth:
-            return union_all(reached)
-        paths = fresh.rows.where(hops == depth)
+        active = reached[-1].select("origin").distinct()
+        known = union_all(reached).join(active, "origin", "left_semi").withColumnRenamed("hops", "known")
+        both = union_all([_extend(reached[-1], moves), known]).groupBy("origin", "node")
+        shortest = both.agg(F.min(hops).alias("hops"), F.min("known").alias("known"))
+        improved = measure(shortest.where(F.col("known").isNull() | (hops < F.col("known"))).drop("known"))
+        if not improved.count:
+            return _extend(union_all(reached).groupBy("origin", "node").agg(F.min(hops).alias("hops")), members)
+        reached.append(improved.rows)
 
 
 def downstream_impact(schema_changes: DataFrame, lineage: DataFrame) -> DataFrame:
@@ -100,16 +93,34 @@ def root_causes(log: DataFrame, lineage: DataFrame) -> DataFrame:
     )
 
 
-def _extend(paths: DataFrame, moves: Measured, frontier: int) -> DataFrame:
-    """The shortest paths after those of exactly ``frontier`` hops have gone one further."""
-    hops, length = F.col("hops"), F.col("length")
-    moved = lookup(paths, moves, ["node"]).where((hops == frontier) | (length == 0))
-    return moved.groupBy("origin", F.col("next").alias("node")).agg(F.min(hops + length).alias("hops"))
+def _behind_junctions(starts: DataFrame, edges: DataFrame) -> Measured:
+    """Moves from each junction ``node`` to itself and to every ``next`` that is reached only through it.
 
+    Nodes point at their single source, and the pointers double their reach until they meet a junction. Those that never
+    do cannot be reached at all.
+    """
+    inward = edges.select(F.col("target").alias("next"), F.col("source").alias("node"))
+    nodes = union_all([inward, starts.select(F.col("node").alias("next"), "hops")]).groupBy("next")
+    pointers = nodes.agg(F.min("node").alias("node"), ((F.count("*") > 1) | (F.count("hops") > 0)).alias("done"))
+    pointers = pointers.selectExpr("next", "IF(done, next, node) AS node", "IF(done, 0, 1) AS length", "done")
+    finished = None
+    while True:
+        stored, seen = checkpoint_with(pointers, finished=F.count_if("done"))
+        if seen["finished"] in (finished, stored.count):
+            return stored.where(F.col("done")).select("node", "next", "length")
+        finished = seen["finished"]
+        onward = stored.select(F.col("next").alias("node"), F.struct("node", "length", "done").alias("onward"))
+        doubled = lookup(stored.rows.where("NOT done"), onward, ["node"])
+        doubled = doubled.selectExpr("next", "onward.node", "length + onward.length AS length", "onward.done")
+        pointers = stored.rows.where("done").unionByName(doubled)
 
-def _table(dataset: str, name: str) -> Column:
-    return F.struct(F.col(dataset).alias("dataset"), F.col(name).alias("table_name"))
+
+def _extend(paths: DataFrame, moves: Measured) -> DataFrame:
+    """Each path after each move from its end."""
+    # Spark sizes tasks by their input, and would leave a few paths in one task for a hub to multiply.
+    spread = paths.repartition(paths.sparkSession.sparkContext.defaultParallelism, F.xxhash64("origin", "node"))
+    return lookup(spread, moves, ["node"]).selectExpr("origin", "next AS node", "hops + length AS hops")
 
 
-def _move(start: Column, end: Column, length: int) -> Column:
-    return F.struct(start.alias("node"), end.alias("next"), F.lit(length).alias("length"))
+def _table(dataset: str, name: str) -> Column:
+    return F.struct(F.col(dataset).alias("dataset"), F.col(name).alias("table_name"))

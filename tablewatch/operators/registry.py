@@ -42,7 +42,7 @@ def with_limits(rows: DataFrame, monitors: DataFrame | None, defaults: Limits) -
 
 
 def by_full_name(limits: DataFrame, names: Sequence[TableName]) -> DataFrame:
-    """A register of the named tables from limits keyed by ``full_name``, which cannot be split: a name may hold dots."""
+    """A register of the named tables from limits keyed by ``full_name``, which cannot be split at a dot."""
     listed = literal_rows(limits.sparkSession, dict.fromkeys(names), "dataset string, table_name string")
     return listed.join(limits, wording.full_name() == F.col("full_name")).drop("full_name")
 

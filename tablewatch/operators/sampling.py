@@ -6,13 +6,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewatch.frames import checkpoint, lookup, measure
+from tablewatch.frames import checkpoint, checkpoint_with, lookup, measure
 from tablewatch.functions import values
 from tablewatch.operators import profile
 from tablewatch.sources.warehouse import TABLE_KEY, Table
 
 SAMPLE_FRACTION = 0.10
 SAMPLE_ROWS = 100_000
+FREQUENT_SHARE = 0.001
+FIRST_SAMPLE_FACTOR = 3
 
 
 def random_sample(
@@ -36,17 +38,31 @@ def repeatable_sample(
     """A sample that depends only on the seed and the rows, however they are ordered or split.
 
     A row's draw is a hash of its content. Taken alone that would keep all copies of a row or none, so the n copies get
-    the draws (u + 0) / n ... (u + n - 1) / n from their shared hash u. Only 128-bit fingerprints are shuffled to count
-    the copies, only draws that can succeed are generated, and a second scan fetches the chosen rows.
+    the draws (u + 0) / n ... (u + n - 1) / n from their shared hash u, and a second scan fetches the chosen rows.
+
+    Counting all copies would shuffle a fingerprint per distinct row. So they are counted only for rows that a sketch
+    finds to be frequent, and for a first, wider sample by hash, whose draws are scaled down to make up for it. If the
+    draws show that this wider sample is lumpy, because mid-sized groups of copies fill the table, all are counted.
     """
-    rate = _rate(rows.count(), fraction, limit)
+    total = rows.count()
+    rate = _rate(total, fraction, limit)
     marks = {"_left": _fingerprint(rows, seed, "left"), "_right": _fingerprint(rows, seed, "right")}
     marked = rows.withColumns(marks)
-
-    copies, offset = F.col("count"), F.shiftrightunsigned("_left", 11) / 2.0**53
-    lucky = marked.groupBy(*marks).count().where(offset < copies * rate)
-    numbered = lucky.withColumn("copy", F.explode(F.sequence(F.lit(1), F.ceil(copies * rate - offset))))
-    drawn = numbered.orderBy((offset + (F.col("copy") - 1)) / copies, *marks).limit(limit)
+    suspects = F.col("_left").isin(marked.freqItems(["_left"], FREQUENT_SHARE).first()[0])
+    copies, luck = F.col("count"), F.shiftrightunsigned("_left", 11) / 2.0**53
+
+    for share in (min(FIRST_SAMPLE_FACTOR * rate, 1.0), 1.0):
+        counted = marked.where((luck < share) | suspects).groupBy(*marks).count()
+        # The sketch's false suspects depend on how the rows are split, so the exact count decides.
+        scale = F.when(copies > FREQUENT_SHARE * total, 1.0).otherwise(share)
+        draws = F.ceil((copies * rate - luck) / scale)
+        winners = counted.where((luck < scale) & (draws > 0)).withColumn("draws", draws)
+        lucky, seen = checkpoint_with(winners, draws=F.sum("draws"), squares=F.sum(F.pow("draws", 2) * (1 - scale)))
+        expected = total * rate
+        if abs((seen["draws"] or 0) - expected) <= 3 * math.sqrt(expected) and (seen["squares"] or 0) <= 2 * expected:
+            break
+    numbered = lucky.rows.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("draws") - 1)))
+    drawn = numbered.orderBy((luck + F.col("copy") * scale) / copies, *marks).limit(limit)
     chosen = measure(drawn.groupBy(*marks).agg(F.count("*").alias("_times")))
 
     whole = F.struct(*(values.column(name) for name in rows.columns))

@@ -76,7 +76,8 @@ class NullRatesByDay:
     def build(self, profiles: DataFrame) -> None:
         """Replace the content by these profiles'."""
         days = F.lit(profiles.agg(F.collect_set(utc_day("profiled_at"))).first()[0]).cast("array<date>")
-        rates = profiles.select(*TABLE_KEY, *history.PROFILE_ORDER, findings.stats_with("null_rate").alias("column_stats"))
+        stats = findings.stats_with("null_rate").alias("column_stats")
+        rates = profiles.select(*TABLE_KEY, *history.PROFILE_ORDER, stats)
         first, last = utc_day("profiled_at"), utc_day("replaced_at")
         current_on = F.explode(F.filter(days, lambda day: day.between(first, F.coalesce(last, day))))
         daily = history.with_replacement(rates).withColumn("dt", current_on)

@@ -35,7 +35,9 @@ SUMMARY_SCHEMA = (
     "dataset string, table_name string, run_id string, anomaly_count bigint, critical_count bigint, "
     "volume_ratio double, audited boolean, attempts int"
 )
-FAILURE_SCHEMA = "dataset string, table_name string, run_id string, created_at timestamp, attempts int, error_text string"
+FAILURE_SCHEMA = (
+    "dataset string, table_name string, run_id string, created_at timestamp, attempts int, error_text string"
+)
 
 Failures = dict[TableName, Exception]
 

@@ -9,13 +9,11 @@ from tablewatch.frames import lookup, measure
 from tablewatch.functions.clock import utc_month
 from tablewatch.operators import audit, lineage, trends
 from tablewatch.operators.audit import RECORD_KEY
-from tablewatch.operators.detect import RUN_KEY
 from tablewatch.operators.explain import explain
 from tablewatch.plans import housekeeping, outputs, saved_runs
 from tablewatch.queries import shop
 from tablewatch.sources.folders import work_folder
 from tablewatch.sources.replay import ordered_batches
-from tablewatch.sources.stores import AppendLog
 from tablewatch.sources.warehouse import TABLE_KEY
 
 AUDITED_DAYS = (shop.QUARTER[0], date(2025, 3, 5))

@@ -47,7 +47,8 @@ def monitor_tables_own_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily run with the limits that each watched table has registered, and the volume ratio that was judged."""
     daily = _monitor(spark, data_dir)
     register = registry.by_full_name(shop.read(spark, data_dir, "watched_limits"), shop.WATCHED)
-    summaries = replace(daily, checks=replace(daily.checks, monitors=register)).check_tables(shop.WATCHED, shop.RUN_TIME)
+    checks = replace(daily.checks, monitors=register)
+    summaries = replace(daily, checks=checks).check_tables(shop.WATCHED, shop.RUN_TIME)
     return summaries.select(
         wording.full_name().alias("full_name"), "run_id", "anomaly_count", "critical_count", "volume_ratio", "audited"
     )

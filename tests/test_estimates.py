@@ -62,6 +62,11 @@ def test_repeatable_sample_ignores_order_and_splits_but_not_the_seed(skewed):
     assert drawn(skewed, 1) == drawn(skewed.orderBy(F.desc("id")).repartition(5), 1) != drawn(skewed, 2)
 
 
+def test_repeatable_sample_of_a_table_that_is_all_mid_sized_groups(spark):
+    sample = sampling.repeatable_sample(spark.range(200_000).selectExpr("id % 2000 AS id"), 1, limit=500)
+    assert sample.count() == sample.distinct().count() == 500
+
+
 def test_sampled_orders_are_rows_of_the_table(spark, data_dir):
     sample = reading.table_sample(spark, data_dir)
     orders = spark.read.parquet(f"{data_dir}/shop_orders.parquet").select(*sample.columns)

@@ -82,7 +82,9 @@ def test_limits_are_tested_on_the_exact_number(spark):
             "5e-8": 5e-8,
         },
     }
-    expected = {(f'{{{NAMED}, "{name}": {text}}}', name): value for name in cases for text, value in cases[name].items()}
+    expected = {
+        (f'{{{NAMED}, "{name}": {text}}}', name): value for name in cases for text, value in cases[name].items()
+    }
     found = validated(spark, [body for body, _ in expected])
     assert {(body, name): found[body][name] for body, name in expected} == expected
 

@@ -103,13 +103,13 @@ def test_suppression_takes_logarithmically_many_rounds(spark, nothing_is_small):
     assert rounds.call_count <= 11
 
 
-@pytest.mark.parametrize("stride, hub_degree", [(1, 0), (lineage.HOPS_PER_CHECKPOINT, 2 * lineage.HUB_DEGREE)])
-def test_reachable_equals_breadth_first_search(spark, stride, hub_degree):
+@pytest.mark.parametrize("hub_degree", [0, 2000])
+def test_reachable_equals_breadth_first_search(spark, hub_degree):
     draw = random.Random(3)
     edges = (
         [(n, (n + 1) % 13) for n in range(13)] + [(draw.randrange(10, 60), draw.randrange(13, 60)) for _ in range(70)]
     )
-    edges += [(7, 100 + n) for n in range(hub_degree)]
+    edges += [(7, 100 + n) for n in range(hub_degree)] + [(-1, -2), (-2, -3), (-3, -1), (-3, 30)]
     expected = []
     for origin in (0, 5, 20, 99):
         hops, frontier = {origin: 0}, {origin}
@@ -117,7 +117,14 @@ def test_reachable_equals_breadth_first_search(spark, stride, hub_degree):
             hops |= dict.fromkeys(frontier, max(hops.values()) + 1)
         expected += sorted((origin, *entry) for entry in hops.items())
     origins = literal_rows(spark, [(0,), (5,), (20,), (99,)], "origin int")
-    assert tuples(lineage.reachable(origins, literal_rows(spark, edges, "source int, target int"), stride)) == expected
+    assert tuples(lineage.reachable(origins, literal_rows(spark, edges, "source int, target int"))) == expected
+
+
+def test_a_long_chain_takes_logarithmically_many_rounds(spark):
+    chain = spark.range(500).selectExpr("id AS source", "id + 1 AS target")
+    with mock.patch.object(frames, "checkpoint", wraps=frames.checkpoint) as rounds:
+        found = lineage.reachable(spark.range(1).toDF("origin"), chain)
+    assert tuples(found, "node", "hops") == [(n, n) for n in range(501)] and rounds.call_count <= 12
 
 
 def test_counts_and_top_values_share_their_scans(spark, odd_warehouse):
