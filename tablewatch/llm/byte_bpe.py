@@ -81,7 +81,9 @@ class ByteBpe:
 
     @cached_property
     def _merger(self) -> tiktoken.Encoding:
-        return tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens=self._special)
+        return tiktoken.Encoding(
+            "byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens=self._special
+        )
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:

@@ -17,6 +17,8 @@ SAMPLE_DOCUMENTS = 8000
 EXCERPT_BYTES = 1024
 MIN_SCORE = 0.4
 
+_LETTER = r"\p{L}"
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -31,7 +33,7 @@ class LanguageModel:
         @F.arrow_udf("struct<lang_pred string, score double>")
         def predict_language(texts: pa.Array) -> pa.Array:
             winners, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
-            has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+            has_letter = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
             if self.network and has_letter.any():
                 shares = self.network.classify(texts)[has_letter]
                 winners[has_letter], scores[has_letter] = shares.argmax(axis=1), shares.max(axis=1)
@@ -56,7 +58,7 @@ def fit(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS, seed: int
     sample = (
         lookup(rows, sizes, ["lang"])
         .withColumn("rank", chance * F.col("count"))
-        .where((F.col("rank") < sample_documents / max(sizes.count, 1)) & F.col("text").rlike(r"\p{L}"))
+        .where((F.col("rank") < sample_documents / max(sizes.count, 1)) & F.col("text").rlike(_LETTER))
         .select("rank", "lang", excerpt.alias("excerpt"))
         .distinct()
         .orderBy("rank", "lang", "excerpt")
@@ -80,6 +82,12 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows, unchanged, whose text is in a learned language with at least ``min_score``."""
-    found = model.predict(F.coalesce(F.col("text").cast("string"), F.lit("")))
+    """The rows, unchanged, whose text is in a learned language with at least ``min_score``.
+
+    A model that learned nothing cannot tell, and rejects only texts that are null or have no letter.
+    """
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    if model.network is None:
+        return docs.where(text.rlike(_LETTER))
+    found = model.predict(text)
     return docs.where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score))

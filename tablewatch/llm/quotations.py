@@ -59,16 +59,19 @@ def link_replies(parsed: DataFrame) -> DataFrame:
     more strongly, to the first that wrote them in answer to what is quoted one level deeper. The parent is found at the
     shallowest level that points anywhere, which bridges lost messages; there the most votes win, then the latest.
     """
-    openings = "map_from_arrays(levels, transform(levels, at -> passages[array_position(passages.level, at) - 1].digest))"
+    firsts = F.expr("transform(levels, at -> passages[array_position(passages.level, at) - 1].digest)")
     levels = with_computed(parsed, "levels", F.array_distinct("passages.level"))
-    passages = with_computed(levels, "openings", F.expr(openings)).select("order", "openings", F.inline("passages"))
+    opened = with_computed(levels, "openings", F.map_from_arrays("levels", firsts))
+    passages = opened.select("order", "openings", F.inline("passages"))
     in_context = "unhex(md5(concat(digest, nvl(try_element_at(openings, level + 1), X''))))"
     clues = passages.selectExpr("order", "level", f"stack(2, digest, 0, {in_context}, 1) AS (clue, in_context)")
 
     authors = clues.where("level = 0").groupBy("clue").agg(F.min("order").alias("original"))
     votes = lookup(clues.where("level > 0"), measure(authors), ["clue"]).where("original < order")
-    tallies = votes.groupBy("order", "level", "original").agg(F.sum("in_context").alias("strong"), F.count("*").alias("n"))
-    best = tallies.groupBy("order").agg(F.max(F.struct(-F.col("level"), "strong", "n", "original")).alias("best"))
+    tallies = votes.groupBy("order", "level", "original").agg(
+        F.sum("in_context").alias("strong"), F.count("*").alias("all")
+    )
+    best = tallies.groupBy("order").agg(F.max(F.struct(-F.col("level"), "strong", "all", "original")).alias("best"))
     return best.select("order.message_id", "order", F.col("best.original.message_id").alias("parent_id"))
 
 

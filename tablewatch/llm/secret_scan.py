@@ -95,7 +95,8 @@ def _located(found: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
     )
     so_far = Window.partitionBy(*KEY, "rule").orderBy("place")
     ends = sizes.distinct().withColumns({"end": F.sum("chars").over(so_far), "end_byte": F.sum("bytes").over(so_far)})
-    kind, min_length = (F.lit([getattr(rule, name) for rule in rules])[F.col("rule")] for name in ("kind", "min_length"))
+    kind = F.lit([rule.kind for rule in rules])[F.col("rule")]
+    min_length = F.lit([rule.min_length for rule in rules])[F.col("rule")]
     return ends.where(F.col("secret_chars") >= min_length).select(
         *KEY,
         "rule",

@@ -62,7 +62,7 @@ def test_odd_rows_short_items_and_the_share_limit(spark):
 def test_items_of_every_length_are_found_without_a_broadcast(spark, nothing_is_small):
     chance = random.Random(1)
     items = [(length, prose(length, length, 6)) for length in range(1, 25)]
-    rows = [(number, f"{prose(number, 9, 30)} {chance.choice(items)[1]} {prose(-number, 40, 6)}") for number in range(150)]
+    rows = [(n, f"{prose(n, 9, 30)} {chance.choice(items)[1]} {prose(-n, 40, 6)}") for n in range(150)]
     rows += [(1000 + item_id, text) for item_id, text in items]
     found = decontamination.contamination(documents(spark, rows), benchmark(spark, items))
     assert bag(found) == bag(brute_force(rows, items))

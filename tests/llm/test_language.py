@@ -84,6 +84,7 @@ def test_empty_tables(spark, model):
     assert language.identify(documents(spark, []), model).collect() == []
     untaught = language.fit(literal_rows(spark, [], "lang string, text string"))
     assert bag(language.identify(documents(spark, [(1, "text")]), untaught)) == bag([(1, "und", 0.0)])
+    assert language.keep_identified(documents(spark, [(1, "text"), (2, "12"), (3, None)]), untaught).count() == 1
 
 
 def test_held_out_accuracy_of_the_query(spark, data_root):

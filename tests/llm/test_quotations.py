@@ -24,7 +24,8 @@ def threaded(spark, rows) -> dict:
 
 
 def test_levels_are_parsed_however_the_marks_are_spaced(spark):
-    text = "Ann wrote:\r\n> Bo wrote:\r\n>> old\r\n> > words\r\n>\r\n > newer\r\n\r\nmine, 2 > 1  \r\n  indented\r\n>>>\r\nlast"
+    text = "Ann wrote:\r\n> Bo wrote:\r\n>> old\r\n> > words\r\n>\r\n > newer\r\n\r\n"
+    text += "mine, 2 > 1  \r\n  indented\r\n>>>\r\nlast"
     parsed = quotations.parse(messages(spark, [(1, 1, "user", text), (2, 2, "user", "OLD, words!")]))
     reply, original = parsed.orderBy("message_id").collect()
     assert [passage.level for passage in reply.passages] == [2, 1, 0, 0]

@@ -55,7 +55,7 @@ def test_every_match_satisfies_its_trigram_query(pattern, data):
 def test_queries_need_trigrams_only_where_the_pattern_does():
     query = trigrams.query_for(BASE_RULES[0].pattern)
     assert holds(query, "my APIKEY") and holds(query, "api_key") and not holds(query, "a passport and a key")
-    assert [trigrams.query_for(pattern) for pattern in ("[0-9a-f]{24,}", "abc|x", "(abc)*")] == [trigrams.EVERYTHING] * 3
+    assert set(map(trigrams.query_for, ["[0-9a-f]{24,}", "abc|x", "(abc)*"])) == {trigrams.EVERYTHING}
 
 
 def test_the_index_loses_no_match_of_a_plain_scan(spark, rows):

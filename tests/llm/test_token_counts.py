@@ -56,10 +56,10 @@ def test_the_query_agrees_with_real_tokenizers(spark, data_root):
     path, rows = queries.tokenizer_path(queries.COUNTING_VOCABULARY), stored_rows(data_root / "sf0.001")
     pieces = [("<unk>", -99.0), *UnigramVocabulary.from_sentencepiece(path).scores.items()]
     unigram = models.Unigram([*pieces, *((f"<0x{byte:02X}>", -99.0) for byte in range(256))], 0, True)
-    found = {row.doc_id: row.n_tokens for row in queries.document_token_counts(spark, str(data_root / "sf0.001")).collect()}
-    assert found == {
+    found = queries.document_token_counts(spark, str(data_root / "sf0.001")).select("doc_id", "n_tokens")
+    assert dict(found.collect()) == {
         doc_id: sum(len(unigram.tokenize(word.decode().replace(" ", "▁"))) for word in pretokens(text))
         for doc_id, text in rows
     }
     merged = sentencepiece.SentencePieceProcessor(model_file=path).encode([text for _, text in rows])
-    assert sum(found.values()) == pytest.approx(sum(map(len, merged)), rel=0.05)
+    assert found.groupBy().sum("n_tokens").first()[0] == pytest.approx(sum(map(len, merged)), rel=0.05)
