@@ -16,8 +16,8 @@ from tablewatch.queries.shop import read
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from ``lang``, and drop texts that are null, have no letter or are in none of them.
 
-    A document with a null or wrong ``lang`` is judged by its text like any other. Without any label there is no known
-    language, and nothing stays.
+    A document with a null or wrong ``lang`` is judged by its text like any other. Without any label, all texts with a
+    letter stay.
     """
     return language.keep_identified(docs, language.fit(docs))
 
