@@ -41,9 +41,12 @@ def keys_at(batch: pa.RecordBatch, rows: np.ndarray) -> Columns:
 
 
 def attach(rows: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
-    """Join one row of findings per ``KEY`` to the texts, which are shuffled only if the findings measure too large."""
+    """Join one row of findings per ``KEY`` to the texts.
+
+    The texts are shuffled only if the findings measure too large to broadcast, and are never sorted.
+    """
     measured = measure(findings)
-    return join_null_safe(rows, measured.rows.hint("broadcast" if measured.is_small else "merge"), KEY, how)
+    return join_null_safe(rows, measured.rows.hint("broadcast" if measured.is_small else "shuffle_hash"), KEY, how)
 
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:

@@ -45,7 +45,7 @@ def duplicate_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     )
     wanted = lookup(anchors, measure(counted.where("in_all > 1").drop("in_all")), ["anchor"]).groupBy(*KEY)
     wanted = wanted.agg(F.collect_set(F.struct("anchor", "shares", "start", "end")).alias("passages"))
-    passages = _passages(join_null_safe(texts, wanted.hint("merge"), KEY))
+    passages = _passages(join_null_safe(texts, wanted.hint("shuffle_hash"), KEY))
     share = F.pmod(F.xxhash64(*KEY, "start"), F.col("shares"))
     blocks = passages.withColumn("share", share).repartition("anchor", "share").sortWithinPartitions("anchor", "share")
     parsed = corpus.store(_parse(blocks, min_words, BLOCK_PASSAGES), "factors")
