@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewatch import limits
-from tablewatch.frames import checkpoint_with, lookup, measure, no_rows, union_all, with_computed
+from tablewatch.frames import checkpoint, checkpoint_with, lookup, measure, no_rows, union_all, with_computed
 from tablewatch.functions import clock, findings, rules, strict_json, wording
 from tablewatch.operators import detect, history, ordered, profile, volume
 from tablewatch.sources.warehouse import TABLE_KEY, Table
