@@ -22,8 +22,10 @@ def reachable(origins: DataFrame, edges: DataFrame) -> DataFrame:
     visits just the junctions: the origins, and the nodes with several sources. It takes one round per junction on a
     path, however long the chains between them are, and the other nodes are filled in at the end.
     """
-    edges, hops = checkpoint(edges.select("source", "target").distinct()), F.col("hops")
-    starts = checkpoint(origins.select("origin", F.col("origin").alias("node"), F.lit(0).alias("hops")))
+    # Spark cannot plan a union of checkpoints whose structs differed in which fields may be null.
+    kind, hops = edges.schema.toNullable()["source"].dataType, F.col("hops")
+    edges = checkpoint(edges.select(F.col("source").cast(kind), F.col("target").cast(kind)).distinct())
+    starts = checkpoint(origins.select(F.col("origin").cast(kind))).selectExpr("origin", "origin AS node", "0 AS hops")
     members = _behind_junctions(starts, edges)
     entries = edges.join(members.rows.where("length = 0").select(F.col("node").alias("target")), "target")
     exits = members.select(F.col("next").alias("source"), "node", (F.col("length") + 1).alias("length"))
