@@ -1,6 +1,8 @@
 """Builders for small inputs, and ways to compare results."""
 
 import math
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
@@ -96,6 +98,18 @@ def plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def run_ahead(request, run: Callable[[str], pa.Table]) -> Iterator[dict[str, Future]]:
+    """For a module's fixture: the result for each ``name`` of the selected tests that use it, a few at a time.
+
+    A small query spends its time being planned, on one core, so running them side by side is several times as fast.
+    """
+    tests = (test for test in request.session.items if test.module is request.module)
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests if request.fixturename in test.fixturenames)
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with each table of a folder as a view."""
     connection = duckdb.connect()
