@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -20,6 +20,8 @@ from tablewatch.sources.folders import work_folder
 KEY = ("doc_id", "text_hash")
 KEY_SCHEMA = "doc_id long, text_hash int"
 CHUNK_BYTES = 2**20
+BATCH_BYTES = 4 * 2**20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Mapping[str, Sequence | np.ndarray | pa.Array]
 
@@ -56,6 +58,16 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python ``BATCH_BYTES`` at a time, unless the session has chosen a size of its own.
+
+    A batch is held several times over outside the heap, by the executor and by its worker, and neither gives that
+    memory back. Spark's default of 64 MB then overruns a small executor.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
@@ -69,7 +81,9 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batch for batch in batches if batch.num_rows):
             yield pa.record_batch([typed(columns[field.name], field.type) for field in target], target)
+        pa.default_memory_pool().release_unused()
 
+    use_small_batches(rows.sparkSession)
     return rows.mapInArrow(run, fields)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tablewatch.frames import lookup, measure
 from tablewatch.llm import byte_network
-from tablewatch.llm.corpus import keyed
+from tablewatch.llm.corpus import keyed, use_small_batches
 
 UNDETERMINED = "und"
 SAMPLE_DOCUMENTS = 8000
@@ -78,6 +78,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     learned nothing. A tie goes to the language that sorts first. Repeated rows and null ids get a row each, other
     columns are ignored, and an empty table gives no rows.
     """
+    use_small_batches(docs.sparkSession)
     return keyed(docs).select("doc_id", model.predict(F.col("text")).alias("found")).select("doc_id", "found.*")
 
 
@@ -89,5 +90,6 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = MI
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     if model.network is None:
         return docs.where(text.rlike(_LETTER))
+    use_small_batches(docs.sparkSession)
     found = model.predict(text)
     return docs.where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score))

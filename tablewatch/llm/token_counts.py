@@ -15,12 +15,11 @@ import sentencepiece
 from pyspark.sql import DataFrame
 
 from tablewatch.llm.arrays import binaries, flat_bytes, offsets_of, ranges
-from tablewatch.llm.corpus import Columns, keyed, map_texts
+from tablewatch.llm.corpus import BATCH_BYTES, Columns, keyed, map_texts
 from tablewatch.llm.words import SPACE
 
 WORD_MARK = "▁"
 PRETOKEN_BYTES = 1024
-TRIE_CHUNK_BYTES = 8 * 2**20
 FALLBACK_PENALTY = 10.0
 
 # A path's cost is one integer: its negated score in millionths, above the bits that count its tokens. Sums are exact,
@@ -98,7 +97,7 @@ def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
         }
 
     schema = "doc_id long, n_pretokens long, n_tokens long, log_prob double"
-    return map_texts(keyed(docs).select("doc_id", "text"), count, schema, TRIE_CHUNK_BYTES)
+    return map_texts(keyed(docs).select("doc_id", "text"), count, schema, BATCH_BYTES)
 
 
 def _pretokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
