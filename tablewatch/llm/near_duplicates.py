@@ -44,8 +44,9 @@ def duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percen
     """
     texts = keyed(docs).where("doc_id IS NOT NULL")
     signed = store(_signatures(texts, shingle_words), "signatures")
-    copies = signed.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first_copy"), F.count("*"))
-    signed = lookup(signed, measure(copies.where(F.col("count(1)") > 1).drop("count(1)")), ["digest"], "left")
+    equal_sets = signed.where("n_shingles > 0").groupBy("digest")
+    copies = equal_sets.agg(F.min("doc_id").alias("first_copy"), F.count("*").alias("copies"))
+    signed = lookup(signed, measure(copies.where("copies > 1").drop("copies")), ["digest"], "left")
     signed = signed.withColumn("component_id", F.coalesce("first_copy", "doc_id"))
     distinct = signed.where("n_shingles > 0 AND doc_id = component_id")
 
