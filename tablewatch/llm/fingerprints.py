@@ -33,11 +33,11 @@ def weighted_terms(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     needs no shuffle. A text without terms has the empty term once.
     """
     words = F.array_remove(F.split(F.lower(F.coalesce("text", F.lit(""))), TERM_SEPARATORS), "")
-    rows = with_computed(rows, "words", F.sort_array(words)).select(*keys, "words")
-    ends = "filter(sequence(0, greatest(size(words), 1)), at -> at IN (0, greatest(size(words), 1)) OR {differs})"
-    rows = with_computed(rows, "ends", F.expr(ends.format(differs="words[at - 1] != words[at]")))
-    runs = rows.selectExpr("*", "explode(sequence(1, size(ends) - 1)) AS run")
-    return runs.selectExpr(*keys, "xxhash64(get(words, ends[run] - 1)) AS term", "ends[run] - ends[run - 1] AS weight")
+    rows = with_computed(rows, "hashes", F.sort_array(F.transform(words, lambda word: F.xxhash64(word))))
+    rows = rows.selectExpr(*keys, "IF(size(hashes) > 0, hashes, array(xxhash64(''))) AS terms")
+    edges = F.expr("filter(sequence(0, size(terms)), at -> NOT get(terms, at - 1) <=> get(terms, at))")
+    runs = with_computed(rows, "edges", edges).selectExpr("*", "explode(sequence(1, size(edges) - 1)) AS run")
+    return runs.selectExpr(*keys, "terms[edges[run - 1]] AS term", "edges[run] - edges[run - 1] AS weight")
 
 
 def sample_terms(terms: DataFrame, keys: Sequence[str], samples: int = SAMPLES) -> DataFrame:
