@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tablewatch.frames import checkpoint, literal_rows
 from tablewatch.llm.arrays import binaries, flat_bytes, offsets_of, owners, ranges
 from tablewatch.llm.byte_bpe import ByteBpe
-from tablewatch.llm.corpus import BATCH_BYTES, Columns, keyed, map_texts, store
+from tablewatch.llm.corpus import Columns, keyed, map_texts, store
 
 SEQUENCE_TOKENS = 2048
 SALTS_PER_PARTITION = 4
@@ -57,7 +57,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int
         }
 
     schema = "doc_id long, start long, length long, doc_tokens long, ids binary"
-    return map_texts(keyed(docs).select("doc_id", "text"), cut, schema, BATCH_BYTES)
+    return map_texts(keyed(docs).select("doc_id", "text"), cut, schema)
 
 
 def place(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
