@@ -36,17 +36,26 @@ class DeliveryMonitor(StreamJob):
         self.audit_log = outputs.delivery_audit_log(output)
         summary = "load_dt date, run_id string, row_count bigint, anomaly_count bigint, critical_count bigint"
         self.summaries = SnapshotTable(output / "delivery_summaries", summary)
+        self._catching_up = False
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self.take)
 
+    def catch_up(self, stream: DataFrame) -> None:
+        """A backlog is judged in one go at its end, however many batches and days it has."""
+        self._catching_up = True
+        try:
+            super().catch_up(stream)
+        finally:
+            self._catching_up = False
+
     def take(self, batch: DataFrame, batch_id: int) -> None:
         """Keep a batch's values. If it begins a later day, judge the open days before that."""
         rows = profile.rule_values(batch, {"_load_dt": utc_day(column(self.load_column))})
         touched = DayArchive(self.received, rows.schema, "_load_dt").add(str(batch_id), rows)
         newest, open_days = self.days.read(("", []))
         open_days = sorted({*open_days, *map(date.isoformat, touched)})
-        if open_days and open_days[-1] > newest:
+        if open_days and open_days[-1] > newest and not self._catching_up:
             self.judge(open_days[:-1])
             newest, open_days = open_days[-1], open_days[-1:]
         self.days.write((newest, open_days))
@@ -54,7 +63,7 @@ class DeliveryMonitor(StreamJob):
     def settle(self) -> None:
         newest, open_days = self.days.read(("", []))
         self.judge(open_days)
-        self.days.write((newest, []))
+        self.days.write((max([newest, *open_days]), []))
 
     def judge(self, iso_days: Sequence[str]) -> None:
         """Replace the summaries and audit records of these deliveries."""

@@ -1,7 +1,7 @@
 """What all streaming jobs share: a file source, saved progress and a way to run."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from threading import Lock
 
@@ -54,13 +54,13 @@ class StreamJob(ABC):
     def settle(self) -> None:
         """Do any work that was put off because further batches might have changed it."""
 
-    def replay(self, batches: Iterable[DataFrame]) -> DataFrame:
+    def replay(self, batches: Sequence[DataFrame]) -> DataFrame:
         """Land each batch as files and take it in, so the job stops and resumes between them; return the results."""
         landing = self.output / "landing"
-        for batch in batches:
+        for number, batch in enumerate(batches, 1):
             batch.write.mode("append").parquet(landing.path)
-            self.drain(arriving_files(landing, batch.schema))
-        self.settle()
+            take_in = self.catch_up if number == len(batches) else self.drain
+            take_in(arriving_files(landing, batch.schema))
         return self.results()
 
     def _start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:

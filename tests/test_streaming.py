@@ -78,6 +78,14 @@ def test_a_delivery_is_profiled_once_however_many_batches_bring_it(spark, output
     assert housekeeping.audit_history(output, "d").count() == 2
 
 
+def test_a_backlog_of_deliveries_is_profiled_in_one_go(spark, output):
+    job = DeliveryMonitor(output, ("d", "t"), "loaded_at")
+    with mock.patch.object(profile, "rule_inputs", wraps=profile.rule_inputs) as profiler:
+        results = job.replay([batch(spark, (None, at(0)), (1, at(1)), (None, at(2)))])
+    assert profiler.call_count == 1
+    assert tuples(results, "load_dt", "audit_records") == [(day(0), 1), (day(1), 0), (day(2), 1)]
+
+
 def test_a_batch_of_requests_reads_only_its_own_days_of_profiles(spark, output):
     body = '{"project_id": "p", "dataset": "d", "table": "t"}'
 
