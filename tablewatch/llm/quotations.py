@@ -7,7 +7,7 @@ each level of nesting. ``messages`` has an integer ``message_id``, ``sent_at`` o
 - A passage is a paragraph at one quote level. Passages match if they are equal but for case, punctuation and spacing,
   so quotes may be wrapped anew, and may leave paragraphs out.
 - Messages are ordered by ``sent_at``, nulls first, and then by id. A message can only answer an earlier one.
-- Of rows with the same id, the first by time, role and text stands for all. Rows without an id are left out.
+- Of rows with the same id, the first by time, role and body stands for all. Rows without an id are left out.
 - A null text is empty, and a null role is ``user``. Texts of any length are read whole. No messages give no rows.
 """
 
@@ -31,11 +31,10 @@ def parse(messages: DataFrame) -> DataFrame:
     """Per message: ``message_id``, its ``order``, ``role``, ``body`` and ``passages`` (``level`` and ``digest``).
 
     The body is the message's own paragraphs, without quotes and without the "... wrote:" lines that introduce them.
+    Quotes can be most of an archive, so they are reduced to digests before anything is shuffled.
     """
     role, text = (F.col(name).cast("string") for name in ("role", "text"))
-    first = F.min(F.struct("sent_at", F.coalesce(role, F.lit(DEFAULT_ROLE)).alias("role"), text.alias("text")))
-    unique = messages.where("message_id IS NOT NULL").groupBy("message_id").agg(first.alias("first"))
-    marked = F.regexp_replace(F.coalesce("first.text", F.lit("")), _QUOTE_MARK, ">")
+    marked = F.regexp_replace(F.coalesce(text, F.lit("")), _QUOTE_MARK, ">")
     tidy = F.regexp_replace(F.regexp_replace(marked, _TRAILING_BLANKS, ""), _ATTRIBUTION, "\n")
 
     def described(passage: Column) -> Column:
@@ -43,13 +42,16 @@ def parse(messages: DataFrame) -> DataFrame:
         level = F.length(F.regexp_extract(passage, "^>*", 0))
         return F.struct(level.alias("level"), F.unhex(F.md5(F.nullif(letters, F.lit("")))).alias("digest"))
 
-    return with_computed(unique, "paragraphs", F.regexp_extract_all(tidy, F.lit(_PASSAGE), 0)).select(
+    named = messages.where("message_id IS NOT NULL")
+    parsed = with_computed(named, "paragraphs", F.regexp_extract_all(tidy, F.lit(_PASSAGE), 0)).select(
         "message_id",
-        F.struct("first.sent_at", "message_id").alias("order"),
-        "first.role",
+        F.struct("sent_at", "message_id").alias("order"),
+        F.coalesce(role, F.lit(DEFAULT_ROLE)).alias("role"),
         F.array_join(F.filter("paragraphs", lambda passage: ~passage.startswith(">")), "\n\n").alias("body"),
         F.filter(F.transform("paragraphs", described), lambda passage: passage["digest"].isNotNull()).alias("passages"),
     )
+    first = F.min(F.struct("order", "role", "body", "passages")).alias("first")
+    return parsed.groupBy("message_id").agg(first).select("message_id", "first.*")
 
 
 def link_replies(parsed: DataFrame) -> DataFrame:

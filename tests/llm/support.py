@@ -1,9 +1,11 @@
 """Small corpora for the tests."""
 
+import io
 import random
 import re
 from collections import Counter
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -74,5 +76,12 @@ def plain_words(text: str | None) -> list[str]:
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(text))
 
 
+def steps_that_read(rows: DataFrame, name: str) -> Counter:
+    """How many steps of each kind in the physical plan have the named column in their input."""
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain("formatted")
+    return Counter(re.findall(rf"(?m)^\(\d+\) (\w+).*\nInput .*\b{name}#", plan.getvalue()))
+
+
 def runs_python(rows: DataFrame) -> bool:
     return bool(re.search("Python|Pandas|Arrow", rows._jdf.queryExecution().executedPlan().toString()))

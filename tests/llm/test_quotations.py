@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewatch.frames import literal_rows
 from tablewatch.llm import quotations
-from tests.llm.support import prose, runs_python
+from tests.llm.support import prose, runs_python, steps_that_read
 
 
 def messages(spark, rows):
@@ -34,6 +34,12 @@ def test_levels_are_parsed_however_the_marks_are_spaced(spark):
     assert not runs_python(parsed)
 
 
+def test_quotes_are_dropped_before_rows_with_one_id_are_compared(spark):
+    parsed = quotations.parse(messages(spark, [(1, 1, "user", "> a\nsecond"), (1, 1, "user", "> b\nfirst")]))
+    assert steps_that_read(parsed, "body")["Sort"] and not steps_that_read(parsed, "text")["Sort"]
+    assert [row.body for row in parsed.collect()] == ["first"]
+
+
 def test_a_random_forest_of_rewrapped_replies_is_rebuilt(spark):
     chance, texts, expected, answered = random.Random(3), {}, {}, set()
     for number in range(250):
