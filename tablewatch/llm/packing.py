@@ -145,8 +145,12 @@ def _slots(patterns: list[Pattern]) -> Iterator[tuple[int, ...]]:
 
 
 def _ranked(pieces: DataFrame, counts: DataFrame) -> DataFrame:
-    """Number the pieces of each length from 0. Each salt is numbered alone, so a common length stays spread."""
+    """Number the pieces of each length from 0. Each salt is numbered alone, so a common length stays spread.
+
+    The join follows the window and reuses its order, so the pieces are shuffled and sorted only once.
+    """
     before = F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")
     starts = counts.select("length", "salt", before.alias("before"))
     within = F.row_number().over(Window.partitionBy("length", "salt").orderBy("piece.doc_id", "piece.start"))
-    return pieces.join(starts.hint("merge"), ["length", "salt"]).withColumn("rank", F.col("before") + within - 1)
+    numbered = pieces.withColumn("within", within).join(starts.hint("merge"), ["length", "salt"])
+    return numbered.withColumn("rank", F.col("before") + F.col("within") - 1)

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from tablewatch.llm import packing, queries
 from tablewatch.llm.byte_bpe import ByteBpe
-from tests.llm.support import documents, odd_rows, prose, stored_rows
+from tests.llm.support import documents, odd_rows, prose, steps_that_read, stored_rows
 
 FRAGMENTS = [" ", "  ", "\n", "\n\n", "\t", " ", " ", "\x1c", "'s", "'ll", "a", "é", "à", "12", "?!", "😀"]
 
@@ -108,6 +108,12 @@ def test_placing_carries_other_columns_and_refuses_oversized_pieces(spark):
         packing.place(pieces.withColumn("length", F.lit(9)), 8)
 
 
+def test_pieces_are_shuffled_and_sorted_once(spark):
+    pieces = spark.range(5).selectExpr("id AS doc_id", "0 AS start", "id + 1 AS length")
+    steps = steps_that_read(packing.place(pieces, 8), "piece")
+    assert (steps["Exchange"], steps["Sort"]) == (1, 1)
+
+
 def test_an_empty_table_gives_no_pieces(spark, path):
     assert packing.place(packing.cut_pieces(documents(spark, []), path, 1)).collect() == []
 
