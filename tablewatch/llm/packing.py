@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewatch.frames import checkpoint, literal_rows
+from tablewatch.frames import literal_rows
 from tablewatch.llm.arrays import binaries, flat_bytes, offsets_of, owners, ranges
 from tablewatch.llm.byte_bpe import ByteBpe
 from tablewatch.llm.corpus import Columns, keyed, map_texts, store
@@ -67,20 +67,17 @@ def place(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     except that the two new ones replace any of the same name. Pieces of equal length take their slots in an order that
     depends only on ``doc_id``, ``start`` and the number of shuffle partitions. No pieces give no rows.
     """
-    spark = pieces.sparkSession
-    salts = SALTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    salt = F.pmod(F.xxhash64("doc_id", "start"), F.lit(salts)).alias("salt")
-    stored = store(pieces.drop("sequence_id", "offset").select("length", salt, F.struct("*").alias("piece")), "pieces")
-    counts = checkpoint(stored.groupBy("length", "salt").count())
-    histogram = dict(counts.groupBy("length").sum("count").limit(capacity + 1).collect())
+    stored = store(pieces.drop("sequence_id", "offset").select("length", F.struct("*").alias("piece")), "pieces")
+    histogram = dict(stored.groupBy("length").count().limit(capacity + 1).collect())
 
     # At most 2 * capacity patterns, each with under sqrt(2 * capacity) different lengths.
     slots = literal_rows(
-        spark,
+        pieces.sparkSession,
         _slots(shortest_pack_first(histogram, capacity)),
         "length long, first_rank long, end_rank long, first_sequence long, first_offset long, repeats long",
     )
-    slotted = _ranked(stored, counts).join(F.broadcast(slots), "length").where("first_rank <= rank AND rank < end_rank")
+    ranked = _ranked(_salted(stored, histogram))
+    slotted = ranked.join(F.broadcast(slots), "length").where("first_rank <= rank AND rank < end_rank")
     return slotted.selectExpr(
         "piece.*",
         "first_sequence + (rank - first_rank) DIV repeats AS sequence_id",
@@ -144,13 +141,22 @@ def _slots(patterns: list[Pattern]) -> Iterator[tuple[int, ...]]:
         sequence += pattern.packs
 
 
-def _ranked(pieces: DataFrame, counts: DataFrame) -> DataFrame:
-    """Number the pieces of each length from 0. Each salt is numbered alone, so a common length stays spread.
+def _salted(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
+    """Add a ``salt``. A length gets salts in proportion to its pieces, so a common one is spread and a rare one is not.
 
-    The join follows the window and reuses its order, so the pieces are shuffled and sorted only once.
+    Rounding up adds under one salt per length, which bounds the pairs of length and salt however many pieces there are.
     """
+    spark = pieces.sparkSession
+    salts, total = SALTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), sum(histogram.values())
+    shares = [(length, -(-salts * count // total)) for length, count in histogram.items()]
+    shared = pieces.join(F.broadcast(literal_rows(spark, shares, "length long, salts long")), "length")
+    return shared.withColumn("salt", F.pmod(F.xxhash64("piece.doc_id", "piece.start"), F.col("salts"))).drop("salts")
+
+
+def _ranked(salted: DataFrame) -> DataFrame:
+    """Number the pieces of each length from 0: within their salt, and then past the salts before it."""
     before = F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")
-    starts = counts.select("length", "salt", before.alias("before"))
+    starts = salted.groupBy("length", "salt").count().select("length", "salt", before.alias("before"))
     within = F.row_number().over(Window.partitionBy("length", "salt").orderBy("piece.doc_id", "piece.start"))
-    numbered = pieces.withColumn("within", within).join(starts.hint("merge"), ["length", "salt"])
+    numbered = salted.withColumn("within", within).join(F.broadcast(starts), ["length", "salt"])
     return numbered.withColumn("rank", F.col("before") + F.col("within") - 1)

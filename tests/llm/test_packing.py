@@ -114,6 +114,17 @@ def test_pieces_are_shuffled_and_sorted_once(spark):
     assert (steps["Exchange"], steps["Sort"]) == (1, 1)
 
 
+def test_a_common_length_is_spread_and_rare_lengths_are_not(spark):
+    histogram = {1: 3200} | dict.fromkeys(range(2, 66), 100)
+    pieces = spark.range(9600).selectExpr(
+        "IF(id < 3200, 1, 2 + id % 64) AS length", "named_struct('doc_id', id, 'start', 0) AS piece"
+    )
+    groups = packing._salted(pieces, histogram).groupBy("length", "salt").count().collect()
+    salts = packing.SALTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert len(groups) <= salts + len(histogram)
+    assert max(group["count"] for group in groups) < 1.25 * 9600 / salts
+
+
 def test_an_empty_table_gives_no_pieces(spark, path):
     assert packing.place(packing.cut_pieces(documents(spark, []), path, 1)).collect() == []
 
