@@ -14,7 +14,7 @@ each level of nesting. ``messages`` has an integer ``message_id``, ``sent_at`` o
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewatch.frames import checkpoint, checkpoint_with, lookup, measure, with_computed
+from tablewatch.frames import checkpoint, checkpoint_with, lookup, measure, union_all, with_computed
 from tablewatch.llm.corpus import store
 
 DEFAULT_ROLE = "user"
@@ -28,7 +28,12 @@ _PASSAGE = r"(?md)^(>*+)[^\n]++(?:\n\1(?!>)[^\n]++)*+"
 
 
 def parse(messages: DataFrame) -> DataFrame:
-    """Per message: ``message_id``, its ``order``, ``role``, ``body`` and ``passages`` (``level`` and ``digest``).
+    """``split_passages`` with one row per message. It is kept in the shared folder, so no text is parsed twice."""
+    return _first_of_each_id(store(split_passages(messages), "messages"))
+
+
+def split_passages(messages: DataFrame) -> DataFrame:
+    """Per row with an id: ``message_id``, its ``order``, ``role``, ``body`` and ``passages`` (``level``, ``digest``).
 
     The body is the message's own paragraphs, without quotes and without the "... wrote:" lines that introduce them.
     Quotes can be most of an archive, so they are reduced to digests before anything is shuffled.
@@ -43,15 +48,13 @@ def parse(messages: DataFrame) -> DataFrame:
         return F.struct(level.alias("level"), F.unhex(F.md5(F.nullif(letters, F.lit("")))).alias("digest"))
 
     named = messages.where("message_id IS NOT NULL")
-    parsed = with_computed(named, "paragraphs", F.regexp_extract_all(tidy, F.lit(_PASSAGE), 0)).select(
+    return with_computed(named, "paragraphs", F.regexp_extract_all(tidy, F.lit(_PASSAGE), 0)).select(
         "message_id",
         F.struct("sent_at", "message_id").alias("order"),
         F.coalesce(role, F.lit(DEFAULT_ROLE)).alias("role"),
         F.array_join(F.filter("paragraphs", lambda passage: ~passage.startswith(">")), "\n\n").alias("body"),
         F.filter(F.transform("paragraphs", described), lambda passage: passage["digest"].isNotNull()).alias("passages"),
     )
-    first = F.min(F.struct("order", "role", "body", "passages")).alias("first")
-    return parsed.groupBy("message_id").agg(first).select("message_id", "first.*")
 
 
 def link_replies(parsed: DataFrame) -> DataFrame:
@@ -83,10 +86,11 @@ def thread(messages: DataFrame) -> DataFrame:
     A conversation is a chain of replies, named after its first message. The earliest answer to a message continues its
     conversation, and each later one starts another, so every message is in exactly one.
     """
-    parsed = store(parse(messages), "messages")
+    parsed = parse(messages)
     replies = checkpoint(link_replies(parsed))
     earliest = replies.groupBy("parent_id").agg(F.min("order")["message_id"].alias("message_id"))
-    placed = parsed.join(replies.drop("order"), "message_id", "left").join(_chains(earliest), "message_id", "left")
+    places = measure(replies.drop("order").join(_chains(earliest), "message_id", "left"))
+    placed = lookup(parsed, places, ["message_id"], "left")
     conversation_id, turn = F.coalesce("head", "message_id"), F.coalesce("turn", F.lit(0))
     return placed.select(
         "message_id", "parent_id", conversation_id.alias("conversation_id"), turn.alias("turn"), "role", "body"
@@ -112,19 +116,32 @@ def format_chats(messages: DataFrame, template: str = TURN_TEMPLATE, turns_per_r
     )
 
 
+def _first_of_each_id(parsed: DataFrame) -> DataFrame:
+    """One row per id. Ids are counted first, so that only the rows of repeated ones are sorted and compared."""
+    repeated = measure(parsed.groupBy("message_id").agg(F.count("*").alias("copies")).where("copies > 1"))
+    if not repeated.count:
+        return parsed
+    marked = lookup(parsed, repeated, ["message_id"], "left")
+    first = F.min(F.struct("order", "role", "body", "passages")).alias("first")
+    chosen = marked.where("copies IS NOT NULL").groupBy("message_id").agg(first).select("message_id", "first.*")
+    return marked.where("copies IS NULL").drop("copies").unionByName(chosen)
+
+
 def _chains(links: DataFrame) -> DataFrame:
     """Each linked message's ``head`` and distance from it, by pointer doubling.
 
     After ``n`` rounds a message points ``2 ** n`` turns back, or at its head. Only the former look further, and no two
-    of those point at the same message, so the joins have no hot key.
+    of those point at the same message, so the joins have no hot key. The others are not written again.
     """
     pointers = links.select("message_id", F.col("parent_id").alias("head"), F.lit(1).cast("long").alias("turn"))
-    reach = 1
+    settled, reach = [], 1
     while True:
         stored, found = checkpoint_with(pointers, longest=F.max("turn"))
+        known = union_all([*settled, stored.rows])
         if (found["longest"] or 0) < reach:
-            return stored.rows
-        further = stored.rows.selectExpr("message_id AS head", "head AS further", "turn AS more")
+            return known
+        settled.append(stored.rows.where(F.col("turn") < reach))
+        further = known.selectExpr("message_id AS head", "head AS further", "turn AS more")
         moved = stored.rows.where(F.col("turn") == reach).join(further, "head", "left")
-        moved = moved.selectExpr("message_id", "nvl(further, head) AS head", "turn + nvl(more, 0) AS turn")
-        pointers, reach = stored.rows.where(F.col("turn") < reach).unionByName(moved), 2 * reach
+        pointers = moved.selectExpr("message_id", "nvl(further, head) AS head", "turn + nvl(more, 0) AS turn")
+        reach *= 2

@@ -32,6 +32,14 @@ def test_levels_are_parsed_however_the_marks_are_spaced(spark):
     assert reply.body == "mine, 2 > 1\n  indented\n\nlast"
     assert reply.passages[0].digest == original.passages[0].digest
     assert not runs_python(parsed)
+    assert not runs_python(quotations.split_passages(messages(spark, [(1, 1, "user", text)])))
+
+
+def test_bodies_of_messages_with_unique_ids_are_shuffled_only_to_gather_the_turns(spark):
+    rows = [(1, 1, "user", "ping"), (2, 2, "assistant", "> ping\npong")]
+    threads = quotations.thread(messages(spark, rows))
+    assert not {"Exchange", "Sort"} & steps_that_read(threads, "body").keys()
+    assert steps_that_read(threads.repartition("conversation_id"), "body")["Exchange"] == 1
 
 
 def test_quotes_are_dropped_before_rows_with_one_id_are_compared(spark):
