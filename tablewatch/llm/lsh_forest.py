@@ -2,14 +2,15 @@
 
 Each tree orders the documents by its own ``DEPTH`` MinHash values, and documents that are close in that order share a
 long prefix. A sorted order is cut into tasks by range, so a crowded region is spread like any other, and a document has
-fewer than ``2 * REGION_SIZE`` candidates per tree however many near copies it has.
+fewer than ``2 * REGION_SIZE`` candidates per tree however many near copies it has. Candidates are therefore only the
+likeliest pairs; ``widest_regions`` covers every pair that shares a prefix.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewatch.llm.arrays import flat_bytes, sliding_min
@@ -39,6 +40,12 @@ def candidates(signatures: DataFrame) -> DataFrame:
     return pairs.select("a", "b", agreement("signature_a", "signature_b").alias("estimate"))
 
 
+def widest_regions(signature: Column) -> Column:
+    """Per tree, a hash that is equal for all signatures that share a prefix of ``MIN_DEPTH`` in it."""
+    prefixes = (F.substring(signature, 2 * DEPTH * tree + 1, 2 * MIN_DEPTH) for tree in range(TREES))
+    return F.array(*(F.xxhash64(F.lit(tree), prefix) for tree, prefix in enumerate(prefixes)))
+
+
 def neighbour_places(common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which leaves are candidates, given the length of the prefix that each shares with the next.
 

@@ -6,10 +6,15 @@
    a family of close copies with two comparisons per document, however large it is.
 4. Members that are still outside their family's largest component are compared with all the rest of it, in tiles of
    bounded size, so no link within a family is lost. Only links that join components leave a tile.
+5. Two near copies end in different families if less similar documents sort between them. So every region of the forest
+   that holds several families goes through the same tiles, without the members that have too few shingles in common with
+   other families to link to one. No link between documents that share a region is lost, however crowded it is.
 
 Words are separated by ASCII white space, with A-Z in lower case. Shingles are compared by their 64-bit hashes.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -18,9 +23,9 @@ from pyspark.sql import functions as F
 
 from tablewatch.frames import checkpoint, lookup, measure
 from tablewatch.llm import lsh_forest
-from tablewatch.llm.arrays import binaries
+from tablewatch.llm.arrays import binaries, flat_bytes
 from tablewatch.llm.components import connected_components, local_stars
-from tablewatch.llm.corpus import KEY, KEY_SCHEMA, Columns, attach, keyed, map_texts, store, wrapped
+from tablewatch.llm.corpus import KEY, KEY_SCHEMA, Columns, attach, keyed, map_batches, map_texts, store, wrapped
 from tablewatch.llm.shingles import min_hashes, shared_counts, shingle_sets
 
 SHINGLE_WORDS = 5
@@ -52,12 +57,18 @@ def duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percen
 
     proposed = lsh_forest.candidates(distinct.select("doc_id", "signature"))
     likely = checkpoint(proposed).where(F.col("estimate") >= percent / 100 - ESTIMATE_MARGIN)
-    members = _family_members(likely).join(distinct.select(*KEY), "doc_id")
-    members = store(_with_sets(attach(texts, members, "inner"), shingle_words), "shingle-sets")
+    families = connected_components(likely)
+    members = _family_members(likely, families).join(distinct.select(*KEY), "doc_id")
+    members = store(_with_sets(attach(texts, members, "inner"), "partners", shingle_words), "shingle-sets")
+    mixed = _in_mixed_regions(_follow(distinct.withColumn("family", F.col("doc_id")), families, "family"))
+    mixed = store(_with_sets(attach(texts, mixed, "inner"), "regions", shingle_words), "region-sets")
 
     close = connected_components(_partner_links(members, percent))
     members = _follow(members.withColumn("component_id", F.col("doc_id")), close)
-    remaining = connected_components(_remaining_links(members, percent))
+    mixed = _follow(_linkable(mixed, percent).withColumn("component_id", F.col("doc_id")), close)
+    within = _remaining_links(members, "family", "component_id", percent)
+    across = _remaining_links(mixed.withColumn("region", F.explode("regions")), "region", "family", percent)
+    remaining = connected_components(within.union(across))
     grouped = _follow(_follow(signed.select(*KEY, "n_rows", "n_shingles", "component_id"), close), remaining)
     return grouped.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
@@ -92,25 +103,52 @@ def _signatures(texts: DataFrame, shingle_words: int) -> DataFrame:
     return signed.groupBy("doc_id").agg(F.count("*").alias("n_rows"), chosen).select("doc_id", "n_rows", "chosen.*")
 
 
-def _family_members(likely: DataFrame) -> DataFrame:
+def _family_members(likely: DataFrame, families: DataFrame) -> DataFrame:
     """Each document with a likely neighbour: its ``family``, and the ``partners`` to compare it with first."""
     sides = likely.selectExpr("stack(2, a, b, b, a) AS (doc_id, neighbour)", "estimate")
     members = sides.groupBy("doc_id").agg(
         F.max(F.struct("estimate", "neighbour"))["neighbour"].alias("neighbour"), F.avg("estimate").alias("typicality")
     )
-    members = checkpoint(_follow(members.withColumn("family", F.col("doc_id")), connected_components(likely), "family"))
+    members = checkpoint(_follow(members.withColumn("family", F.col("doc_id")), families, "family"))
     centres = members.groupBy("family").agg(F.max(F.struct("typicality", "doc_id"))["doc_id"].alias("centre"))
     partners = F.array_except(F.array("neighbour", "centre"), F.array("doc_id"))
     return lookup(members, measure(centres), ["family"]).select("doc_id", "family", partners.alias("partners"))
 
 
-def _with_sets(members: DataFrame, shingle_words: int) -> DataFrame:
+def _in_mixed_regions(signed: DataFrame) -> DataFrame:
+    """Each document that shares a region of the forest with another family: its ``family`` and those ``regions``."""
+    leaves = signed.select(*KEY, "family", F.explode(lsh_forest.widest_regions(F.col("signature"))).alias("region"))
+    regions = leaves.groupBy("region").agg((F.min("family") < F.max("family")).alias("is_mixed"))
+    leaves = lookup(leaves, measure(regions.where("is_mixed").select("region")), ["region"])
+    return leaves.groupBy(*KEY, "family").agg(F.collect_list("region").alias("regions"))
+
+
+def _linkable(members: DataFrame, percent: int) -> DataFrame:
+    """The members with at least ``percent`` of their shingles in other families, as a link to one of them requires.
+
+    Pages that share only a template drop out here, in time linear in their number.
+    """
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            sizes = batch["n_shingles"].to_numpy()
+            holders = {name: np.repeat(batch[name].to_numpy(), sizes) for name in ("doc_id", "family")}
+            yield holders | {"shingle": flat_bytes(batch["shingles"])[0].view(np.int64)}
+
+    held = map_batches(members.drop("regions"), spread, "doc_id long, family long, shingle long")
+    shingles = held.groupBy("shingle").agg((F.min("family") < F.max("family")).alias("is_shared"))
+    marked = lookup(held, measure(shingles.where("is_shared")), ["shingle"], "left")
+    shares = marked.groupBy("doc_id").agg((100 * F.count("is_shared") >= percent * F.count("*")).alias("is_enough"))
+    return lookup(members, measure(shares.where("is_enough").select("doc_id")), ["doc_id"])
+
+
+def _with_sets(members: DataFrame, listed: str, shingle_words: int) -> DataFrame:
     def collect(batch: pa.RecordBatch) -> Columns:
         shingles, offsets = shingle_sets(batch["text"], shingle_words)
-        carried = {name: batch[name] for name in ("doc_id", "family", "partners")}
+        carried = {name: batch[name] for name in ("doc_id", "family", listed)}
         return carried | {"n_shingles": np.diff(offsets), "shingles": binaries(shingles, offsets)}
 
-    schema = "doc_id long, family long, partners array<long>, n_shingles long, shingles binary"
+    schema = f"doc_id long, family long, {listed} array<long>, n_shingles long, shingles binary"
     return map_texts(members, collect, schema)
 
 
@@ -128,24 +166,24 @@ def _partner_links(members: DataFrame, percent: int) -> DataFrame:
     return ours.join(theirs, "b").where(is_similar("shingles", "theirs")).select("a", "b")
 
 
-def _remaining_links(members: DataFrame, percent: int) -> DataFrame:
-    """Links between the components of each family. Pairs within its largest component are never looked at."""
+def _remaining_links(members: DataFrame, group: str, part: str, percent: int) -> DataFrame:
+    """Links between the components of each ``group``. Pairs within its largest ``part`` are never looked at."""
 
     def blocks(weight: Column) -> Column:
         return F.ceil(weight / BLOCK_SHINGLES)
 
     weight = F.sum(F.greatest("n_shingles", F.lit(BLOCK_SHINGLES // BLOCK_DOCUMENTS)))
-    components = members.groupBy("family", "component_id").agg(weight.alias("weight"))
-    families = components.groupBy("family").agg(
-        F.max(F.struct("weight", "component_id"))["component_id"].alias("largest"),
+    parts = members.groupBy(group, part).agg(weight.alias("weight"))
+    groups = parts.groupBy(group).agg(
+        F.max(F.struct("weight", part))[part].alias("largest"),
         blocks(F.max("weight")).alias("inner_blocks"),
         blocks(F.sum("weight") - F.max("weight")).alias("outer_blocks"),
     )
-    divided = lookup(members, measure(families.where("outer_blocks > 0")), ["family"])
-    is_inner, inner, outer = F.col("component_id") == F.col("largest"), F.col("inner_blocks"), F.col("outer_blocks")
+    divided = lookup(members, measure(groups.where("outer_blocks > 0")), [group])
+    is_inner, inner, outer = F.col(part) == F.col("largest"), F.col("inner_blocks"), F.col("outer_blocks")
     block = F.when(is_inner, outer + F.pmod(F.xxhash64("doc_id"), inner)).otherwise(F.pmod(F.xxhash64("doc_id"), outer))
     opposite = F.explode(F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1))
-    tiles = divided.select("family", "component_id", "shingles", block.alias("block"), opposite.alias("opposite"))
+    tiles = divided.select(group, "component_id", "shingles", block.alias("block"), opposite.alias("opposite"))
     tiles = tiles.withColumns({"low": F.least("block", "opposite"), "high": F.greatest("block", "opposite")})
 
     def compare(tile: pa.Table) -> pa.Table:
@@ -156,7 +194,7 @@ def _remaining_links(members: DataFrame, percent: int) -> DataFrame:
         row, column = np.nonzero(linked)
         return pa.table(list(local_stars(component[rows[row]], component[columns[column]])), ["a", "b"])
 
-    return tiles.groupBy("family", "low", "high").applyInArrow(compare, "a long, b long")
+    return tiles.groupBy(group, "low", "high").applyInArrow(compare, "a long, b long")
 
 
 def _follow(rows: DataFrame, stars: DataFrame, name: str = "component_id") -> DataFrame:

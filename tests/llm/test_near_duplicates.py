@@ -82,6 +82,26 @@ def test_no_link_is_lost_in_a_large_family_around_the_threshold(spark, monkeypat
     assert grouped(spark, rows, 2) == bag(expected)
 
 
+def test_a_near_pair_is_found_among_many_pages_with_one_template(spark):
+    template, last = prose(0, 100), 20_000
+    own_words = {doc_id: 10 if doc_id in (1, last) else 100 + doc_id % 21 for doc_id in range(1, last + 1)}
+    rows = [(doc_id, f"{template} {prose(doc_id, count)}") for doc_id, count in own_words.items()]
+    groups = near_duplicates.duplicate_groups(documents(spark, rows))
+    assert bag(groups.where("NOT kept").select("doc_id", "component_id")) == bag([(last, 1)])
+
+
+def test_no_link_is_lost_when_every_document_is_a_family_of_its_own(spark, monkeypatch, nothing_is_small):
+    monkeypatch.setattr(near_duplicates, "ESTIMATE_MARGIN", -1)
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 16)
+    chance = random.Random(2)
+    rows = [(number, edited(prose(1, 60), chance.randint(2, 5), chance)) for number in range(120)]
+    words = prose(2, 14, 10**9).split()
+    rows += [(1000, " ".join(words[:11])), (1001, " ".join(words[:9]))]
+    expected = brute_force(rows, 2)
+    assert 10 < sum(row[-1] for row in expected) < 110
+    assert grouped(spark, rows, 2) == bag(expected)
+
+
 def test_the_threshold_is_inclusive_and_short_texts_are_one_shingle(spark):
     words = prose(1, 200, 10**9).split()
     rows = [(1, words[:14]), (2, words[:12]), (3, words[50:154]), (4, words[50:133]), (5, "ab"), (6, "AB"), (7, "ba")]
