@@ -7,11 +7,12 @@ each level of nesting. ``messages`` has an integer ``message_id``, ``sent_at`` o
 - A passage is a paragraph at one quote level. Passages match if they are equal but for case, punctuation and spacing,
   so quotes may be wrapped anew, and may leave paragraphs out.
 - Messages are ordered by ``sent_at``, nulls first, and then by id. A message can only answer an earlier one.
+- Equal messages that a quote cannot tell apart are paired with their replies in that order.
 - Of rows with the same id, the first by time, role and body stands for all. Rows without an id are left out.
 - A null text is empty, and a null role is ``user``. Texts of any length are read whole. No messages give no rows.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewatch.frames import checkpoint, checkpoint_with, lookup, measure, union_all, with_computed
@@ -63,6 +64,7 @@ def link_replies(parsed: DataFrame) -> DataFrame:
     A quoted passage points to the first message that wrote it. Many may have written the same words, so it also points,
     more strongly, to the first that wrote them in answer to what is quoted one level deeper. The parent is found at the
     shallowest level that points anywhere, which bridges lost messages; there the most votes win, then the latest.
+    If later messages repeat the winner, its replies are dealt among them all.
     """
     firsts = F.expr("transform(levels, at -> passages[array_position(passages.level, at) - 1].digest)")
     levels = with_computed(parsed, "levels", F.array_distinct("passages.level"))
@@ -77,7 +79,8 @@ def link_replies(parsed: DataFrame) -> DataFrame:
         F.sum("in_context").alias("strong"), F.count("*").alias("all")
     )
     best = tallies.groupBy("order").agg(F.max(F.struct(-F.col("level"), "strong", "all", "original")).alias("best"))
-    return best.select("order.message_id", "order", F.col("best.original.message_id").alias("parent_id"))
+    links = best.selectExpr("order", "best.original.message_id AS parent_id", "best.strong > 0 AS in_context")
+    return _deal_among_equals(links, parsed).select("order.message_id", "order", "parent_id")
 
 
 def thread(messages: DataFrame) -> DataFrame:
@@ -127,6 +130,57 @@ def _first_of_each_id(parsed: DataFrame) -> DataFrame:
     return marked.where("copies IS NULL").drop("copies").unionByName(chosen)
 
 
+def _deal_among_equals(links: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Move each link to the earliest unanswered equal of its parent, or to the latest so far if all are answered.
+
+    Messages are equal if their own passages are. For a link found ``in_context`` they must also answer the same words.
+    """
+    own = "filter(passages, passage -> passage.level = 0).digest"
+    answered = "get(filter(passages, passage -> passage.level = 1).digest, 0)"
+    alone, in_context = (f"unhex(md5(to_json(struct({fields}))))" for fields in (own, f"{own}, array({answered})"))
+    written = parsed.where(F.array_contains("passages.level", 0))
+    wordings = written.selectExpr("order", f"stack(2, {alone}, false, {in_context}, true) AS (wording, in_context)")
+    counted = wordings.groupBy("wording", "in_context").agg(
+        F.min("order")["message_id"].alias("parent_id"), F.count("*").alias("copies")
+    )
+    repeated = measure(counted.where("copies > 1").drop("copies"))
+    if not repeated.count:
+        return links
+
+    links = checkpoint(lookup(links, repeated, ["parent_id", "in_context"], "left"))
+    originals = lookup(wordings, repeated.select("wording"), ["wording"]).selectExpr("wording", "order", "1 AS step")
+    replies = links.where("wording IS NOT NULL").selectExpr("wording", "order", "-1 AS step")
+    ranked = checkpoint(_queue_ranks(originals.union(replies)))
+    parents = measure(ranked.where("step > 0").selectExpr("wording", "rank", "order.message_id AS parent_id"))
+    dealt = lookup(ranked.where("step < 0"), parents, ["wording", "rank"])
+    return links.where("wording IS NULL").select("order", "parent_id").union(dealt.select("order", "parent_id"))
+
+
+def _queue_ranks(events: DataFrame) -> DataFrame:
+    """The ``rank`` of each original (``step`` 1) of a ``wording``, and of the one that each reply (-1) answers.
+
+    A reply's rank counts the replies so far, less those that found no original waiting; their number is how far the
+    running sum of steps has ever been below 0. Sums are taken in slices and carried over, so a wording may fill many
+    tasks.
+    """
+    sliced = checkpoint(events.repartitionByRange("wording", "order").withColumn("slice", F.spark_partition_id()))
+    so_far = Window.partitionBy("wording", "slice").orderBy("order", "step").rowsBetween(Window.unboundedPreceding, 0)
+    local = sliced.withColumns(
+        {"balance": F.sum("step").over(so_far), "replies": F.count_if(F.col("step") < 0).over(so_far)}
+    ).withColumn("lowest", F.min("balance").over(so_far))
+
+    totals = local.groupBy("wording", "slice").agg(
+        F.sum("step").alias("balance"), F.max("replies").alias("replies"), F.min("balance").alias("lowest")
+    )
+    before = Window.partitionBy("wording").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    sums = {f"past_{name}": F.coalesce(F.sum(name).over(before), F.lit(0)) for name in ("balance", "replies")}
+    past_lowest = F.min(F.col("past_balance") + F.col("lowest")).over(before).alias("past_lowest")
+    carried = measure(totals.withColumns(sums).select("wording", "slice", *sums, past_lowest))
+    shift = "IF(step > 0, past_balance + balance, least(0, past_lowest, past_balance + lowest))"
+    rank = f"past_replies + replies + {shift} AS rank"
+    return lookup(local, carried, ["wording", "slice"]).selectExpr("wording", "order", "step", rank)
+
+
 def _chains(links: DataFrame) -> DataFrame:
     """Each linked message's ``head`` and distance from it, by pointer doubling.
 

@@ -3,6 +3,7 @@
 import random
 import textwrap
 
+import pytest
 from pyspark.sql import functions as F
 
 from tablewatch.frames import literal_rows
@@ -23,6 +24,14 @@ def threaded(spark, rows) -> dict:
     return {row.message_id: row for row in quotations.thread(messages(spark, rows)).collect()}
 
 
+@pytest.fixture
+def many_tasks(spark):
+    """Keeps small shuffles from being merged into one task."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_levels_are_parsed_however_the_marks_are_spaced(spark):
     text = "Ann wrote:\r\n> Bo wrote:\r\n>> old\r\n> > words\r\n>\r\n > newer\r\n\r\n"
     text += "mine, 2 > 1  \r\n  indented\r\n>>>\r\nlast"
@@ -79,6 +88,31 @@ def test_deeper_levels_tell_equal_words_apart_and_bridge_a_lost_message(spark):
     assert parents == {1: None, 2: None, 3: 1, 4: 2, 5: 4, 7: 5, 8: None}
 
 
+def test_conversations_that_share_an_opening_or_every_turn_stay_whole(spark):
+    chats = [["Hi", "Yes?", "Help"], ["Hi", "Hello", "Bye"], *[["Hi", "Welcome", "Thanks", "Sure"]] * 3]
+    rows = []
+    for number, turns in enumerate(chats):
+        text = ""
+        for turn, body in enumerate(turns):
+            text = f"{quoted(text)}\n{body}"
+            rows.append((10 * number + turn, turn, "user", text))
+    found = quotations.format_chats(messages(spark, rows), "%s: %s;").orderBy("conversation_id").collect()
+    assert [row.chat for row in found] == ["".join(f"user: {body};" for body in turns) for turns in chats]
+
+
+def test_a_reply_takes_the_earliest_unanswered_of_equal_messages_or_else_the_latest(spark, many_tasks):
+    chance, rows, expected, waiting, latest = random.Random(5), [], {}, [], None
+    for number in range(300):
+        if chance.random() < 0.45:
+            rows.append((number, number, "user", f"> lost question {number}\nYes."))
+            waiting.append(number)
+            expected[number], latest = None, number
+        else:
+            rows.append((number, number, "assistant", f"> Yes.\nanswer {number}"))
+            expected[number] = waiting.pop(0) if waiting else latest
+    assert {key: row.parent_id for key, row in threaded(spark, rows).items()} == expected
+
+
 def test_nulls_ties_repeats_and_huge_texts(spark):
     huge = "\n".join(prose(line, 5) for line in range(20_000))
     rows = [
