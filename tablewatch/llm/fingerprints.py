@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tablewatch.frames import with_computed
 from tablewatch.llm.corpus import KEY, keyed
 
-SAMPLES = 32
+# A likeness moves in steps of 1 / SAMPLES, and its standard error is at most 0.5 / sqrt(SAMPLES).
+SAMPLES = 64
 SAMPLE_DIGITS = 8
 TERM_SEPARATORS = r"[\s\p{Punct}]+"
 

@@ -38,6 +38,16 @@ def test_samples_collide_at_the_rate_of_the_generalised_jaccard_similarity(spark
         assert rates[case] == pytest.approx(np.minimum(*pair).sum() / np.maximum(*pair).sum(), abs=0.015)
 
 
+def test_the_likeness_of_half_equal_bags_has_a_standard_error_under_seven_points(spark):
+    rows = [(pair, side, 10 * pair + side + term, 1.0) for pair in range(1000) for side in (0, 1) for term in range(3)]
+    terms = literal_rows(spark, rows, "pair int, side int, term long, weight double")
+    prints = fingerprints.sample_terms(terms, ["pair", "side"]).groupBy("pair")
+    near = prints.agg(fingerprints.likeness(F.min("fingerprint"), F.max("fingerprint")).alias("near"))
+    mean, deviation = near.agg(F.avg("near"), F.std("near")).first()
+    assert mean == pytest.approx(0.5, abs=0.01)
+    assert deviation < 0.07
+
+
 def test_terms_are_counted_within_each_text(spark):
     chance = random.Random(2)
     rows = [(number, "".join(chance.choices("aAbÉé ,\n", k=number))) for number in range(80)]
