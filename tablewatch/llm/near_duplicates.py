@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tablewatch.frames import checkpoint, lookup, measure
 from tablewatch.llm import lsh_forest
-from tablewatch.llm.arrays import binaries, flat_bytes
+from tablewatch.llm.arrays import binaries, owners
 from tablewatch.llm.components import connected_components, local_stars
 from tablewatch.llm.corpus import KEY, KEY_SCHEMA, Columns, attach, keyed, map_batches, map_texts, store, wrapped
 from tablewatch.llm.shingles import min_hashes, shared_counts, shingle_sets
@@ -126,20 +126,30 @@ def _in_mixed_regions(signed: DataFrame) -> DataFrame:
 def _linkable(members: DataFrame, percent: int) -> DataFrame:
     """The members with at least ``percent`` of their shingles in other families, as a link to one of them requires.
 
-    Pages that share only a template drop out here, in time linear in their number.
+    Pages that share only a template drop out here, in time linear in their number. Members are dealt into blocks of
+    bounded size. A block reports each of its shingles once, however many near copies hold it, and is told which of
+    them several families hold.
     """
 
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            sizes = batch["n_shingles"].to_numpy()
-            holders = {name: np.repeat(batch[name].to_numpy(), sizes) for name in ("doc_id", "family")}
-            yield holders | {"shingle": flat_bytes(batch["shingles"])[0].view(np.int64)}
+    def distinct_shingles(block: pa.Table) -> pa.Table:
+        shingles, holders = _held_shingles(block)
+        held = pa.table({"shingle": shingles} | {name: block[name].take(holders) for name in ("block", "family")})
+        return held.group_by(["block", "shingle"], use_threads=False).aggregate([("family", "min"), ("family", "max")])
 
-    held = map_batches(members.drop("regions"), spread, "doc_id long, family long, shingle long")
-    shingles = held.groupBy("shingle").agg((F.min("family") < F.max("family")).alias("is_shared"))
-    marked = lookup(held, measure(shingles.where("is_shared")), ["shingle"], "left")
-    shares = marked.groupBy("doc_id").agg((100 * F.count("is_shared") >= percent * F.count("*")).alias("is_enough"))
-    return lookup(members, measure(shares.where("is_enough").select("doc_id")), ["doc_id"])
+    def with_enough(block: pa.Table, shared: pa.Table) -> pa.Table:
+        shingles, holders = _held_shingles(block)
+        counts = np.bincount(holders[np.isin(shingles, shared["shingle"].to_numpy())], minlength=block.num_rows)
+        return block.select(["doc_id"]).filter(100 * counts >= percent * block["n_shingles"].to_numpy())
+
+    count = members.agg(_blocks(_weight())).first()[0] or 1
+    dealt = members.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(count)))
+    blocks = dealt.select("block", "doc_id", "family", "n_shingles", "shingles").groupBy("block")
+    held = blocks.applyInArrow(distinct_shingles, "block long, shingle long, family_min long, family_max long")
+    in_all_blocks = Window.partitionBy("shingle")
+    is_shared = F.min("family_min").over(in_all_blocks) < F.max("family_max").over(in_all_blocks)
+    shared = held.select("block", "shingle", is_shared.alias("is_shared")).where("is_shared").drop("is_shared")
+    enough = blocks.cogroup(shared.groupBy("block")).applyInArrow(with_enough, "doc_id long")
+    return lookup(members, measure(enough), ["doc_id"])
 
 
 def _with_sets(members: DataFrame, listed: str, shingle_words: int) -> DataFrame:
@@ -168,16 +178,11 @@ def _partner_links(members: DataFrame, percent: int) -> DataFrame:
 
 def _remaining_links(members: DataFrame, group: str, part: str, percent: int) -> DataFrame:
     """Links between the components of each ``group``. Pairs within its largest ``part`` are never looked at."""
-
-    def blocks(weight: Column) -> Column:
-        return F.ceil(weight / BLOCK_SHINGLES)
-
-    weight = F.sum(F.greatest("n_shingles", F.lit(BLOCK_SHINGLES // BLOCK_DOCUMENTS)))
-    parts = members.groupBy(group, part).agg(weight.alias("weight"))
+    parts = members.groupBy(group, part).agg(_weight().alias("weight"))
     groups = parts.groupBy(group).agg(
         F.max(F.struct("weight", part))[part].alias("largest"),
-        blocks(F.max("weight")).alias("inner_blocks"),
-        blocks(F.sum("weight") - F.max("weight")).alias("outer_blocks"),
+        _blocks(F.max("weight")).alias("inner_blocks"),
+        _blocks(F.sum("weight") - F.max("weight")).alias("outer_blocks"),
     )
     divided = lookup(members, measure(groups.where("outer_blocks > 0")), [group])
     is_inner, inner, outer = F.col(part) == F.col("largest"), F.col("inner_blocks"), F.col("outer_blocks")
@@ -203,6 +208,21 @@ def _follow(rows: DataFrame, stars: DataFrame, name: str = "component_id") -> Da
     return rooted.withColumn(name, F.coalesce("root", name)).drop("root")
 
 
+def _weight() -> Column:
+    """The room that a group's members take in blocks: their shingles, or a document's share of a block if larger."""
+    return F.sum(F.greatest("n_shingles", F.lit(BLOCK_SHINGLES // BLOCK_DOCUMENTS)))
+
+
+def _blocks(weight: Column) -> Column:
+    return F.ceil(weight / BLOCK_SHINGLES)
+
+
+def _held_shingles(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The sets of a block end to end, and the row that holds each shingle."""
+    shingles = np.concatenate(list(map(_members, block["shingles"])))
+    return shingles.view(np.int64), owners(block["n_shingles"].to_numpy())
+
+
 def _members(packed: pa.Scalar) -> np.ndarray:
     return np.frombuffer(packed.as_buffer(), np.uint64)
 

@@ -83,5 +83,21 @@ def steps_that_read(rows: DataFrame, name: str) -> Counter:
     return Counter(re.findall(rf"(?m)^\(\d+\) (\w+).*\nInput .*\b{name}#", plan.getvalue()))
 
 
+def rows_made_by_joins(rows: DataFrame) -> list[int]:
+    """The number of rows that each join made when ``rows`` was computed."""
+    counts, steps = [], [rows._jdf.queryExecution().executedPlan()]
+    while steps:
+        step = steps.pop()
+        name, children = step.nodeName(), step.children()
+        steps += map(children.apply, range(children.size()))
+        if name == "AdaptiveSparkPlan":
+            steps.append(step.executedPlan())
+        elif name.endswith("QueryStage"):
+            steps.append(step.plan())
+        elif "Join" in name:
+            counts.append(step.metrics().apply("numOutputRows").value())
+    return counts
+
+
 def runs_python(rows: DataFrame) -> bool:
     return bool(re.search("Python|Pandas|Arrow", rows._jdf.queryExecution().executedPlan().toString()))

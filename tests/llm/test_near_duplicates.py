@@ -1,13 +1,24 @@
 import random
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from tablewatch import frames
 from tablewatch.frames import literal_rows
 from tablewatch.llm import components, lsh_forest, near_duplicates, queries, shingles
-from tests.llm.support import ascii_lower, bag, documents, odd_rows, prose, spaced_words, stored_rows
+from tests.llm.support import (
+    ascii_lower,
+    bag,
+    documents,
+    odd_rows,
+    prose,
+    rows_made_by_joins,
+    spaced_words,
+    stored_rows,
+)
 
 
 def roots(nodes, links) -> dict[int, int]:
@@ -102,6 +113,31 @@ def test_no_link_is_lost_when_every_document_is_a_family_of_its_own(spark, monke
     assert grouped(spark, rows, 2) == bag(expected)
 
 
+def test_no_join_makes_a_row_for_every_shingle_of_every_near_copy(spark):
+    passage, chance = prose(0, 600), random.Random(3)
+    rows = [(number, edited(passage, 2, chance)) for number in range(150)]
+    rows += [(number, f"{passage} {prose(number, 600)}") for number in range(1000, 1020)]
+    with mock.patch.object(frames, "checkpoint", wraps=frames.checkpoint) as computed:
+        assert grouped(spark, rows, 2) == bag(brute_force(rows, 2))
+    made = [count for call in computed.call_args_list for count in rows_made_by_joins(*call.args)]
+    assert 0 < max(made) <= lsh_forest.TREES * len(rows)
+
+
+@pytest.mark.parametrize("block_documents", [2, 512])
+def test_only_shingles_in_other_families_make_a_member_linkable(spark, monkeypatch, block_documents):
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", block_documents)
+    template = prose(0, 80, 10**9)
+    own_words = {1: 0, 2: 20, 3: 21, 4: 100}
+    rows = [
+        (10 * family + copy, family, [], f"{template} {prose(family, count, 10**9)}")
+        for family, count in own_words.items()
+        for copy in range(5)
+    ]
+    texts = literal_rows(spark, rows, "doc_id long, family long, regions array<long>, text string")
+    linkable = near_duplicates._linkable(near_duplicates._with_sets(texts, "regions", 1), 80)
+    assert bag(linkable.select("doc_id", "family")) == bag(row[:2] for row in rows if row[1] in (1, 2))
+
+
 def test_the_threshold_is_inclusive_and_short_texts_are_one_shingle(spark):
     words = prose(1, 200, 10**9).split()
     rows = [(1, words[:14]), (2, words[:12]), (3, words[50:154]), (4, words[50:133]), (5, "ab"), (6, "AB"), (7, "ba")]
