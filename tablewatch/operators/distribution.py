dataset_sweep: take numeric statistics from counted values

Symptom: A full profile counted every distinct value, then read the numeric columns two or more times again for moments and quartiles.
Evidence: At 0.72 GB dataset_sweep read 6,760,106 rows in 63 file scans; the two histogram passes read 2,987,986 of those rows.
Fix: Checkpoint the distinct numbers with their frequencies and summarise those with weights, so each column is read once. Text columns are not stored.
Effect: at 1 GB of input CPU 792 -> 779 s, shuffle 1.20 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 4.41 -> 2.52 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 403 -> 369 MB; at 6 GB of input CPU 4193 -> 3870 s, shuffle 7.35 -> 7.31 GB, spill 2.02 -> 2.02 GB, read 30.82 -> 16.08 GB, longest task 57 -> 60 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 1 GB of input CPU 712 -> 738 s, shuffle 1.12 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 3.29 -> 1.43 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 436 -> 369 MB.

@@ -18,7 +18,7 @@ from tablewatch.functions.values import as_number
 
 QUARTILES = {"p25": 0.25, "p75": 0.75}
 MOMENTS = ("value_count", "mean", "std", "min_val", "max_val")
-# A refining histogram has at most FAN_OUT buckets, and at most one for every REDUCTION values of its group.
+# A refining histogram has at most FAN_OUT buckets, and at most one for every REDUCTION unweighted values of its group.
 FAN_OUT = 65_536
 REDUCTION = 32
 
@@ -50,22 +50,32 @@ def summarize(
     quantiles: Mapping[str, float] = QUARTILES,
     only: Callable[[Collection], DataFrame] | None = None,
     fan_out: int = FAN_OUT,
+    weighted: bool = False,
 ) -> DataFrame:
     """``MOMENTS`` and linearly interpolated ``quantiles`` of the non-null ``value`` of every group that has one.
 
     ``cells`` is read several times, so it must give the same rows each time. If the last key names a table's columns,
     ``only`` can give the cells of some of them, and later passes will not read those that are settled.
+    If ``weighted``, each cell has a ``frequency`` and stands for that many equal values.
     """
     value, low, high, unsettled = F.col("value"), F.col("low"), F.col("high"), F.col("quantile").isNull()
-    shape = [F.avg(value).alias("centre"), F.var_pop(value).alias("spread")]
-    buckets = _histogram(cells.where(value.isNotNull()), keys, coarse_bucket(value), *shape)
-    targets = with_pooled_moments(buckets, keys).withColumn("share", F.explode(F.lit(list(quantiles.values()))))
+    present, size = cells.where(value.isNotNull()), F.sum("frequency") if weighted else F.count("*")
+    if weighted:
+        buckets = _histogram(present, keys, coarse_bucket(value), size)
+        buckets = buckets.withColumn("value_count", F.sum("size").over(Window.partitionBy(*keys)))
+        passes = [weighted_moments(present, keys)]
+    else:
+        shape = [F.avg(value).alias("centre"), F.var_pop(value).alias("spread")]
+        buckets = with_pooled_moments(_histogram(present, keys, coarse_bucket(value), size, *shape), keys)
+        passes = []
+    targets = buckets.withColumn("share", F.explode(F.lit(list(quantiles.values()))))
     buckets = targets.withColumn("position", F.col("share") * (F.col("value_count") - 1))
 
     pending = F.collect_set(F.when(unsettled, F.col(keys[-1]) if only else F.lit(True)))
-    most = F.least(F.greatest(F.ceil(F.col("value_count") / REDUCTION), F.lit(REDUCTION * 2)), F.lit(fan_out))
+    reduced = F.greatest(F.ceil(F.col("value_count") / REDUCTION), F.lit(REDUCTION * 2))
+    # Weighted cells are reduced already, so a full histogram of them costs less than a further pass.
+    most = F.lit(fan_out) if weighted else F.least(reduced, F.lit(fan_out))
     finer = F.when(F.col("size") <= most, value).otherwise(F.rint((value - low) / (high - low) * most))
-    passes = []
     while True:
         brackets, seen = checkpoint_with(_locate(buckets), pending=pending)
         passes.append(brackets.rows)
@@ -79,7 +89,7 @@ def summarize(
         spans = replace(wanted, rows=wanted.rows.select(*keys, "low", "high", "size", "value_count").distinct())
         inside = lookup(candidates, spans, keys).where(value.between(low, high)).withColumn("bracket", low)
         asking = wanted.select(*keys, low.alias("bracket"), "share", "position", "value_count")
-        buckets = lookup(_histogram(inside, [*keys, "bracket"], finer), asking, [*keys, "bracket"])
+        buckets = lookup(_histogram(inside, [*keys, "bracket"], finer, size), asking, [*keys, "bracket"])
 
     found = (F.max(F.when(F.col("share") == share, F.col("quantile"))).alias(name) for name, share in quantiles.items())
     return union_all(passes).groupBy(*keys).agg(*(F.max(name).alias(name) for name in MOMENTS), *found)
@@ -123,10 +133,10 @@ def interpolate(low: Column, high: Column, fraction: Column | float) -> Column:
     return F.when((fraction == 0) | (low == high), low).otherwise(low + (high - low) * fraction)
 
 
-def _histogram(values: DataFrame, keys: Sequence[str], bucket: Column, *extras: Column) -> DataFrame:
+def _histogram(values: DataFrame, keys: Sequence[str], bucket: Column, size: Column, *extras: Column) -> DataFrame:
     """Per bucket its size and range, the number of values ``before`` it and the value that ``follows`` it."""
     buckets = values.groupBy(*keys, bucket.alias("bucket")).agg(
-        F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high"), *extras
+        size.alias("size"), F.min("value").alias("low"), F.max("value").alias("high"), *extras
     )
     rising = Window.partitionBy(*keys).orderBy("low")
     through = F.sum("size").over(rising.rowsBetween(Window.unboundedPreceding, Window.currentRow))

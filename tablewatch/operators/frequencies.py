@@ -1,10 +1,10 @@
 """Exact counts of every column's distinct values, and the statistics that come from them."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import DataType, DecimalType, FloatType, StructField
 
 from tablewatch import limits
 from tablewatch.frames import union_all
@@ -14,34 +14,53 @@ from tablewatch.operators.columns import Groups
 from tablewatch.sources.warehouse import Table
 
 TOP_VALUES = 5
+# Decimals of up to this many digits come back unchanged from a double.
+DOUBLE_DIGITS = 15
 
+# The forms in which numbers and timestamps are counted, with their types.
+_NUMBER_FORMS = {"integer": "bigint", "double": "double", "long_decimal": "string"}
 
-def value_frequencies(tables: Sequence[Table], by: Groups | None = None, whole_values: bool = True) -> DataFrame:
+
+def value_frequencies(
+    tables: Sequence[Table], by: Groups | None = None, whole_values: bool = True, numbers: DataFrame | None = None
+) -> DataFrame:
     """The ``frequency`` of every distinct ``value`` of every column as text, null standing for the missing ones.
 
-    A hot value is summed before the shuffle, and numbers become text only after it. Without ``whole_values``, long
-    values travel as their digests.
+    A hot value is summed before the shuffle. Numbers become text only after it, and not at all where ``is_missing`` is
+    read in place of ``value``. Without ``whole_values``, long values travel as their digests. A caller that has the
+    ``number_frequencies`` already passes them as ``numbers``.
+    """
+    text = F.col("value") if whole_values else values.shortened(F.col("value"))
+    texts = _count(_cells(tables, "text", by).withColumn("value", text))
+    counted = union_all([texts, number_frequencies(tables, by) if numbers is None else numbers])
+    missing = F.isnull("value") & F.isnull(_as_double())
+    return counted.withColumns({"value": _as_text(tables), "is_missing": missing}).drop(*_NUMBER_FORMS)
+
+
+def number_frequencies(tables: Sequence[Table], by: Groups | None = None) -> DataFrame:
+    """The ``frequency`` of every distinct value of the numeric and timestamp columns, missing ones included.
+
+    A value stands in one of ``integer``, ``double`` and ``long_decimal``; the others are null.
     """
+    return union_all(_count(_cells(tables, form, by)).withColumnRenamed("value", form) for form in _NUMBER_FORMS)
 
-    def count(kind: str) -> DataFrame:
-        cells = columns.cells(
-            tables, lambda _, field: values.key_type(field.dataType) == kind, values.typed_key, kind, by
-        )
-        value = F.col("value") if whole_values or kind != "string" else values.shortened(F.col("value"))
-        counted = cells.groupBy(*(by or {}), "column_id", value.alias("value")).agg(F.count("*").alias("frequency"))
-        return counted.withColumn("value", F.col("value").cast("string"))
 
-    kinds = {values.key_type(field.dataType) for table in tables for field in table.rows.schema}
-    return union_all(map(count, sorted(kinds) or ["string"]))
+def weighted_numbers(tables: Sequence[Table], numbers: DataFrame, only: Collection[int] | None = None) -> DataFrame:
+    """Like ``columns.number_cells``, but from the ``number_frequencies``: a cell stands for ``frequency`` values."""
+    types = _column_types(tables)
+    wanted = [index for index in (types if only is None else only) if values.is_numeric(types[index])]
+    return numbers.where(F.col("column_id").isin(wanted)).withColumn("value", _as_double()).drop(*_NUMBER_FORMS)
 
 
-def statistics(tables: Sequence[Table], by: Groups | None = None, top: bool = False) -> DataFrame:
+def statistics(
+    tables: Sequence[Table], by: Groups | None = None, top: bool = False, numbers: DataFrame | None = None
+) -> DataFrame:
     """Each column's ``row_count``, ``null_count`` and ``cardinality`` and, in rows of their own, its ``top_values``.
 
-    Both kinds of row are read from the same shuffle.
+    Both kinds of row are read from the same shuffle, and from ``numbers`` if those are counted already.
     """
     keys = [*(by or {}), "column_id"]
-    frequencies = value_frequencies(tables, by, whole_values=top)
+    frequencies = value_frequencies(tables, by, whole_values=top, numbers=numbers)
     counts = _count_values(frequencies, tables, by)
     if not top:
         return counts
@@ -61,7 +80,7 @@ def most_frequent(frequencies: DataFrame, keys: Sequence[str], count: int = TOP_
 def top_values(tables: Sequence[Table], count: int = TOP_VALUES) -> DataFrame:
     """Each column's most frequent values, with ``value_rank``, ``value_text`` and ``frequency``."""
     leaders = columns.with_names(most_frequent(value_frequencies(tables), ["column_id"], count), tables)
-    return leaders.withColumn("value_text", values.readable(F.col("value"), F.col("dtype"))).drop("value")
+    return leaders.withColumn("value_text", values.readable(F.col("value"), F.col("dtype"))).drop("value", "is_missing")
 
 
 def low_cardinality_columns(tables: Sequence[Table], limit: int = limits.LOW_CARDINALITY) -> DataFrame:
@@ -97,12 +116,53 @@ def content_figures(tables: Sequence[Table]) -> DataFrame:
     return figures.withColumn("total_length", F.when(F.col("type_family") == "string", F.col("total_length")))
 
 
+def _column_types(tables: Sequence[Table]) -> dict[int, DataType]:
+    return {index: field.dataType for _, fields in columns.numbered(tables) for index, field in fields.items()}
+
+
+def _form(kind: DataType) -> str:
+    """The cheapest form that keeps all values of a type apart: one of ``_NUMBER_FORMS``, or text."""
+    if isinstance(kind, DecimalType):
+        return "double" if kind.precision <= DOUBLE_DIGITS else "long_decimal"
+    if isinstance(kind, FloatType):
+        return "double"
+    return {"bigint": "integer", "double": "double", "string": "text"}[values.key_type(kind)]
+
+
+def _cells(tables: Sequence[Table], form: str, by: Groups | None) -> DataFrame:
+    """The cells of the columns that are counted in this form."""
+    chosen = {index for index, kind in _column_types(tables).items() if _form(kind) == form}
+    if form == "double":
+        return columns.number_cells(tables, by, chosen)
+    kind = _NUMBER_FORMS.get(form, "string")
+    return columns.cells(tables, lambda index, _: index in chosen, values.typed_key, kind, by)
+
+
+def _count(cells: DataFrame) -> DataFrame:
+    """Each distinct cell with its ``frequency``. Grouping turns -0.0 into 0.0."""
+    return cells.groupBy(*cells.drop("value").columns, "value").agg(F.count("*").alias("frequency"))
+
+
+def _as_double() -> Column:
+    return F.coalesce(*(F.col(form).cast("double") for form in _NUMBER_FORMS))
+
+
+def _as_text(tables: Sequence[Table]) -> Column:
+    """A counted value as its column's own type spells it, such as 0.50 for a decimal."""
+    types = _column_types(tables)
+    text = F.when(F.isnull("double"), F.coalesce("value", "long_decimal", F.col("integer").cast("string")))
+    for kind in dict.fromkeys(own for own in types.values() if _form(own) == "double"):
+        of_kind = F.col("column_id").isin([index for index, own in types.items() if own == kind])
+        text = text.when(of_kind, F.col("double").cast(kind).cast("string"))
+    return text
+
+
 def _count_values(frequencies: DataFrame, tables: Sequence[Table], by: Groups | None, *more: Column) -> DataFrame:
     if not by:
         frequencies = union_all([frequencies, columns.ids(tables).withColumn("frequency", F.lit(0))])
     return frequencies.groupBy(*(by or {}), "column_id").agg(
         F.sum("frequency").alias("row_count"),
-        F.sum(F.when(F.col("value").isNull(), F.col("frequency")).otherwise(0)).alias("null_count"),
-        F.count("value").alias("cardinality"),
+        F.sum(F.when(F.col("is_missing"), F.col("frequency")).otherwise(0)).alias("null_count"),
+        F.count_if(~F.col("is_missing")).alias("cardinality"),
         *more,
     )

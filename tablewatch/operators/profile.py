@@ -48,14 +48,22 @@ def column_profiles(
     """One exact, unrounded profile row per column, and per group of rows if ``by`` names grouping expressions.
 
     Row and null counts are always taken. The flags choose the costlier parts, and a part left out is null.
-    ``numeric`` reads the numeric columns again; ``cardinality`` and ``top`` share one shuffle of the distinct values.
+    ``cardinality`` and ``top`` share one shuffle of the distinct values. With either of them, ``numeric`` works from a
+    checkpoint of the distinct numbers; alone, it reads the numeric columns again.
     """
-    keys = [*(by or {}), "column_id"]
-    counts = frequencies.statistics(tables, by, top) if cardinality or top else _missing_counts(tables, by)
+    keys, distinct = [*(by or {}), "column_id"], cardinality or top
+    counted = checkpoint(frequencies.number_frequencies(tables, by)) if numeric and distinct else None
+    counts = frequencies.statistics(tables, by, top, counted) if distinct else _missing_counts(tables, by)
     if not numeric:
         return assemble(tables, [counts], keys)
-    numbers = partial(columns.number_cells, tables, by)
-    jobs = [lambda: checkpoint(counts), lambda: distribution.summarize(numbers(), keys, only=numbers)]
+    if distinct:
+        numbers = partial(frequencies.weighted_numbers, tables, counted)
+    else:
+        numbers = partial(columns.number_cells, tables, by)
+    jobs = [
+        lambda: checkpoint(counts),
+        lambda: distribution.summarize(numbers(), keys, only=numbers, weighted=distinct),
+    ]
     return assemble(tables, concurrently(counts.sparkSession, jobs), keys)
 
 

@@ -46,6 +46,19 @@ def test_summary_equals_numpy_however_many_passes_it_takes(spark, fan_out):
         assert found[key]["std"] == pytest.approx(np.std(values, ddof=1), rel=1e-6)
 
 
+@pytest.mark.parametrize("fan_out", [distribution.FAN_OUT, 8])
+def test_weighted_summary_equals_that_of_the_repeated_values(spark, fan_out):
+    groups = {key: np.repeat(values, np.arange(len(values)) % 3 + 1) for key, values in awkward_groups().items()}
+    repeated = cells(spark, groups | {"one": [5, None], "constant": [0.1] * 999, "missing": [None]})
+    counted = repeated.groupBy("key", "value").agg(F.count("*").alias("frequency"))
+    found = by(distribution.summarize(counted, ["key"], SHARES, fan_out=fan_out, weighted=True), "key")
+    expected = by(distribution.summarize(repeated, ["key"], SHARES), "key")
+    for key in groups:
+        assert found[key].pop("mean") == pytest.approx(expected[key].pop("mean"), rel=1e-12)
+        assert found[key].pop("std") == pytest.approx(expected[key].pop("std"), rel=1e-6)
+    assert found == expected
+
+
 def test_summary_without_broadcasts(spark, nothing_is_small):
     groups = awkward_groups()
     found = by(distribution.summarize(cells(spark, groups), ["key"]), "key")

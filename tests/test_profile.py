@@ -1,6 +1,7 @@
 """Column and table profiles."""
 
 import hashlib
+from collections import Counter
 from datetime import datetime, timezone
 
 import numpy as np
@@ -8,10 +9,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tablewatch.functions import values
 from tablewatch.functions.rules import NUMERIC_STATISTICS
 from tablewatch.operators import columns, duplicates, frequencies, profile, sampling, sketches
 from tablewatch.sources.warehouse import Table
-from tests.support import NAN, at, by, dicts, table, tuples
+from tests.support import NAN, assert_same_rows, at, by, dicts, table, tuples
 
 
 def profiled(*tables, **options):
@@ -44,6 +46,22 @@ def every_type(spark):
     return Table("d", "every_type", rows)
 
 
+@pytest.fixture(scope="module")
+def odd_numbers(spark):
+    """Numbers of every type at the edges of their range, with missing values, and repeated unevenly."""
+    spellings = {
+        "bigint": ["9007199254740992", "9007199254740993", "-9223372036854775808", "0", "7"],
+        "float": ["0.1", "-0.0", "0.0", "NaN", "3.4e38", "1.4e-45"],
+        "double": ["0.1", "-0.0", "NaN", "Infinity", "4.9e-324", "2e23", "1.5"],
+        "decimal(15,2)": ["9999999999999.99", "9999999999999.98", "-0.01", "0.50", "0"],
+        "decimal(15,15)": ["0.000000000000001", "0.999999999999999", "0"],
+        "decimal(38,2)": ["1" * 36 + ".01", "1" * 36 + ".02", "0.50"],
+    }
+    place = F.sqrt("id").cast("int") % 8
+    cells = (F.get(F.lit(texts), place).cast(kind).alias(kind) for kind, texts in spellings.items())
+    return Table("d", "odd_numbers", spark.range(90).select(*cells))
+
+
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_profile_equals_pandas_however_the_rows_are_split(spark, partitions):
     random = np.random.default_rng(7)
@@ -65,6 +83,37 @@ def test_profile_equals_pandas_however_the_rows_are_split(spark, partitions):
     assert found["buyer"]["top_values"] == list(frame["buyer"].value_counts().index)
 
 
+@pytest.mark.parametrize("top", [True, False])
+def test_a_full_profile_reads_each_value_once(spark, top):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def read(value):
+        reads.add(1)
+        return value
+
+    kinds = ("bigint", "double", "decimal(38,2)", "string")
+    rows = spark.range(5000, 5500, numPartitions=2).select(*(read("id").cast(kind).alias(kind) for kind in kinds))
+    found = profiled(Table("d", "t", rows), top=top)
+    assert [found[kind]["p25"] for kind in kinds] == [5124.75, 5124.75, 5124.75, None]
+    assert reads.value == 500 * len(kinds)
+
+
+def test_counted_numbers_keep_their_own_spelling(odd_numbers):
+    texts = dicts(odd_numbers.rows.select(*(values.value_key(field) for field in odd_numbers.rows.schema)))
+    expected = Counter(cell for row in texts for cell in enumerate(row.values()))
+    found = tuples(frequencies.value_frequencies([odd_numbers]), "column_id", "value", "frequency")
+    assert Counter(found) == Counter((*cell, count) for cell, count in expected.items())
+
+
+@pytest.mark.parametrize("grouped", [False, True])
+def test_statistics_of_counted_numbers_equal_those_of_the_rows(spark, odd_numbers, grouped):
+    tables = [odd_numbers, Table("d", "empty", odd_numbers.rows.limit(0))]
+    groups = {"group": F.col("bigint") > 0} if grouped else None
+    expected = profile.rule_inputs(tables, groups).drop("cardinality", "top_values")
+    assert_same_rows(profile.column_profiles(tables, groups).toArrow(), expected.toArrow())
+
+
 def test_nan_is_missing(spark):
     found = profiled(table(spark, [(1.0,), (NAN,), (None,), (3.0,)], "x double"))["x"]
     assert (found["null_rate"], found["cardinality"], found["mean"], found["p25"]) == (0.5, 2, 2, 1.5)
