monitor_profile_history: append matching rows unconverted

Symptom: Copying the saved profiles into the store was the costliest stage of monitor_profile_history.
Evidence: It took 17 s of JVM CPU for 145,574 rows, and its plan rebuilt every record of every list to reach the schema the rows already had.
Fix: AppendLog.append converts rows only when their schema differs from the table's.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1206 -> 1178 s, shuffle 1.41 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 2.01 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 738 -> 369 MB; at 6 GB of input CPU 5001 -> 4426 s, shuffle 7.39 -> 7.43 GB, spill 0.00 -> 0.00 GB, read 21.85 -> 12.57 GB, longest task 27 -> 23 s, peak JVM execution memory of a task 772 -> 671 MB; with hot keys, at 1 GB of input CPU 1331 -> 1138 s, shuffle 1.39 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 3.55 -> 2.00 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 738 -> 369 MB.

@@ -52,7 +52,10 @@ class AppendLog:
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows as they are. A failed write raises."""
-        rows = rows.select(*self.schema.names).to(self.schema)
+        rows = rows.select(*self.schema.names)
+        # Converting rebuilds every record of every list, even where nothing changes.
+        if rows.schema != self.schema:
+            rows = rows.to(self.schema)
         if per := self.folder_per:
             keyed = rows.withColumn(f"{per}_key", _folder_name(F.col(per)))
             writer = keyed.hint("rebalance", f"{per}_key").write.partitionBy(f"{per}_key")

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tablewatch.frames import literal_rows
@@ -16,7 +17,7 @@ from tablewatch.sources.folders import CHECKPOINT_SETTING, shared_folder
 from tablewatch.sources.stores import AppendLog, DayArchive, SnapshotTable
 from tablewatch.sources.warehouse import CatalogWarehouse, FolderWarehouse, UnknownTableError, run_sql
 from tests.odd_rows import DATASETS, TEXTS
-from tests.support import NAN, at, day, dicts, tuples
+from tests.support import NAN, at, day, dicts, plan, tuples
 
 
 @pytest.mark.parametrize("file_format", ["csv", "json", "parquet", "orc"])
@@ -98,6 +99,25 @@ def test_append_log_takes_each_key_once_whatever_the_dataset_is_called(spark, ou
     assert all(tuples(log.read(name)) == [(name, None), (name, 1)] for name in DATASETS)
 
 
+@pytest.mark.parametrize("number_type, converted", [("bigint", False), ("int", True)])
+def test_appended_lists_are_rebuilt_only_if_their_type_differs(spark, output, monkeypatch, number_type, converted):
+    layout = "id bigint, entries array<struct<name string, size {}>>"
+    lists = [None, [], [None], [{"name": None, "size": 1}, {"name": "", "size": None}]]
+    rows = literal_rows(spark, [(key, each) for key in (1, 1, None) for each in lists], layout.format(number_type))
+    rows.write.parquet((output / "source").path)
+    log, plans, write = AppendLog(output / "log", layout.format("bigint"), ["id"]), [], DataFrameWriter.parquet
+
+    def recording(writer, path):
+        plans.append(plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    log.append(spark.read.parquet((output / "source").path))
+    assert ["transform(" in text for text in plans] == [converted]
+    assert sorted(map(repr, dicts(log.read()))) == sorted(map(repr, dicts(rows)))
+    assert spark.read.parquet(log.folder.path).schema == log.schema
+
+
 def test_files_staged_by_a_killed_job_are_not_published_by_the_next_append(spark, output):
     log = AppendLog(output, "id bigint", ["id"])
     spark.range(3).write.parquet((output / "_temporary/0/task_202503010000_0001_m_000000").path)
